@@ -1,0 +1,31 @@
+"""Listing folders and writing small files, on whichever file system a path names."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on shared storage, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        path = self._hadoop_path(self.path)
+        if not self._file_system.exists(path):
+            return []
+        return [status.getPath().getName() for status in self._file_system.listStatus(path)]
+
+    def has(self, name: str) -> bool:
+        """Whether something exists under that relative path."""
+        return self._file_system.exists(self._hadoop_path(f"{self.path}/{name}"))
+
+    def put(self, name: str, text: str = "") -> None:
+        """Write a small text file under that relative path."""
+        stream = self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
