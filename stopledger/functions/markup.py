@@ -22,7 +22,7 @@ ITEM_TAGS = ("span", "a", "div")
 _ITEM_END_TAGS = tuple(f"/{tag}" for tag in ITEM_TAGS)
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
+           | script(?=[\s/>]) (?:[^<]++|<(?!/script[\s/>]))*+
            | (/?[a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
            | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,

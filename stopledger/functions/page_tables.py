@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stopledger.functions import named
 from stopledger.functions.text import distinct_items
 
 # The website's column labels by field, and the heading that precedes a search result.
@@ -18,12 +19,8 @@ RESULT_MARKER = "Searched Result for Bus Stop Code"
 
 MAIN_FIELDS = ("road_name", "bus_description")
 
-# How the website styles its result table, from the strongest sign to the weakest.
-RESULT_STYLES = {
-    "maintable": lambda table: F.array_contains(table["classes"], "maintable"),
-    "tbl": lambda table: F.array_contains(table["classes"], "tbl"),
-    "width": lambda table: table["width"] == "100%",
-}
+# The signs of a result table, from the strongest to the weakest. The first three are styles.
+SIGNS = ("maintable", "tbl", "width", "marker", "shape")
 
 
 def is_label(text: Column) -> Column:
@@ -41,67 +38,54 @@ def first_value(values: Column) -> Column:
     return F.get(F.array_compact(values), 0)
 
 
-def result_table(tables: Column) -> Column:
-    """``struct<found_by, rows>`` of the table that holds the search result, or null.
-
-    Candidates are the tables of the strongest style on the page, then those after the marker; the first with a
-    main label wins. Without one, the first table of at least two rows and two columns is taken.
-    """
-
-    def first(found_by: str, condition: Callable[[Column], Column]) -> Column:
-        found = F.filter(tables, condition)
-        return F.get(F.transform(found, lambda table: _struct(found_by=F.lit(found_by), rows=table["rows"])), 0)
-
-    def first_labelled(found_by: str, is_candidate: Callable[[Column], Column]) -> Column:
-        return first(found_by, lambda table: is_candidate(table) & F.exists(table["rows"], _has_main_label))
-
-    by_style = F.lit(None)
-    for style, has_style in reversed(RESULT_STYLES.items()):
-        by_style = F.when(F.exists(tables, has_style), first_labelled(style, has_style)).otherwise(by_style)
-    return F.coalesce(
-        by_style,
-        first_labelled("marker", lambda table: table["after_marker"]),
-        first("shape", lambda table: (F.size(table["rows"]) >= 2) & (F.size(F.get(table["rows"], 0)) >= 2)),
-    )
+def with_readings(table: Column) -> Column:
+    """The table with its two ``readings``, ``header`` and ``labels``; null if no cell has a main label."""
+    rows = table["rows"]
 
+    def read(header_no: Column) -> Column:
+        header = _header_reading(F.get(rows, header_no - 1), F.get(rows, header_no))
+        return F.when(header_no > 0, _struct(header=header, labels=_label_reading(rows)))
 
-def header_reading(rows: Column) -> Column:
-    """All four fields, read from the row under the first row with a main label; null without such a row."""
-
-    def read(pairs: Column) -> Column:
-        def value(field: str) -> Column:
-            return F.try_element_at(F.filter(pairs, lambda pair: pair["field"] == field), F.lit(-1))["value"]
+    first_labelled_row = F.array_position(F.transform(rows, _has_main_label), True).cast("int")
+    return table.withField("readings", _once(first_labelled_row, read))
 
-        return _struct(**{field: value(field) for field in LABELS})
 
-    def read_below(row_no: Column) -> Column:
-        return F.when(row_no > 0, _once(_header_pairs(F.get(rows, row_no - 1), F.get(rows, row_no)), read))
+def result_table(tables: Column) -> Column:
+    """The table, ``with_readings``, that holds the search result, and the sign that it was ``found_by``; or null.
 
-    return _once(F.array_position(F.transform(rows, _has_main_label), True).cast("int"), read_below)
+    Candidates are the tables of the strongest style on the page, then those after the marker; the first with a
+    main label wins. Without one, the first table of at least two rows and two columns is taken.
+    """
 
+    def choose(strongest_style: Column) -> Column:
+        def claim(table: Column, place: Column) -> Column:
+            rows, is_labelled = table["rows"], table["readings"].isNotNull()
+            sign = (
+                F.when(is_labelled & (_style(table) == strongest_style), strongest_style)
+                .when(is_labelled & table["after_marker"], SIGNS.index("marker"))
+                .when((F.size(rows) >= 2) & (F.size(F.get(rows, 0)) >= 2), SIGNS.index("shape"))
+            )
+            return F.when(sign.isNotNull(), _struct(sign=sign, place=place))
 
-def label_reading(rows: Column, field: str) -> Column:
-    """A main field, read from the second cell of the last row whose first cell has its label."""
-    labelled = F.filter(rows, lambda row: (F.size(row) >= 2) & F.get(row, 0)["text"].contains(LABELS[field]))
-    return F.try_element_at(F.transform(labelled, lambda row: real_value(row[1]["text"])), F.lit(-1))
+        return F.array_min(F.transform(tables, claim))
 
+    def describe(best: Column) -> Column:
+        return F.get(tables, best["place"]).withField("found_by", F.get(F.lit(list(SIGNS)), best["sign"]))
 
-def any_table_reading(tables: Column) -> Column:
-    """The main fields, each from the first table whose header reading or label reading has it."""
+    return _once(_once(F.array_min(F.transform(tables, _style)), choose), describe)
 
-    def read(table: Column) -> Column:
-        rows = table["rows"]
-        return _once(header_reading(rows), lambda header: _struct(**main_values(header, rows)))
 
-    def first_values(readings: Column) -> Column:
-        return _struct(**{field: first_value(readings[field]) for field in MAIN_FIELDS})
+def record_fields(result: Column, tables: Column) -> dict[str, Column]:
+    """The four fields of a page, from its result table. Main fields that it lacks come from the other tables."""
 
-    return _once(F.transform(tables, read), first_values)
+    def main_field(field: str) -> Column:
+        def value(readings: Column) -> Column:
+            return F.coalesce(readings["header"][field], readings["labels"][field])
 
+        return F.coalesce(value(result["readings"]), first_value(F.transform(tables["readings"], value)))
 
-def main_values(header: Column, rows: Column) -> dict[str, Column]:
-    """The main fields of one table: those of its header reading, filled in by its label reading."""
-    return {field: F.coalesce(header[field], label_reading(rows, field)) for field in MAIN_FIELDS}
+    header = result["readings"]["header"]
+    return {field: main_field(field) if field in MAIN_FIELDS else header[field] for field in LABELS}
 
 
 def neighbour_reading(rows: Column, field: str) -> Column:
@@ -112,12 +96,10 @@ def neighbour_reading(rows: Column, field: str) -> Column:
 def any_header_reading(rows: Column, field: str) -> Column:
     """A main field, read from under its label in any row, also where the next row is in another table."""
 
-    def read(header: Column, row_no: Column) -> Column:
-        below = F.get(rows, row_no + 1)
-        values = F.zip_with(header, below, lambda label, cell: F.when(_field_of(label) == field, _plain_value(cell)))
-        return first_value(values)
+    def under_label(label: Column, cell: Column) -> Column:
+        return F.when(label["text"].contains(LABELS[field]), _plain_value(cell))
 
-    return first_value(F.transform(rows, read))
+    return first_value(F.flatten(F.transform(rows, lambda row, no: F.zip_with(row, _row(rows, no + 1), under_label))))
 
 
 def sibling_reading(rows: Column, field: str) -> Column:
@@ -130,19 +112,40 @@ def sibling_reading(rows: Column, field: str) -> Column:
     return first_value(F.transform(rows, read))
 
 
-def _header_pairs(header: Column, below: Column) -> Column:
-    """``struct<field, value>`` for each header cell that has a ``td`` cell at its position in the row below."""
+def _style(table: Column) -> Column:
+    return (
+        F.when(F.array_contains(table["classes"], "maintable"), SIGNS.index("maintable"))
+        .when(F.array_contains(table["classes"], "tbl"), SIGNS.index("tbl"))
+        .when(table["width"] == "100%", SIGNS.index("width"))
+    )
+
+
+def _header_reading(header: Column, below: Column) -> Column:
+    """All four fields, from the ``td`` cells under the headers that name them. A field's last header counts."""
 
-    def pair(cell: Column, position: Column) -> Column:
-        field = _field_of(F.get(header, position))
+    def pair(cell: Column, place: Column) -> Column:
+        title = F.get(header, place)["text"]
+        field = F.coalesce(*(F.when(title.contains(label), field) for field, label in LABELS.items()))
         services = F.when(field == "bus_services", F.array_join(distinct_items(cell["items"]), ", "))
-        return _struct(field=field, value=_once(F.coalesce(services, cell["text"]), real_value))
+        return _struct(field=field, text=F.coalesce(services, cell["text"]))
+
+    def last_values(pairs: Column) -> Column:
+        def value(field: str) -> Column:
+            return real_value(_last(F.filter(pairs, lambda pair: pair["field"] == field))["text"])
 
-    return F.transform(F.filter(below, lambda cell: ~cell["is_header"]), pair)
+        return _struct(**{field: value(field) for field in LABELS})
 
+    return _once(F.transform(F.filter(below, lambda cell: ~cell["is_header"]), pair), last_values)
 
-def _field_of(cell: Column) -> Column:
-    return F.coalesce(*(F.when(cell["text"].contains(label), field) for field, label in LABELS.items()))
+
+def _label_reading(rows: Column) -> Column:
+    """The main fields, each from the second cell of the last row whose first cell has its label."""
+
+    def value(label: str) -> Column:
+        labelled = F.filter(rows, lambda row: (F.size(row) >= 2) & row[0]["text"].contains(label))
+        return real_value(_last(labelled)[1]["text"])
+
+    return _struct(**{field: value(LABELS[field]) for field in MAIN_FIELDS})
 
 
 def _has_main_label(row: Column) -> Column:
@@ -157,15 +160,24 @@ def _cells_after_label(row: Column, field: str) -> Column:
 
 def _plain_value(cell: Column) -> Column:
     """A data cell's text. Loose readings guess, so they refuse headers, spacers and anything with a label in it."""
-    return F.when(~cell["is_header"] & _field_of(cell).isNull() & _has_words(cell["text"]), cell["text"])
+    text = cell["text"]
+    return F.when(~cell["is_header"] & _has_words(text) & ~text.rlike("|".join(LABELS.values())), text)
 
 
 def _has_words(text: Column) -> Column:
     return text.rlike(r"[\p{L}\p{N}]")
 
 
+def _row(rows: Column, index: Column) -> Column:
+    return F.coalesce(F.get(rows, index), F.array())
+
+
+def _last(items: Column) -> Column:
+    return F.try_element_at(items, F.lit(-1))
+
+
 def _struct(**fields: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.struct(*named(fields))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

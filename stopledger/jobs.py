@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,9 @@ from stopledger.plans import (
     corrections,
     history,
     ingest,
+    live,
     lookups,
+    migration,
     monitoring,
     pages,
     prediction,
@@ -27,7 +30,7 @@ from stopledger.streaming import monitoring as monitoring_streams
 Job = Callable[..., DataFrame]
 
 
-def jobs_in(*modules) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     """The public functions of these modules that take a session and a data folder."""
     return {
         name: member
@@ -40,6 +43,8 @@ def jobs_in(*modules) -> dict[str, Job]:
     }
 
 
+# The jobs that fill the raw tables, and those that read them.
+LOADING_JOBS = jobs_in(live, migration)
 TABLE_JOBS = jobs_in(
     reconcile,
     ingest,

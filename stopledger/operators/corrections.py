@@ -10,6 +10,7 @@ from stopledger.functions.metrics import percent, rename_text
 from stopledger.functions.text import is_filled
 from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import stop_changes, worth_a_lookup
+from stopledger.operators.filters import with_required
 from stopledger.operators.history import with_spell_no
 from stopledger.operators.ranking import latest_per_key
 from stopledger.operators.skew import join_spread
@@ -32,8 +33,7 @@ def valid_lookups(results: DataFrame) -> DataFrame:
 
 def dated_lookups(results: DataFrame, calendar: Calendar) -> DataFrame:
     """The valid lookups that were made while some snapshot was the current one, with its ``snapshot_date``."""
-    dated = valid_lookups(results).withColumn("snapshot_date", calendar.date_in_force("looked_up_at"))
-    return dated.where(F.col("snapshot_date").isNotNull())
+    return with_required(valid_lookups(results), "snapshot_date", calendar.date_in_force("looked_up_at"))
 
 
 def latest_lookups(results: DataFrame, columns: Sequence[str] = ("bus_description",)) -> DataFrame:

@@ -85,10 +85,12 @@ def on_both_sides() -> Column:
 def differs(column: str, stripped: bool = False, tolerance: float | None = None) -> Column:
     """Whether a pair's sides differ in a column. Null equals null and NaN equals NaN; the answer is never null."""
     before, after = F.col("before")[column], F.col("after")[column]
-    if stripped:
-        before, after = strip(before), strip(after)
     unequal = ~before.eqNullSafe(after)
-    return unequal if tolerance is None else unequal & ~F.coalesce(F.abs(before - after) <= tolerance, F.lit(False))
+    if stripped:
+        unequal &= ~strip(before).eqNullSafe(strip(after))
+    if tolerance is not None:
+        unequal &= ~F.coalesce(F.abs(before - after) <= tolerance, F.lit(False))
+    return unequal
 
 
 def changed_pairs(pairs: DataFrame, changed: Column, label: str = CHANGED) -> DataFrame:

@@ -48,7 +48,7 @@ class Downloads:
 
     def __init__(self, responses: DataFrame, page_size: int = PAGE_SIZE):
         self._responses, self._page_size = responses, page_size
-        offsets = stage(_answers_by_offset(responses, page_size))
+        offsets = _answers_by_offset(responses, page_size)
         offset, record_count = F.col("page_offset"), F.col("record_count")
         starts_a_page = (offset >= 0) & (offset % page_size == 0)
         gaps = offsets.where(starts_a_page & (record_count.isNull() | (record_count == 0)))
@@ -56,7 +56,8 @@ class Downloads:
             F.min(offset).alias("end_offset"), F.min_by(record_count.isNotNull(), offset).alias("is_whole")
         )
         is_page = starts_a_page & (offset <= F.col("end_offset")) & record_count.isNotNull()
-        self._offsets = join_spread(offsets, ends, DOWNLOAD, "inner").withColumn("is_page", is_page)
+        with_ends = join_spread(offsets, ends, DOWNLOAD, "inner", sample_of=responses)
+        self._offsets = stage(with_ends.withColumn("is_page", is_page))
 
     def audit(self) -> DataFrame:
         """One row per download: its counts, its ``status`` and, unless it is whole, where to continue."""

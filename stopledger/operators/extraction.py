@@ -19,6 +19,7 @@ from stopledger.functions.codes import CODE_WIDTH, has_code_format
 from stopledger.functions.page_tables import LABELS, MAIN_FIELDS
 from stopledger.functions.text import strip
 from stopledger.functions.times import day_of
+from stopledger.operators.filters import with_required
 from stopledger.operators.snapshots import with_normal_code
 
 RECORD_COLUMNS = (*LABELS, "success", "error")
@@ -37,7 +38,7 @@ def with_record(pages: DataFrame) -> DataFrame:
     Road and description come from the result table and, failing that, from any other table. A page whose
     ``error`` is set has no fields.
     """
-    return _with_readings(pages).drop("tables", "result")
+    return _with_fields(pages).drop("tables", "result")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def result_cells(pages: DataFrame) -> DataFrame:
     """The cells of each page's result table, numbered from 1."""
-    tables = _result_rows(pages).distinct()
+    tables = with_required(_result_tables(pages), "rows", F.col("result.rows")).select("page_id", "rows").distinct()
     rows = tables.select("page_id", F.posexplode("rows").alias("row_index", "cells"))
     return rows.select("page_id", "row_index", F.posexplode("cells").alias("cell_index", "cell")).select(
         "page_id",
@@ -61,15 +62,14 @@ def result_cells(pages: DataFrame) -> DataFrame:
 
 def header_records(pages: DataFrame) -> DataFrame:
     """The header reading of each page whose result table has a row with a main label."""
-    reading = F.array_compact(F.array(rules.header_reading(F.col("rows"))))
-    return _result_rows(pages).select("page_id", F.inline(reading)).distinct()
+    labelled = with_required(_result_tables(pages), "reading", F.col("result.readings.header"))
+    return labelled.select("page_id", "reading.*").distinct()
 
 
 def label_records(pages: DataFrame) -> DataFrame:
     """The label reading of each page whose result table yields a value that way."""
-    values = F.struct(*named({field: rules.label_reading(F.col("rows"), field) for field in MAIN_FIELDS}))
-    reading = F.filter(F.array(values), lambda found: F.coalesce(*(found[field] for field in MAIN_FIELDS)).isNotNull())
-    return _result_rows(pages).select("page_id", F.inline(reading)).distinct()
+    labelled = with_required(_result_tables(pages), "reading", F.col("result.readings.labels"))
+    return labelled.select("page_id", "reading.*").where(_has_main_field()).distinct()
 
 
 def recovered_records(pages: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def recovered_records(pages: DataFrame) -> DataFrame:
         return F.coalesce(*found)
 
     fetched = with_normal_code(pages.where(F.col("error").isNull()).select("page_id", "code", "html", "error"))
-    found = _with_readings(fetched).withColumns({field: first_reading(field) for field in MAIN_FIELDS})
+    found = _with_fields(fetched).withColumns({field: first_reading(field) for field in MAIN_FIELDS})
     recovered = found.select("page_id", "code", *(f"{field}.*" for field in MAIN_FIELDS))
     return recovered.distinct().withColumn("success", _has_main_field())
 
@@ -103,7 +103,7 @@ def layout_profile(pages: DataFrame) -> DataFrame:
     """Pages and successful extractions per day of fetching and rule that found the result table."""
     found_by = F.when(F.col("error").isNotNull(), "error").otherwise(F.coalesce("result.found_by", F.lit("none")))
     dated = pages.select("page_id", day_of("fetched_at").alias("fetch_date"), "html", "error")
-    classified = _with_readings(dated).select("page_id", "fetch_date", found_by.alias("found_by"), "success").distinct()
+    classified = _with_fields(dated).select("page_id", "fetch_date", found_by.alias("found_by"), "success").distinct()
     counts = {"page_count": F.count("*"), "successes": F.count_if("success")}
     return classified.groupBy("fetch_date", "found_by").agg(*named(counts))
 
@@ -132,26 +132,17 @@ def dropdown_options(found: DataFrame, code_width: int = CODE_WIDTH) -> DataFram
 def _with_result_table(pages: DataFrame) -> DataFrame:
     answered = pages.withColumn("html", F.when(F.col("error").isNull(), F.col("html")))
     scanned = _scan(answered, partial(markup.scan_tables, marker=rules.RESULT_MARKER), "tables", markup.TABLES_TYPE)
-    return scanned.withColumn("result", rules.result_table(F.col("tables")))
+    read = scanned.withColumn("tables", F.transform("tables", rules.with_readings))
+    return read.withColumn("result", rules.result_table(F.col("tables")))
 
 
-def _result_rows(pages: DataFrame) -> DataFrame:
-    return _with_result_table(pages.select("page_id", "html", "error")).select("page_id", "result.rows")
+def _result_tables(pages: DataFrame) -> DataFrame:
+    return _with_result_table(pages.select("page_id", "html", "error"))
 
 
-def _with_readings(pages: DataFrame) -> DataFrame:
-    rows, header = F.col("result.rows"), F.col("header")
-    values = {field: header[field] for field in LABELS} | rules.main_values(header, rows)
-    lacks_a_field = F.col("road_name").isNull() | F.col("bus_description").isNull()
-    return (
-        _with_result_table(pages)
-        .withColumn("header", rules.header_reading(rows))
-        .withColumns(values)
-        .withColumn("elsewhere", F.when(lacks_a_field, rules.any_table_reading(F.col("tables"))))
-        .withColumns({field: F.coalesce(field, f"elsewhere.{field}") for field in MAIN_FIELDS})
-        .withColumn("success", _has_main_field())
-        .drop("header", "elsewhere")
-    )
+def _with_fields(pages: DataFrame) -> DataFrame:
+    fields = rules.record_fields(F.col("result"), F.col("tables"))
+    return _with_result_table(pages).withColumns(fields).withColumn("success", _has_main_field())
 
 
 def _has_main_field() -> Column:

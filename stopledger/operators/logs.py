@@ -7,6 +7,7 @@ from stopledger.functions import log_lines, named
 from stopledger.functions.log_lines import ACTIVITY_CATEGORIES, ERROR_LEVELS
 from stopledger.functions.text import ascii_lower
 from stopledger.functions.times import day_of, seconds_between
+from stopledger.operators.filters import with_required
 from stopledger.operators.ranking import top_per_group
 from stopledger.operators.sequences import ROWS_PER_STEP, OrderedGroups
 
@@ -22,7 +23,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def entries(lines: DataFrame) -> DataFrame:
     """The lines that are entries, repeats included, with their fields."""
-    return with_fields(lines).where(F.col("logged_at").isNotNull())
+    fields = log_lines.entry_fields(F.col("line"))
+    return with_required(lines, "logged_at", fields.pop("logged_at")).withColumns(fields)
 
 
 def other_lines(lines: DataFrame) -> DataFrame:
@@ -32,10 +34,9 @@ def other_lines(lines: DataFrame) -> DataFrame:
 
 def activities(lines: DataFrame, categories: dict[str, str] = ACTIVITY_CATEGORIES) -> DataFrame:
     """The notable entries of level INFO, each with its ``category`` and ``type``. Also takes a stream."""
+    category = F.when(F.col("level") == "INFO", log_lines.activity_category(F.col("message"), categories))
     return (
-        entries(lines)
-        .withColumn("category", log_lines.activity_category(F.col("message"), categories))
-        .where((F.col("level") == "INFO") & F.col("category").isNotNull())
+        with_required(entries(lines), "category", category)
         .select(*LINE, "logged_at", "time_text", "message", "category")
         .dropDuplicates(list(LINE))
         .withColumn("type", log_lines.activity_type(F.col("category")))
@@ -72,13 +73,10 @@ def outcomes(lines: DataFrame) -> DataFrame:
 
 def timings(lines: DataFrame) -> DataFrame:
     """The ``stage``, ``seconds`` and ``log_date`` of each timer entry."""
-    columns = {
-        "log_date": day_of("logged_at"),
-        "stage": log_lines.timed_stage(F.col("message")),
-        "seconds": log_lines.timed_seconds(F.col("message")),
-    }
-    timed = entries(lines.where(F.col("line").contains(" seconds"))).select(*LINE, *named(columns))
-    return timed.where(F.col("seconds").isNotNull()).distinct()
+    candidates = entries(lines.where(F.col("line").contains(" seconds")))
+    timed = with_required(candidates, "seconds", log_lines.timed_seconds(F.col("message")))
+    columns = {"log_date": day_of("logged_at"), "stage": log_lines.timed_stage(F.col("message"))}
+    return timed.select(*LINE, "seconds", *named(columns)).distinct()
 
 
 def daily_timings(lines: DataFrame) -> DataFrame:

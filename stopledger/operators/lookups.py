@@ -63,12 +63,13 @@ def look_up(keys: DataFrame, site: Site, folder: str, settings: LookupSettings)
     """One result per row of ``keys``, which are distinct normal codes. Misses and failures are results too.
 
     Results go to ``results/wave=N`` under ``folder``, kept pages to ``pages/wave=N``, and how far the run has
-    come to ``progress.json``.
+    come to ``progress.json``; without keys nothing is asked or written. ``keys`` is read several times, so it
+    should be a stored table.
     """
     spark = keys.sparkSession
     results = PartitionedTable(spark, f"{folder}/results", StructType.fromDDL(f"{RESULT_FIELDS}, wave int"), "wave")
     saved_waves = results.finished()
-    keys = stage(keys.select("code"))
+    keys = keys.select("code")
     key_count = keys.count()
     pending = stage(keys.join(results.read(saved_waves), "code", "left_anti")) if saved_waves else keys
     remaining = pending.count() if saved_waves else key_count
@@ -89,7 +90,7 @@ def look_up(keys: DataFrame, site: Site, folder: str, settings: LookupSettings)
 def with_lookup(rows: DataFrame, site: Site, folder: str, settings: LookupSettings) -> DataFrame:
     """The rows, each with the record of its normal ``code``. A code is asked for once, however many rows have it."""
     rows = stage(rows)
-    results = look_up(rows.select("code").distinct(), site, folder, settings).select("code", *RECORD_COLUMNS)
+    results = look_up(stage(rows.select("code").distinct()), site, folder, settings).select("code", *RECORD_COLUMNS)
     return join_spread(rows, results, ["code"], "inner").select(*rows.columns, *RECORD_COLUMNS)
 
 

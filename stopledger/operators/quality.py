@@ -56,15 +56,17 @@ def duplicates(snapshots: DataFrame) -> DataFrame:
     """
     keys = ["code", "snapshot_date"]
     rows = with_valid_code(snapshots.withColumn("spelling", F.col("code"))).select(*keys, "row_id", "spelling", "name")
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"), F.max("row_id").alias("kept_row_id"))
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"))
     copies = join_spread(rows, stage(counted.where(F.col("copies") > 1)), keys, "inner")
-    name = strip("name")
-    compared = copies.groupBy(*keys, "copies", "kept_row_id").agg(
-        F.count_distinct("spelling").alias("spellings"),
-        (F.count_distinct(name) + F.bool_or(name.isNull()).cast("int")).alias("distinct_names"),
-        F.max(F.when(F.col("row_id") == F.col("kept_row_id"), name)).alias("kept_name"),
+    texts = copies.unpivot([*keys, "copies", "row_id"], ["spelling", strip("name").alias("name")], "column", "text")
+    variants = texts.groupBy(*keys, "copies", "column", "text").agg(F.max("row_id").alias("row_id"))
+    is_name = F.col("column") == "name"
+    return variants.groupBy("snapshot_date", "code", "copies").agg(
+        F.count_if(~is_name).alias("spellings"),
+        F.count_if(is_name).alias("distinct_names"),
+        F.max("row_id").alias("kept_row_id"),
+        F.max_by("text", F.when(is_name, F.col("row_id"))).alias("kept_name"),
     )
-    return compared.select("snapshot_date", "code", "copies", "spellings", "distinct_names", "kept_row_id", "kept_name")
 
 
 def spellings(snapshots: DataFrame) -> DataFrame:

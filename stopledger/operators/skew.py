@@ -28,12 +28,13 @@ def join_spread(
 
     Hot rows get a salt and only their few partners in ``lookup`` are copied, so the result is that of the plain
     join whatever the sample finds. Adaptive execution alone wouldn't do: it leaves a skewed join unsplit when one
-    side is an aggregate on the join key, as lookups mostly are. Nothing is broadcast unless Spark finds it small.
+    side is an aggregate on the join key, as lookups mostly are. A lookup that is small enough for Spark to
+    broadcast needs neither sample nor salt.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to compute, pass a cheaper
     frame with the same keys as ``sample_of``.
     """
-    hot = hot_values(rows if sample_of is None else sample_of, on[0])
+    hot = [] if _is_small(lookup) else hot_values(rows if sample_of is None else sample_of, on[0])
     if not hot:
         return rows.join(lookup, list(on), how)
     key = F.col(on[0])
@@ -42,3 +43,9 @@ def join_spread(
     salted = rows.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*on, SALT], how).drop(SALT)
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether the optimizer's estimate of the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

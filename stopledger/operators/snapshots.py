@@ -15,6 +15,7 @@ from stopledger.functions.codes import normal_code
 from stopledger.functions.text import strip
 from stopledger.operators.calendar import Calendar, date_array, date_literal, on_dates
 from stopledger.operators.diff import pair_series, pair_tables
+from stopledger.operators.filters import with_required
 from stopledger.operators.ranking import latest_per_key
 
 DETAILS = ("name", "street", "lat", "lon")
@@ -27,7 +28,7 @@ def with_normal_code(rows: DataFrame) -> DataFrame:
 
 def with_valid_code(rows: DataFrame) -> DataFrame:
     """The rows that have a valid ``code``, in its normal form."""
-    return with_normal_code(rows).where(F.col("code").isNotNull())
+    return with_required(rows, "code", normal_code("code"))
 
 
 def stops_of(listing: DataFrame, columns: Sequence[str] = DETAILS) -> DataFrame:

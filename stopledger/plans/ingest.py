@@ -13,7 +13,7 @@ from stopledger.operators.downloads import COMPLETE, Downloads, assessed
 from stopledger.sinks.files import save
 from stopledger.sinks.partitioned import save_by_date
 from stopledger.sources.tables import read_table
-from stopledger.workspace import output_folder
+from stopledger.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,9 @@ def ingest_api_snapshots(
     """
     folder, responses = output_folder(spark, output_dir), read_table(spark, data_dir, "api_pages")
     downloads = Downloads(assessed(on_dates(responses, [only_date]) if only_date else responses))
-    days = save(downloads.days(), f"{folder}/reports/download_days")
+    days = stage(downloads.days())
     statuses = dict(days.select("snapshot_date", "status").collect())
+    save_by_date(days, f"{folder}/reports/download_days", list(statuses))
     for day, status in sorted(statuses.items()):
         if status != COMPLETE:
             log.warning("No snapshot for %s: its download is %s", day, status)

@@ -1,11 +1,55 @@
-"""Jobs that fetch from the live sources into the raw tables."""
+"""Jobs that fetch from the live sources. Only these need a network, and the ``requests`` package."""
 
-from pyspark.sql import DataFrame
+import time
+from contextlib import closing
+from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stopledger.operators.calendar import date_literal
 from stopledger.operators.downloads import Downloads, assessed
+from stopledger.operators.extraction import dropdown_options, dropdowns
 from stopledger.sinks.files import save
-from stopledger.sources.feed import LiveFeed
-from stopledger.workspace import output_folder
+from stopledger.sources.feed import WORKERS, LiveFeed
+from stopledger.sources.http import HttpFeedClient, HttpSiteClient
+from stopledger.sources.site import LiveSite
+from stopledger.sources.tables import SCHEMAS, table_path
+from stopledger.workspace import new_folder, output_folder
+
+
+def fetch_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed_url: str,
+    access_key_file: str,
+    run_date: date | None = None,
+    listings: int = 1,
+    workers: int = WORKERS,
+) -> DataFrame:
+    """Download the feed for ``run_date``, by default today, add all answers to ``api_pages`` and audit them.
+
+    A feed with several ``listings``, numbered from 0, has ``{download_id}`` in its URL. The access key comes from
+    a file, so that it shows in no process list.
+    """
+    feed = LiveFeed(partial(HttpFeedClient, feed_url, Path(access_key_file).read_text().strip()), workers)
+    day = date_literal(run_date or date.today())
+    wanted = spark.range(listings).select(F.col("id").alias("download_id"), day.alias("snapshot_date"))
+    answers = feed.download(wanted, new_folder(spark, "feed"))
+    answers.write.mode("append").parquet(table_path(data_dir, "api_pages"))
+    return Downloads(assessed(answers)).audit()
+
+
+def fetch_search_form(spark: SparkSession, data_dir: str, *, site_url: str) -> DataFrame:
+    """Fetch the website's search form, add it to ``index_pages`` and list the codes that it offers."""
+    with closing(HttpSiteClient(site_url)) as client:
+        row = (time.time_ns(), datetime.now(UTC).replace(tzinfo=None), client.search_form())
+    page = spark.createDataFrame([row], SCHEMAS["index_pages"])
+    page.write.mode("append").parquet(table_path(data_dir, "index_pages"))
+    return dropdown_options(dropdowns(page))
 
 
 def download_listings(wanted: DataFrame, feed: LiveFeed, output_dir: str | None = None) -> DataFrame:
@@ -17,3 +61,8 @@ def download_listings(wanted: DataFrame, feed: LiveFeed, output_dir: str | None
     downloads = Downloads(assessed(feed.download(wanted, f"{folder}/feed_answers")), feed.page_size)
     save(downloads.audit(), f"{folder}/reports/download_audit")
     return downloads.records()
+
+
+def website_at(url: str) -> LiveSite:
+    """The website whose search form is at ``url``, to be given to a job as its ``site``."""
+    return LiveSite(partial(HttpSiteClient, url))

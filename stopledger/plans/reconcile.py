@@ -14,11 +14,13 @@ from stopledger.operators.changes import change_counts, change_set, in_change_or
 from stopledger.operators.corrections import SECONDARY, corrections_by_run, overlay
 from stopledger.operators.downloads import COMPLETE, Downloads, assessed
 from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, look_up
+from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.plans.inputs import read_series, site_or_stored
 from stopledger.plans.run import Run
+from stopledger.sinks.folders import Folder
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import PUBLISHED_COLUMNS, VERSION_FIELDS, Publication
-from stopledger.sources.tables import no_rows, read_table
+from stopledger.sources.tables import SCHEMAS, no_rows, read_table, table_path
 from stopledger.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
@@ -53,7 +55,7 @@ def reconcile_stops(
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = _run(spark, data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
+    run = _run(_history(spark, data_dir), data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
     return run.reconcile_names(listing, carry_forward).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -73,7 +75,7 @@ def reconcile_delta(
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = _run(spark, data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
+    run = _run(_history(spark, data_dir), data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
     return run.reconcile_delta(listing).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -92,8 +94,7 @@ def reconcile_first_run(
     day = series.calendar.first
     if day is None:
         return no_rows(spark, VERSION_FIELDS).drop("version")
-    open_site = partial(site_or_stored, spark, data_dir, site)
-    run = Run(series, output_folder(spark, output_dir), day, open_site, LookupSettings(workers, batch_size), limit)
+    run = _run(series, data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
     return run.reconcile_names(series.rows_on(day)).corrected
 
 
@@ -122,7 +123,7 @@ def reconcile_backfill(
         days = unfinished[start : start + dates_per_step]
         changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
         wanted = worth_a_lookup(changes).select("code", "snapshot_date")
-        results = look_up(wanted.select("code").distinct(), site, f"{folder}/lookups/backfill", settings)
+        results = look_up(stage(wanted.select("code").distinct()), site, f"{folder}/lookups/backfill", settings)
         corrections = stage(wanted.join(results.select("code", "bus_description"), "code"))
         corrected = overlay(on_dates(series.rows, days), corrections, wanted.columns)
         published = publication.publish_dates(corrected, days)
@@ -156,8 +157,15 @@ def _complete_download(spark: SparkSession, data_dir: str, run_date: date | None
     return day, downloads.listing(day)
 
 
+def _history(spark: SparkSession, data_dir: str) -> SnapshotSeries:
+    """The listings stored before the first run. A register that starts from nothing has no such table."""
+    if Folder(spark, table_path(data_dir, "stop_snapshots")).exists():
+        return read_series(spark, data_dir)
+    return SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
+
+
 def _run(
-    spark: SparkSession,
+    history: SnapshotSeries,
     data_dir: str,
     output_dir: str | None,
     day: date,
@@ -165,8 +173,11 @@ def _run(
     settings: LookupSettings,
     limit: int | None,
 ) -> Run:
-    open_site = partial(site_or_stored, spark, data_dir, site)
-    return Run(read_series(spark, data_dir), output_folder(spark, output_dir), day, open_site, settings, limit)
+    spark = history.rows.sparkSession
+    folder = output_folder(spark, output_dir)
+    if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
+        raise ValueError("output_dir must not be the data folder: the run would write into its raw stop_snapshots.")
+    return Run(history, folder, day, partial(site_or_stored, spark, data_dir, site), settings, limit)
 
 
 def _backfill_report(changes: DataFrame, published: DataFrame, calendar: Calendar, days: Sequence[date]) -> DataFrame:

@@ -7,24 +7,31 @@ class Folder:
     """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = str(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The path in full, the same however it was written."""
+        return self._file_system.makeQualified(self._location).toString()
+
+    def exists(self) -> bool:
+        """Whether there is anything at this path."""
+        return self._file_system.exists(self._location)
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        path = self._hadoop_path(self.path)
-        if not self._file_system.exists(path):
+        if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(path)]
+        return [status.getPath().getName() for status in self._file_system.listStatus(self._location)]
 
     def has(self, name: str) -> bool:
         """Whether something exists under that relative path."""
-        return self._file_system.exists(self._hadoop_path(f"{self.path}/{name}"))
+        return self._file_system.exists(self._location.suffix(f"/{name}"))
 
     def put(self, name: str, text: str = "") -> None:
         """Write a small text file under that relative path."""
-        stream = self._file_system.create(self._hadoop_path(f"{self.path}/{name}"), True)
+        stream = self._file_system.create(self._location.suffix(f"/{name}"), True)
         try:
             stream.write(text.encode())
         finally:

@@ -17,51 +17,58 @@ Partition = date | int | str
 
 
 class PartitionedTable:
-    """A folder with one subfolder ``column=value`` per partition. Only finished partitions are ever read."""
+    """A folder with one subfolder ``column=value`` per partition."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, file_format: str = "parquet"):
         self.spark, self.path, self.schema, self.column, self.file_format = spark, path, schema, column, file_format
         self._folder = Folder(spark, path)
 
     def finished(self) -> list[Partition]:
-        """The partitions that were written to the end, in ascending order."""
+        """The partitions that ``replace`` wrote to the end, in ascending order."""
         prefix = f"{self.column}="
         names = [name for name in self._folder.names() if name.startswith(prefix)]
         return sorted(self._parse(name[len(prefix) :]) for name in names if self._folder.has(f"{name}/{FINISHED}"))
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions of a Parquet table; by default, of all finished ones."""
-        partitions = self.finished() if partitions is None else partitions
+        partitions = self.finished() if partitions is None else self._existing(partitions)
         if not partitions:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(self._path_of(partition) for partition in partitions)).select(*self.schema.names)
+        return reader.parquet(*map(self._path_of, partitions)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay."""
-        if len(partitions) == 1:
-            self._overwrite(rows, partitions[0])
-        elif partitions:
-            self._overwrite_together(rows, partitions)
+        """``overwrite`` the partitions and then mark them as finished, which a restarted job can rely on."""
+        self.overwrite(rows, partitions)
         for partition in partitions:
             marker = f"{self._name_of(partition)}/{FINISHED}"
             if not self._folder.has(marker):
                 self._folder.put(marker)
 
-    def _overwrite(self, rows: DataFrame, partition: Partition) -> None:
+    def overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+        """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay."""
+        if len(partitions) == 1:
+            self._overwrite_one(rows, partitions[0])
+        elif partitions:
+            self._overwrite_together(rows, partitions)
+
+    def _overwrite_one(self, rows: DataFrame, partition: Partition) -> None:
         writer(rows.drop(self.column), self.file_format).save(self._path_of(partition))
 
     def _overwrite_together(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """One write for all partitions. It skips those without rows, which keep their mark and are then emptied."""
-        names = set(self._folder.names())
-        existing = [partition for partition in partitions if self._name_of(partition) in names]
+        existing = self._existing(partitions)
         for partition in existing:
             self._folder.put(f"{self._name_of(partition)}/{OUTDATED}")
         partitioned = writer(rows, self.file_format).partitionBy(self.column)
         partitioned.option("partitionOverwriteMode", "dynamic").save(self.path)
         for partition in existing:
             if self._folder.has(f"{self._name_of(partition)}/{OUTDATED}"):
-                self._overwrite(rows.limit(0), partition)
+                self._overwrite_one(rows.limit(0), partition)
+
+    def _existing(self, partitions: Sequence[Partition]) -> list[Partition]:
+        names = set(self._folder.names())
+        return [partition for partition in partitions if self._name_of(partition) in names]
 
     def _name_of(self, partition: Partition) -> str:
         return f"{self.column}={partition}"
@@ -79,10 +86,10 @@ class PartitionedTable:
 def save_by_date(rows: DataFrame, path: str, dates: Sequence[date]) -> DataFrame:
     """Replace those dates of a Parquet table partitioned by ``snapshot_date``, and return them as read back."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date")
-    table.replace(rows, dates)
+    table.overwrite(rows, dates)
     return table.read(dates)
 
 
 def export_by_date(rows: DataFrame, path: str, dates: Sequence[date], file_format: str) -> None:
     """Replace those dates of a folder of ``csv``, ``json`` or ``text`` files partitioned by ``snapshot_date``."""
-    PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date", file_format).replace(rows, dates)
+    PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date", file_format).overwrite(rows, dates)

@@ -34,8 +34,8 @@ class Publication:
 
     def publish_dates(self, corrected: DataFrame, days: Sequence[date]) -> DataFrame:
         """Publish one version per ``snapshot_date``, named after it, and return them as read back."""
-        named = corrected.withColumn("version", F.col("snapshot_date").cast("string"))
-        published = self._publish(named, [day.isoformat() for day in days])
+        names = [day.isoformat() for day in days]
+        published = self._publish(corrected.withColumnRenamed("snapshot_date", "version"), names)
         return published.select("row_id", F.col("version").cast("date").alias("snapshot_date"), *PUBLISHED_COLUMNS)
 
     def newest_of(self, day: date) -> DataFrame:

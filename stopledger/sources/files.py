@@ -1,14 +1,10 @@
-"""Folders of plain files, read into the shapes of the raw tables so that every job can run on them."""
+"""Folders of plain files."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.functions.file_names import file_name
-
-RUN_STAMP = r"\d{8}_\d{6}"
-
 # Reading what ``sinks.files`` writes, or any other RFC 4180 file: quotes are doubled and may enclose line breaks.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -26,25 +22,3 @@ def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> Dat
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
-
-
-def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the ``*.log`` files with a run stamp in their name, like ``run_logs``."""
-    lines = F.split(F.regexp_replace("content", r"\n\z", ""), "\n")
-    numbered = _run_files(spark, folder, "*.log").select("*", F.posexplode(lines).alias("index", "line"))
-    return numbered.select("run_id", (F.col("index") + 1).alias("line_no"), "line", "modified_at")
-
-
-def read_progress_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved states ``progress_<run stamp>.json``, like ``progress_files``."""
-    files = _run_files(spark, folder, "progress_*.json")
-    return files.select("run_id", file_name("file_path").alias("file_name"), F.col("content").alias("body"))
-
-
-def _run_files(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    return read_files(spark, folder, name_pattern).withColumn("run_id", _run_id()).where(F.col("run_id").isNotNull())
-
-
-def _run_id() -> Column:
-    """A run is known by the stamp in its files' names: ``20240115_013000`` is run 20240115013000."""
-    return F.replace(F.regexp_extract(file_name("file_path"), RUN_STAMP, 0), F.lit("_")).try_cast("bigint")

@@ -1,12 +1,12 @@
-"""HTTP clients for the feed and the website. Only this module needs the ``requests`` package."""
+"""HTTP clients for the feed and the website."""
 
 from collections.abc import Mapping
 from typing import Any
 
 try:
     import requests
-except ImportError as missing:
-    raise ImportError("Reading the live sources needs the requests package: install stopledger[live].") from missing
+except ImportError:
+    requests = None
 
 # What the two sources expect: the feed's key header and offset parameter, and the search form's code field.
 ACCESS_KEY_HEADER = "AccountKey"
@@ -26,10 +26,10 @@ class HttpFeedClient:
         url: str,
         access_key: str,
         credentials: Mapping[str, str] | None = None,
-        session: requests.Session | None = None,
+        session: "requests.Session | None" = None,
     ):
         self._url, self._credentials = url, credentials
-        self._session = session or requests.Session()
+        self._session = session or _new_session()
         self._session.headers[ACCESS_KEY_HEADER] = access_key
 
     def get(self, download: Mapping[str, Any], page_offset: int) -> tuple[int, str]:
@@ -50,9 +50,9 @@ class HttpFeedClient:
 class HttpSiteClient:
     """Submits the search form at ``url`` for one code at a time."""
 
-    def __init__(self, url: str, session: requests.Session | None = None):
+    def __init__(self, url: str, session: "requests.Session | None" = None):
         self._url = url
-        self._session = session or requests.Session()
+        self._session = session or _new_session()
 
     def fetch(self, key: Mapping[str, Any]) -> str:
         """The result page for a key."""
@@ -67,7 +67,13 @@ class HttpSiteClient:
         self._session.close()
 
 
-def _page(response: requests.Response) -> str:
+def _new_session() -> "requests.Session":
+    if requests is None:
+        raise ImportError("Reading the live sources needs the requests package: install stopledger[live].")
+    return requests.Session()
+
+
+def _page(response: "requests.Response") -> str:
     response.raise_for_status()
     if "charset" not in response.headers.get("Content-Type", "").lower():
         response.encoding = "utf-8"

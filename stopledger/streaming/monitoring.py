@@ -7,7 +7,7 @@ from stopledger.operators.results import health
 from stopledger.sinks.keyed import KeyedTable
 from stopledger.sources.tables import stream_table
 from stopledger.streaming.runner import run_stream
-from stopledger.workspace import output_folder, stage
+from stopledger.workspace import output_folder
 
 
 def stream_run_health(
@@ -22,7 +22,7 @@ def stream_run_health(
     folder = f"{output_folder(spark, output_dir)}/health_stream"
     rated = health(stream_table(spark, data_dir, "lookup_results", files_per_batch))
     table = KeyedTable(spark, f"{folder}/health", rated.schema, ["run_id"])
-    writer = rated.writeStream.outputMode("update").foreachBatch(lambda runs, _: table.upsert(stage(runs)))
+    writer = rated.writeStream.outputMode("update").foreachBatch(lambda runs, _: table.upsert(runs))
     run_stream(spark, writer, folder, poll_seconds)
     return table.read()
 

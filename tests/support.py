@@ -4,6 +4,7 @@ import csv
 import json
 import math
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -11,10 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stopledger.sources.tables import SCHEMAS
+from stopledger.sources.site import StoredSite
+from stopledger.sources.tables import SCHEMAS, read_table
 
+SOME_TIME = datetime(2024, 1, 1, 12)
 ARROW_TYPES = {
     "bigint": pa.int64(),
+    "binary": pa.binary(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "double": pa.float64(),
@@ -24,18 +28,91 @@ ARROW_TYPES = {
 }
 
 
+def arrow_schema(fields):
+    return pa.schema((name, ARROW_TYPES[type_name]) for name, type_name in map(str.split, fields.split(", ")))
+
+
+def frame_of(spark, rows, fields):
+    """A frame of tuples. Going through Arrow spares each test the start of Python workers."""
+    schema = arrow_schema(fields)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), fields)
+
+
 def write_tables(folder, **tables):
     """Add a file to each named raw table under ``folder``. Rows are dicts, and what they leave out is null."""
     for name, rows in tables.items():
-        fields = (field.split() for field in SCHEMAS[name].split(", "))
-        schema = pa.schema((column, ARROW_TYPES[type_name]) for column, type_name in fields)
         table_dir = Path(folder) / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
-        file_no = len(list(table_dir.iterdir()))
-        pq.write_table(pa.Table.from_pylist(rows, schema), table_dir / f"part-{file_no:03d}.parquet")
+        path = table_dir / f"part-{len(part_files(table_dir)):03d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name])), path)
     return str(folder)
 
 
+def listing(day, *stops):
+    """Rows of ``stop_snapshots`` for stops given as code, name and, if wanted, street and position."""
+    return [
+        dict(zip(("code", "name", "street", "lat", "lon"), stop))
+        | {"row_id": day.toordinal() * 1000 + row_no, "snapshot_date": day, "loaded_at": SOME_TIME}
+        for row_no, stop in enumerate(stops)
+    ]
+
+
+def download(day, stops):
+    """Rows of ``api_pages`` for a whole download of stops given as code and name, two to a page."""
+    records = [{"BusStopCode": code, "Description": name} for code, name in stops]
+    pages = [records[start : start + 2] for start in range(0, len(records), 2)] + [[]]
+    return [
+        {"response_id": day.toordinal() * 1000 + page_no, "download_id": 0, "snapshot_date": day}
+        | {"page_offset": 500 * page_no, "http_status": 200, "fetched_at": SOME_TIME}
+        | {"body": json.dumps({"value": page})}
+        for page_no, page in enumerate(pages)
+    ]
+
+
+def stop_page(name):
+    return f"<table><tr><td>Bus Stop Description</td><td>{name}</td></tr></table>"
+
+
+def stop_pages(answers):
+    """Rows of ``stop_pages`` for a mapping from code to its name on the website, or to the failure of its fetch."""
+    return [
+        {"page_id": page_id, "code": code, "fetched_at": SOME_TIME}
+        | ({"error": str(answer)} if isinstance(answer, Exception) else {"html": stop_page(answer)})
+        for page_id, (code, answer) in enumerate(answers.items())
+    ]
+
+
+class RecordingSite:
+    """The stored pages as a site that notes what it is asked, and can go down after some waves."""
+
+    def __init__(self, spark, data_dir, fail_after_waves=None, **options):
+        self._site = StoredSite(read_table(spark, data_dir, "stop_pages"), **options)
+        self._fail_after_waves = fail_after_waves
+        self.waves, self.settings = [], None
+
+    @property
+    def asked(self):
+        return sorted(code for wave in self.waves for code in wave)
+
+    def wave_size(self, settings):
+        self.settings = settings
+        return self._site.wave_size(settings)
+
+    def fetch(self, keys, key_count, settings):
+        if len(self.waves) == self._fail_after_waves:
+            raise ConnectionError("the site is down")
+        self.waves.append([code for (code,) in rows_of(keys)])
+        return self._site.fetch(keys, key_count, settings)
+
+
+class BrokenSite:
+    def wave_size(self, settings):
+        return 100
+
+    def fetch(self, keys, key_count, settings):
+        raise ConnectionError("the site is down")
+
+
 def table_rows(data_dir, name):
     """A raw table as a list of dicts."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
