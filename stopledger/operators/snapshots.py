@@ -82,9 +82,9 @@ class SnapshotSeries:
         """The stops of the last date."""
         return stops_of(self.current_rows(), columns)
 
-    def current_pairs(self, columns: Sequence[str] = DETAILS) -> DataFrame:
-        """The last date's stops, paired with those of the date before. Only these two dates are read."""
-        previous_date = self.calendar.before(self.calendar.last)
+    def current_pairs(self, columns: Sequence[str] = DETAILS, baseline: date | None = None) -> DataFrame:
+        """The last date's stops, paired with those of the date before or of ``baseline``. No other date is read."""
+        previous_date = baseline or self.calendar.before(self.calendar.last)
         previous = stops_of(self.rows_on(previous_date), columns)
         return pair_listings(previous, self.current_stops(columns), previous_date, self.calendar.last)
 

@@ -12,6 +12,7 @@ from stopledger.operators import changes
 from stopledger.operators.calendar import date_literal
 from stopledger.operators.lookups import BATCH_SIZE
 from stopledger.operators.ranking import in_order, is_limit
+from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.plans.inputs import read_series
 from stopledger.sinks.files import export
 from stopledger.sinks.partitioned import save_by_date
@@ -22,11 +23,21 @@ WORKLIST_LIMIT = 100
 
 
 def snapshot_diff(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    baseline_date: date | None = None,
 ) -> DataFrame:
-    """Find the stops that were added, renamed or removed since the previous snapshot, and write that change set."""
+    """Find the stops that were added, renamed or removed since the previous snapshot, and write that change set.
+
+    Codes are compared in their normal form and names without surrounding white space. ``baseline_date`` names
+    another snapshot to compare with.
+    """
     series = read_series(spark, data_dir, run_date)
-    found = changes.in_change_order(changes.change_set(series.current_pairs()))
+    _check_stored(series, baseline_date)
+    found = changes.in_change_order(changes.change_set(series.current_pairs(baseline=baseline_date)))
     path = f"{output_folder(spark, output_dir)}/changes"
     return save_by_date(found, path, series.calendar.dates[-1:]).drop(*BOTH_DATES)
 
@@ -57,8 +68,7 @@ def changed_attribute(
 def diff_against_baseline(spark: SparkSession, data_dir: str, *, baseline_date: date | None = None) -> DataFrame:
     """Show how every later snapshot differs from one baseline, by default the earliest. Undone changes vanish."""
     series = read_series(spark, data_dir)
-    if baseline_date and baseline_date not in series.calendar.dates:
-        raise ValueError(f"There is no snapshot of {baseline_date}.")
+    _check_stored(series, baseline_date)
     baseline = baseline_date or series.calendar.first
     return changes.stop_changes(series.pairs_with(baseline, ["name"])).select(
         "snapshot_date", date_literal(baseline).alias("baseline_date"), "code", "change_type", "name", "old_name"
@@ -112,3 +122,9 @@ def limited_worklist(
     return changes.numbered_worklist(candidates, limit).withColumns(
         {"position": F.col("position").cast("int"), "left_out": F.lit(left_out).cast("bigint")}
     )
+
+
+def _check_stored(series: SnapshotSeries, day: date | None) -> None:
+    """A missing baseline would make every stop look new."""
+    if day and day not in series.calendar.dates:
+        raise ValueError(f"There is no snapshot of {day}.")

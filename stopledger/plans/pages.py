@@ -67,7 +67,8 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     Neither a failed fetch nor an older page replaces an archived one. ``fetches`` counts the code's pages in
     ``stop_pages``.
     """
-    pages = with_valid_code(_pages(spark, data_dir).where(F.col("html").isNotNull() & F.col("error").isNull()))
+    is_page = F.col("html").isNotNull() & F.col("error").isNull()
+    pages = with_valid_code(read_table(spark, data_dir, "stop_pages").where(is_page))
     newest = latest_per_key(pages, ["code"], PAGE_ORDER, ["page_id", "fetched_at", "html"])
     archive = KeyedTable(spark, f"{output_folder(spark, output_dir)}/page_archive", newest.schema, ["code"])
     archive.upsert_newer(newest, PAGE_ORDER)
@@ -83,4 +84,6 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stop_pages")
+    """The stored pages, spread out if they compress into fewer splits than there are cores to scan them."""
+    pages, cores = read_table(spark, data_dir, "stop_pages"), spark.sparkContext.defaultParallelism
+    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages

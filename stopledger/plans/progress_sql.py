@@ -36,7 +36,8 @@ FROM counts"""
 
 RUNNING_PROGRESS = f"""
 WITH {LOOKUPS}, {REQUESTS},
-numbered AS (SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY result_id) + 19) // 20 AS batch_no FROM results),
+numbered AS (
+    SELECT *, (row_number() OVER (PARTITION BY run_id ORDER BY result_id) + 19) // 20 AS batch_no FROM results),
 batches AS (
     SELECT run_id, batch_no, count(*) AS batch_rows, (sum(count(*)) OVER so_far)::BIGINT AS completed,
         (sum(count(*) FILTER (success)) OVER so_far)::BIGINT AS successes,

@@ -26,6 +26,7 @@ from stopledger.workspace import output_folder, stage
 log = logging.getLogger(__name__)
 
 WORKERS = 4
+DAYS_PER_SEARCH_STEP = 7
 BACKFILL_DATES_PER_STEP = 16
 BACKFILL_FIELDS = (
     "snapshot_date date, previous_date date, run_path string, new_stops bigint, renamed_stops bigint, "
@@ -119,8 +120,7 @@ def reconcile_backfill(
     reports = PartitionedTable(spark, f"{folder}/backfill", StructType.fromDDL(BACKFILL_FIELDS), "snapshot_date")
 
     unfinished = sorted(set(series.calendar.dates) - set(reports.finished()))
-    for start in range(0, len(unfinished), dates_per_step):
-        days = unfinished[start : start + dates_per_step]
+    for days in _in_steps(unfinished, dates_per_step):
         changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
         wanted = worth_a_lookup(changes).select("code", "snapshot_date")
         results = look_up(stage(wanted.select("code").distinct()), site, f"{folder}/lookups/backfill", settings)
@@ -147,14 +147,22 @@ def publish_versions(
 
 
 def _complete_download(spark: SparkSession, data_dir: str, run_date: date | None) -> tuple[date, DataFrame] | None:
-    """The date and listing of ``run_date`` if that day is complete; without a run date, of the last complete day."""
+    """The date and listing of ``run_date`` if that day is complete; without a run date, of the last complete day.
+
+    The search goes back a few days at a time, so the answers of older days are never parsed.
+    """
     responses = read_table(spark, data_dir, "api_pages")
-    downloads = Downloads(assessed(on_dates(responses, [run_date]) if run_date else responses))
-    day = Calendar.of(downloads.days().where(F.col("status") == COMPLETE)).last
-    if day is None:
-        log.warning("No complete download for %s: nothing is published", run_date or "any day")
-        return None
-    return day, downloads.listing(day)
+    candidates = [run_date] if run_date else Calendar.of(responses).dates[::-1]
+    for days in _in_steps(candidates, DAYS_PER_SEARCH_STEP):
+        downloads = Downloads(assessed(on_dates(responses, days)))
+        if day := Calendar.of(downloads.days().where(F.col("status") == COMPLETE)).last:
+            return day, downloads.listing(day)
+    log.warning("No complete download for %s: nothing is published", run_date or "any day")
+    return None
+
+
+def _in_steps(days: Sequence[date], size: int) -> list[Sequence[date]]:
+    return [days[start : start + size] for start in range(0, len(days), size)]
 
 
 def _history(spark: SparkSession, data_dir: str) -> SnapshotSeries:

@@ -9,7 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression makes building a plan several times slower.
+    # Waves and micro-batches repeat plans with more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every column expression doubles the calls that it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,7 +16,7 @@ from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.sinks.publication import PUBLISHED_FIELDS
 from stopledger.sources.tables import SCHEMAS, no_rows, stream_table
 from stopledger.streaming.runner import run_stream
-from stopledger.workspace import output_folder
+from stopledger.workspace import output_folder, stage
 
 
 def stream_lookups(
@@ -75,7 +75,7 @@ def _apply_results(folder: str, results: DataFrame, _batch_id: int) -> None:
     """Only a newer lookup changes a stop, so a batch that runs a second time changes nothing."""
     table = _corrected_stops(results.sparkSession, folder)
     stops = table.read().select("code", *DETAILS, F.struct(*LOOKUP_ORDER).alias("applied"))
-    newer = stops.join(_latest(results), "code").where(F.struct(*LOOKUP_ORDER) > F.col("applied"))
+    newer = stops.join(stage(_latest(results)), "code").where(F.struct(*LOOKUP_ORDER) > F.col("applied"))
     table.upsert(with_provenance(newer))
 
 

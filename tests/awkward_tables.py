@@ -17,7 +17,7 @@ TIMES = [
     for day in DATES
     for offset in (timedelta(microseconds=-1), timedelta(0), timedelta(hours=2, minutes=30), timedelta(days=2))
 ]
-INVALID_CODES = [None, "", " ", "nan", "None", "inf", "47d", "12f", "0x1p3", "2_500", "1e30", "７４２", "1 2", "9223372036854775808"]
+INVALID_CODES = [None, "", " ", "nan", "None", "inf", "47d", "12f", "0x1p3", "2_500", "1e30", "７４２", "1 2", str(2**63)]
 RARE_CODES = ["-12", "-0.5", "0", "123456", "0123456", ".5e3", "742.", "9007199254740993", "9223372036854774784"]
 NAMES = [
     "Elm Ctr", "Elm Centre", "ELM CTR", " Elm Ctr\u00a0", "Elm  Ctr", "Elm Ctr\u200b", "Oak Ctr", "Oak Centre",
@@ -144,9 +144,10 @@ class Draw(random.Random):
         columns = ["code", "name", "street", "lat", "lon"]
         headers = [columns] * 3 + [columns[::-1], ["a,b", *columns, "code"], columns[1:], ["code"], ["Code", " code"]]
         names = [
-            "stops_31122023.csv", "stops_08012024.csv", "stops_29022024.csv", "stops_30022024.csv", "Stops_08012024.csv",
-            "stops_08012024.csv.bak", "stops_08012024.csv\n", "stops_0801202４.csv", "codes_20240310_023000.csv",
-            "codes_19691231_235959.csv", "codes_20240310_240000.csv", "codes_20240310_010060.csv", "",
+            "stops_31122023.csv", "stops_08012024.csv", "stops_29022024.csv", "stops_30022024.csv",
+            "Stops_08012024.csv", "stops_08012024.csv.bak", "stops_08012024.csv\n", "stops_0801202４.csv",
+            "codes_20240310_023000.csv", "codes_19691231_235959.csv", "codes_20240310_240000.csv",
+            "codes_20240310_010060.csv", "",
         ]
         rows = []
         for path in (folder + name for folder in ["", "/", "a/", "a/b c/", "d/"] for name in self.sample(names, 10)):
@@ -158,7 +159,8 @@ class Draw(random.Random):
     def cell(self, depth):
         tag = self.choice(["td"] * 5 + ["TD", "th"])
         pieces = LABELS[:2] * 2 + LABELS + [
-            "Old Road Name:", "Bus Services at Road Name", "road name", "Mill Rd", "&nbsp;Quay St\n", "Caf&eacute; &lt;b&gt;",
+            "Old Road Name:", "Bus Services at Road Name", "road name", "Mill Rd",
+            "&nbsp;Quay St\n", "Caf&eacute; &lt;b&gt;",
             "<b>Elm</b> Ctr", "Oak<!-- <td>x</td> --> Row", "a < b", "", "<script>x = '<tr>';</script>Pier", ":",
             "<div><a href='a>b'>7</a></div><div><a>7e</a></div>", "<span> </span>8", "<div>9 <span>10</span></div>",
         ]
@@ -185,7 +187,8 @@ class Draw(random.Random):
     def index_pages(self):
         def option():
             code = self.code()
-            value = "" if code is None else self.choice([f' value="{code}"', f" VALUE='{code}' value=1", " value=0074&#50;"])
+            spellings = [f' value="{code}"', f" VALUE='{code}' value=1", " value=0074&#50;"]
+            value = "" if code is None else self.choice(spellings)
             return self.choice(["", "<optgroup>"]) + f"<option{value}>Stop" + self.choice(["", "</option>"])
 
         def select():
@@ -220,7 +223,8 @@ class Draw(random.Random):
         return self.numbered([row | {"requested_at": TIMES[0]} for row in rows], "request_id")
 
     def checkpoint_rows(self):
-        endings = ["01_20.csv", "01_80.csv", "01_140.csv", "02_0140.csv", "01_900.csv.tmp", "01_1234567890.csv", "01_.csv"]
+        endings = ["01_20.csv", "01_80.csv", "01_140.csv", "02_0140.csv"]
+        endings += ["01_900.csv.tmp", "01_1234567890.csv", "01_.csv"]
         return [
             self.result() | {"run_id": run_id, "file_name": f"progress_20240108_0100{ending}", "line_no": line_no}
             for run_id in range(1, 14)
@@ -233,8 +237,9 @@ class Draw(random.Random):
             return [self.choice([self.code(), self.code(), self.randrange(60), 7.5]) for _ in range(self.randrange(20))]
 
         bodies = [json.dumps({"completed": codes(), "remaining": codes(), "total": 3}) for _ in range(6)]
-        bodies += ['{"remaining": ["x"]}', '{"completed": "7", "remaining": [7]}', '{"remaining": []}', " {} ", None, ""]
-        bodies += ['{"remaining": ["7"', '{"remaining": ["7"]}}', '[{"remaining": ["7"]}]', '{"a": [,], "remaining": [7]}']
+        bodies += ['{"remaining": ["x"]}', '{"completed": "7", "remaining": [7]}', '{"remaining": []}', " {} "]
+        bodies += [None, "", '{"remaining": ["7"', '{"remaining": ["7"]}}']
+        bodies += ['[{"remaining": ["7"]}]', '{"a": [,], "remaining": [7]}']
         return [
             {"run_id": run_id, "file_name": "progress_20240108_010001.json", "body": body}
             for run_id, body in enumerate(bodies, 2)
@@ -245,7 +250,8 @@ class Draw(random.Random):
             if self.random() < 0.4:
                 return self.choice(STRAY_LINES)
             level = self.choice(["INFO"] * 5 + ["DEBUG", "WARNING", "ERROR", "CRITICAL", "info"])
-            return f"{self.choice(TIMES):%Y-%m-%d %H:%M:%S},{self.randrange(1000):03d} - job - {level} - {self.choice(MESSAGES)}"
+            time = f"{self.choice(TIMES):%Y-%m-%d %H:%M:%S},{self.randrange(1000):03d}"
+            return f"{time} - job - {level} - {self.choice(MESSAGES)}"
 
         lines = [
             {"run_id": run_id, "line_no": line_no, "line": line(), "modified_at": TIMES[min(run_id, 8)]}

@@ -130,7 +130,7 @@ class Page(HTMLParser):
 
     def options(self):
         selects = list(self.open[0].find("select", within_tables=True))
-        named = [select for name in ("bs_code", "bscode") for select in selects if select.attributes.get("name") == name]
+        named = [each for name in ("bs_code", "bscode") for each in selects if each.attributes.get("name") == name]
         return [strip(option.attributes.get("value", "")) for option in named[0].find("option")] if named else None
 
 

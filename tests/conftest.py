@@ -6,7 +6,7 @@ import pytest
 from stopledger.operators.skew import HOT_ROWS_SETTING
 from stopledger.session import build_session
 from tests import awkward_tables
-from tests.support import setting, write_tables
+from tests.support import jobs_run_ahead, setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +31,7 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build(seed=1))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data_dir(request, spark, data_root):
     """The sample tables, and the awkward ones under settings that leave small data no shortcuts.
 
@@ -51,6 +51,12 @@ def data_dir(request, spark, data_root):
         yield request.getfixturevalue("awkward_dir")
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    with jobs_run_ahead(request, spark, data_dir) as result:
+        yield result
+
+
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")

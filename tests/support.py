@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stopledger.jobs import TABLE_JOBS
 from stopledger.sources.site import StoredSite
 from stopledger.sources.tables import SCHEMAS, read_table
 
@@ -174,6 +176,26 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def jobs_run_ahead(request, spark, data_dir):
+    """Start the jobs that a module's selected tests ``name``, and give a function that waits for one's result.
+
+    On small tables a job mostly waits for its plans, so several run side by side.
+    """
+
+    def run(name):
+        frame = TABLE_JOBS[name](spark, data_dir)
+        frame.toArrow()
+        return frame
+
+    selected = (item for item in request.session.items if item.module is request.module and "name" in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        started = {name: pool.submit(run, name) for name in names}
+        yield lambda name: started[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def setting(spark, values):
     """Session settings for the length of a ``with`` block."""

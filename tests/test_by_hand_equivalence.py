@@ -5,14 +5,22 @@ import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
-from stopledger.plans import changes, corrections, ingest, lookups, pages, reconcile, results
+import pytest
+
 from stopledger.plans.ingest_sql import INGEST_API_SNAPSHOTS
 from stopledger.plans.progress_sql import LATEST_CHECKPOINT
-from stopledger.streaming.lookups import stream_lookups
 from tests import by_hand
 from tests.by_hand import DETAILS, Page, last_by_code, normal, strip
 from tests.support import assert_rows, run_sql, table_rows
 
+EXPECTED = {}
+
+
+def expected_rows(function):
+    """Register a function that gives the rows of the job with the same name."""
+    EXPECTED[function.__name__] = function
+    return function
+
 
 def answered_pages(data_dir):
     return {fetch["page_id"]: Page(fetch["html"]) for fetch in by_hand.fetches(data_dir) if fetch["error"] is None}
@@ -42,13 +50,14 @@ def corrected(rows, codes, look_up):
         yield row | {"code": code, "corrected_name": names.get(code) or row["name"], "name_source": source}
 
 
-def test_reconcile_stops(spark, data_dir):
+@expected_rows
+def reconcile_stops(data_dir):
     records, previous = last_download(data_dir)
-    expected = corrected(records, new_or_renamed(previous, last_by_code(records)), by_hand.website(data_dir))
-    assert_rows(reconcile.reconcile_stops(spark, data_dir), expected)
+    return corrected(records, new_or_renamed(previous, last_by_code(records)), by_hand.website(data_dir))
 
 
-def test_reconcile_delta(spark, data_dir):
+@expected_rows
+def reconcile_delta(data_dir):
     records, previous = last_download(data_dir)
     delta = {
         code: stop
@@ -59,16 +68,17 @@ def test_reconcile_delta(spark, data_dir):
     for row in expected:
         if row["code"] in delta and row["name_source"] == "primary":
             row["corrected_name"] = delta[row["code"]]["name"]
-    assert_rows(reconcile.reconcile_delta(spark, data_dir), expected)
+    return expected
 
 
-def test_reconcile_first_run(spark, data_dir):
+@expected_rows
+def reconcile_first_run(data_dir):
     rows = next(iter(by_hand.listings(data_dir).values()))
-    expected = corrected(rows, last_by_code(rows), by_hand.website(data_dir))
-    assert_rows(reconcile.reconcile_first_run(spark, data_dir), expected)
+    return corrected(rows, last_by_code(rows), by_hand.website(data_dir))
 
 
-def test_reconcile_backfill(spark, data_dir):
+@expected_rows
+def reconcile_backfill(data_dir):
     look_up, expected = by_hand.website(data_dir), []
     for (previous_date, previous_rows), (day, rows) in pairwise([(None, []), *by_hand.listings(data_dir).items()]):
         previous, current = last_by_code(previous_rows), last_by_code(rows)
@@ -86,10 +96,11 @@ def test_reconcile_backfill(spark, data_dir):
                 "corrected_rows": sum(row["name_source"] == "secondary" for row in corrected(rows, wanted, look_up)),
             }
         )
-    assert_rows(reconcile.reconcile_backfill(spark, data_dir), expected)
+    return expected
 
 
-def test_import_snapshot_files(spark, data_dir):
+@expected_rows
+def import_snapshot_files(data_dir):
     expected = []
     for path, named_at, header, records in by_hand.csv_files(data_dir, "stops_%d%m%Y.csv"):
         for record_no, record in enumerate(records, 1):
@@ -97,49 +108,50 @@ def test_import_snapshot_files(spark, data_dir):
                 values = {column: record[header.index(column)] or None for column in header}
                 values |= {column: by_hand.number(values[column]) for column in ("lat", "lon")}
                 expected.append(values | {"file_path": path, "record_no": record_no, "snapshot_date": named_at.date()})
-    assert_rows(ingest.import_snapshot_files(spark, data_dir), expected)
+    return expected
 
 
-def test_extract_stop_records(spark, data_dir):
-    expected = [fetch | by_hand.record(fetch) | {"code": normal(fetch["code"])} for fetch in by_hand.fetches(data_dir)]
-    assert_rows(pages.extract_stop_records(spark, data_dir), expected)
+@expected_rows
+def extract_stop_records(data_dir):
+    return [fetch | by_hand.record(fetch) | {"code": normal(fetch["code"])} for fetch in by_hand.fetches(data_dir)]
 
 
-def test_extract_result_tables(spark, data_dir):
-    expected = [
+@expected_rows
+def extract_result_tables(data_dir):
+    return [
         {"page_id": page_id, "row_no": row_no, "cell_no": no, "is_header": cell.tag == "th", "cell_text": cell.text}
         for page_id, page in answered_pages(data_dir).items()
         for row_no, row in enumerate(page.result_table()[1].rows, 1)
         for no, cell in enumerate(row, 1)
     ]
-    assert_rows(pages.extract_result_tables(spark, data_dir), expected)
 
 
-def test_extract_header_records(spark, data_dir):
+@expected_rows
+def extract_header_records(data_dir):
     readings = {key: by_hand.header_reading(page.result_table()[1]) for key, page in answered_pages(data_dir).items()}
-    expected = [reading | {"page_id": page_id} for page_id, reading in readings.items() if reading]
-    assert_rows(pages.extract_header_records(spark, data_dir), expected)
+    return [reading | {"page_id": page_id} for page_id, reading in readings.items() if reading]
 
 
-def test_extract_label_records(spark, data_dir):
+@expected_rows
+def extract_label_records(data_dir):
     readings = {key: by_hand.label_reading(page.result_table()[1]) for key, page in answered_pages(data_dir).items()}
-    expected = [reading | {"page_id": page_id} for page_id, reading in readings.items() if any(reading.values())]
-    assert_rows(pages.extract_label_records(spark, data_dir), expected)
+    return [reading | {"page_id": page_id} for page_id, reading in readings.items() if any(reading.values())]
 
 
-def test_page_layout_profile(spark, data_dir):
+@expected_rows
+def page_layout_profile(data_dir):
     groups = defaultdict(list)
     for fetch in by_hand.fetches(data_dir):
         found_by = "error" if fetch["error"] is not None else Page(fetch["html"]).result_table()[0]
         groups[fetch["fetched_at"] and fetch["fetched_at"].date(), found_by].append(by_hand.record(fetch)["success"])
-    expected = [
+    return [
         {"fetch_date": day, "found_by": found_by, "page_count": len(successes), "successes": sum(successes)}
         for (day, found_by), successes in groups.items()
     ]
-    assert_rows(pages.page_layout_profile(spark, data_dir), expected)
 
 
-def test_archive_pages(spark, data_dir):
+@expected_rows
+def archive_pages(data_dir):
     kept = [fetch for fetch in by_hand.fetches(data_dir) if fetch["error"] is None and fetch["html"] is not None]
     counts = Counter(normal(fetch["code"]) for fetch in kept)
     expected = []
@@ -147,19 +159,20 @@ def test_archive_pages(spark, data_dir):
         html = fetch["html"].encode()
         described = {"html_bytes": len(html), "html_sha256": hashlib.sha256(html).hexdigest()}
         expected.append(fetch | described | {"code": code, "fetches": counts[code]})
-    assert_rows(pages.archive_pages(spark, data_dir), expected)
+    return expected
 
 
-def test_extract_stop_codes(spark, data_dir):
-    expected = [
+@expected_rows
+def extract_stop_codes(data_dir):
+    return [
         {"index_id": index_id, "position": no, "option_value": value, "accepted": bool(re.fullmatch("[0-9]{5}", value))}
         for index_id, options in by_hand.dropdowns(data_dir).items()
         for no, value in enumerate(options or [], 1)
     ]
-    assert_rows(pages.extract_stop_codes(spark, data_dir), expected)
 
 
-def test_source_coverage(spark, data_dir):
+@expected_rows
+def source_coverage(data_dir):
     named = [result for result in saved_results(data_dir) if result["success"] and strip(result["bus_description"])]
     sources = {
         "in_feed": set(last_by_code(list(by_hand.listings(data_dir).values())[-1])),
@@ -167,11 +180,11 @@ def test_source_coverage(spark, data_dir):
         "confirmed": set(last_by_code(named)),
     }
     codes = set().union(*sources.values()) - {None}
-    expected = [{"code": code} | {flag: code in known for flag, known in sources.items()} for code in codes]
-    assert_rows(corrections.source_coverage(spark, data_dir), expected)
+    return [{"code": code} | {flag: code in known for flag, known in sources.items()} for code in codes]
 
 
-def test_lookup_key_lists(spark, data_dir):
+@expected_rows
+def lookup_key_lists(data_dir):
     look_up = by_hand.website(data_dir)
     keys = {
         (path, normal(record[header.index("code")]))
@@ -179,55 +192,59 @@ def test_lookup_key_lists(spark, data_dir):
         for record in records
         if "code" in header[: len(record)]
     }
-    expected = [{"file_path": path, "code": code} | look_up(code) for path, code in keys if code]
-    assert_rows(lookups.lookup_key_lists(spark, data_dir), expected)
+    return [{"file_path": path, "code": code} | look_up(code) for path, code in keys if code]
 
 
-def test_lookup_listed_stops(spark, data_dir):
+@expected_rows
+def lookup_listed_stops(data_dir):
     look_up = by_hand.website(data_dir)
     values = {value for options in by_hand.dropdowns(data_dir).values() for value in options or []}
-    expected = [{"code": value} | look_up(value) for value in values if re.fullmatch("[0-9]{5}", value)]
-    assert_rows(lookups.lookup_listed_stops(spark, data_dir), expected)
+    return [{"code": value} | look_up(value) for value in values if re.fullmatch("[0-9]{5}", value)]
 
 
-def test_requests_in_one_job_and_as_a_stream(spark, data_dir):
+@expected_rows
+def lookup_requested_stops(data_dir):
     look_up = by_hand.website(data_dir)
     keys = {(request["run_id"], normal(request["code"])) for request in table_rows(data_dir, "lookup_requests")}
-    expected = [{"run_id": run_id, "code": code} | look_up(code) for run_id, code in keys if code]
-    assert_rows(lookups.lookup_requested_stops(spark, data_dir), expected)
-    assert_rows(stream_lookups(spark, data_dir), expected)
+    return [{"run_id": run_id, "code": code} | look_up(code) for run_id, code in keys if code]
 
 
-def test_resume_lookups(spark, data_dir):
+@expected_rows
+def stream_lookups(data_dir):
+    return lookup_requested_stops(data_dir)
+
+
+@expected_rows
+def resume_lookups(data_dir):
     look_up = by_hand.website(data_dir)
-    states = {state["run_id"]: by_hand.remaining_codes(state["body"]) for state in table_rows(data_dir, "progress_files")}
+    states = {row["run_id"]: by_hand.remaining_codes(row["body"]) for row in table_rows(data_dir, "progress_files")}
     saved = [line for line in run_sql(data_dir, LATEST_CHECKPOINT).to_pylist() if states.get(line["run_id"])]
-    expected = [line | {"origin": "saved"} for line in saved] + [
+    return [line | {"origin": "saved"} for line in saved] + [
         {"run_id": run_id, "origin": "resumed", "line_no": None, "code": code} | look_up(code)
         for run_id, remaining in states.items()
         for code in set(map(normal, remaining)) - {None}
     ]
-    assert_rows(lookups.resume_lookups(spark, data_dir), expected)
 
 
-def test_retry_failed_lookups(spark, data_dir):
+@expected_rows
+def retry_failed_lookups(data_dir):
     look_up, attempts = by_hand.website(data_dir), defaultdict(list)
     for result in saved_results(data_dir):
         attempts[result["run_id"], normal(result["code"])].append(result["success"])
-    expected = [
+    return [
         {"run_id": run_id, "code": code, "earlier_attempts": len(successes)} | look_up(code)
         for (run_id, code), successes in attempts.items()
         if code and not any(successes)
     ]
-    assert_rows(lookups.retry_failed_lookups(spark, data_dir), expected)
 
 
-def test_service_networks(spark, data_dir):
+@expected_rows
+def service_networks(data_dir):
     latest = last_by_code(result for result in saved_results(data_dir) if result["success"])
     services = {code: set(map(strip, (row["bus_services"] or "").split(","))) - {""} for code, row in latest.items()}
     a_stop_of = {service: code for code in services for service in services[code]}
     links = [(code, a_stop_of[service]) for code in services for service in services[code]]
-    expected = [
+    return [
         {
             "code": code,
             "network_id": min(network),
@@ -236,7 +253,6 @@ def test_service_networks(spark, data_dir):
         }
         for code, network in by_hand.components(services, links).items()
     ]
-    assert_rows(results.service_networks(spark, data_dir), expected)
 
 
 def edit_distance(old, new):
@@ -261,7 +277,8 @@ def rename_kind(old, new):
     return next((kind for kind, applies in kinds.items() if applies), "other")
 
 
-def test_rename_kinds(spark, data_dir):
+@expected_rows
+def rename_kinds(data_dir):
     expected = []
     for (_, previous_rows), (day, rows) in pairwise(by_hand.listings(data_dir).items()):
         previous, current = last_by_code(previous_rows), last_by_code(rows)
@@ -269,4 +286,9 @@ def test_rename_kinds(spark, data_dir):
             old, new = strip(previous[code]["name"]), strip(current[code]["name"])
             measures = {"kind": rename_kind(old or "", new or ""), "edit_distance": edit_distance(old or "", new or "")}
             expected.append({"snapshot_date": day, "code": code, "old_name": old, "new_name": new} | measures)
-    assert_rows(changes.rename_kinds(spark, data_dir), expected)
+    return expected
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_job_matches_plain_python(result_of, data_dir, name):
+    assert_rows(result_of(name), EXPECTED[name](data_dir))

@@ -19,9 +19,9 @@ def large_dir(tmp_path_factory):
     """Listings too large for a sketch to hold, two of them equal, each spread over several files."""
     stops = {1: range(60_000), 2: range(59_999, -1, -1), 3: range(30_000, 90_000), 4: range(100_000, 101_000)}
     rows = [
-        {"snapshot_date": date(2024, 1, day), "code": str(number), "name": f"Stop {number // 2}", "street": str(number % 9)}
+        {"snapshot_date": date(2024, 1, day), "code": str(no), "name": f"Stop {no // 2}", "street": str(no % 9)}
         for day, numbers in stops.items()
-        for number in numbers
+        for no in numbers
     ]
     rows += [{"snapshot_date": date(2024, 1, 4), "code": code} for code in ["7"] * 1_900 + ["8"] * 900]
     random.Random(0).shuffle(rows)
@@ -39,7 +39,8 @@ def any_dir(request):
 def rows_by_date(data_dir):
     by_date = {}
     for row in table_rows(data_dir, "stop_snapshots"):
-        by_date.setdefault(row["snapshot_date"], []).append((normal(row["code"]), strip(row["name"]), strip(row["street"])))
+        values = normal(row["code"]), strip(row["name"]), strip(row["street"])
+        by_date.setdefault(row["snapshot_date"], []).append(values)
     return by_date
 
 
@@ -99,9 +100,10 @@ def test_model_ranks_held_out_stops_and_can_be_reused(spark, data_root, out):
     stops = by_hand.last_by_code(list(by_hand.listings(data_dir).values())[-1])
     results = by_hand.oldest_first(table_rows(data_dir, "lookup_results"), "looked_up_at", "result_id")
     found = by_hand.last_by_code(row for row in results if row["success"] and strip(row["bus_description"]))
-    labels = {code: strip(stops[code]["name"]) != strip(found[code]["bus_description"]) for code in stops.keys() & found}
+    labels = {code: strip(stops[code]["name"]) != strip(found[code]["bus_description"]) for code in {*stops} & {*found}}
     folds = {code: "test" if code[-1] in "05" else "train" for code in labels}
-    assert [row[:3] for row in scores] == [(code, folds.get(code, "unlabelled"), labels.get(code)) for code in sorted(stops)]
+    expected = [(code, folds.get(code, "unlabelled"), labels.get(code)) for code in sorted(stops)]
+    assert [row[:3] for row in scores] == expected
 
     differing, agreeing = ([row[3] for row in scores if row[1:3] == ("test", label)] for label in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in differing for b in agreeing) / len(differing) / len(agreeing)
@@ -112,6 +114,7 @@ def test_model_ranks_held_out_stops_and_can_be_reused(spark, data_root, out):
 
 def test_model_learns_nothing_from_test_labels(spark, tmp_path):
     stops = listing(date(2024, 1, 1), *((str(number), "Elm Ctr") for number in range(20)))
-    results = [{"result_id": no, "run_id": 1, "code": str(no), "success": True, "bus_description": "x"} for no in (0, 5)]
+    differing = {"run_id": 1, "success": True, "bus_description": "Elm Centre"}
+    results = [differing | {"result_id": no, "code": str(no)} for no in (0, 5)]
     scores = predict_name_correction(spark, write_tables(tmp_path, stop_snapshots=stops, lookup_results=results))
     assert [score for (score,) in rows_of(scores, "score")] == pytest.approx([0.5] * 20)

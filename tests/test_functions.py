@@ -11,6 +11,8 @@ from stopledger.functions.json_text import is_json_object
 from tests import by_hand
 from tests.support import frame_of, setting
 
+ALMOST_NUMBERS = st.text("0123456789+-.eE \xa0x_", max_size=22)
+
 
 def evaluate(spark, expression, values, schema="x string"):
     """The expression's result for each value, by value."""
@@ -20,20 +22,23 @@ def evaluate(spark, expression, values, schema="x string"):
 
 
 def test_normal_code(spark):
-    cases = dict.fromkeys(["742", "00742", " 742 ", "742.0", "742.9", "74.2e1", "+742", "\u3000742\t", "000742"], "00742")
+    spellings = ["742", "00742", " 742 ", "742.0", "742.9", "74.2e1", "+742", "\u3000742\t", "000742"]
+    invalid = [None, "", "nan", "None", "inf", "12d", "12f", "0x1p3", "1_000", "1e30", "1e400", ".", "７４２"]
+    cases = dict.fromkeys(spellings, "00742")
     cases |= {"1e3": "01000", "123456": "123456", "-12": "-0012", "-123456": "-123456", "0": "00000", "-0.5": "00000"}
-    cases |= dict.fromkeys([None, "", "nan", "None", "inf", "12d", "12f", "0x1p3", "1_000", "1e30", "1e400", ".", "７４２"])
+    cases |= dict.fromkeys(invalid)
     cases |= {"9223372036854775807": None, "-9223372036854775808": None, "9007199254740993": "9007199254740992"}
     assert evaluate(spark, normal_code("x"), cases) == cases
 
 
 def test_normal_code_takes_numbers_and_other_widths(spark):
-    assert evaluate(spark, normal_code("x"), [742.0, 12345678.0], "x double") == {742.0: "00742", 12345678.0: "12345678"}
-    assert evaluate(spark, normal_code("x", width=3), ["7", "00742", "0007"]) == {"7": "007", "00742": "742", "0007": "007"}
+    numbers, narrow = {742.0: "00742", 12345678.0: "12345678"}, {"7": "007", "00742": "742", "0007": "007"}
+    assert evaluate(spark, normal_code("x"), numbers, "x double") == numbers
+    assert evaluate(spark, normal_code("x", width=3), narrow) == narrow
 
 
 @settings(max_examples=10, deadline=None)
-@given(st.lists(st.text("0123456789+-.eE \xa0x_", max_size=22) | st.floats().map(repr) | st.integers().map(str), min_size=50))
+@given(st.lists(ALMOST_NUMBERS | st.floats().map(repr) | st.integers().map(str), min_size=50))
 def test_normal_code_agrees_with_python_and_is_idempotent(spark, codes):
     once_and_twice = F.array(normal_code("x"), normal_code(normal_code("x")))
     assert evaluate(spark, once_and_twice, codes) == {code: [by_hand.normal(code)] * 2 for code in codes}
@@ -47,7 +52,8 @@ def test_code_format_is_exactly_five_ascii_digits(spark):
 def test_strip_removes_exactly_unicode_white_space(spark):
     padded = [f"{chr(point)}a b{chr(point)}" for point in range(1, 0x3100)]
     assert evaluate(spark, text.strip("x"), padded) == {value: by_hand.strip(value) for value in padded}
-    assert evaluate(spark, text.without_white_space("x"), [by_hand.WHITE_SPACE + "\u200b\x1f"]).popitem()[1] == "\u200b\x1f"
+    lookalikes = {by_hand.WHITE_SPACE + "\u200b\x1f": "\u200b\x1f"}
+    assert evaluate(spark, text.without_white_space("x"), lookalikes) == lookalikes
 
 
 def test_comma_list_keeps_first_occurrences(spark):
@@ -61,7 +67,7 @@ def test_health_band_judges_the_exact_ratio(spark):
 
 
 def test_progress_text_lets_exact_halves_go_up(spark):
-    cases = {(20, 34): "20/34 (58.8%)", (1, 16): "1/16 (6.3%)", (0, 0): "0/0 (0.0%)", (2001, 2000): "2001/2000 (100.1%)"}
+    cases = {(20, 34): "20/34 (58.8%)", (1, 16): "1/16 (6.3%)", (0, 0): "0/0 (0.0%)", (23, 2000): "23/2000 (1.2%)"}
     assert evaluate(spark, metrics.progress_text("a", "b"), cases, "a bigint, b bigint") == cases
 
 
@@ -87,7 +93,8 @@ def test_names_need_a_real_date_or_time(spark):
 
 def test_times_ignore_the_session_time_zone(spark):
     skipped_in_new_york = datetime(2024, 3, 10, 2, 30)
-    forms = F.struct(times.run_stamp("x"), times.epoch_seconds("x"), times.seconds_between(F.lit(date(2024, 3, 10)), "x"))
+    since_midnight = times.seconds_between(F.lit(date(2024, 3, 10)), "x")
+    forms = F.struct(times.run_stamp("x"), times.epoch_seconds("x"), since_midnight)
     with setting(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         found = evaluate(spark, forms, [skipped_in_new_york], "x timestamp_ntz")
     assert found[skipped_in_new_york] == ("20240310_023000", 1_710_037_800, 9_000.0)
@@ -110,5 +117,7 @@ def test_only_a_whole_object_is_json(spark):
 def test_csv_copes_with_very_long_fields_and_stray_quotes(spark):
     long_text = 'a,"\n' * 200_000
     content = '5" pipe,b\\\r\n\r\n"' + long_text.replace('"', '""') + '",' + "y" * 500_000 + "\n" + "," * 50_000
-    values = F.transform(csv_text.csv_records("x"), lambda row: F.transform(csv_text.csv_fields(row), csv_text.csv_value))
-    assert evaluate(spark, values, [content])[content] == [['5" pipe', "b\\"], [long_text, "y" * 500_000], [None] * 50_001]
+    records = F.transform(csv_text.csv_records("x"), csv_text.csv_fields)
+    values = F.transform(records, lambda fields: F.transform(fields, csv_text.csv_value))
+    expected = [['5" pipe', "b\\"], [long_text, "y" * 500_000], [None] * 50_001]
+    assert evaluate(spark, values, [content])[content] == expected

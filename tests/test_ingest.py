@@ -29,7 +29,8 @@ def test_only_complete_days_become_snapshots(spark, tmp_path, out):
 
 def test_odd_records_keep_their_place_and_numeric_codes_their_text(spark, tmp_path):
     page, end = download(DAYS[0], STOPS[:1])
-    body = '{"value": [{"BusStopCode" : 74.20e1, "Latitude": "x"}, 5, null, {"BusStopCode": 12345678.0, "Latitude": 1}]}'
+    items = '{"BusStopCode" : 74.20e1, "Latitude": "x"}, 5, null, {"BusStopCode": 12345678.0, "Latitude": 1}'
+    body = f'{{"value": [{items}]}}'
     records = ingest.ingest_api_snapshots(spark, write_tables(tmp_path, api_pages=[page | {"body": body}, end]))
     assert rows_of(records, "position", "code", "lat") == [
         (0, "74.20e1", None),

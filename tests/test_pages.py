@@ -20,12 +20,12 @@ def table(*rows, style=""):
 
 
 REGULAR = {
-    "first data row": (table([ROAD, STOP], ["Mill Rd", "Mill"], ["x", "y"], style="class=maintable"), ("Mill Rd", "Mill")),
+    "first data row": (table([ROAD, STOP], ["Mill Rd", "Mill"], ["x", "y"]), ("Mill Rd", "Mill")),
     "legend before the marker": (table([ROAD], ["(road)"]) + MARKER + table([ROAD], ["Mill Rd"]), ("Mill Rd", None)),
     "labels beside values": (table([ROAD, "Mill Rd"], [STOP, "Old"], [STOP, "Mill"]), ("Mill Rd", "Mill")),
     "short data row": (table([ROAD, STOP], ["Mill Rd"]), ("Mill Rd", None)),
     "label as value": (table([ROAD, STOP], [SERVICES, "Mill"]), (None, "Mill")),
-    "second table fills in": (table([ROAD], ["Mill Rd"], style="class=tbl") + table([STOP, "Mill"]), ("Mill Rd", "Mill")),
+    "two tables": (table([ROAD], ["Mill Rd"], style="class=tbl") + table([STOP, "Mill"]), ("Mill Rd", "Mill")),
     "nested in a layout": (table(["Menu", table([STOP], ["Caf&eacute;&nbsp;"])], style="width=100%"), (None, "Café")),
     "only in a script": (f"<script>x = '{table([ROAD], ['Mill Rd'])}'</script>", (None, None)),
     "no end tags": (f"<table><tr><th>{ROAD}<th>{STOP}<tr><td>Mill Rd<td>Mill", ("Mill Rd", "Mill")),
@@ -35,7 +35,7 @@ REGULAR = {
 }
 IRREGULAR = {
     "label in mid-row": (table(["1", ROAD, "Mill Rd", STOP, "Mill"]), ("Mill Rd", "neighbour", "Mill", "neighbour")),
-    "header in its own table": (table([ROAD, STOP]) + table(["Mill Rd", "Mill"]), ("Mill Rd", "header", "Mill", "header")),
+    "detached header": (table([ROAD, STOP]) + table(["Mill Rd", "Mill"]), ("Mill Rd", "header", "Mill", "header")),
     "caption above the header": (
         table([f"Search by {ROAD}"], ["", ""], [ROAD, STOP], ["Mill Rd", "Mill"]),
         ("Mill Rd", "header", "Mill", "header"),
@@ -64,10 +64,11 @@ def test_irregular_layouts(spark):
     assert found == {layout: values for layout, (_, values) in IRREGULAR.items()}
 
 
-def test_loose_readings_never_override_regular_ones(spark, data_dir):
+def test_loose_readings_never_override_regular_ones(spark, awkward_dir):
     columns = ("page_id", "road_name", "bus_description")
-    regular = rows_of(pages.extract_stop_records(spark, data_dir).where("error IS NULL"), *columns)
-    for known, recovered in zip(regular, rows_of(pages.extract_irregular_pages(spark, data_dir), *columns), strict=True):
+    regular = rows_of(pages.extract_stop_records(spark, awkward_dir).where("error IS NULL"), *columns)
+    loose = rows_of(pages.extract_irregular_pages(spark, awkward_dir), *columns)
+    for known, recovered in zip(regular, loose, strict=True):
         assert all(value in (None, other) for value, other in zip(known, recovered))
 
 
@@ -77,7 +78,8 @@ def test_nested_service_elements_count_once(spark):
 
 
 def test_page_that_is_not_utf8_does_not_stop_the_job(spark):
-    damaged = frame_of(spark, [(1, "7", table([STOP, "Café"]).encode("latin-1"))], "page_id bigint, code string, html binary")
+    html = table([STOP, "Café"]).encode("latin-1")
+    damaged = frame_of(spark, [(1, "7", html)], "page_id bigint, code string, html binary")
     page = damaged.selectExpr("page_id", "code", "CAST(html AS string) AS html", "CAST(NULL AS string) AS error")
     assert rows_of(extraction.page_records(page), "bus_description") == [("Caf\ufffd",)]
 

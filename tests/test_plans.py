@@ -10,17 +10,19 @@ from stopledger.operators.extraction import page_records
 from stopledger.plans import ingest, monitoring, results
 from stopledger.plans.inputs import read_series
 from stopledger.sources.tables import SCHEMAS, read_table
-from tests.support import physical_plan, setting, write_tables
+from tests.support import jobs_run_ahead, physical_plan, setting, write_tables
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+def result_of_nothing(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+    with jobs_run_ahead(request, spark, empty_dir) as result:
+        yield result
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, empty_dir, name):
-    result = TABLE_JOBS[name](spark, empty_dir)
+def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(result_of_nothing, name):
+    result = result_of_nothing(name)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(result))
     assert result.collect() == []
 

@@ -113,7 +113,8 @@ def test_limit_takes_new_stops_first(spark, data_with):
 
 
 def test_delta_run_writes_both_deltas_and_patches_all_rows_of_a_code(spark, data_with, out):
-    published = reconcile.reconcile_delta(spark, data_with([("1", "Mill "), ("7", "Kiln"), ("7", None)]), output_dir=out)
+    data_dir = data_with([("1", "Mill "), ("7", "Kiln"), ("7", None)])
+    published = reconcile.reconcile_delta(spark, data_dir, output_dir=out)
     assert names(published) == [("00001", "Mill Gate", "secondary"), *[("00007", None, "primary")] * 2]
     delta = rows_of(spark.read.parquet(f"{out}/delta"), "code", "change_type", "previous_date", "snapshot_date")
     assert delta == [("00001", "changed", *DAYS[:2]), ("00007", "new", *DAYS[:2])]
@@ -134,7 +135,8 @@ def test_run_refuses_to_write_into_its_raw_data(spark, data_with):
 
 @pytest.fixture
 def four_paths_dir(tmp_path):
-    later = [[("1", "Mill"), ("2", "Elm Ctr"), ("3", "Depot")], [("1", "Mill")], [("1", "Mill"), ("2", "Elm"), ("4", "Pier")]]
+    mill = ("1", "Mill")
+    later = [[mill, ("2", "Elm Ctr"), ("3", "Depot")], [mill], [mill, ("2", "Elm"), ("4", "Pier")]]
     rows = STORED + [row for day, stops in zip(DAYS[1:], later) for row in listing(day, *stops)]
     return write_tables(tmp_path / "data", stop_snapshots=rows, stop_pages=PAGES, lookup_results=[])
 

@@ -34,10 +34,10 @@ SQL_MODULES = (
     results_sql,
 )
 STATEMENTS = {
-    name: getattr(module, name.upper()) for module in SQL_MODULES for name in TABLE_JOBS if hasattr(module, name.upper())
+    name.lower(): sql for module in SQL_MODULES for name, sql in vars(module).items() if name.lower() in TABLE_JOBS
 }
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(TABLE_JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_job_matches_its_sql(result_of, data_dir, name):
+    assert_matches_sql(result_of(name), data_dir, STATEMENTS[name])

@@ -86,7 +86,8 @@ def test_sample_listings_arriving_by_load_time(spark, small_dir, tmp_path, out):
 def test_late_listing_renews_only_its_own_changes_and_the_next(spark, tmp_path, out):
     days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
     listings = [listing(day, ("1", name)) for day, name in zip(days, "ABBC")]
-    stream_snapshot_changes(spark, write_tables(tmp_path, stop_snapshots=sum(listings[2:], listings[0])), output_dir=out)
+    on_time = listings[0] + listings[2] + listings[3]
+    stream_snapshot_changes(spark, write_tables(tmp_path, stop_snapshots=on_time), output_dir=out)
     before = set(Path(out, "snapshot_stream", "changes").rglob("part-*"))
 
     changes = stream_snapshot_changes(spark, write_tables(tmp_path, stop_snapshots=listings[1]), output_dir=out)
