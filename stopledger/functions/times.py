@@ -1,11 +1,18 @@
 """Dates and zone-less times. No result depends on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stopledger.functions import ColumnOrName, as_column
 
 
+def time_literal(time: datetime) -> Column:
+    """The time as a zone-less constant column."""
+    return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def real_time(iso_text: Column) -> Column:
     """The zone-less time that an ISO text names, or null if the calendar has no such time."""
     return F.when(~iso_text.startswith("0000"), iso_text.try_cast("timestamp_ntz"))

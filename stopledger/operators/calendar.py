@@ -76,8 +76,14 @@ class Calendar:
         return F.try_element_at(F.map_from_arrays(date_array(self.dates[:-1]), date_array(self.dates[1:])), day)
 
     def date_in_force(self, time: ColumnOrName) -> Column:
-        """The latest date on or before the day of ``time``. Joining on it is an as-of join without a range scan."""
-        return F.array_max(F.filter(date_array(self.dates), lambda day: day <= day_of(time)))
+        """The latest date on or before the day of ``time``, by binary search. Joining on it is an as-of join."""
+        dates = date_array(self.dates)
+        steps = [2**power for power in reversed(range(len(self.dates).bit_length()))]
+
+        def advance(index: Column, step: Column) -> Column:
+            return F.when(F.get(dates, index + step) <= day_of(time), index + step).otherwise(index)
+
+        return F.get(dates, F.aggregate(F.lit(steps).cast("array<int>"), F.lit(-1), advance))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per date, as ``snapshot_date``."""

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopledger.functions.metrics import percent, rename_text
-from stopledger.functions.text import is_filled
+from stopledger.functions.text import is_filled, strip
 from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import stop_changes, worth_a_lookup
 from stopledger.operators.filters import with_required
-from stopledger.operators.history import with_spell_no
+from stopledger.operators.history import by_date, was_listed_before
 from stopledger.operators.ranking import latest_per_key
 from stopledger.operators.skew import join_spread
 from stopledger.operators.snapshots import SnapshotSeries, with_normal_code, with_valid_code
@@ -112,10 +112,13 @@ def carried_forward(series: SnapshotSeries, results: DataFrame) -> DataFrame:
     """Every date's stops, corrected by the latest lookup made since the feed last changed or dropped their name."""
     lookups = latest_lookups_by_date(results, series.calendar)
     stops = series.stops(["name"]).join(lookups, ["code", "snapshot_date"], "left")
-    spell_so_far = Window.partitionBy("code", "spell_no").orderBy("snapshot_date")
-    found = F.last("bus_description", ignorenulls=True).over(spell_so_far)
-    filled = with_spell_no(stops, series.calendar, ["name"]).withColumns(
-        {"bus_description": found, "carried": found.isNotNull() & F.col("bus_description").isNull()}
+    name = strip("name")
+    is_unchanged = was_listed_before(series.calendar) & F.lag(name).over(by_date()).eqNullSafe(name)
+    # A lookup sets the correction in force, and a change in the feed clears it.
+    event = F.when(F.col("bus_description").isNotNull() | ~is_unchanged, F.struct("bus_description"))
+    in_force = F.last("event", ignorenulls=True).over(by_date())["bus_description"]
+    filled = stops.withColumn("event", event).withColumns(
+        {"bus_description": in_force, "carried": in_force.isNotNull() & F.col("event").isNull()}
     )
     return with_provenance(filled).select("snapshot_date", "code", "name", "corrected_name", "name_source", "carried")
 

@@ -1,13 +1,12 @@
 """The life of each stop across all dates. Windows by code hold at most one row per date."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopledger.functions.text import strip
 from stopledger.operators.calendar import Calendar, date_literal
 from stopledger.operators.components import connected_components
+from stopledger.operators.diff import changed_pairs, differs
 from stopledger.operators.ranking import latest_per_key
 from stopledger.operators.skew import join_spread
 from stopledger.operators.snapshots import DETAILS, SnapshotSeries, with_valid_code
@@ -19,35 +18,42 @@ MASTER_FIELDS = (
 )
 
 
-def with_spell_no(stops: DataFrame, calendar: Calendar, texts: Sequence[str]) -> DataFrame:
-    """Number each stop's spells from 1: runs of neighbouring dates on which its stripped ``texts`` stay the same."""
-    state = F.struct(*(strip(text).alias(text) for text in texts))
-    goes_on = _was_listed_before(calendar) & F.lag(state).over(_by_date()).eqNullSafe(state)
-    marked = stops.withColumn("goes_on", goes_on)
-    return marked.withColumn("spell_no", F.count_if(~F.col("goes_on")).over(_by_date()).cast("int")).drop("goes_on")
+def by_date() -> WindowSpec:
+    """A stop's rows in calendar order."""
+    return Window.partitionBy("code").orderBy("snapshot_date")
+
+
+def was_listed_before(calendar: Calendar) -> Column:
+    """Whether a stop's code was also listed on the date before."""
+    return F.coalesce(F.lag("snapshot_date").over(by_date()) == calendar.previous_date(), F.lit(False))
 
 
 def versions(series: SnapshotSeries) -> DataFrame:
-    """Each stop's spells of one name and street, valid from their first date until the date after their last."""
-    texts = ["name", "street"]
-    spells = with_spell_no(series.stops(texts), series.calendar, texts)
-    return (
-        spells.groupBy("code", F.col("spell_no").alias("version_no"), *(strip(text).alias(text) for text in texts))
-        .agg(F.min("snapshot_date").alias("valid_from"), F.max("snapshot_date").alias("last_date"))
-        .withColumn("valid_to", series.calendar.next_date("last_date"))
-        .drop("last_date")
+    """Each stop's spells of one name and street. Every change ends one, and all but a removal begin the next."""
+    changed = differs("name", stripped=True) | differs("street", stripped=True)
+    is_listed = F.col("after").isNotNull()
+    spells = changed_pairs(series.pairs(["name", "street"]), changed).withColumns(
+        {"version_no": F.count_if(is_listed).over(by_date()), "valid_to": F.lead("snapshot_date").over(by_date())}
+    )
+    return spells.where(is_listed).select(
+        "code",
+        F.col("version_no").cast("int"),
+        strip("after.name").alias("name"),
+        strip("after.street").alias("street"),
+        F.col("snapshot_date").alias("valid_from"),
+        "valid_to",
     )
 
 
 def instability(series: SnapshotSeries) -> DataFrame:
     """The stops that came back after an absence or went back to an earlier name, with counts of both."""
     day, name = F.col("snapshot_date"), F.col("name")
-    listed_before = _was_listed_before(series.calendar)
+    listed_before = was_listed_before(series.calendar)
     stops = series.stops(["name"]).withColumn("name", strip("name"))
     events = stops.withColumns(
         {
-            "came_back": F.lag(day).over(_by_date()).isNotNull() & ~listed_before,
-            "renamed": listed_before & ~F.lag(name).over(_by_date()).eqNullSafe(name),
+            "came_back": F.lag(day).over(by_date()).isNotNull() & ~listed_before,
+            "renamed": listed_before & ~F.lag(name).over(by_date()).eqNullSafe(name),
         }
     )
     # Of the renames to one name, all are reversions but the one, if any, on which the name first appears.
@@ -98,11 +104,3 @@ def lineages(recodings: DataFrame) -> DataFrame:
         )
     )
     return join_spread(members, summaries, ["component"], "inner").drop("component")
-
-
-def _by_date() -> WindowSpec:
-    return Window.partitionBy("code").orderBy("snapshot_date")
-
-
-def _was_listed_before(calendar: Calendar) -> Column:
-    return F.coalesce(F.lag("snapshot_date").over(_by_date()) == calendar.previous_date(), F.lit(False))

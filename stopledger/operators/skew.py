@@ -40,7 +40,9 @@ def join_spread(
     key = F.col(on[0])
     is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn(SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    # The partition parts exact copies too. Unlike a random salt, it stays the same when a lost task runs again.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    salted = rows.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return salted.join(copied, [*on, SALT], how).drop(SALT)
 

@@ -67,7 +67,8 @@ def import_snapshot_files(
     unusable = csv_files.rejected_files(listings, csv_files.SNAPSHOT_COLUMNS)
     save(ragged.unionByName(unusable, allowMissingColumns=True).hint("rebalance"), f"{folder}/quarantine/csv_files")
 
-    accepted = records.where(F.col("reason").isNull()).drop("reason", "record")
+    sound = records.where(F.col("reason").isNull())
+    accepted = sound.select("file_path", "record_no", "snapshot_date", *csv_files.SNAPSHOT_COLUMNS)
     return save_by_date(accepted, f"{folder}/imported_snapshots", Calendar.of(listings).dates)
 
 

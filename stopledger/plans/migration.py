@@ -28,8 +28,8 @@ def load_files(
         "csv_files": files,
         "stop_snapshots": csv_files.snapshot_rows(csv_files.snapshot_files(files, snapshot_prefix)),
         "lookup_results": run_files.results(read_files(spark, input_path, f"{results_prefix}_*.csv")),
-        "checkpoint_rows": run_files.checkpoint_rows(read_files(spark, input_path, "progress_*.csv")),
-        "progress_files": run_files.states(read_files(spark, input_path, "progress_*.json")),
+        "checkpoint_rows": run_files.checkpoint_rows(read_files(spark, input_path, run_files.CHECKPOINT_FILES)),
+        "progress_files": run_files.states(read_files(spark, input_path, run_files.STATE_FILES)),
         "run_logs": run_files.log_lines(read_files(spark, input_path, "*.log")),
     }
     for name, rows in tables.items():

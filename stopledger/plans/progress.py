@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators import progress
 from stopledger.operators.lookups import BATCH_SIZE
+from stopledger.operators.run_files import RESULT_COLUMNS
 from stopledger.sinks.files import save
 from stopledger.sources.tables import read_table, read_tables
 from stopledger.workspace import output_folder
@@ -17,7 +18,8 @@ def pending_keys(spark: SparkSession, data_dir: str, *, retry_failed: bool = Fal
 
 def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover each run's saved results from the last of its cumulative checkpoint files."""
-    return progress.last_checkpoints(read_table(spark, data_dir, "checkpoint_rows")).distinct()
+    lines = progress.last_checkpoints(read_table(spark, data_dir, "checkpoint_rows"))
+    return lines.select("run_id", "line_no", "checkpoint_no", *RESULT_COLUMNS).distinct()
 
 
 def progress_summary(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.functions.metrics import GOOD_FROM, WARNING_FROM
-from stopledger.operators import results, services
+from stopledger.operators import results, run_files, services
 from stopledger.sinks.files import export
 from stopledger.sinks.partitioned import PartitionedTable
+from stopledger.sources.files import read_files
 from stopledger.sources.tables import read_table
 from stopledger.workspace import output_folder, stage
 
 
 def analyze_lookup_results(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    input_path: str | None = None,
+    run_id: int | None = None,
 ) -> DataFrame:
-    """Profile how complete the saved results of each run, or of ``run_id``, are, and write that as text."""
-    saved = _results(spark, data_dir)
+    """Profile how complete the saved results of each run, or of ``run_id``, are, and write that as text.
+
+    With ``input_path``, the results are those in the CSV files there that have a run stamp in their name.
+    """
+    saved = run_files.results(read_files(spark, input_path, "*.csv")) if input_path else _results(spark, data_dir)
     profile = stage(results.completeness(saved if run_id is None else saved.where(F.col("run_id") == run_id)))
     text = results.completeness_text(profile.orderBy("run_id"))
     export(text, f"{output_folder(spark, output_dir)}/reports/result_analysis", "text")
@@ -34,7 +43,7 @@ def split_lookup_outcomes(spark: SparkSession, data_dir: str, *, output_dir: str
     sorted_out = results.with_outcome(_results(spark, data_dir))
     outcomes = [results.SUCCESS, results.ERROR, results.NOT_FOUND]
     table = PartitionedTable(spark, f"{output_folder(spark, output_dir)}/lookup_outcomes", sorted_out.schema, "outcome")
-    table.replace(sorted_out, outcomes)
+    table.overwrite(sorted_out, outcomes)
     return table.read(outcomes).select("result_id", "run_id", "code", "outcome", "error_kind")
 
 

@@ -1,27 +1,28 @@
 """The steps of one reconciliation run, from a day's listing to its published version."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stopledger.functions.times import time_literal
 from stopledger.operators.calendar import Calendar, date_literal
 from stopledger.operators.changes import change_set, delta, in_change_order, worth_a_lookup
 from stopledger.operators.corrections import SECONDARY, correct_stops, overlay, patch
-from stopledger.operators.lookups import RESULT_FIELDS, LookupSettings, Site, look_up
+from stopledger.operators.diff import NEW, REMOVED
+from stopledger.operators.lookups import LookupSettings, Site, look_up
 from stopledger.operators.snapshots import SnapshotSeries, pair_listings, stops_of
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import Publication
+from stopledger.sinks.run_log import RunLog
 from stopledger.sources.tables import SCHEMAS, no_rows, table_path
 
-log = logging.getLogger(__name__)
-
 
 class Reconciliation(NamedTuple):
     """What a run wrote, as read back."""
@@ -32,97 +33,129 @@ class Reconciliation(NamedTuple):
     corrected: DataFrame
 
 
-@dataclass(frozen=True)
 class Run:
-    """The run for ``day``, which writes under ``folder``.
+    """The run for ``day``, which writes under ``folder``. Every step writes its table before the next reads it.
 
-    Every step writes its table before the next reads it. Raw snapshots go to the folder's own ``stop_snapshots``
-    table, and a run compares with the latest earlier one there or in ``history``. A run that is repeated with the
-    same ``started_at`` keeps the lookups that it had saved.
+    The raw snapshot, the lookup results and the log go to the folder's own raw tables, so the other jobs can take
+    it as their data folder. A run compares with the latest earlier snapshot there or in ``history``. One that is
+    repeated with the same ``started_at`` keeps the lookups that it had saved.
     """
 
-    history: SnapshotSeries
-    folder: str
-    day: date
-    open_site: Callable[[], Site]
-    settings: LookupSettings = LookupSettings()
-    limit: int | None = None
-    started_at: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
+    def __init__(
+        self,
+        history: SnapshotSeries,
+        folder: str,
+        day: date,
+        open_site: Callable[[], Site],
+        settings: LookupSettings,
+        limit: int | None = None,
+        started_at: datetime | None = None,
+    ):
+        self._spark = history.rows.sparkSession
+        self._history, self._folder, self._day = history, folder, day
+        self._open_site, self._settings, self._limit = open_site, settings, limit
+        self._started_at = started_at or datetime.now(UTC)
+        self.run_id = int(f"{self._started_at:%Y%m%d%H%M%S%f}") // 1000
+        self.stamp = f"{day}_{self.run_id}"
+
+        self._snapshots = self._own_table("stop_snapshots", "snapshot_date")
+        self._publication = Publication(self._spark, f"{folder}/published")
+        self._log = RunLog(logging.getLogger(__name__))
 
     def reconcile_names(self, listing: DataFrame, carry_forward: bool = False) -> Reconciliation:
         """Look up the new and renamed stops of a listing, and publish it with their names from the website.
 
         With ``carry_forward``, stops that didn't change keep the corrections published for the previous snapshot.
         """
-        snapshot = self._store(listing)
-        changes = self._save(in_change_order(change_set(self._pair_with_previous(snapshot))), "changes")
-        results = self._look_up(changes)
-        corrections = results.select("code", "bus_description")
-        if carry_forward and self.previous_date:
-            corrections = corrections.union(self._earlier_corrections().join(changes, "code", "left_anti"))
-        corrected = self._publication.publish(overlay(snapshot, corrections), self.stamp)
-        return Reconciliation(snapshot, changes, results, corrected)
+        with self._logged():
+            snapshot = self._store(listing)
+            changes = self._compare(snapshot, lambda pairs: in_change_order(change_set(pairs)), "changes")
+            results = self._look_up(changes)
+            corrections = results.select("code", "bus_description")
+            if carry_forward and self.previous_date:
+                corrections = corrections.union(self._earlier_corrections().join(changes, "code", "left_anti"))
+            return Reconciliation(snapshot, changes, results, self._publish(overlay(snapshot, corrections)))
 
     def reconcile_delta(self, listing: DataFrame) -> Reconciliation:
         """Look up the stops that differ in any column, correct that delta, and publish the listing patched by it."""
-        snapshot = self._store(listing)
-        changes = self._save(delta(self._pair_with_previous(snapshot)), "delta")
-        results = self._look_up(changes)
-        corrected_delta = self._save(correct_stops(changes, results), "corrected_delta")
-        corrected = self._publication.publish(patch(snapshot, corrected_delta), self.stamp)
-        return Reconciliation(snapshot, changes, results, corrected)
-
-    @property
-    def stamp(self) -> str:
-        """The name of this run's version and of its folder of lookups."""
-        return f"{self.day}_{self.started_at:%Y%m%d_%H%M%S_%f}"
+        with self._logged():
+            snapshot = self._store(listing)
+            changes = self._compare(snapshot, delta, "delta")
+            results = self._look_up(changes)
+            corrected_delta = self._save(correct_stops(changes, results), "corrected_delta")
+            return Reconciliation(snapshot, changes, results, self._publish(patch(snapshot, corrected_delta)))
 
     @cached_property
     def previous_date(self) -> date | None:
         """The date of the snapshot to compare with; none on a first run."""
-        return Calendar([*self.history.calendar.dates, *self._snapshots.finished()]).before(self.day)
-
-    @property
-    def _spark(self) -> SparkSession:
-        return self.history.rows.sparkSession
-
-    @cached_property
-    def _snapshots(self) -> PartitionedTable:
-        schema = StructType.fromDDL(SCHEMAS["stop_snapshots"])
-        return PartitionedTable(self._spark, table_path(self.folder, "stop_snapshots"), schema, "snapshot_date")
+        return Calendar([*self._history.calendar.dates, *self._snapshots.finished()]).before(self._day)
 
-    @cached_property
-    def _publication(self) -> Publication:
-        return Publication(self._spark, f"{self.folder}/published")
+    @contextmanager
+    def _logged(self) -> Iterator[None]:
+        self._log.info(f"Run {self.stamp} started")
+        try:
+            yield
+            self._log.info("Run completed successfully")
+        except Exception:
+            self._log.failure("Run failed")
+            raise
+        finally:
+            self._own_table("run_logs", "run_id").replace(self._log.to_frame(self._spark), [self.run_id])
 
     def _store(self, listing: DataFrame) -> DataFrame:
-        loaded_at = F.lit(self.started_at.isoformat()).cast("timestamp_ntz")
-        dated = listing.withColumns({"snapshot_date": date_literal(self.day), "loaded_at": loaded_at})
-        self._snapshots.replace(dated.select(*self._snapshots.schema.names), [self.day])
-        return self._snapshots.read([self.day])
-
-    def _pair_with_previous(self, snapshot: DataFrame) -> DataFrame:
-        if self.previous_date is None:
-            log.info("No snapshot before %s: all stops are new", self.day)
+        arrival = {"snapshot_date": date_literal(self._day), "loaded_at": time_literal(self._started_at)}
+        with self._log.timed("Snapshot"):
+            self._snapshots.replace(listing.withColumns(arrival).select(*self._snapshots.schema.names), [self._day])
+        self._log.info(f"Saved the snapshot of {self._day}")
+        return self._snapshots.read([self._day])
+
+    def _compare(self, snapshot: DataFrame, find_changes: Callable[[DataFrame], DataFrame], table: str) -> DataFrame:
+        self._log.info(f"Comparing with {self.previous_date or 'nothing: this is the first run'}")
         is_own = self.previous_date in self._snapshots.finished()
-        previous = self._snapshots.read([self.previous_date]) if is_own else self.history.rows_on(self.previous_date)
-        return pair_listings(stops_of(previous), stops_of(snapshot), self.previous_date, self.day)
+        previous = self._snapshots.read([self.previous_date]) if is_own else self._history.rows_on(self.previous_date)
+        pairs = pair_listings(stops_of(previous), stops_of(snapshot), self.previous_date, self._day)
+        with self._log.timed("Comparison"):
+            return self._save(find_changes(pairs), table)
 
     def _look_up(self, changes: DataFrame) -> DataFrame:
         """The website only improves names, so a run goes on without it. Any other failure stops the run."""
-        worklist = worth_a_lookup(changes, self.limit)
-        if worklist.isEmpty():
-            log.info("No stop needs a lookup on %s", self.day)
-            return no_rows(self._spark, RESULT_FIELDS)
-        try:
-            return look_up(worklist, self.open_site(), f"{self.folder}/lookups/{self.stamp}", self.settings)
-        except Exception:
-            log.exception("The lookups for %s failed; publishing the feed's names", self.day)
-            return no_rows(self._spark, RESULT_FIELDS)
+        counts = dict(changes.groupBy("change_type").count().collect())
+        new, removed, modified = counts.pop(NEW, 0), counts.pop(REMOVED, 0), sum(counts.values())
+        self._log.info(f"Found {new} new, {modified} modified and {removed} removed stops")
+        if new or modified:
+            worklist, folder = worth_a_lookup(changes, self._limit), f"{self._folder}/lookups/{self.stamp}"
+            try:
+                with self._log.timed("Lookup"):
+                    return self._record(look_up(worklist, self._open_site(), folder, self._settings))
+            except Exception:
+                self._log.failure("The lookups failed; publishing the feed's names")
+        return no_rows(self._spark, SCHEMAS["lookup_results"])
+
+    def _record(self, results: DataFrame) -> DataFrame:
+        """Add the results to those of earlier runs, with greater ids."""
+        table = self._own_table("lookup_results", "run_id")
+        last_id = table.read().agg(F.max("result_id")).first()[0] if table.finished() else 0
+        identity = {
+            "result_id": F.monotonically_increasing_id() + (last_id + 1),
+            "run_id": F.lit(self.run_id),
+            "looked_up_at": F.greatest("looked_up_at", time_literal(self._started_at)),
+        }
+        table.replace(results.withColumns(identity).select(*table.schema.names), [self.run_id])
+        return table.read([self.run_id])
 
     def _earlier_corrections(self) -> DataFrame:
         corrected = self._publication.newest_of(self.previous_date).where(F.col("name_source") == SECONDARY)
         return corrected.select("code", "corrected_name").distinct()
 
+    def _publish(self, corrected: DataFrame) -> DataFrame:
+        with self._log.timed("Publication"):
+            published = self._publication.publish(corrected, self.stamp)
+        self._log.info(f"Saved the corrected table as version {self.stamp}")
+        return published
+
     def _save(self, rows: DataFrame, table: str) -> DataFrame:
-        return save_by_date(rows, f"{self.folder}/{table}", [self.day])
+        return save_by_date(rows, f"{self._folder}/{table}", [self._day])
+
+    def _own_table(self, name: str, partition_column: str) -> PartitionedTable:
+        schema = StructType.fromDDL(SCHEMAS[name])
+        return PartitionedTable(self._spark, table_path(self._folder, name), schema, partition_column)

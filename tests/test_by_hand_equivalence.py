@@ -33,6 +33,8 @@ def saved_results(data_dir):
 def last_download(data_dir):
     """The records of the last complete day in listing order, and the stops stored before that day."""
     records = run_sql(data_dir, f"{INGEST_API_SNAPSHOTS} ORDER BY ALL").to_pylist()
+    if not records:
+        return [], {}
     day = records[-1]["snapshot_date"]
     earlier = [rows for stored_day, rows in by_hand.listings(data_dir).items() if stored_day < day]
     return [record for record in records if record["snapshot_date"] == day], last_by_code(earlier[-1])

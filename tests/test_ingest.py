@@ -3,9 +3,11 @@
 from datetime import date, datetime
 from pathlib import Path
 
-from stopledger.plans import ingest, migration, monitoring, progress, quality, results
+import pytest
+
+from stopledger.plans import ingest, lookups, migration, monitoring, progress, quality, results
 from stopledger.sources.tables import read_table
-from tests.support import SOME_TIME, download, rows_of, table_rows, write_tables
+from tests.support import SOME_TIME, download, rows_of, stop_pages, table_rows, write_tables
 
 DAYS = [date(2024, 5, day) for day in (6, 13, 20, 27, 30)]
 STOPS = [("00742", "Mill"), ("743", " Elm"), ("743", None)]
@@ -75,7 +77,9 @@ def test_every_log_line_is_an_entry_or_quarantined(spark, awkward_dir, out):
     assert rows_of(entries.union(others)) == sorted(lines)
 
 
-def test_register_kept_in_plain_files_can_be_loaded(spark, tmp_path):
+@pytest.fixture
+def files_dir(tmp_path):
+    """The files of one run."""
     saved = "code,road_name,bus_description,success,timestamp\n00742,Mill Rd,Mill,True,2024-01-15T01:30:05.250000\n"
     files = {
         "data/stops_15012024.csv": b"code,name,street,lat,lon\n00742,Mill,Mill Rd,1.5,2.5\n",
@@ -87,9 +91,20 @@ def test_register_kept_in_plain_files_can_be_loaded(spark, tmp_path):
     for name, content in files.items():
         (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "files" / name).write_bytes(content)
-    data_dir, run_id = str(tmp_path / "tables"), 20240115013000
+    return str(tmp_path / "files")
+
 
-    counts = dict(rows_of(migration.load_files(spark, data_dir, input_path=str(tmp_path / "files"))))
+def test_run_is_analyzed_and_resumed_straight_from_its_files(spark, files_dir, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", stop_pages=stop_pages({"743": "Elm"}))
+    results_file = f"{files_dir}/output/results_20240115_013000.csv"
+    assert rows_of(results.analyze_lookup_results(spark, data_dir, input_path=results_file), "road_pct") == [(50.0,)]
+    resumed = lookups.resume_lookups(spark, data_dir, input_path=files_dir)
+    assert rows_of(resumed, "origin", "bus_description") == [("resumed", "Elm"), ("saved", "Mill")]
+
+
+def test_register_kept_in_plain_files_can_be_loaded(spark, files_dir, tmp_path):
+    data_dir, run_id = str(tmp_path / "tables"), 20240115013000
+    counts = dict(rows_of(migration.load_files(spark, data_dir, input_path=files_dir)))
     assert counts == {
         "stop_snapshots": 1,
         "csv_files": 3,

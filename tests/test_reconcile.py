@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from stopledger.operators.lookups import LookupSettings
-from stopledger.plans import reconcile
+from stopledger.plans import monitoring, reconcile, run
 from stopledger.plans.changes import change_history
+from stopledger.plans.results import run_health
 from stopledger.sinks.publication import PUBLISHED_COLUMNS, Publication
 from tests.support import BrokenSite, RecordingSite, download, listing, rows_of, stop_pages, write_tables
 
@@ -57,8 +58,8 @@ def test_run_writes_snapshot_changes_results_and_version(spark, data_with, out):
     assert [row[1:] for row in rows_of(snapshot, "row_id", "code", "name")] == MIXED
     changes = rows_of(spark.read.parquet(f"{out}/changes"), "code", "change_type", "previous_date", "snapshot_date")
     assert changes[1] == ("00003", "removed", DAYS[0], DAYS[1]) and len(changes) == 4
-    (version,) = versions(spark, out)
-    results = spark.read.parquet(f"{out}/lookups/{version}/results")
+    assert [version.partition("_")[0] for version in versions(spark, out)] == [str(DAYS[1])]
+    results = spark.read.parquet(f"{out}/lookup_results.parquet")
     assert rows_of(results, "success", "error") == [(False, "late"), (True, None), (True, None)]
     assert latest(spark, out).columns == list(PUBLISHED_COLUMNS)
     assert rows_of(latest(spark, out)) == rows_of(published)
@@ -75,6 +76,26 @@ def test_runs_build_on_each_other_and_a_rerun_replaces_its_snapshot(spark, data_
     assert spark.read.parquet(f"{out}/stop_snapshots.parquet").count() == 2 * len(MIXED) + 1
     assert len(versions(spark, out)) == 3 and names(latest(spark, out)) == second
     assert rows_of(change_history(spark, out), "snapshot_date", "code")[-1] == (DAYS[2], "00002")
+    assert [row[1:3] for row in rows_of(run_health(spark, out))] == [(3, 2), (1, 1), (3, 2)]
+
+
+def test_register_can_be_monitored_from_what_its_runs_write(spark, data_with, out):
+    reconcile.reconcile_stops(spark, data_with(MIXED), output_dir=out)
+    (dashboard,) = monitoring.monitoring_summary(spark, out).collect()
+    assert (dashboard.total_bus_stops, dashboard.corrections_count, dashboard.health) == (6, 3, "danger")
+    assert dashboard.recent_activities[1].message == "Found 2 new, 1 modified and 1 removed stops"
+    assert rows_of(monitoring.run_outcomes(spark, out), "outcome") == [("completed",)]
+    stages = [stage for (stage,) in rows_of(monitoring.stage_timings(spark, out), "stage")]
+    assert stages == ["Comparison", "Lookup", "Publication", "Snapshot"]
+
+
+def test_failed_comparison_stops_the_run_and_is_logged(spark, data_with, out, monkeypatch):
+    monkeypatch.setattr(run, "change_set", lambda pairs: pairs.select("no_such_column"))
+    with pytest.raises(AnalysisException):
+        reconcile.reconcile_first_run(spark, data_with(), output_dir=out)
+    assert versions(spark, out) == [] and rows_of(monitoring.run_outcomes(spark, out), "outcome") == [("failed",)]
+    ((message, detail),) = rows_of(monitoring.log_error_records(spark, out), "message", "detail")
+    assert message == "Run failed" and "no_such_column" in detail
 
 
 def test_corrections_can_be_carried_while_a_name_stays(spark, data_with, out):
