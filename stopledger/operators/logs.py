@@ -33,19 +33,18 @@ def other_lines(lines: DataFrame) -> DataFrame:
 
 
 def activities(lines: DataFrame, categories: dict[str, str] = ACTIVITY_CATEGORIES) -> DataFrame:
-    """The notable entries of level INFO, each with its ``category`` and ``type``. Also takes a stream."""
+    """The notable entries of level INFO, repeats included, each with its ``category`` and ``type``."""
     category = F.when(F.col("level") == "INFO", log_lines.activity_category(F.col("message"), categories))
     return (
         with_required(entries(lines), "category", category)
         .select(*LINE, "logged_at", "time_text", "message", "category")
-        .dropDuplicates(list(LINE))
         .withColumn("type", log_lines.activity_type(F.col("category")))
     )
 
 
 def last_activities(lines: DataFrame, size: int) -> DataFrame:
     """Each run's last activities, with their ``position`` from 1 in line order."""
-    last = top_per_group(activities(lines), ["run_id"], [F.desc("line_no")], size)
+    last = top_per_group(activities(lines).distinct(), ["run_id"], [F.desc("line_no")], size)
     return last.withColumn("position", F.row_number().over(Window.partitionBy("run_id").orderBy("line_no")))
 
 

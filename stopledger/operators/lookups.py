@@ -14,7 +14,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.operators.extraction import RECORD_COLUMNS, RECORD_FIELDS, with_record
 from stopledger.operators.sequences import with_position
@@ -67,7 +66,7 @@ def look_up(keys: DataFrame, site: Site, folder: str, settings: LookupSettings)
     should be a stored table.
     """
     spark = keys.sparkSession
-    results = PartitionedTable(spark, f"{folder}/results", StructType.fromDDL(f"{RESULT_FIELDS}, wave int"), "wave")
+    results = PartitionedTable(spark, f"{folder}/results", f"{RESULT_FIELDS}, wave int", "wave")
     saved_waves = results.finished()
     keys = keys.select("code")
     key_count = keys.count()

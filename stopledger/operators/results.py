@@ -47,15 +47,23 @@ def scrubbed(results: DataFrame) -> DataFrame:
     return cleaned.withColumn("success", F.coalesce(*MAIN_FIELDS).isNotNull())
 
 
-def health(results: DataFrame, good_from: int = GOOD_FROM, warning_from: int = WARNING_FROM) -> DataFrame:
-    """Each run's attempts, successes, errors, success rate and health band. Also takes a stream."""
-    outcomes = results.select("result_id", "run_id", "looked_up_at", outcome().alias("outcome")).distinct()
-    counts = outcomes.groupBy("run_id").agg(
+def outcomes(results: DataFrame) -> DataFrame:
+    """Each result, repeats included, reduced to what rating its run takes."""
+    return results.select("result_id", "run_id", "looked_up_at", outcome().alias("outcome"))
+
+
+def outcome_counts(distinct_outcomes: DataFrame) -> DataFrame:
+    """Each run's attempts, successes and errors, and the time of its last result."""
+    return distinct_outcomes.groupBy("run_id").agg(
         F.count("*").alias("attempts"),
         F.count_if(F.col("outcome") == SUCCESS).alias("successes"),
         F.count_if(F.col("outcome") == ERROR).alias("errors"),
         F.max("looked_up_at").alias("last_result_at"),
     )
+
+
+def with_health(counts: DataFrame, good_from: int = GOOD_FROM, warning_from: int = WARNING_FROM) -> DataFrame:
+    """``outcome_counts`` with each run's success rate and health band."""
     band = health_band("successes", "attempts", good_from, warning_from)
     return counts.withColumns({"success_rate": percent("successes", "attempts"), "health": band})
 

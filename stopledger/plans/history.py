@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from stopledger.operators import history
 from stopledger.operators.calendar import Calendar, on_dates
@@ -54,4 +53,4 @@ def code_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_state(spark: SparkSession, path: str, fields: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, StructType.fromDDL(f"{fields}, state int"), "state")
+    return PartitionedTable(spark, path, f"{fields}, state int", "state")

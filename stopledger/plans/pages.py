@@ -13,6 +13,8 @@ from stopledger.sources.site import PAGE_ORDER
 from stopledger.sources.tables import read_table
 from stopledger.workspace import output_folder, stage
 
+ARCHIVE_FIELDS = "code string, page_id bigint, fetched_at timestamp_ntz, html string"
+
 
 def extract_stop_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write one stop record for every stored page, whatever its layout. Failed and unreadable pages have no fields."""
@@ -70,7 +72,7 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
     is_page = F.col("html").isNotNull() & F.col("error").isNull()
     pages = with_valid_code(read_table(spark, data_dir, "stop_pages").where(is_page))
     newest = latest_per_key(pages, ["code"], PAGE_ORDER, ["page_id", "fetched_at", "html"])
-    archive = KeyedTable(spark, f"{output_folder(spark, output_dir)}/page_archive", newest.schema, ["code"])
+    archive = KeyedTable(spark, f"{output_folder(spark, output_dir)}/page_archive", ARCHIVE_FIELDS, ["code"])
     archive.upsert_newer(newest, PAGE_ORDER)
     described = archive.read().select(
         "code",

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.changes import change_counts, change_set, in_change_order, worth_a_lookup
@@ -117,7 +116,7 @@ def reconcile_backfill(
     series, folder = read_series(spark, data_dir), output_folder(spark, output_dir)
     site, settings = site_or_stored(spark, data_dir, site), LookupSettings(workers, batch_size)
     publication = Publication(spark, f"{folder}/published")
-    reports = PartitionedTable(spark, f"{folder}/backfill", StructType.fromDDL(BACKFILL_FIELDS), "snapshot_date")
+    reports = PartitionedTable(spark, f"{folder}/backfill", BACKFILL_FIELDS, "snapshot_date")
 
     unfinished = sorted(set(series.calendar.dates) - set(reports.finished()))
     for days in _in_steps(unfinished, dates_per_step):

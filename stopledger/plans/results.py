@@ -35,7 +35,8 @@ def run_health(
     spark: SparkSession, data_dir: str, *, good_from: int = GOOD_FROM, warning_from: int = WARNING_FROM
 ) -> DataFrame:
     """Rate every lookup run as ``good``, ``warning`` or ``danger`` by its success rate."""
-    return results.health(_results(spark, data_dir), good_from, warning_from).drop("errors", "last_result_at")
+    counts = results.outcome_counts(results.outcomes(_results(spark, data_dir)).distinct())
+    return results.with_health(counts.select("run_id", "attempts", "successes"), good_from, warning_from)
 
 
 def split_lookup_outcomes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.functions.times import time_literal
 from stopledger.operators.calendar import Calendar, date_literal
@@ -105,7 +104,7 @@ class Run:
     def _store(self, listing: DataFrame) -> DataFrame:
         arrival = {"snapshot_date": date_literal(self._day), "loaded_at": time_literal(self._started_at)}
         with self._log.timed("Snapshot"):
-            self._snapshots.replace(listing.withColumns(arrival).select(*self._snapshots.schema.names), [self._day])
+            self._snapshots.replace(listing.withColumns(arrival), [self._day])
         self._log.info(f"Saved the snapshot of {self._day}")
         return self._snapshots.read([self._day])
 
@@ -140,7 +139,7 @@ class Run:
             "run_id": F.lit(self.run_id),
             "looked_up_at": F.greatest("looked_up_at", time_literal(self._started_at)),
         }
-        table.replace(results.withColumns(identity).select(*table.schema.names), [self.run_id])
+        table.replace(results.withColumns(identity), [self.run_id])
         return table.read([self.run_id])
 
     def _earlier_corrections(self) -> DataFrame:
@@ -157,5 +156,4 @@ class Run:
         return save_by_date(rows, f"{self._folder}/{table}", [self._day])
 
     def _own_table(self, name: str, partition_column: str) -> PartitionedTable:
-        schema = StructType.fromDDL(SCHEMAS[name])
-        return PartitionedTable(self._spark, table_path(self._folder, name), schema, partition_column)
+        return PartitionedTable(self._spark, table_path(self._folder, name), SCHEMAS[name], partition_column)

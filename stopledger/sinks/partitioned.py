@@ -19,8 +19,11 @@ Partition = date | int | str
 class PartitionedTable:
     """A folder with one subfolder ``column=value`` per partition."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str, file_format: str = "parquet"):
-        self.spark, self.path, self.schema, self.column, self.file_format = spark, path, schema, column, file_format
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, column: str, file_format: str = "parquet"
+    ):
+        self.spark, self.path, self.column, self.file_format = spark, path, column, file_format
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._folder = Folder(spark, path)
 
     def finished(self) -> list[Partition]:
@@ -46,26 +49,32 @@ class PartitionedTable:
                 self._folder.put(marker)
 
     def overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay."""
+        """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay.
+
+        Columns outside the schema are left out. Rows for a single partition need not have the partition column.
+        """
         if len(partitions) == 1:
             self._overwrite_one(rows, partitions[0])
         elif partitions:
             self._overwrite_together(rows, partitions)
 
     def _overwrite_one(self, rows: DataFrame, partition: Partition) -> None:
-        writer(rows.drop(self.column), self.file_format).save(self._path_of(partition))
+        writer(rows.select(*self._stored_columns()), self.file_format).save(self._path_of(partition))
 
     def _overwrite_together(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """One write for all partitions. It skips those without rows, which keep their mark and are then emptied."""
         existing = self._existing(partitions)
         for partition in existing:
             self._folder.put(f"{self._name_of(partition)}/{OUTDATED}")
-        partitioned = writer(rows, self.file_format).partitionBy(self.column)
+        partitioned = writer(rows.select(*self.schema.names), self.file_format).partitionBy(self.column)
         partitioned.option("partitionOverwriteMode", "dynamic").save(self.path)
         for partition in existing:
             if self._folder.has(f"{self._name_of(partition)}/{OUTDATED}"):
                 self._overwrite_one(rows.limit(0), partition)
 
+    def _stored_columns(self) -> list[str]:
+        return [name for name in self.schema.names if name != self.column]
+
     def _existing(self, partitions: Sequence[Partition]) -> list[Partition]:
         names = set(self._folder.names())
         return [partition for partition in partitions if self._name_of(partition) in names]

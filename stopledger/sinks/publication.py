@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.sinks.files import save
 from stopledger.sinks.partitioned import PartitionedTable
@@ -25,7 +24,7 @@ class Publication:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.versions = PartitionedTable(spark, f"{folder}/versions", StructType.fromDDL(VERSION_FIELDS), "version")
+        self.versions = PartitionedTable(spark, f"{folder}/versions", VERSION_FIELDS, "version")
         self._latest_path = f"{folder}/latest"
 
     def publish(self, corrected: DataFrame, version: str) -> DataFrame:
@@ -44,7 +43,7 @@ class Publication:
 
     def _publish(self, corrected: DataFrame, names: Sequence[str]) -> DataFrame:
         """Versions come first, and ``latest`` is copied from the newest one that was written to the end."""
-        self.versions.replace(corrected.select(*self.versions.schema.names), names)
+        self.versions.replace(corrected, names)
         if newest := self.versions.finished()[-1:]:
             save(self.versions.read(newest).select(*PUBLISHED_COLUMNS), self._latest_path)
         return self.versions.read(names)

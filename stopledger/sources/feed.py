@@ -62,8 +62,7 @@ class LiveFeed:
         The answers have the columns of ``api_pages``, and ``operators.downloads`` tells which listings are whole.
         Each wave is saved under ``folder``; a download that is started again there skips the saved waves.
         """
-        schema = StructType.fromDDL(f"{ANSWER_FIELDS}, wave int")
-        answers = PartitionedTable(downloads.sparkSession, folder, schema, "wave")
+        answers = PartitionedTable(downloads.sparkSession, folder, f"{ANSWER_FIELDS}, wave int", "wave")
         saved_waves = answers.finished()
         for wave in count():
             stretch_count = 2**wave

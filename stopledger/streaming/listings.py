@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.operators.calendar import Calendar, on_dates
 from stopledger.operators.changes import stop_changes
@@ -43,7 +42,7 @@ def stream_snapshot_changes(
     """
     folder = f"{output_folder(spark, output_dir)}/snapshot_stream"
     rows = stream_table(spark, data_dir, "stop_snapshots", files_per_batch)
-    run_stream(spark, rows.writeStream.foreachBatch(partial(_renew_changes, folder)), folder, poll_seconds)
+    run_stream(rows, partial(_renew_changes, folder), folder, poll_seconds)
     return _change_sets(spark, folder).read()
 
 
@@ -61,7 +60,7 @@ def stream_api_downloads(
     """
     folder = f"{output_folder(spark, output_dir)}/download_stream"
     answers = stream_table(spark, data_dir, "api_pages", files_per_batch)
-    run_stream(spark, answers.writeStream.foreachBatch(partial(_release_downloads, folder)), folder, poll_seconds)
+    run_stream(answers, partial(_release_downloads, folder), folder, poll_seconds)
     return _released(spark, folder).read().where(F.col("position").isNotNull())
 
 
@@ -87,8 +86,8 @@ def _release_downloads(folder: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def _change_sets(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/changes", StructType.fromDDL(CHANGE_FIELDS), "snapshot_date")
+    return PartitionedTable(spark, f"{folder}/changes", CHANGE_FIELDS, "snapshot_date")
 
 
 def _released(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/records", StructType.fromDDL(RECORD_FIELDS), DOWNLOAD)
+    return KeyedTable(spark, f"{folder}/records", RECORD_FIELDS, DOWNLOAD)

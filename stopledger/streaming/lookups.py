@@ -4,20 +4,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stopledger.operators.corrections import LOOKUP_ORDER, latest_lookups, with_provenance
-from stopledger.operators.extraction import RECORD_FIELDS
 from stopledger.operators.lookups import BATCH_SIZE, WORKERS, LookupSettings, Site, with_lookup
 from stopledger.operators.snapshots import DETAILS, with_valid_code
 from stopledger.plans.inputs import read_series, site_or_stored
+from stopledger.plans.lookups import RUN_RESULT_FIELDS
 from stopledger.sinks.keyed import KeyedTable
 from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.sinks.publication import PUBLISHED_FIELDS
 from stopledger.sources.tables import SCHEMAS, no_rows, stream_table
 from stopledger.streaming.runner import run_stream
+from stopledger.streaming.state import first_arrivals
 from stopledger.workspace import output_folder, stage
 
+CORRECTED_FIELDS = f"{PUBLISHED_FIELDS}, result_id bigint, looked_up_at timestamp_ntz"
+
 
 def stream_lookups(
     spark: SparkSession,
@@ -36,15 +38,13 @@ def stream_lookups(
     """
     folder = f"{output_folder(spark, output_dir)}/lookup_stream"
     site, settings = site_or_stored(spark, data_dir, site), LookupSettings(workers, batch_size)
-    schema = StructType.fromDDL(f"run_id bigint, code string, {RECORD_FIELDS}, batch_id bigint")
-    results = PartitionedTable(spark, f"{folder}/results", schema, "batch_id")
+    results = PartitionedTable(spark, f"{folder}/results", f"{RUN_RESULT_FIELDS}, batch_id bigint", "batch_id")
 
     def look_up_batch(keys: DataFrame, batch_id: int) -> None:
         results.replace(with_lookup(keys, site, f"{folder}/lookups/batch-{batch_id}", settings), [batch_id])
 
     requests = with_valid_code(stream_table(spark, data_dir, "lookup_requests", files_per_batch))
-    unseen = requests.select("run_id", "code").distinct()
-    run_stream(spark, unseen.writeStream.foreachBatch(look_up_batch), folder, poll_seconds)
+    run_stream(first_arrivals(requests.select("run_id", "code")), look_up_batch, folder, poll_seconds)
     return results.read().drop("batch_id")
 
 
@@ -62,18 +62,17 @@ def stream_corrected_stops(
     """
     series = read_series(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/correction_stream/{series.calendar.last}"
-    table = _corrected_stops(spark, folder)
+    table = KeyedTable(spark, f"{folder}/stops", CORRECTED_FIELDS, ["code"])
     if not table.exists():
         no_lookups = _latest(no_rows(spark, SCHEMAS["lookup_results"]))
         table.upsert(with_provenance(series.current_stops().join(no_lookups, "code", "left")))
     results = stream_table(spark, data_dir, "lookup_results", files_per_batch)
-    run_stream(spark, results.writeStream.foreachBatch(partial(_apply_results, folder)), folder, poll_seconds)
+    run_stream(results, partial(_apply_results, table), folder, poll_seconds)
     return table.read().drop("looked_up_at")
 
 
-def _apply_results(folder: str, results: DataFrame, _batch_id: int) -> None:
+def _apply_results(table: KeyedTable, results: DataFrame, _batch_id: int) -> None:
     """Only a newer lookup changes a stop, so a batch that runs a second time changes nothing."""
-    table = _corrected_stops(results.sparkSession, folder)
     stops = table.read().select("code", *DETAILS, F.struct(*LOOKUP_ORDER).alias("applied"))
     newer = stops.join(stage(_latest(results)), "code").where(F.struct(*LOOKUP_ORDER) > F.col("applied"))
     table.upsert(with_provenance(newer))
@@ -81,8 +80,3 @@ def _apply_results(folder: str, results: DataFrame, _batch_id: int) -> None:
 
 def _latest(results: DataFrame) -> DataFrame:
     return latest_lookups(results, ["bus_description", *LOOKUP_ORDER])
-
-
-def _corrected_stops(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = StructType.fromDDL(f"{PUBLISHED_FIELDS}, result_id bigint, looked_up_at timestamp_ntz")
-    return KeyedTable(spark, f"{folder}/stops", schema, ["code"])

@@ -1,13 +1,25 @@
 """Streams that keep the monitor current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stopledger.operators.logs import activities
-from stopledger.operators.results import health
+from stopledger.operators import logs, results
 from stopledger.sinks.keyed import KeyedTable
+from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.sources.tables import stream_table
 from stopledger.streaming.runner import run_stream
-from stopledger.workspace import output_folder
+from stopledger.streaming.state import first_arrivals
+from stopledger.workspace import output_folder, stage
+
+HEALTH_FIELDS = (
+    "run_id bigint, attempts bigint, successes bigint, errors bigint, last_result_at timestamp_ntz, "
+    "success_rate double, health string, batch_id bigint"
+)
+ACTIVITY_FIELDS = (
+    "run_id bigint, line_no int, logged_at timestamp_ntz, message string, category string, type string, batch_id bigint"
+)
 
 
 def stream_run_health(
@@ -20,11 +32,10 @@ def stream_run_health(
 ) -> DataFrame:
     """Keep each lookup run's success rate and health band current. A batch updates only the runs that it touches."""
     folder = f"{output_folder(spark, output_dir)}/health_stream"
-    rated = health(stream_table(spark, data_dir, "lookup_results", files_per_batch))
-    table = KeyedTable(spark, f"{folder}/health", rated.schema, ["run_id"])
-    writer = rated.writeStream.outputMode("update").foreachBatch(lambda runs, _: table.upsert(runs))
-    run_stream(spark, writer, folder, poll_seconds)
-    return table.read()
+    table = KeyedTable(spark, f"{folder}/health", HEALTH_FIELDS, ["run_id"])
+    outcomes = results.outcomes(stream_table(spark, data_dir, "lookup_results", files_per_batch))
+    run_stream(first_arrivals(outcomes), partial(_add_outcomes, table), folder, poll_seconds)
+    return table.read().drop("batch_id")
 
 
 def stream_log_activity(
@@ -37,7 +48,17 @@ def stream_log_activity(
 ) -> DataFrame:
     """Append the notable entries of arriving log lines to the activity table, classified and each once."""
     folder = f"{output_folder(spark, output_dir)}/activity_stream"
-    notable = activities(stream_table(spark, data_dir, "run_logs", files_per_batch)).drop("time_text")
-    path = f"{folder}/activities"
-    run_stream(spark, notable.writeStream.format("parquet").option("path", path), folder, poll_seconds)
-    return spark.read.schema(notable.schema).parquet(path)
+    table = PartitionedTable(spark, f"{folder}/activities", ACTIVITY_FIELDS, "batch_id")
+    notable = logs.activities(stream_table(spark, data_dir, "run_logs", files_per_batch)).drop("time_text")
+    run_stream(first_arrivals(notable), lambda batch, batch_id: table.replace(batch, [batch_id]), folder, poll_seconds)
+    return table.read().drop("batch_id")
+
+
+def _add_outcomes(table: KeyedTable, outcomes: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts to the stored ones. A run's row names the last batch in it, so none is added twice."""
+    added = stage(results.outcome_counts(outcomes))
+    counts = table.read().join(added, "run_id", "left_semi").unionByName(added, allowMissingColumns=True)
+    sums = (F.sum(column).alias(column) for column in ("attempts", "successes", "errors"))
+    latest = (F.max(column).alias(column) for column in ("last_result_at", "batch_id"))
+    totals = counts.groupBy("run_id").agg(*sums, *latest).where(~F.col("batch_id").eqNullSafe(batch_id))
+    table.upsert(results.with_health(totals).withColumn("batch_id", F.lit(batch_id).cast("bigint")))

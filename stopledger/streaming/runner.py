@@ -1,10 +1,9 @@
 """Starting a stream with a durable checkpoint and waiting for it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
 
 # State that never expires must not live on the heap, where Spark's default store keeps it.
 STATE_SETTINGS = {
@@ -12,14 +11,21 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, poll_seconds: int | None) -> None:
-    """Run until all files that are there now are done, or for good with ``poll_seconds``."""
+def run_stream(
+    rows: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str, poll_seconds: int | None
+) -> None:
+    """Pass each batch to ``write_batch``, until all files that are there now are done or for good.
+
+    After a stop the last batch may come again under the same id, so writing it twice must do no harm.
+    """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    with _unless_set(spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    with _unless_set(rows.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
     finally:

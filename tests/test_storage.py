@@ -29,7 +29,7 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_rest(spark, o
 def test_keyed_table_follows_a_dict_through_full_versions_and_a_failed_write(spark, out, monkeypatch):
     monkeypatch.setattr(keyed, "FULL_VERSION_EVERY", 3)
     fields = "key string, value int"
-    table, expected = keyed.KeyedTable(spark, out, frame_of(spark, [], fields).schema, ["key"]), {}
+    table, expected = keyed.KeyedTable(spark, out, fields, ["key"]), {}
     updates = [{"a": [1], "b": [1, 2], None: [1]}, {"b": [3]}, {None: [4], "c": [4, 4]}, {"a": [5]}, {}, {"c": [6]}]
     for update in updates:
         table.upsert(frame_of(spark, [(key, value) for key in update for value in update[key]], fields))
