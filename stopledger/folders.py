@@ -19,6 +19,10 @@ class Folder:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._file_system.isFile(self._location)
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
         if not self.exists():

@@ -15,11 +15,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopledger.folders import Folder
 from stopledger.operators.extraction import RECORD_COLUMNS, RECORD_FIELDS, with_record
 from stopledger.operators.sequences import with_position
 from stopledger.operators.skew import join_spread
 from stopledger.sinks.files import save
-from stopledger.sinks.folders import Folder
 from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.workspace import stage
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopledger.folders import Folder
 from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.changes import change_counts, change_set, in_change_order, worth_a_lookup
 from stopledger.operators.corrections import SECONDARY, corrections_by_run, overlay
@@ -16,7 +17,6 @@ from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, look_
 from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.plans.inputs import read_series, site_or_stored
 from stopledger.plans.run import Run
-from stopledger.sinks.folders import Folder
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import PUBLISHED_COLUMNS, VERSION_FIELDS, Publication
 from stopledger.sources.tables import SCHEMAS, no_rows, read_table, table_path

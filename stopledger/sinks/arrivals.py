@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from stopledger.folders import Folder
 from stopledger.sinks.files import writer
-from stopledger.sinks.folders import Folder
 
 DATE_PREFIX = "snapshot_date="
 

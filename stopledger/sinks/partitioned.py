@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
+from stopledger.folders import Folder
 from stopledger.sinks.files import writer
-from stopledger.sinks.folders import Folder
 from stopledger.sources.tables import no_rows
 
 FINISHED = "_SUCCESS"

@@ -1,8 +1,10 @@
-"""The raw tables. Each lies in the data folder as ``<name>.parquet``, a file or a folder of files."""
+"""The raw tables. Each lies in the data folder as ``<name>.parquet``, a file or a folder, partitioned or not."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stopledger.folders import Folder
+
 _RESULT_FIELDS = (
     "code string, road_name string, bus_description string, bus_services string, mrt_lrt_station string, "
     "success boolean, looked_up_at timestamp_ntz, error string"
@@ -35,7 +37,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, which also spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return _in_declared_order(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -55,5 +57,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Written as a glob, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # A stream's path must be a folder or a glob.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _in_declared_order(reader.parquet(path), name)
+
+
+def _in_declared_order(table: DataFrame, name: str) -> DataFrame:
+    """Spark moves the columns that a table is partitioned by to the end."""
+    columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
+    return table if table.columns == columns else table.select(*columns)

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stopledger.workspace import is_local
+
 # State that never expires must not live on the heap, where Spark's default store keeps it.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,7 +26,7 @@ def run_stream(
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _unless_set(rows.sparkSession, STATE_SETTINGS):
+    with _unless_set(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -32,6 +34,12 @@ def run_stream(
         query.stop()
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a store and none is ever coalesced, so one machine gets one for each core."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | one_per_core if is_local(spark) else STATE_SETTINGS
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open. A stream keeps those that it was started with."""

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from stopledger.plans.lookups import lookup_requested_stops
 from stopledger.sinks.partitioned import PartitionedTable
+from stopledger.sources.tables import read_table, table_path
 from stopledger.streaming import final_results_sql
 from stopledger.streaming.listings import stream_api_downloads, stream_snapshot_changes
 from stopledger.streaming.lookups import stream_corrected_stops, stream_lookups
@@ -83,6 +84,13 @@ def test_sample_listings_arriving_by_load_time(spark, small_dir, tmp_path, out):
     assert_matches_sql(changes, small_dir, final_results_sql.STREAM_SNAPSHOT_CHANGES)
 
 
+def test_partitioned_table_is_read_like_a_flat_one(spark, small_dir, tmp_path):
+    flat = read_table(spark, small_dir, "stop_snapshots")
+    flat.write.partitionBy("snapshot_date").parquet(table_path(tmp_path, "stop_snapshots"))
+    assert read_table(spark, tmp_path, "stop_snapshots").columns == flat.columns
+    assert_matches_sql(stream_snapshot_changes(spark, tmp_path), small_dir, final_results_sql.STREAM_SNAPSHOT_CHANGES)
+
+
 def test_late_listing_renews_only_its_own_changes_and_the_next(spark, tmp_path, out):
     days = [date(2024, 1, day) for day in (1, 2, 3, 4)]
     listings = [listing(day, ("1", name)) for day, name in zip(days, "ABBC")]
