@@ -12,7 +12,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and its stack flat, however long a field is.
 FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?=[^\n]))*+'
-RECORD = rf"{FIELD}(?:,{FIELD})*+"
+LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+RECORD = rf"{LINE_WITHOUT_QUOTES}|{FIELD}(?:,{FIELD})*+"
 
 
 def csv_records(content: ColumnOrName) -> Column:

@@ -153,4 +153,4 @@ def _records(body: Column, columns: Sequence[str]) -> Column:
 def _with_quoted_codes(body: Column) -> Column:
     """The body with numeric codes put in quotes. Spark would respell ``74.2e1`` on its way to a string."""
     code_field, _ = FEED_FIELDS["code"]
-    return F.regexp_replace(body, rf'("{code_field}"\s*:\s*)(-?\d[\d.eE+-]*)', '$1"$2"')
+    return F.regexp_replace(body, rf'"{code_field}"\s*:\s*(-?\d[\d.eE+-]*)', f'"{code_field}":"$1"')

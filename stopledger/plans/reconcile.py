@@ -16,7 +16,7 @@ from stopledger.operators.downloads import COMPLETE, Downloads, assessed
 from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, look_up
 from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.plans.inputs import read_series, site_or_stored
-from stopledger.plans.run import Run
+from stopledger.plans.run import Register, Run
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import PUBLISHED_COLUMNS, VERSION_FIELDS, Publication
 from stopledger.sources.tables import SCHEMAS, no_rows, read_table, table_path
@@ -55,7 +55,7 @@ def reconcile_stops(
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = _run(_history(spark, data_dir), data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
+    run = Run(_register(spark, data_dir, output_dir, site), day, LookupSettings(workers, batch_size), limit)
     return run.reconcile_names(listing, carry_forward).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def reconcile_delta(
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = _run(_history(spark, data_dir), data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
+    run = Run(_register(spark, data_dir, output_dir, site), day, LookupSettings(workers, batch_size), limit)
     return run.reconcile_delta(listing).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -90,12 +90,13 @@ def reconcile_first_run(
     limit: int | None = None,
 ) -> DataFrame:
     """The initial load: run on the earliest stored listing, which has no predecessor, so every stop is looked up."""
-    series = read_series(spark, data_dir)
-    day = series.calendar.first
+    register = _register(spark, data_dir, output_dir, site)
+    day = register.history.calendar.first
     if day is None:
+        log.warning("There is no stored listing: nothing is published")
         return no_rows(spark, VERSION_FIELDS).drop("version")
-    run = _run(series, data_dir, output_dir, day, site, LookupSettings(workers, batch_size), limit)
-    return run.reconcile_names(series.rows_on(day)).corrected
+    run = Run(register, day, LookupSettings(workers, batch_size), limit)
+    return run.reconcile_names(register.history.rows_on(day)).corrected
 
 
 def reconcile_backfill(
@@ -118,8 +119,7 @@ def reconcile_backfill(
     publication = Publication(spark, f"{folder}/published")
     reports = PartitionedTable(spark, f"{folder}/backfill", BACKFILL_FIELDS, "snapshot_date")
 
-    unfinished = sorted(set(series.calendar.dates) - set(reports.finished()))
-    for days in _in_steps(unfinished, dates_per_step):
+    for days in _in_steps(_unfinished_dates(series.calendar, reports), dates_per_step):
         changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
         wanted = worth_a_lookup(changes).select("code", "snapshot_date")
         results = look_up(stage(wanted.select("code").distinct()), site, f"{folder}/lookups/backfill", settings)
@@ -164,27 +164,22 @@ def _in_steps(days: Sequence[date], size: int) -> list[Sequence[date]]:
     return [days[start : start + size] for start in range(0, len(days), size)]
 
 
-def _history(spark: SparkSession, data_dir: str) -> SnapshotSeries:
-    """The listings stored before the first run. A register that starts from nothing has no such table."""
+def _register(spark: SparkSession, data_dir: str, output_dir: str | None, site: Site | None) -> Register:
+    """The register in ``output_dir``. One that starts from nothing has no stored listings as its history."""
+    folder = output_folder(spark, output_dir)
+    if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
+        raise ValueError("output_dir must not be the data folder: the run would write into its raw tables.")
     if Folder(spark, table_path(data_dir, "stop_snapshots")).exists():
-        return read_series(spark, data_dir)
-    return SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
+        history = read_series(spark, data_dir)
+    else:
+        history = SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
+    return Register(folder, history, partial(site_or_stored, spark, data_dir, site))
 
 
-def _run(
-    history: SnapshotSeries,
-    data_dir: str,
-    output_dir: str | None,
-    day: date,
-    site: Site | None,
-    settings: LookupSettings,
-    limit: int | None,
-) -> Run:
-    spark = history.rows.sparkSession
-    folder = output_folder(spark, output_dir)
-    if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
-        raise ValueError("output_dir must not be the data folder: the run would write into its raw stop_snapshots.")
-    return Run(history, folder, day, partial(site_or_stored, spark, data_dir, site), settings, limit)
+def _unfinished_dates(calendar: Calendar, reports: PartitionedTable) -> list[date]:
+    """The dates without a report, and those that a late snapshot has since given another predecessor."""
+    compared = set(map(tuple, reports.read().select("previous_date", "snapshot_date").collect()))
+    return [day for day in calendar.dates if (calendar.before(day), day) not in compared]
 
 
 def _backfill_report(changes: DataFrame, published: DataFrame, calendar: Calendar, days: Sequence[date]) -> DataFrame:

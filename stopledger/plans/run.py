@@ -23,6 +23,14 @@ from stopledger.sinks.run_log import RunLog
 from stopledger.sources.tables import SCHEMAS, no_rows, table_path
 
 
+class Register(NamedTuple):
+    """What all runs of a register share: its folder, the listings from before its first run, and the website."""
+
+    folder: str
+    history: SnapshotSeries
+    open_site: Callable[[], Site]
+
+
 class Reconciliation(NamedTuple):
     """What a run wrote, as read back."""
 
@@ -33,32 +41,30 @@ class Reconciliation(NamedTuple):
 
 
 class Run:
-    """The run for ``day``, which writes under ``folder``. Every step writes its table before the next reads it.
+    """A register's run for ``day``. Every step writes its table before the next reads it.
 
     The raw snapshot, the lookup results and the log go to the folder's own raw tables, so the other jobs can take
-    it as their data folder. A run compares with the latest earlier snapshot there or in ``history``. One that is
+    it as their data folder. A run compares with the latest earlier snapshot there or in the history. One that is
     repeated with the same ``started_at`` keeps the lookups that it had saved.
     """
 
     def __init__(
         self,
-        history: SnapshotSeries,
-        folder: str,
+        register: Register,
         day: date,
-        open_site: Callable[[], Site],
         settings: LookupSettings,
         limit: int | None = None,
         started_at: datetime | None = None,
     ):
-        self._spark = history.rows.sparkSession
-        self._history, self._folder, self._day = history, folder, day
-        self._open_site, self._settings, self._limit = open_site, settings, limit
+        self._folder, self._history, self._open_site = register
+        self._spark = self._history.rows.sparkSession
+        self._day, self._settings, self._limit = day, settings, limit
         self._started_at = started_at or datetime.now(UTC)
         self.run_id = int(f"{self._started_at:%Y%m%d%H%M%S%f}") // 1000
         self.stamp = f"{day}_{self.run_id}"
 
         self._snapshots = self._own_table("stop_snapshots", "snapshot_date")
-        self._publication = Publication(self._spark, f"{folder}/published")
+        self._publication = Publication(self._spark, f"{self._folder}/published")
         self._log = RunLog(logging.getLogger(__name__))
 
     def reconcile_names(self, listing: DataFrame, carry_forward: bool = False) -> Reconciliation:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopledger.functions.file_names import SNAPSHOT_PREFIX, snapshot_file_time
+from stopledger.functions.times import day_of
+
+LISTING_FIELDS = "code string, name string, street string, lat double, lon double"
+
 # Reading what ``sinks.files`` writes, or any other RFC 4180 file: quotes are doubled and may enclose line breaks.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -14,8 +19,22 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> Dat
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
+def read_snapshot_csvs(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
+    """The listings ``<prefix>_DDMMYYYY.csv`` under a folder, each row with the ``snapshot_date`` of its file.
+
+    This streams through files of any size, but needs their columns in the usual order and fails on a bad record.
+    """
+    reader = spark.read.schema(LISTING_FIELDS).options(**CSV_OPTIONS)
+    rows = reader.csv(folder, pathGlobFilter=f"{prefix}_{'[0-9]' * 8}.csv", recursiveFileLookup=True)
+    dated = rows.withColumn("snapshot_date", day_of(snapshot_file_time("_metadata.file_name", prefix)))
+    return dated.where(F.col("snapshot_date").isNotNull())
+
+
 def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """The files under a folder, one row each, like ``csv_files``. Bytes that aren't UTF-8 become U+FFFD."""
+    """The files under a folder, one row each, like ``csv_files``.
+
+    A file may have up to 2 GB. Bytes that aren't UTF-8 become U+FFFD.
+    """
     files = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=True).load(folder)
     return files.select(
         F.col("path").alias("file_path"),

@@ -11,7 +11,8 @@ from tests.support import jobs_run_ahead, setting, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """A local session that, like a cluster, gives a failed task another attempt."""
+    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from stopledger.plans import ingest, lookups, migration, monitoring, progress, quality, results
+from stopledger.sources.files import read_snapshot_csvs
 from stopledger.sources.tables import read_table
 from tests.support import SOME_TIME, download, rows_of, stop_pages, table_rows, write_tables
 
@@ -94,6 +95,12 @@ def files_dir(tmp_path):
     return str(tmp_path / "files")
 
 
+def test_dated_listings_are_read_with_their_zeros_and_strays_ignored(spark, files_dir):
+    for stray in ("stops_latest.csv", "stops_31022024.csv"):
+        Path(files_dir, stray).write_text("code,name,street,lat,lon\n1,Stray,,,\n")
+    assert rows_of(read_snapshot_csvs(spark, files_dir)) == [("00742", "Mill", "Mill Rd", 1.5, 2.5, date(2024, 1, 15))]
+
+
 def test_run_is_analyzed_and_resumed_straight_from_its_files(spark, files_dir, tmp_path):
     data_dir = write_tables(tmp_path / "tables", stop_pages=stop_pages({"743": "Elm"}))
     results_file = f"{files_dir}/output/results_20240115_013000.csv"

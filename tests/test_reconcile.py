@@ -183,6 +183,15 @@ def test_stopped_backfill_goes_on_after_its_finished_dates(spark, four_paths_dir
     assert [name for _, name, _ in names(latest(spark, out))] == ["Mill", "Elm Centre", "North Pier"]
 
 
+def test_backfill_redoes_the_date_after_a_late_snapshot(spark, tmp_path, out):
+    on_time = STORED + listing(DAYS[2], ("1", "Mill"))
+    data_dir = write_tables(tmp_path / "data", stop_snapshots=on_time, stop_pages=PAGES)
+    reconcile.reconcile_backfill(spark, data_dir, output_dir=out)
+    write_tables(data_dir, stop_snapshots=listing(DAYS[1], ("1", "Mill")))
+    report = rows_of(reconcile.reconcile_backfill(spark, data_dir, output_dir=out), "snapshot_date", "run_path")
+    assert report == list(zip(DAYS, ["first_run", "removals_only", "no_changes"]))
+
+
 def test_failed_comparison_stops_the_backfill(spark, four_paths_dir, out, monkeypatch):
     monkeypatch.setattr(reconcile, "change_set", lambda pairs: pairs.select("no_such_column"))
     with pytest.raises(AnalysisException):
