@@ -88,30 +88,6 @@ def record_fields(result: Column, tables: Column) -> dict[str, Column]:
     return {field: main_field(field) if field in MAIN_FIELDS else header[field] for field in LABELS}
 
 
-def neighbour_reading(rows: Column, field: str) -> Column:
-    """A main field, read from the cell right after its label, wherever in a row that stands."""
-    return first_value(F.transform(rows, lambda row: _plain_value(F.get(_cells_after_label(row, field), 0))))
-
-
-def any_header_reading(rows: Column, field: str) -> Column:
-    """A main field, read from under its label in any row, also where the next row is in another table."""
-
-    def under_label(label: Column, cell: Column) -> Column:
-        return F.when(label["text"].contains(LABELS[field]), _plain_value(cell))
-
-    return first_value(F.flatten(F.transform(rows, lambda row, no: F.zip_with(row, _row(rows, no + 1), under_label))))
-
-
-def sibling_reading(rows: Column, field: str) -> Column:
-    """A main field, read from the first cell after its label that is more than a spacer such as ``:``."""
-
-    def read(row: Column) -> Column:
-        worded = F.filter(_cells_after_label(row, field), lambda cell: _has_words(cell["text"]))
-        return _plain_value(F.get(worded, 0))
-
-    return first_value(F.transform(rows, read))
-
-
 def _style(table: Column) -> Column:
     return (
         F.when(F.array_contains(table["classes"], "maintable"), SIGNS.index("maintable"))
@@ -153,25 +129,6 @@ def _has_main_label(row: Column) -> Column:
     return F.exists(row["text"], lambda text: text.contains(road) | text.contains(description))
 
 
-def _cells_after_label(row: Column, field: str) -> Column:
-    place = F.array_position(F.transform(row["text"], lambda text: text.contains(LABELS[field])), True).cast("int")
-    return F.when(place > 0, F.slice(row, place + 1, F.size(row)))
-
-
-def _plain_value(cell: Column) -> Column:
-    """A data cell's text. Loose readings guess, so they refuse headers, spacers and anything with a label in it."""
-    text = cell["text"]
-    return F.when(~cell["is_header"] & _has_words(text) & ~text.rlike("|".join(LABELS.values())), text)
-
-
-def _has_words(text: Column) -> Column:
-    return text.rlike(r"[\p{L}\p{N}]")
-
-
-def _row(rows: Column, index: Column) -> Column:
-    return F.coalesce(F.get(rows, index), F.array())
-
-
 def _last(items: Column) -> Column:
     return F.try_element_at(items, F.lit(-1))
 

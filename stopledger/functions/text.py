@@ -23,7 +23,7 @@ def strip(text: ColumnOrName) -> Column:
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether there is anything but white space; false for null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return F.coalesce(F.rlike(text, F.lit(r"\P{IsWhite_Space}")), F.lit(False))
 
 
 def strip_to_null(text: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ extracted values and never the markup.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cache, partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stopledger.functions import markup, named
+from stopledger.functions import loose_readings, markup, named
 from stopledger.functions import page_tables as rules
 from stopledger.functions.codes import CODE_WIDTH, has_code_format
 from stopledger.functions.page_tables import LABELS, MAIN_FIELDS
@@ -78,15 +78,10 @@ def recovered_records(pages: DataFrame) -> DataFrame:
     ``road_name_from`` and ``bus_description_from`` name the reading that found each value: ``regular``, then
     ``neighbour`` (the cell after the label), ``header`` (the cell under it) and ``sibling`` (a later cell).
     """
-    rows = F.flatten(F.col("tables.rows"))
 
     def first_reading(field: str) -> Column:
-        readings = {
-            "regular": F.col(field),
-            "neighbour": rules.neighbour_reading(rows, field),
-            "header": rules.any_header_reading(rows, field),
-            "sibling": rules.sibling_reading(rows, field),
-        }
+        loose = {name: read(F.col("rows"), field) for name, read in loose_readings.READINGS.items()}
+        readings = {"regular": F.col(field)} | loose
         found = (
             F.when(value.isNotNull(), F.struct(value.alias(field), F.lit(name).alias(f"{field}_from")))
             for name, value in readings.items()
@@ -94,7 +89,10 @@ def recovered_records(pages: DataFrame) -> DataFrame:
         return F.coalesce(*found)
 
     fetched = with_normal_code(pages.where(F.col("error").isNull()).select("page_id", "code", "html", "error"))
-    found = _with_fields(fetched).withColumns({field: first_reading(field) for field in MAIN_FIELDS})
+    lacks_a_field = F.col("road_name").isNull() | F.col("bus_description").isNull()
+    flattened = _with_fields(fetched).withColumn("rows", F.when(lacks_a_field, F.flatten(F.col("tables.rows"))))
+    readable = flattened.withColumn("rows", loose_readings.readable_rows(F.col("rows")))
+    found = readable.withColumns({field: first_reading(field) for field in MAIN_FIELDS})
     recovered = found.select("page_id", "code", *(f"{field}.*" for field in MAIN_FIELDS))
     return recovered.distinct().withColumn("success", _has_main_field())
 
@@ -129,20 +127,26 @@ def dropdown_options(found: DataFrame, code_width: int = CODE_WIDTH) -> DataFram
     )
 
 
-def _with_result_table(pages: DataFrame) -> DataFrame:
+def _with_fields(pages: DataFrame) -> DataFrame:
+    """The pages with their ``tables``, their ``result`` table and their record. Spark prunes what isn't used."""
     answered = pages.withColumn("html", F.when(F.col("error").isNull(), F.col("html")))
     scanned = _scan(answered, partial(markup.scan_tables, marker=rules.RESULT_MARKER), "tables", markup.TABLES_TYPE)
-    read = scanned.withColumn("tables", F.transform("tables", rules.with_readings))
-    return read.withColumn("result", rules.result_table(F.col("tables")))
+    return reduce(DataFrame.withColumns, _reading_steps(), scanned)
 
 
-def _result_tables(pages: DataFrame) -> DataFrame:
-    return _with_result_table(pages.select("page_id", "html", "error"))
+@cache
+def _reading_steps() -> tuple[dict[str, Column], ...]:
+    """Building these expressions takes over a thousand calls into the JVM, and every wave of lookups needs them."""
+    return (
+        {"tables": F.transform("tables", rules.with_readings)},
+        {"result": rules.result_table(F.col("tables"))},
+        rules.record_fields(F.col("result"), F.col("tables")),
+        {"success": _has_main_field()},
+    )
 
 
-def _with_fields(pages: DataFrame) -> DataFrame:
-    fields = rules.record_fields(F.col("result"), F.col("tables"))
-    return _with_result_table(pages).withColumns(fields).withColumn("success", _has_main_field())
+def _result_tables(pages: DataFrame) -> DataFrame:
+    return _with_fields(pages.select("page_id", "html", "error")).select("page_id", "result")
 
 
 def _has_main_field() -> Column:

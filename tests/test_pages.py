@@ -4,10 +4,12 @@ import time
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopledger.functions import markup
 from stopledger.operators import extraction
 from stopledger.plans import pages
+from stopledger.sources.tables import read_table
 from tests.support import frame_of, read_csv_folder, rows_of, write_tables
 
 ROAD, STOP, SERVICES = "Road Name", "Bus Stop Description", "Bus Services"
@@ -43,6 +45,10 @@ IRREGULAR = {
     "spacer cells": (table(["1", STOP, ":", "", "Mill"]), (None, None, "Mill", "sibling")),
     "label without a value": (table(["1", ROAD, "", f"{STOP}:", "Mill"]), (None, None, "Mill", "neighbour")),
     "regular": (table([ROAD, STOP], ["Mill Rd", "Mill"]), ("Mill Rd", "regular", "Mill", "regular")),
+    "label leaked into the data": (
+        table([ROAD, STOP, SERVICES], ["Mill Rd", STOP, "7"], ["Quay St", "Pier", "8"]),
+        ("Mill Rd", "regular", None, None),
+    ),
     "header without data": (table(["No.", f"{STOP}:", f"{ROAD}:"]), (None, None, None, None)),
 }
 
@@ -72,6 +78,24 @@ def test_loose_readings_never_override_regular_ones(spark, awkward_dir):
         assert all(value in (None, other) for value, other in zip(known, recovered))
 
 
+def main_fields(extract, stored_pages):
+    return rows_of(extract(stored_pages.where("error IS NULL")), "page_id", "road_name", "bus_description")
+
+
+def test_sample_pages_read_the_same_without_their_end_tags(spark, small_dir):
+    sample = read_table(spark, small_dir, "stop_pages")
+    broken = sample.withColumn("html", F.regexp_replace("html", "</t[dhr]>", ""))
+    assert main_fields(extraction.recovered_records, broken) == main_fields(extraction.page_records, sample)
+
+
+def test_values_that_a_detached_header_hides_from_the_regular_readings_are_recovered(spark, small_dir):
+    sample = read_table(spark, small_dir, "stop_pages")
+    broken = sample.withColumn("html", F.regexp_replace("html", "</th></tr>", "$0</table><table>"))
+    original, regular = (main_fields(extraction.page_records, stored_pages) for stored_pages in (sample, broken))
+    filled_in = [tuple(value or lost for value, lost in zip(*rows)) for rows in zip(regular, original)]
+    assert regular != filled_in == main_fields(extraction.recovered_records, broken)
+
+
 def test_nested_service_elements_count_once(spark):
     html = table([ROAD, SERVICES], ["Mill Rd", "<div><a>7</a></div><div><a> 7e</a></div><span></span>"])
     assert extracted(spark, extraction.page_records, {"page": (html, None)}, "bus_services") == {"page": ("7, 7e",)}
