@@ -18,6 +18,7 @@ from stopledger.operators.snapshots import SnapshotSeries, with_normal_code, wit
 
 PRIMARY = "primary"
 SECONDARY = "secondary"
+SOURCES = (PRIMARY, SECONDARY)
 LOOKUP_ORDER = ("looked_up_at", "result_id")
 
 
@@ -61,31 +62,36 @@ def corrections_by_run(series: SnapshotSeries, results: DataFrame, days: Sequenc
     return latest_lookups_by_date(results, series.calendar).join(changed, ["code", "snapshot_date"], "left_semi")
 
 
-def with_provenance(rows: DataFrame, primary: str = PRIMARY, secondary: str = SECONDARY) -> DataFrame:
-    """Turn a joined ``bus_description`` into ``corrected_name`` and ``name_source``.
+def with_provenance(
+    rows: DataFrame, column: str = "name", correction: str = "bus_description", sources: Sequence[str] = SOURCES
+) -> DataFrame:
+    """Turn a joined ``correction`` into ``corrected_<column>`` and ``<column>_source``, one of the two ``sources``.
 
-    The source says who vouches for the name, so a lookup that only confirms the feed's text counts as well.
+    The source says who vouches for the value, so a correction that only confirms it counts as well.
     """
+    primary, secondary = sources
     provenance = {
-        "corrected_name": F.coalesce("bus_description", "name"),
-        "name_source": F.when(F.col("bus_description").isNull(), primary).otherwise(secondary),
+        f"corrected_{column}": F.coalesce(correction, column),
+        f"{column}_source": F.when(F.col(correction).isNull(), primary).otherwise(secondary),
     }
-    return rows.withColumns(provenance).drop("bus_description")
+    return rows.withColumns(provenance).drop(correction)
 
 
-def overlay(
-    listing: DataFrame,
-    corrections: DataFrame,
-    on: Sequence[str] = ("code",),
-    primary: str = PRIMARY,
-    secondary: str = SECONDARY,
+def correct_column(
+    rows: DataFrame, corrections: DataFrame, on: Sequence[str], column: str, sources: Sequence[str] = SOURCES
 ) -> DataFrame:
-    """Every row of a listing, with its normal code and its corrected name. No row is added or dropped.
+    """Every row of any keyed table ``with_provenance`` for one column. No row is added or dropped.
 
-    ``corrections`` has at most one row per key, whose ``bus_description`` is the name to use, or null for none.
+    ``corrections`` has at most one row per key, whose ``column`` is the value to use, or null for none.
     """
-    names = corrections.where(F.col("bus_description").isNotNull()).select(*on, "bus_description")
-    return with_provenance(join_spread(with_normal_code(listing), names, on), primary, secondary)
+    usable = corrections.select(*on, F.col(column).alias("_correction")).where(F.col("_correction").isNotNull())
+    return with_provenance(join_spread(rows, usable, on), column, "_correction", sources)
+
+
+def overlay(listing: DataFrame, lookups: DataFrame, on: Sequence[str] = ("code",)) -> DataFrame:
+    """Every row of a listing with its normal code, and its name corrected by the one lookup, if any, for its key."""
+    names = lookups.withColumnRenamed("bus_description", "name")
+    return correct_column(with_normal_code(listing), names, on, "name")
 
 
 def correct_stops(stops: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ extracted values and never the markup.
 """
 
 from collections.abc import Callable, Iterator
-from functools import cache, partial, reduce
+from functools import lru_cache, partial, reduce
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -31,6 +32,8 @@ RECORD_FIELDS = (
 # The names under which the search form offers its dropdown of codes, the preferred one first.
 DROPDOWN_NAMES = ("bs_code", "bscode")
 
+PAGES_HELD = 200
+
 
 def with_record(pages: DataFrame) -> DataFrame:
     """The pages with their record in place of ``html``: the four fields and ``success``.
@@ -127,16 +130,22 @@ def dropdown_options(found: DataFrame, code_width: int = CODE_WIDTH) -> DataFram
     )
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut down, so that a task holds few pages as Python objects at a time."""
+    for batch in batches:
+        yield from (batch.slice(start, PAGES_HELD) for start in range(0, len(batch), PAGES_HELD))
+
+
 def _with_fields(pages: DataFrame) -> DataFrame:
     """The pages with their ``tables``, their ``result`` table and their record. Spark prunes what isn't used."""
     answered = pages.withColumn("html", F.when(F.col("error").isNull(), F.col("html")))
     scanned = _scan(answered, partial(markup.scan_tables, marker=rules.RESULT_MARKER), "tables", markup.TABLES_TYPE)
-    return reduce(DataFrame.withColumns, _reading_steps(), scanned)
+    return reduce(DataFrame.withColumns, _reading_steps(pages.sparkSession.sparkContext), scanned)
 
 
-@cache
-def _reading_steps() -> tuple[dict[str, Column], ...]:
-    """Building these expressions takes over a thousand calls into the JVM, and every wave of lookups needs them."""
+@lru_cache(maxsize=1)
+def _reading_steps(_context: SparkContext) -> tuple[dict[str, Column], ...]:
+    """Built once per context: that takes over a thousand calls into its JVM, and every wave of lookups needs them."""
     return (
         {"tables": F.transform("tables", rules.with_readings)},
         {"result": rules.result_table(F.col("tables"))},
@@ -165,7 +174,7 @@ def _scan(pages: DataFrame, scan_page: Callable[[str], list], column: str, colum
             return []
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             found = pa.array([scan_or_nothing(html) for html in batch["html"].to_pylist()], arrow_type)
             yield batch.drop_columns("html").append_column(column, found)
 

@@ -1,5 +1,6 @@
 """Jobs that fetch from the live sources. Only these need a network, and the ``requests`` package."""
 
+import json
 import time
 from contextlib import closing
 from datetime import UTC, date, datetime
@@ -26,16 +27,18 @@ def fetch_feed(
     *,
     feed_url: str,
     access_key_file: str,
+    credentials_file: str | None = None,
     run_date: date | None = None,
     listings: int = 1,
     workers: int = WORKERS,
 ) -> DataFrame:
     """Download the feed for ``run_date``, by default today, add all answers to ``api_pages`` and audit them.
 
-    A feed with several ``listings``, numbered from 0, has ``{download_id}`` in its URL. The access key comes from
-    a file, so that it shows in no process list.
+    A feed with several ``listings``, numbered from 0, has ``{download_id}`` in its URL. Secrets come from files, so
+    that they show in no process list: the access key, and an account in JSON for a feed that wants one as well.
     """
-    feed = LiveFeed(partial(HttpFeedClient, feed_url, Path(access_key_file).read_text().strip()), workers)
+    credentials = json.loads(Path(credentials_file).read_text()) if credentials_file else None
+    feed = LiveFeed(partial(HttpFeedClient, feed_url, Path(access_key_file).read_text().strip(), credentials), workers)
     day = date_literal(run_date or date.today())
     wanted = spark.range(listings).select(F.col("id").alias("download_id"), day.alias("snapshot_date"))
     answers = feed.download(wanted, new_folder(spark, "feed"))

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their rows arrive and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -117,6 +119,25 @@ def test_download_is_released_replaced_and_withdrawn(spark, tmp_path, out):
     assert deliver(end | later | {"response_id": 2}) == []
 
 
+def test_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, out):
+    first, second = deliveries("run_logs", 2)
+    data_dir = write_tables(tmp_path / "data", run_logs=first)
+    write_tables(tmp_path / "next", run_logs=second)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_log_activity, spark, data_dir, output_dir=out, poll_seconds=1)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(data_dir, "run_logs.parquet", "later.parquet").hardlink_to(next(tmp_path.glob("next/*/part-*")))
+            while query.isActive and not Path(out, "activity_stream", "checkpoint", "commits", "1").exists():
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), data_dir, final_results_sql.STREAM_LOG_ACTIVITY)
+
+
 def test_lookup_stream_survives_an_outage_and_asks_only_for_unfinished_keys(spark, tmp_path, out):
     data_dir, (first, second) = static_dir(tmp_path, "lookup_requests"), deliveries("lookup_requests", 2)
     done = rows_of(stream_lookups(spark, write_tables(data_dir, lookup_requests=first), output_dir=out))
