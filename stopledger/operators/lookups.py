@@ -10,9 +10,10 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.folders import Folder
@@ -20,7 +21,7 @@ from stopledger.operators.extraction import RECORD_COLUMNS, RECORD_FIELDS, with_
 from stopledger.operators.sequences import with_position
 from stopledger.operators.skew import join_spread
 from stopledger.sinks.files import save
-from stopledger.sinks.partitioned import PartitionedTable
+from stopledger.sinks.partitioned import FINISHED, PartitionedTable
 from stopledger.workspace import stage
 
 log = logging.getLogger(__name__)
@@ -58,6 +59,12 @@ class Site(Protocol):
         """One row per ``code`` in ``keys``, with ``fetched_at``, ``html``, ``error`` and ``processing_time``."""
 
 
+def unfinished_run(spark: SparkSession, folder: str) -> str:
+    """The subfolder of the run that was interrupted there, else that of a new run, which asks afresh."""
+    runs = Folder(spark, folder)
+    return next(f"{folder}/run-{run_no}" for run_no in count(1) if not runs.has(f"run-{run_no}/{FINISHED}"))
+
+
 def look_up(keys: DataFrame, site: Site, folder: str, settings: LookupSettings) -> DataFrame:
     """One result per row of ``keys``, which are distinct normal codes. Misses and failures are results too.
 
@@ -113,3 +120,5 @@ def _note_progress(folder: Folder, completed: int, total: int) -> None:
     log.info("Saved results for %d of %d keys", completed, total)
     state = {"completed": completed, "remaining": total - completed, "total": total}
     folder.put("progress.json", json.dumps(state | {"timestamp": datetime.now(UTC).isoformat()}))
+    if completed == total:
+        folder.put(FINISHED)
