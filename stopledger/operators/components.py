@@ -2,12 +2,12 @@
 
 In each pass every node merges into the lowest-ranked node that it is seen to be connected to, ranks being random.
 That removes a constant share of the nodes and never adds links, so long chains take a logarithmic number of ever
-smaller passes. A task looks at a bounded chunk of links at a time and follows whole paths within it, which makes
-the passes far fewer in practice.
+smaller passes. A task holds a bounded share of the links and follows whole paths within it, which makes the passes
+far fewer in practice.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,38 +15,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.operators.skew import join_spread
-from stopledger.workspace import stage
+from stopledger.workspace import stage, stage_counted
 
-ARROW_BATCHES_PER_CHUNK = 100
+LINKS_PER_TASK = 1_000_000
 ENDS = ("a", "b")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every node that the text columns ``a`` and ``b`` link to another node.
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component`` for every node that the columns ``a`` and ``b`` link to another node.
 
-    A component is named after one of its nodes.
+    Nodes are texts or integers. A component is named after one of its nodes.
     """
-    links = _between_different_nodes(links)
     passes = []
-    while not passes or not links.isEmpty():
-        leaders = stage(_leaders(links, seed=len(passes)))
+    while True:
+        links, link_count = _between_different_nodes(links)
+        tasks = max(1, math.ceil(link_count / links_per_task))
+        leaders = stage(_leaders(links, tasks, seed=len(passes)))
+        if tasks == 1:
+            break
         passes.append(leaders)
-        links = _between_different_nodes(_renamed(_renamed(links, "a", leaders), "b", leaders, sample_of=links))
-    components = passes.pop()
+        links = _renamed(_renamed(links, "a", leaders), "b", leaders, sample_of=links)
+    components = leaders
     for leaders in reversed(passes):
         components = stage(_renamed(leaders, "leader", components))
     return components.select("node", F.col("leader").alias("component"))
 
 
-def _between_different_nodes(links: DataFrame) -> DataFrame:
-    """Each link once. Sorted links put nodes with similar names, which tend to be neighbours, in one chunk."""
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0 and links between ``a`` and ``b``, the lowest number that each is connected to."""
+    lowest = np.arange(node_count)
+    while (lowest[a] != lowest[b]).any():
+        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _between_different_nodes(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link once, and their number."""
     proper = links.where(F.col("a") != F.col("b"))
-    return stage(proper.select(F.least(*ENDS).alias("a"), F.greatest(*ENDS).alias("b")).distinct().orderBy(*ENDS))
+    return stage_counted(proper.select(F.least(*ENDS).alias("a"), F.greatest(*ENDS).alias("b")).distinct())
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = links.select(*ENDS, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ENDS))
-    candidates = ranked.mapInArrow(_leaders_by_chunk, "node string, leader string, rank bigint")
+def _leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """Ranges of links split a hub, and put nodes with similar names, which tend to be neighbours, in one task."""
+    shares = links.repartitionByRange(tasks, *ENDS) if tasks > 1 else links.coalesce(1)
+    ranked = shares.select(*ENDS, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_rank") for end in ENDS))
+    node_type = dict(links.dtypes)["a"]
+    candidates = ranked.mapInArrow(_leaders_in_task, f"node {node_type}, leader {node_type}, rank bigint")
+    if tasks == 1:
+        return candidates.drop("rank")
     return candidates.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 
@@ -57,23 +75,13 @@ def _renamed(rows: DataFrame, column: str, leaders: DataFrame, sample_of: DataFr
     return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
-def _leaders_by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, ARROW_BATCHES_PER_CHUNK)):
-        ends = pa.concat_arrays([batch[end] for end in ENDS for batch in chunk]).dictionary_encode()
+def _leaders_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if share := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in ENDS for batch in share]).dictionary_encode()
         node_of_end = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), np.int64)
-        ranks[node_of_end] = np.concatenate([batch[f"{end}_rank"] for end in ENDS for batch in chunk])
+        ranks[node_of_end] = np.concatenate([batch[f"{end}_rank"] for end in ENDS for batch in share])
         by_rank = np.argsort(ranks)
         nodes, ranks = ends.dictionary.take(by_rank), ranks[by_rank]
-        lowest = _lowest_connected(*np.split(np.argsort(by_rank)[node_of_end], 2), len(nodes))
+        lowest = lowest_connected(*np.split(np.argsort(by_rank)[node_of_end], 2), len(nodes))
         yield pa.record_batch({"node": nodes, "leader": nodes.take(lowest), "rank": ranks[lowest]})
-
-
-def _lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
-    """For nodes numbered from 0, the lowest number that each is connected to."""
-    lowest = np.arange(node_count)
-    while (lowest[a] != lowest[b]).any():
-        np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
-        while (lowest[lowest] != lowest).any():
-            lowest = lowest[lowest]
-    return lowest

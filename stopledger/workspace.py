@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from stopledger.functions import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +49,16 @@ def stage(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``stage``, with aggregates over the rows that are taken while they are written and cost no job."""
+    observation = Observation()
+    staged = stage(frame.observe(observation, *named(aggregates)))
+    return staged, observation.get
+
+
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``stage``, with the number of rows."""
+    staged, measured = stage_measured(frame, rows=F.count(F.lit(1)))
+    return staged, measured["rows"]

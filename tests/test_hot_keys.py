@@ -73,16 +73,16 @@ def test_call_traces_reach_across_slices(spark, awkward_dir):
     assert rows_of(logs.error_records(lines, lines_per_slice=1)) == rows_of(logs.error_records(lines))
 
 
-def test_components_of_chains_cycles_and_hubs_when_tasks_see_few_links(spark, monkeypatch):
+@pytest.mark.parametrize("links_per_task", [40, 10_000])
+def test_components_of_chains_cycles_and_hubs(spark, links_per_task):
     draw = random.Random(0)
     names = [f"{number:x}" for number in draw.sample(range(10**6), 900)]
     chain, cycle, spokes, loose = names[:400], names[400:450], names[450:750], names[750:]
     links = [*zip(chain, chain[1:]), *zip(cycle, [*cycle[1:], cycle[0]]), *((spoke, "hub") for spoke in spokes)]
     links += [tuple(draw.sample(loose, 2)) for _ in range(70)]
-    monkeypatch.setattr(components, "ARROW_BATCHES_PER_CHUNK", 2)
-    with setting(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        ignored = [("self", "self"), ("half", None)]
-        found = rows_of(components.connected_components(frame_of(spark, links * 2 + ignored, "a string, b string")))
+    ignored = [("self", "self"), ("half", None)]
+    frame = frame_of(spark, links * 2 + ignored, "a string, b string")
+    found = rows_of(components.connected_components(frame, links_per_task))
 
     members = defaultdict(set)
     for node, component in found:
