@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("stopledger").setLevel(options.pop("log_level"))
     result = job(build_session(master), **options)
     if save_to:
-        writer(result, file_format).mode("errorifexists").save(save_to)
+        writer(result, file_format).save(save_to)
     else:
         result.show(rows_shown, truncate=60)
 

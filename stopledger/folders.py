@@ -1,4 +1,6 @@
-"""Listing folders and writing small files, on whichever file system a path names."""
+"""Listing and renaming folders and writing small files, on whichever file system a path names."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -7,8 +9,8 @@ class Folder:
     """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path)
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self.path, self._jvm = str(path), spark._jvm
+        self._location = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -23,16 +25,32 @@ class Folder:
         """Whether the path names a single file instead."""
         return self._file_system.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._file_system.listStatus(self._location)]
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names of the files and folders directly inside that match a glob pattern."""
+        if self.exists():
+            matching = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+            for status in self._file_system.listStatus(self._location, matching):
+                yield status.getPath().getName()
 
     def has(self, name: str) -> bool:
         """Whether something exists under that relative path."""
         return self._file_system.exists(self._location.suffix(f"/{name}"))
 
+    def make(self, name: str) -> None:
+        """Make a folder under that relative path, unless there is one."""
+        self._file_system.mkdirs(self._location.suffix(f"/{name}"))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something in this folder another relative path, which must be free."""
+        source, target = (self._location.suffix(f"/{each}") for each in (name, new_name))
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(source, target):
+            raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
+
+    def remove(self) -> None:
+        """Delete the folder with all in it. This is only for scratch folders that the caller has just made."""
+        self._file_system.delete(self._location, True)
+
     def put(self, name: str, text: str = "") -> None:
         """Write a small text file under that relative path."""
         stream = self._file_system.create(self._location.suffix(f"/{name}"), True)

@@ -1,5 +1,7 @@
 """Column expressions. All are built from Spark's own functions, except the tag scanner in ``markup``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def as_column(value: ColumnOrName) -> Column:
 def named(columns: dict[str, Column]) -> list[Column]:
     """The columns under the names that they are keyed by."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Spark shares no subexpressions within array functions."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -10,9 +10,10 @@ from html import unescape
 
 from stopledger.functions.text import WHITE_SPACE
 
-CELL_TYPE = "struct<is_header: boolean, text: string, items: array<string>>"
+CELL_TYPE = "struct<is_header: boolean, text: string, items: array<string>, place: int>"
 TABLES_TYPE = (
-    f"array<struct<classes: array<string>, width: string, after_marker: boolean, rows: array<array<{CELL_TYPE}>>>>"
+    "array<struct<classes: array<string>, width: string, after_marker: boolean, row_places: array<int>, "
+    f"rows: array<array<{CELL_TYPE}>>>>"
 )
 DROPDOWNS_TYPE = "array<struct<name: string, options: array<string>>>"
 
@@ -27,6 +28,7 @@ _MARKUP = re.compile(
            | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_LONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -34,38 +36,41 @@ def scan_tables(html: str, marker: str) -> list[tuple]:
     """The page's tables in start-tag order, as ``TABLES_TYPE``.
 
     Rows, cells and text belong to their innermost table. A missing end tag is implied by the next cell, row or
-    table end. ``after_marker`` tells whether the page's text before the table contains ``marker``.
+    table end. ``after_marker`` tells whether the page's text before the table contains ``marker``. The places of rows
+    and cells number their start tags across the page.
     """
     tables, enclosing = [], []
-    rows = row = cell = None
+    rows = row_places = row = cell = None
     recent_text, after_marker = "", False
-    for tag, attributes, text in _tags(html):
+    for place, (tag, attributes, text) in enumerate(_tags(html)):
         if tag == "table":
-            enclosing.append((rows, row, cell))
-            rows, row, cell = [], None, None
+            enclosing.append((rows, row_places, row, cell))
+            rows, row_places, row, cell = [], [], None, None
             classes, width = _attribute(attributes, "class").split(), _attribute(attributes, "width")
-            tables.append((classes, width, after_marker, rows))
+            tables.append((classes, width, after_marker, row_places, rows))
         elif rows is None:
             pass
         elif tag in ("td", "th"):
             if row is None:
                 rows.append(row := [])
-            row.append(cell := _Cell(tag == "th"))
+                row_places.append(place)
+            row.append(cell := _Cell(tag == "th", place))
         elif tag in ("/td", "/th"):
             cell = None
         elif tag == "tr":
             rows.append(row := [])
+            row_places.append(place)
             cell = None
         elif tag == "/tr":
             row = cell = None
         elif tag == "/table":
-            rows, row, cell = enclosing.pop()
+            rows, row_places, row, cell = enclosing.pop()
         elif cell and tag in ITEM_TAGS:
             cell.open_item(tag)
         elif cell and tag in _ITEM_END_TAGS:
             cell.close_item(tag[1:])
         if text:
-            text = unescape(text)
+            text = _decoded(text)
             if cell:
                 cell.texts.append(text)
             if not after_marker:
@@ -90,10 +95,10 @@ def scan_dropdowns(html: str) -> list[tuple]:
 class _Cell:
     """A table cell being read: its pieces of text, and which of them each item element spans."""
 
-    __slots__ = ("is_header", "texts", "spans", "open_spans")
+    __slots__ = ("is_header", "place", "texts", "spans", "open_spans")
 
-    def __init__(self, is_header: bool):
-        self.is_header, self.texts, self.spans, self.open_spans = is_header, [], [], {}
+    def __init__(self, is_header: bool, place: int):
+        self.is_header, self.place, self.texts, self.spans, self.open_spans = is_header, place, [], [], {}
 
     def open_item(self, tag: str) -> None:
         self.spans.append([len(self.texts), None])
@@ -105,7 +110,7 @@ class _Cell:
 
     def value(self) -> tuple:
         items = ["".join(self.texts[start:end]) for start, end in self.spans] if self.spans else None
-        return self.is_header, "".join(self.texts).strip(WHITE_SPACE), items
+        return self.is_header, "".join(self.texts).strip(WHITE_SPACE), items, self.place
 
 
 def _tags(html: str) -> Iterator[tuple[str | None, str | None, str]]:
@@ -114,8 +119,13 @@ def _tags(html: str) -> Iterator[tuple[str | None, str | None, str]]:
     return zip([tag and tag.lower() for tag in parts[0::3]], parts[1::3], parts[2::3])
 
 
+def _decoded(text: str) -> str:
+    """The text with its entities decoded. Python refuses numbers of thousands of digits; eight name no character either."""
+    return unescape(_LONG_NUMBER.sub(r"\1", text)) if "&" in text else text
+
+
 def _attribute(attributes: str, name: str) -> str:
     for key, *spellings in _ATTRIBUTE.findall(attributes):
         if key.lower() == name:
-            return unescape("".join(spellings))
+            return _decoded("".join(spellings))
     return ""

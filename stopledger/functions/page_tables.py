@@ -1,11 +1,9 @@
 """The rules that find a stop's record among a page's tables, as expressions over ``markup.TABLES_TYPE``."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopledger.functions import named
+from stopledger.functions import let, named
 from stopledger.functions.text import distinct_items
 
 # The website's column labels by field, and the heading that precedes a search result.
@@ -43,11 +41,11 @@ def with_readings(table: Column) -> Column:
     rows = table["rows"]
 
     def read(header_no: Column) -> Column:
-        header = _header_reading(F.get(rows, header_no - 1), F.get(rows, header_no))
+        header = last_values(header_pairs(F.get(rows, header_no - 1), F.get(rows, header_no)))
         return F.when(header_no > 0, _struct(header=header, labels=_label_reading(rows)))
 
-    first_labelled_row = F.array_position(F.transform(rows, _has_main_label), True).cast("int")
-    return table.withField("readings", _once(first_labelled_row, read))
+    first_labelled_row = F.array_position(F.transform(rows, has_main_label), True).cast("int")
+    return table.withField("readings", let(first_labelled_row, read))
 
 
 def result_table(tables: Column) -> Column:
@@ -72,7 +70,7 @@ def result_table(tables: Column) -> Column:
     def describe(best: Column) -> Column:
         return F.get(tables, best["place"]).withField("found_by", F.get(F.lit(list(SIGNS)), best["sign"]))
 
-    return _once(_once(F.array_min(F.transform(tables, _style)), choose), describe)
+    return let(let(F.array_min(F.transform(tables, _style)), choose), describe)
 
 
 def record_fields(result: Column, tables: Column) -> dict[str, Column]:
@@ -88,16 +86,14 @@ def record_fields(result: Column, tables: Column) -> dict[str, Column]:
     return {field: main_field(field) if field in MAIN_FIELDS else header[field] for field in LABELS}
 
 
-def _style(table: Column) -> Column:
-    return (
-        F.when(F.array_contains(table["classes"], "maintable"), SIGNS.index("maintable"))
-        .when(F.array_contains(table["classes"], "tbl"), SIGNS.index("tbl"))
-        .when(table["width"] == "100%", SIGNS.index("width"))
-    )
+def has_main_label(row: Column) -> Column:
+    """Whether a cell of the row has the label of the road or of the description."""
+    road, description = (LABELS[field] for field in MAIN_FIELDS)
+    return F.exists(row["text"], lambda text: text.contains(road) | text.contains(description))
 
 
-def _header_reading(header: Column, below: Column) -> Column:
-    """All four fields, from the ``td`` cells under the headers that name them. A field's last header counts."""
+def header_pairs(header: Column, below: Column) -> Column:
+    """The ``text`` of each ``td`` cell under a header row, with the ``field`` that its header names."""
 
     def pair(cell: Column, place: Column) -> Column:
         title = F.get(header, place)["text"]
@@ -105,13 +101,24 @@ def _header_reading(header: Column, below: Column) -> Column:
         services = F.when(field == "bus_services", F.array_join(distinct_items(cell["items"]), ", "))
         return _struct(field=field, text=F.coalesce(services, cell["text"]))
 
-    def last_values(pairs: Column) -> Column:
-        def value(field: str) -> Column:
-            return real_value(_last(F.filter(pairs, lambda pair: pair["field"] == field))["text"])
+    return F.transform(F.filter(below, lambda cell: ~cell["is_header"]), pair)
+
 
-        return _struct(**{field: value(field) for field in LABELS})
+def last_values(pairs: Column) -> Column:
+    """All four fields from ``header_pairs``. A field's last pair counts."""
 
-    return _once(F.transform(F.filter(below, lambda cell: ~cell["is_header"]), pair), last_values)
+    def value(pairs: Column, field: str) -> Column:
+        return real_value(_last(F.filter(pairs, lambda pair: pair["field"] == field))["text"])
+
+    return let(pairs, lambda known: _struct(**{field: value(known, field) for field in LABELS}))
+
+
+def _style(table: Column) -> Column:
+    return (
+        F.when(F.array_contains(table["classes"], "maintable"), SIGNS.index("maintable"))
+        .when(F.array_contains(table["classes"], "tbl"), SIGNS.index("tbl"))
+        .when(table["width"] == "100%", SIGNS.index("width"))
+    )
 
 
 def _label_reading(rows: Column) -> Column:
@@ -124,19 +131,9 @@ def _label_reading(rows: Column) -> Column:
     return _struct(**{field: value(LABELS[field]) for field in MAIN_FIELDS})
 
 
-def _has_main_label(row: Column) -> Column:
-    road, description = (LABELS[field] for field in MAIN_FIELDS)
-    return F.exists(row["text"], lambda text: text.contains(road) | text.contains(description))
-
-
 def _last(items: Column) -> Column:
     return F.try_element_at(items, F.lit(-1))
 
 
 def _struct(**fields: Column) -> Column:
     return F.struct(*named(fields))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Spark shares no subexpressions within array functions."""
-    return F.transform(F.array(value), use)[0]

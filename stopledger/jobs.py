@@ -22,6 +22,8 @@ from stopledger.plans import (
     reconcile,
     reports,
     results,
+    run_folders,
+    schedule,
 )
 from stopledger.streaming import listings as listing_streams
 from stopledger.streaming import lookups as lookup_streams
@@ -46,6 +48,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 # The jobs that fill the raw tables, and those that read them.
 LOADING_JOBS = jobs_in(live, migration)
 TABLE_JOBS = jobs_in(
+    schedule,
     reconcile,
     ingest,
     changes,
@@ -58,6 +61,7 @@ TABLE_JOBS = jobs_in(
     lookups,
     results,
     progress,
+    run_folders,
     monitoring,
     listing_streams,
     lookup_streams,

@@ -56,7 +56,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_
         if counts["stuck"] == counts["all"]:
             break
         members = stage(_split(members.where(~F.col("stuck")), threshold, spanning, load_per_task // 2))
-        links.append(members.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")))
+        links.append(members.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")).where("a != b"))
 
     def join_in_task(region: pa.Table) -> pa.Table:
         set_ids, attached = region["set_id"].to_numpy(), region["attached"].to_numpy()

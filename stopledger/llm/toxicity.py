@@ -123,11 +123,13 @@ def fit_toxicity(
     """
     binary_labels = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("label"))
     sample = labelled_sample(documents, binary_labels, sample_bytes).toArrow().sort_by("draw")
-    texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["weight"].to_numpy(), penalty, steps)
+
+
+def _fit(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
     if not is_toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     vocabulary = _suspect_features(texts.filter(is_toxic).unique(), texts.filter(~is_toxic).unique())
-    importance = sample["weight"].to_numpy()
     bags = _Bags.of(texts, vocabulary, is_toxic, importance / importance.mean())
 
     # Proximal AdaGrad. The last parameter is the bias, which carries no penalty.

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from stopledger.functions import ColumnOrName, named
 from stopledger.functions.times import day_of
 
-MAX_DATES = 40_000
-
 
 def date_literal(day: date | None) -> Column:
     """The date as a constant column, of type date also if it is missing."""
@@ -41,11 +39,8 @@ class Calendar:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """The calendar of a frame's ``snapshot_date``, which may span a century of daily snapshots."""
-        found = rows.select("snapshot_date").distinct().limit(MAX_DATES + 1).collect()
-        if len(found) > MAX_DATES:
-            raise ValueError(f"More than {MAX_DATES} snapshot dates: these can't be the days of real listings.")
-        return cls(row.snapshot_date for row in found)
+        """The calendar of a frame's ``snapshot_date``."""
+        return cls(row.snapshot_date for row in rows.select("snapshot_date").distinct().collect())
 
     @property
     def first(self) -> date | None:
@@ -57,6 +52,10 @@ class Calendar:
         """The latest date."""
         return self.dates[-1] if self.dates else None
 
+    def only(self, day: date | None) -> list[date]:
+        """That date if it is one of these; without a date, all of them."""
+        return [each for each in self.dates if day in (None, each)]
+
     def before(self, day: date | None) -> date | None:
         """The latest date before ``day``."""
         earlier = bisect_left(self.dates, day) if day else 0

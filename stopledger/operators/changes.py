@@ -3,15 +3,14 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import named
 from stopledger.functions.geo import distance_m, is_usable_position
 from stopledger.functions.text import ascii_lower, is_filled, strip, without_white_space
 from stopledger.operators.diff import NEW, REMOVED, changed_pairs, differs, on_both_sides, surviving_values
-from stopledger.operators.ranking import first_rows, in_order, is_limit
-from stopledger.operators.sequences import with_position
+from stopledger.operators.ranking import first_rows, in_order, numbered
 from stopledger.operators.snapshots import DETAILS
 
 NAME_CHANGED = "name_changed"
@@ -72,10 +71,7 @@ def worth_a_lookup(changes: DataFrame, limit: int | None = None) -> DataFrame:
 
 def numbered_worklist(changes: DataFrame, limit: int | None = None) -> DataFrame:
     """``code``, ``change_type`` and ``position`` of the changes worth a lookup."""
-    worklist = worth_a_lookup(changes.select("code", "change_type"), limit)
-    if is_limit(limit):
-        return worklist.withColumn("position", F.row_number().over(Window.orderBy(change_rank(), "code")))
-    return with_position(worklist.withColumn("rank", change_rank()), ["rank", "code"]).drop("rank")
+    return numbered(worth_a_lookup(changes.select("code", "change_type")), [change_rank(), "code"], limit)
 
 
 def change_counts() -> dict[str, Column]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stopledger.functions.text import strip
 from stopledger.operators.calendar import Calendar
-from stopledger.operators.ranking import latest_per_key
 
 NEW = "new"
 CHANGED = "changed"
@@ -36,11 +35,10 @@ def diff_tables(
     If keys repeat, the row with the greatest ``order_by`` stands for its key. Columns in ``stripped`` are compared
     without surrounding white space, and those in ``tolerance`` may differ by that much.
     """
-    if order_by:
-        values = [column for column in current.columns if column not in keys]
-        previous, current = (latest_per_key(table, keys, order_by, values) for table in (previous, current))
+    values = [column for column in current.columns if column not in keys]
+    pairs = pair_latest(previous, current, keys, order_by, values) if order_by else pair_tables(previous, current, keys)
     differences = (differs(column, column in stripped, (tolerance or {}).get(column)) for column in compare)
-    changes = changed_pairs(pair_tables(previous, current, keys), reduce(or_, differences, F.lit(False)))
+    changes = changed_pairs(pairs, reduce(or_, differences, F.lit(False)))
     return surviving_values(changes if include_removed else changes.where(F.col("after").isNotNull()))
 
 
@@ -51,6 +49,19 @@ def pair_tables(previous: DataFrame, current: DataFrame, keys: Sequence[str]) ->
     return before.join(after, list(keys), "full_outer")
 
 
+def pair_latest(
+    previous: DataFrame, current: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """The pairs of two tables in which the row with the greatest ``order_by`` stands for its key.
+
+    One aggregation picks and pairs the rows: a single shuffle, before which every task reduces its share of a key.
+    """
+    values, order = F.struct(*columns).alias("_values"), F.struct(*order_by)
+    earlier, later = previous.select(*keys, values, order.alias("before")), current.select(*keys, values, order.alias("after"))
+    sides = (F.max_by("_values", side).alias(side) for side in ("before", "after"))
+    return earlier.unionByName(later, allowMissingColumns=True).groupBy(*keys).agg(*sides)
+
+
 def pair_series(rows: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """The pairs of every ``snapshot_date`` with its ``previous_date``, from one row per date and key.
 

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions import named
-from stopledger.functions.json_text import is_json_object, parse_json
+from stopledger.functions.json_text import parse_json, parse_json_object
 from stopledger.functions.metrics import total
 from stopledger.operators.calendar import on_dates
 from stopledger.operators.sequences import ROWS_PER_STEP, OrderedGroups
 from stopledger.operators.skew import join_spread
-from stopledger.workspace import stage
+from stopledger.workspace import stage_measured
 
 # The feed's page size, and the fields of its records by the snapshot columns that they become.
 PAGE_SIZE = 500
@@ -35,15 +35,15 @@ COMPLETE, EMPTY, REFUSED, TRUNCATED = "complete", "empty", "refused", "truncated
 
 def assessed(responses: DataFrame) -> DataFrame:
     """The answers with their ``record_count``. It is null unless an answer is good: status 200 and a whole page."""
-    is_whole = (F.col("http_status") == 200) & is_json_object("body")
-    return responses.withColumn("record_count", F.when(is_whole, F.array_size(_records(F.col("body"), ["code"]))))
+    page = parse_json_object("body", "value: array<string>")
+    return responses.withColumn("record_count", F.when(F.col("http_status") == 200, F.array_size(page["value"])))
 
 
 class Downloads:
     """The downloads in a table of ``assessed`` answers.
 
     Completeness is decided on a narrow table of one row per offset. Bodies are read again only for the pages
-    whose records are wanted.
+    whose records are wanted. ``is_complete`` tells whether all the downloads are whole and any has records.
     """
 
     def __init__(self, responses: DataFrame, page_size: int = PAGE_SIZE):
@@ -57,7 +57,9 @@ class Downloads:
         )
         is_page = starts_a_page & (offset <= F.col("end_offset")) & record_count.isNotNull()
         with_ends = join_spread(offsets, ends, DOWNLOAD, "inner", sample_of=responses)
-        self._offsets = stage(with_ends.withColumn("is_page", is_page))
+        is_complete = F.bool_and("is_whole") & (F.max("end_offset") > 0)
+        self._offsets, verdict = stage_measured(with_ends.withColumn("is_page", is_page), is_complete=is_complete)
+        self.is_complete = bool(verdict["is_complete"])
 
     def audit(self) -> DataFrame:
         """One row per download: its counts, its ``status`` and, unless it is whole, where to continue."""
@@ -100,18 +102,23 @@ class Downloads:
 
     def records(self, days: Sequence[date] | None = None) -> DataFrame:
         """The records of the whole downloads, of all days or the given ones, with their values as delivered."""
-        return _unnested(self._page_bodies(days))
+        return _unnested(self._page_bodies(days).dropDuplicates([*DOWNLOAD, "page_offset"]))
 
     def listing(self, day: date) -> DataFrame:
-        """A complete day's records with a ``row_id`` that grows by download, offset and place in the page."""
-        in_order = self._page_bodies([day]).orderBy("download_id", "page_offset")
+        """A complete day's records with a ``row_id`` that grows by download, offset and place in the page.
+
+        One shuffle of the bodies both orders them and brings repeated deliveries together.
+        """
+        place = ["download_id", "page_offset"]
+        in_order = self._page_bodies([day]).repartitionByRange(*place).dropDuplicates(place).sortWithinPartitions(*place)
         return _unnested(in_order).select(F.monotonically_increasing_id().alias("row_id"), *FEED_FIELDS)
 
     def _page_bodies(self, days: Sequence[date] | None) -> DataFrame:
+        """The bodies of the whole downloads' pages, as often as they were delivered."""
         keys = [*DOWNLOAD, "page_offset", "response_id"]
         pages = self._offsets.where(F.col("is_page") & F.col("is_whole") & (F.col("record_count") > 0))
         answers = (self._responses if days is None else on_dates(self._responses, days)).select(*keys, "body")
-        return answers.dropDuplicates(keys).join(pages, keys, "left_semi")
+        return answers.join(pages, keys, "left_semi")
 
 
 def _answers_by_offset(responses: DataFrame, page_size: int) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stopledger.functions import loose_readings, markup, named
+from stopledger.functions import last_fallbacks as fallbacks
+from stopledger.functions import let, loose_readings, markup, named
 from stopledger.functions import page_tables as rules
 from stopledger.functions.codes import CODE_WIDTH, has_code_format
 from stopledger.functions.page_tables import LABELS, MAIN_FIELDS
@@ -35,13 +36,14 @@ DROPDOWN_NAMES = ("bs_code", "bscode")
 PAGES_HELD = 200
 
 
-def with_record(pages: DataFrame) -> DataFrame:
+def with_record(pages: DataFrame, last_fallbacks: bool = False) -> DataFrame:
     """The pages with their record in place of ``html``: the four fields and ``success``.
 
     Road and description come from the result table and, failing that, from any other table. A page whose
-    ``error`` is set has no fields.
+    ``error`` is set has no fields. With ``last_fallbacks``, those fill the gaps of a record that lacks either.
     """
-    return _with_fields(pages).drop("tables", "result")
+    steps = _fallback_steps(pages.sparkSession.sparkContext) if last_fallbacks else ()
+    return reduce(DataFrame.withColumns, steps, _with_fields(pages)).drop("tables", "result", "found")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -92,8 +94,7 @@ def recovered_records(pages: DataFrame) -> DataFrame:
         return F.coalesce(*found)
 
     fetched = with_normal_code(pages.where(F.col("error").isNull()).select("page_id", "code", "html", "error"))
-    lacks_a_field = F.col("road_name").isNull() | F.col("bus_description").isNull()
-    flattened = _with_fields(fetched).withColumn("rows", F.when(lacks_a_field, F.flatten(F.col("tables.rows"))))
+    flattened = _with_fields(fetched).withColumn("rows", F.when(_lacks_main_field(), F.flatten(F.col("tables.rows"))))
     readable = flattened.withColumn("rows", loose_readings.readable_rows(F.col("rows")))
     found = readable.withColumns({field: first_reading(field) for field in MAIN_FIELDS})
     recovered = found.select("page_id", "code", *(f"{field}.*" for field in MAIN_FIELDS))
@@ -154,6 +155,16 @@ def _reading_steps(_context: SparkContext) -> tuple[dict[str, Column], ...]:
     )
 
 
+@lru_cache(maxsize=1)
+def _fallback_steps(_context: SparkContext) -> tuple[dict[str, Column], ...]:
+    found = let(fallbacks.page_rows(F.col("tables")), fallbacks.found_in)
+    return (
+        {"found": F.when(_lacks_main_field(), found)},
+        {field: F.coalesce(field, f"found.{field}") for field in (*MAIN_FIELDS, "bus_services")},
+        {"success": _has_main_field()},
+    )
+
+
 def _result_tables(pages: DataFrame) -> DataFrame:
     return _with_fields(pages.select("page_id", "html", "error")).select("page_id", "result")
 
@@ -162,21 +173,19 @@ def _has_main_field() -> Column:
     return F.coalesce(*MAIN_FIELDS).isNotNull()
 
 
+def _lacks_main_field() -> Column:
+    return F.col("road_name").isNull() | F.col("bus_description").isNull()
+
+
 def _scan(pages: DataFrame, scan_page: Callable[[str], list], column: str, column_type: str) -> DataFrame:
-    """Replace ``html`` by what ``scan_page`` finds in it. A missing or unreadable page has nothing to find."""
+    """Replace ``html`` by what ``scan_page`` finds in it. A missing page has nothing to find; any other can be read."""
     data_type = DataType.fromDDL(column_type)
     arrow_type = to_arrow_type(data_type)
 
-    def scan_or_nothing(html: bytes | None) -> list:
-        try:
-            return scan_page(html.decode(errors="replace")) if html else []
-        except ValueError:
-            return []
-
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
-            found = pa.array([scan_or_nothing(html) for html in batch["html"].to_pylist()], arrow_type)
-            yield batch.drop_columns("html").append_column(column, found)
+            found = [scan_page((html or b"").decode(errors="replace")) for html in batch["html"].to_pylist()]
+            yield batch.drop_columns("html").append_column(column, pa.array(found, arrow_type))
 
     schema = StructType([*pages.drop("html").schema, StructField(column, data_type)])
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(scan_batches, schema)

@@ -6,30 +6,30 @@ before anything reads it, and a run that is started again in the same folder ask
 
 import json
 import logging
-import time
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import count
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.folders import Folder
+from stopledger.functions.codes import CODE_WIDTH
 from stopledger.operators.extraction import RECORD_COLUMNS, RECORD_FIELDS, with_record
-from stopledger.operators.sequences import with_position
 from stopledger.operators.skew import join_spread
-from stopledger.sinks.files import save
 from stopledger.sinks.partitioned import FINISHED, PartitionedTable
-from stopledger.workspace import stage
+from stopledger.sources.tables import SCHEMAS, table_path
+from stopledger.workspace import stage, stage_counted
 
 log = logging.getLogger(__name__)
 
 WORKERS = 5
 BATCH_SIZE = 20
-MIN_WAVE_SECONDS = 30
 
+ANSWER_FIELDS = f"{SCHEMAS['stop_pages']}, processing_time double"
 RESULT_FIELDS = f"code string, {RECORD_FIELDS}, looked_up_at timestamp_ntz, processing_time double"
 
 
@@ -37,88 +37,111 @@ RESULT_FIELDS = f"code string, {RECORD_FIELDS}, looked_up_at timestamp_ntz, proc
 class LookupSettings:
     """``workers`` requests run at once, and results are saved after ``batch_size`` keys per worker.
 
-    Both bound the load on a live site. With ``keep_pages`` the fetched pages are saved beside the results.
+    With ``keep_pages`` the fetched pages are saved beside the results. ``last_fallbacks`` fills the gaps that the
+    regular readings leave on irregular pages. Codes are normal at ``code_width``.
     """
 
     workers: int = WORKERS
     batch_size: int = BATCH_SIZE
     keep_pages: bool = False
+    last_fallbacks: bool = False
+    code_width: int = CODE_WIDTH
 
     def __post_init__(self) -> None:
         if self.workers < 1 or self.batch_size < 1:
             raise ValueError("workers and batch_size must be at least 1.")
 
+    @property
+    def keys_per_wave(self) -> int:
+        """One batch for each worker."""
+        return self.workers * self.batch_size
+
 
 class Site(Protocol):
     """Something that answers for stop codes: the website itself, or its stored pages."""
 
-    def wave_size(self, settings: LookupSettings) -> int:
-        """How many keys to ask for before saving."""
+    def waves(self, keys: DataFrame, key_count: int, settings: LookupSettings) -> Iterator[DataFrame]:
+        """The answers for each ``code``, with ``ANSWER_FIELDS``, in parts that are saved one after the other.
+
+        An answer without a ``page_id`` is a miss. Keys that a wave had no time for are asked for again.
+        """
 
-    def fetch(self, keys: DataFrame, key_count: int, settings: LookupSettings) -> DataFrame:
-        """One row per ``code`` in ``keys``, with ``fetched_at``, ``html``, ``error`` and ``processing_time``."""
 
+@contextmanager
+def resumable_run(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The subfolder of the run that was interrupted there, else that of a new run, which asks afresh.
 
-def unfinished_run(spark: SparkSession, folder: str) -> str:
-    """The subfolder of the run that was interrupted there, else that of a new run, which asks afresh."""
+    A run is over when the block ends without an error. Its saved answers are then never used again.
+    """
     runs = Folder(spark, folder)
-    return next(f"{folder}/run-{run_no}" for run_no in count(1) if not runs.has(f"run-{run_no}/{FINISHED}"))
+    name = next(f"run-{run_no}" for run_no in count(1) if not runs.has(f"run-{run_no}/{FINISHED}"))
+    yield f"{folder}/{name}"
+    if runs.has(name):
+        runs.put(f"{name}/{FINISHED}")
+
+
+def saved_results(spark: SparkSession, folder: str) -> PartitionedTable:
+    """What the lookups in a folder have saved, by ``wave``."""
+    return PartitionedTable(spark, f"{folder}/results", f"{RESULT_FIELDS}, wave int", "wave")
+
+
+def kept_pages(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The pages that the lookups in a folder have kept. They form its ``stop_pages``, which the page jobs can read."""
+    return PartitionedTable(spark, table_path(folder, "stop_pages"), f"{SCHEMAS['stop_pages']}, wave int", "wave")
 
 
-def look_up(keys: DataFrame, site: Site, folder: str, settings: LookupSettings) -> DataFrame:
+def look_up(
+    keys: DataFrame, site: Site, folder: str, settings: LookupSettings, key_count: int | None = None
+) -> DataFrame:
     """One result per row of ``keys``, which are distinct normal codes. Misses and failures are results too.
 
-    Results go to ``results/wave=N`` under ``folder``, kept pages to ``pages/wave=N``, and how far the run has
-    come to ``progress.json``; without keys nothing is asked or written. ``keys`` is read several times, so it
-    should be a stored table.
+    After each wave, ``progress.json`` in ``folder`` tells how far the run has come; without keys nothing is asked
+    or written. ``keys`` is read several times, so it should be a stored table. A known ``key_count`` spares a job.
     """
-    spark = keys.sparkSession
-    results = PartitionedTable(spark, f"{folder}/results", f"{RESULT_FIELDS}, wave int", "wave")
-    saved_waves = results.finished()
-    keys = keys.select("code")
-    key_count = keys.count()
-    pending = stage(keys.join(results.read(saved_waves), "code", "left_anti")) if saved_waves else keys
-    remaining = pending.count() if saved_waves else key_count
-
-    first_wave = max(saved_waves, default=0) + 1
-    for wave, (wave_keys, size) in enumerate(_waves(pending, remaining, site.wave_size(settings)), first_wave):
-        pages = site.fetch(wave_keys, size, settings)
-        if settings.keep_pages:
-            pages = save(pages, f"{folder}/pages/wave={wave}")
-        results.replace(with_record(pages).withColumnRenamed("fetched_at", "looked_up_at"), [wave])
-        remaining -= size
-        _note_progress(Folder(spark, folder), key_count - remaining, key_count)
+    spark, keys = keys.sparkSession, keys.select("code")
+    results = saved_results(spark, folder)
+    earlier_waves = results.finished()
+    total = keys.count() if key_count is None else key_count
+
+    def unanswered() -> tuple[DataFrame, int]:
+        return stage_counted(keys.join(results.read(), "code", "left_anti"))
+
+    pending, remaining = unanswered() if earlier_waves else (keys, total)
+    wave_numbers = count(max(earlier_waves, default=0) + 1)
+    while asked := remaining:
+        for answers in site.waves(pending, asked, settings):
+            remaining -= _save_wave(answers, folder, next(wave_numbers), settings)
+            _note_progress(Folder(spark, folder), total - remaining, total)
+        if remaining == asked:
+            raise RuntimeError(f"The site gave no answer for any of {asked} keys.")
+        if remaining:
+            pending, remaining = unanswered()
 
     saved = results.read().drop("wave")
-    return saved.join(keys, "code", "left_semi") if saved_waves else saved
+    return saved.join(keys, "code", "left_semi") if earlier_waves else saved
 
 
 def with_lookup(rows: DataFrame, site: Site, folder: str, settings: LookupSettings) -> DataFrame:
     """The rows, each with the record of its normal ``code``. A code is asked for once, however many rows have it."""
     rows = stage(rows)
-    results = look_up(stage(rows.select("code").distinct()), site, folder, settings).select("code", *RECORD_COLUMNS)
+    keys, key_count = stage_counted(rows.select("code").distinct())
+    results = look_up(keys, site, folder, settings, key_count).select("code", *RECORD_COLUMNS)
     return join_spread(rows, results, ["code"], "inner").select(*rows.columns, *RECORD_COLUMNS)
 
 
-def _waves(keys: DataFrame, key_count: int, size: int) -> Iterator[tuple[DataFrame, int]]:
-    """The keys in successive waves, with their sizes. Waves grow while they are too short to be worth a job each."""
-    if key_count <= size:
-        if key_count:
-            yield keys, key_count
-        return
-    numbered = stage(with_position(keys, ["code"]))
-    done = 0
-    while done < key_count:
-        size = min(size, key_count - done)
-        started = time.monotonic()
-        yield numbered.where(F.col("position").between(done + 1, done + size)).drop("position"), size
-        done += size
-        size *= max(1, int(MIN_WAVE_SECONDS / (time.monotonic() - started)))
+def _save_wave(answers: DataFrame, folder: str, wave: int, settings: LookupSettings) -> int:
+    """Save one result per key and count them. Pages that were delivered twice are told apart only by their records."""
+    spark, saved = answers.sparkSession, Observation()
+    if settings.keep_pages:
+        answers = stage(answers)
+        kept_pages(spark, folder).replace(answers.dropna(subset="page_id"), [wave])
+    records = with_record(answers.drop("page_id"), settings.last_fallbacks).distinct()
+    records = records.withColumnRenamed("fetched_at", "looked_up_at").observe(saved, F.count("code").alias("keys"))
+    saved_results(spark, folder).replace(records, [wave])
+    return saved.get["keys"]
 
 
 def _note_progress(folder: Folder, completed: int, total: int) -> None:
     log.info("Saved results for %d of %d keys", completed, total)
     state = {"completed": completed, "remaining": total - completed, "total": total}
     folder.put("progress.json", json.dumps(state | {"timestamp": datetime.now(UTC).isoformat()}))
-    if completed == total:
-        folder.put(FINISHED)

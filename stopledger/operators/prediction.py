@@ -4,19 +4,19 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.functions.metrics import total
 from stopledger.functions.text import is_filled, strip, words
 from stopledger.operators.agreement import names_differ
 from stopledger.operators.corrections import latest_lookups
+from stopledger.operators.sequences import OrderedGroups
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HASHED_FEATURES = 2**14
 REGULARIZATION = 0.001
 ITERATIONS = 15
-SCORE_STEPS = 10_000
 
 
 def examples(stops: DataFrame, results: DataFrame) -> DataFrame:
@@ -63,16 +63,14 @@ def scored(stops: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def quality(scores: DataFrame) -> DataFrame:
-    """One row on the test stops: how many have each label, and the area under the ROC curve.
-
-    Stops are counted per step of the score first, so the window sees at most ``SCORE_STEPS`` rows.
-    """
+    """One row on the test stops: how many have each label, and the exact area under the ROC curve."""
     steps = (
         scores.where(F.col("fold") == TEST)
-        .groupBy(F.floor(F.col("score") * SCORE_STEPS).alias("step"))
+        .groupBy("score")
         .agg(F.count_if("label").alias("differing"), F.count_if(~F.col("label")).alias("agreeing"))
     )
-    outranked = F.sum("agreeing").over(Window.orderBy("step")) - F.col("agreeing") / 2
+    steps = OrderedGroups.by_range(steps, [], ["score"]).with_running_sums(agreeing_so_far=F.col("agreeing"))
+    outranked = F.col("agreeing_so_far") - F.col("agreeing") / 2
     all_pairs = F.sum("differing").cast("double") * F.sum("agreeing")
     return steps.withColumn("right_pairs", F.col("differing") * outranked).agg(
         total("differing").alias("differing_stops"),

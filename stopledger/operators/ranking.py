@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopledger.functions import ColumnOrName, named
+from stopledger.functions import ColumnOrName, as_column, named
+from stopledger.operators.sequences import with_position
 
 
 def latest_per_key(
@@ -31,9 +32,16 @@ def is_limit(limit: int | None) -> bool:
     return limit is not None and limit > 0
 
 
+def numbered(rows: DataFrame, order_by: Sequence[ColumnOrName], limit: int | None = None) -> DataFrame:
+    """The rows with their ``position`` from 1 in that order, up to any ``limit``. No task sees them all."""
+    keys = {f"_order_{number}": as_column(key) for number, key in enumerate(order_by)}
+    rows = with_position(rows.withColumns(keys), list(keys)).drop(*keys)
+    return rows.where(F.col("position") <= limit) if is_limit(limit) else rows
+
+
 def first_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], limit: int | None) -> DataFrame:
     """The first ``limit`` rows in that order, or all rows if no limit applies."""
-    return rows.orderBy(*order_by).limit(limit) if is_limit(limit) else rows
+    return numbered(rows, order_by, limit).drop("position") if is_limit(limit) else rows
 
 
 def in_order(rows: DataFrame, *order_by: ColumnOrName) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from stopledger.functions import named
 from stopledger.functions.metrics import GOOD_FROM, WARNING_FROM, health_band, percent, percent_text
-from stopledger.functions.page_tables import MAIN_FIELDS, is_label, real_value
+from stopledger.functions.page_tables import LABELS, MAIN_FIELDS, is_label, real_value
 from stopledger.functions.text import is_filled, strip
-from stopledger.operators.ranking import top_per_group
-from stopledger.operators.snapshots import with_normal_code
+from stopledger.operators.extraction import with_record
+from stopledger.operators.ranking import latest_per_key, top_per_group
+from stopledger.operators.skew import join_spread
+from stopledger.operators.snapshots import with_normal_code, with_valid_code
 
 SUCCESS, ERROR, NOT_FOUND = "success", "error", "not_found"
 
@@ -35,6 +37,23 @@ def with_outcome(results: DataFrame) -> DataFrame:
     return with_normal_code(results.distinct()).withColumns({"outcome": outcome(), "error_kind": error_kind})
 
 
+def repaired(results: DataFrame, pages: DataFrame) -> DataFrame:
+    """The results with normal codes, and with whatever the last fallbacks find on their run's newest page for the code.
+
+    A road or description from the page makes a result a success; ``recovered`` marks those that weren't before. Pages
+    are ordered by ``fetched_at``, then ``file_path``.
+    """
+    keys, order = ["code", "run_id"], ["fetched_at", "file_path"]
+    records = with_record(with_valid_code(pages).select(*keys, *order, "html", "error"), last_fallbacks=True)
+    newest = latest_per_key(records.withColumn("page", F.struct(*LABELS, "success")), keys, order, ["page"])
+    is_found = F.col("page.success").eqNullSafe(True)
+    repairs = {field: F.coalesce(f"page.{field}", field) for field in LABELS} | {
+        "success": F.when(is_found, True).otherwise(F.col("success")),
+        "recovered": is_found & ~F.col("success").eqNullSafe(True),
+    }
+    return join_spread(with_normal_code(results), newest, keys).withColumns(repairs).drop("page")
+
+
 def scrubbed(results: DataFrame) -> DataFrame:
     """Road and description without padding and leaked labels, and ``success`` set by whether either remains."""
     road, description = (strip(field) for field in MAIN_FIELDS)

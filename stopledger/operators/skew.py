@@ -2,14 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopledger.workspace import stage
+
 HOT_ROWS_SETTING = "spark.stopledger.hotKeyRows"
 HOT_ROWS = 100_000
 SAMPLED_ROWS_OF_HOT_VALUE = 100
 MAX_HOT_VALUES = 1_000
 SALT = "_salt"
+# So many rows of a few numbers or short keys take some tens of megabytes in a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(narrow_rows: DataFrame, row_count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Have a join broadcast these counted rows if they are few. More of them take a shuffle join."""
+    return F.broadcast(narrow_rows) if row_count <= max_rows else narrow_rows
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
@@ -29,7 +38,8 @@ def join_spread(
     Hot rows get a salt and only their few partners in ``lookup`` are copied, so the result is that of the plain
     join whatever the sample finds. Adaptive execution alone wouldn't do: it leaves a skewed join unsplit when one
     side is an aggregate on the join key, as lookups mostly are. A lookup that is small enough for Spark to
-    broadcast needs neither sample nor salt.
+    broadcast needs neither sample nor salt. If more values are hot than a plan can list, the lookup is stored first,
+    which lets adaptive execution split the others.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to compute, pass a cheaper
     frame with the same keys as ``sample_of``.
@@ -37,8 +47,9 @@ def join_spread(
     hot = [] if _is_small(lookup) else hot_values(rows if sample_of is None else sample_of, on[0])
     if not hot:
         return rows.join(lookup, list(on), how)
-    key = F.col(on[0])
-    is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
+    if len(hot) == MAX_HOT_VALUES:
+        lookup = stage(lookup)
+    is_hot = _is_among(on[0], hot)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition parts exact copies too. Unlike a random salt, it stays the same when a lost task runs again.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
@@ -47,6 +58,24 @@ def join_spread(
     return salted.join(copied, [*on, SALT], how).drop(SALT)
 
 
+def parts_for_grouping(rows: DataFrame, column: str) -> list[DataFrame]:
+    """Parts of the rows, each with all rows of its values, to be aggregated within each value and then windowed by it.
+
+    Done plainly, that takes two shuffles, the first of which reduces a hot value in every task. Only hot values need
+    that. The others come already shuffled by the column, which then serves both steps.
+    """
+    hot = [] if _is_small(rows) else hot_values(rows, column)
+    if len(hot) == MAX_HOT_VALUES:
+        return [rows]
+    if not hot:
+        return [rows.repartition(column)]
+    return [rows.where(~_is_among(column, hot)).repartition(column), rows.where(_is_among(column, hot))]
+
+
+def _is_among(column: str, hot: list) -> Column:
+    return F.col(column).isNull() | F.col(column).isin([value for value in hot if value is not None])
+
+
 def _is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's estimate of the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,17 +6,18 @@ last one listed. Rows with invalid codes are no stops.
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopledger.functions.codes import normal_code
+from stopledger.functions.codes import CODE_WIDTH, normal_code
 from stopledger.functions.text import strip
 from stopledger.operators.calendar import Calendar, date_array, date_literal, on_dates
-from stopledger.operators.diff import pair_series, pair_tables
+from stopledger.operators.diff import pair_latest, pair_series, pair_tables
 from stopledger.operators.filters import with_required
 from stopledger.operators.ranking import latest_per_key
+from stopledger.operators.skew import parts_for_grouping
 
 DETAILS = ("name", "street", "lat", "lon")
 
@@ -26,9 +27,9 @@ def with_normal_code(rows: DataFrame) -> DataFrame:
     return rows.withColumn("code", normal_code("code"))
 
 
-def with_valid_code(rows: DataFrame) -> DataFrame:
+def with_valid_code(rows: DataFrame, width: int = CODE_WIDTH) -> DataFrame:
     """The rows that have a valid ``code``, in its normal form."""
-    return with_required(rows, "code", normal_code("code"))
+    return with_required(rows, "code", normal_code("code", width))
 
 
 def stops_of(listing: DataFrame, columns: Sequence[str] = DETAILS) -> DataFrame:
@@ -36,10 +37,17 @@ def stops_of(listing: DataFrame, columns: Sequence[str] = DETAILS) -> DataFrame:
     return latest_per_key(with_valid_code(listing), ["code"], ["row_id"], columns)
 
 
-def pair_listings(previous: DataFrame, current: DataFrame, previous_date: date | None, day: date | None) -> DataFrame:
+def pair_listings(
+    previous: DataFrame,
+    current: DataFrame,
+    previous_date: date | None,
+    day: date | None,
+    columns: Sequence[str] = DETAILS,
+) -> DataFrame:
     """The pairs of two listings' stops, with both dates."""
     dates = date_literal(day).alias("snapshot_date"), date_literal(previous_date).alias("previous_date")
-    return pair_tables(previous, current, ["code"]).select(*dates, "code", "before", "after")
+    pairs = pair_latest(with_valid_code(previous), with_valid_code(current), ["code"], ["row_id"], columns)
+    return pairs.select(*dates, "code", "before", "after")
 
 
 class SnapshotSeries:
@@ -85,17 +93,20 @@ class SnapshotSeries:
     def current_pairs(self, columns: Sequence[str] = DETAILS, baseline: date | None = None) -> DataFrame:
         """The last date's stops, paired with those of the date before or of ``baseline``. No other date is read."""
         previous_date = baseline or self.calendar.before(self.calendar.last)
-        previous = stops_of(self.rows_on(previous_date), columns)
-        return pair_listings(previous, self.current_stops(columns), previous_date, self.calendar.last)
+        return pair_listings(self.rows_on(previous_date), self.current_rows(), previous_date, self.calendar.last, columns)
 
     def pairs(self, columns: Sequence[str] = DETAILS, **aggregates: Column) -> DataFrame:
-        """Every date's stops, paired with those of the date before."""
-        return pair_series(self.stops(columns, **aggregates), ["code"], self.calendar)
+        """Every date's stops, paired with those of the date before. Only hot codes are shuffled twice."""
+        parts = parts_for_grouping(with_valid_code(self.rows), "code")
+        stops = (latest_per_key(part, ["code", "snapshot_date"], ["row_id"], columns, **aggregates) for part in parts)
+        return reduce(DataFrame.union, (pair_series(part, ["code"], self.calendar) for part in stops))
 
-    def pairs_on(self, days: Sequence[date], columns: Sequence[str] = DETAILS) -> DataFrame:
+    def pairs_on(self, days: Sequence[date], columns: Sequence[str] = DETAILS, **aggregates: Column) -> DataFrame:
         """The pairs of some dates, reading only those dates and the ones before them."""
+        if list(days) == self.calendar.dates:
+            return self.pairs(columns, **aggregates)
         needed = on_dates(self.rows, {*days, *map(self.calendar.before, days)})
-        return on_dates(SnapshotSeries(needed, self.calendar).pairs(columns), days)
+        return on_dates(SnapshotSeries(needed, self.calendar).pairs(columns, **aggregates), days)
 
     def pairs_with(self, baseline: date | None, columns: Sequence[str] = DETAILS) -> DataFrame:
         """The stops of every date after ``baseline``, paired with the baseline's."""

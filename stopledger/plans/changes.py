@@ -16,7 +16,7 @@ from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.plans.inputs import read_series
 from stopledger.sinks.files import export
 from stopledger.sinks.partitioned import save_by_date
-from stopledger.workspace import output_folder, stage
+from stopledger.workspace import output_folder, stage_counted
 
 BOTH_DATES = ("snapshot_date", "previous_date")
 WORKLIST_LIMIT = 100
@@ -117,8 +117,8 @@ def limited_worklist(
 ) -> DataFrame:
     """Take the first ``limit`` keys of the worklist and count those left out. Zero or less means no limit."""
     found = changes.stop_changes(read_series(spark, data_dir, run_date).current_pairs(["name"]))
-    candidates = stage(changes.worth_a_lookup(found).select("code", "change_type"))
-    left_out = max(0, candidates.count() - limit) if is_limit(limit) else 0
+    candidates, candidate_count = stage_counted(changes.worth_a_lookup(found).select("code", "change_type"))
+    left_out = max(0, candidate_count - limit) if is_limit(limit) else 0
     return changes.numbered_worklist(candidates, limit).withColumns(
         {"position": F.col("position").cast("int"), "left_out": F.lit(left_out).cast("bigint")}
     )

@@ -61,14 +61,15 @@ def import_snapshot_files(
     """
     folder = output_folder(spark, output_dir)
     listings = csv_files.snapshot_files(read_table(spark, data_dir, "csv_files"), prefix)
-    records = csv_files.listing_records(listings)
+    columns = ["file_path", "record_no", "snapshot_date", *csv_files.SNAPSHOT_COLUMNS]
+    record = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+    records = stage(csv_files.listing_records(listings).select(*columns, "reason", record))
 
     ragged = records.where(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", "record")
     unusable = csv_files.rejected_files(listings, csv_files.SNAPSHOT_COLUMNS)
     save(ragged.unionByName(unusable, allowMissingColumns=True).hint("rebalance"), f"{folder}/quarantine/csv_files")
 
-    sound = records.where(F.col("reason").isNull())
-    accepted = sound.select("file_path", "record_no", "snapshot_date", *csv_files.SNAPSHOT_COLUMNS)
+    accepted = records.where(F.col("reason").isNull()).select(*columns)
     return save_by_date(accepted, f"{folder}/imported_snapshots", Calendar.of(listings).dates)
 
 

@@ -5,19 +5,36 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.operators.calendar import date_literal
+from stopledger.folders import Folder
+from stopledger.operators.calendar import Calendar, date_literal
 from stopledger.operators.lookups import Site
 from stopledger.operators.snapshots import SnapshotSeries
+from stopledger.sinks.arrivals import DATE_PREFIX
 from stopledger.sources.site import StoredSite
-from stopledger.sources.tables import read_table
+from stopledger.sources.tables import read_table, table_path
+
+
+def calendar_of(spark: SparkSession, data_dir: str, table: str) -> Calendar:
+    """The snapshot dates of a raw table. If it is partitioned by them, its folders tell them and no row is read."""
+    return _calendar_from_folders(spark, data_dir, table) or Calendar.of(read_table(spark, data_dir, table))
 
 
 def read_series(spark: SparkSession, data_dir: str, until: date | None = None) -> SnapshotSeries:
     """The stored listings; with ``until``, those up to that date."""
     rows = read_table(spark, data_dir, "stop_snapshots")
-    return SnapshotSeries(rows.where(F.col("snapshot_date") <= date_literal(until)) if until else rows)
+    calendar = _calendar_from_folders(spark, data_dir, "stop_snapshots", until or date.max)
+    return SnapshotSeries(rows.where(F.col("snapshot_date") <= date_literal(until)) if until else rows, calendar)
 
 
 def site_or_stored(spark: SparkSession, data_dir: str, site: Site | None) -> Site:
     """The site that the caller chose, else the stored pages of the website."""
     return site or StoredSite(read_table(spark, data_dir, "stop_pages"))
+
+
+def _calendar_from_folders(spark: SparkSession, data_dir: str, table: str, until: date = date.max) -> Calendar | None:
+    """The dates whose partitions hold data files; none if the table isn't partitioned by date."""
+    path = table_path(data_dir, table)
+    names = list(Folder(spark, path).names(f"{DATE_PREFIX}*"))
+    filled = (name for name in names if any(file[0] not in "._" for file in Folder(spark, f"{path}/{name}").names()))
+    days = (date.fromisoformat(name.removeprefix(DATE_PREFIX)) for name in filled)
+    return Calendar(day for day in days if day <= until) if names else None

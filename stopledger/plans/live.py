@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from stopledger.operators.calendar import date_literal
 from stopledger.operators.downloads import Downloads, assessed
 from stopledger.operators.extraction import dropdown_options, dropdowns
+from stopledger.operators.lookups import resumable_run
 from stopledger.sinks.files import save
 from stopledger.sources.feed import WORKERS, LiveFeed
 from stopledger.sources.http import HttpFeedClient, HttpSiteClient
 from stopledger.sources.site import LiveSite
 from stopledger.sources.tables import SCHEMAS, table_path
-from stopledger.workspace import new_folder, output_folder
+from stopledger.workspace import output_folder
 
 
 def fetch_feed(
@@ -36,13 +37,12 @@ def fetch_feed(
 
     A feed with several ``listings``, numbered from 0, has ``{download_id}`` in its URL. Secrets come from files, so
     that they show in no process list: the access key, and an account in JSON for a feed that wants one as well.
+    Answers are saved under ``downloads/`` as they come, and a call that was stopped goes on from there.
     """
-    credentials = json.loads(Path(credentials_file).read_text()) if credentials_file else None
-    feed = LiveFeed(partial(HttpFeedClient, feed_url, Path(access_key_file).read_text().strip(), credentials), workers)
-    day = date_literal(run_date or date.today())
-    wanted = spark.range(listings).select(F.col("id").alias("download_id"), day.alias("snapshot_date"))
-    answers = feed.download(wanted, new_folder(spark, "feed"))
-    answers.write.mode("append").parquet(table_path(data_dir, "api_pages"))
+    feed, day = feed_at(feed_url, access_key_file, credentials_file, workers), run_date or date.today()
+    with resumable_run(spark, f"{data_dir}/downloads/{day}") as folder:
+        answers = feed.download(listings_of(spark, day, listings), folder)
+        answers.write.mode("append").parquet(table_path(data_dir, "api_pages"))
     return Downloads(assessed(answers)).audit()
 
 
@@ -66,6 +66,19 @@ def download_listings(wanted: DataFrame, feed: LiveFeed, output_dir: str | None
     return downloads.records()
 
 
+def listings_of(spark: SparkSession, day: date, listings: int) -> DataFrame:
+    """The downloads of one day, numbered from 0."""
+    return spark.range(listings).select(F.col("id").alias("download_id"), date_literal(day).alias("snapshot_date"))
+
+
+def feed_at(url: str, access_key_file: str | None, credentials_file: str | None, workers: int = WORKERS) -> LiveFeed:
+    """The feed at ``url``, asked with the secrets in these local files."""
+    if not access_key_file:
+        raise ValueError("The feed needs an access_key_file.")
+    credentials = json.loads(Path(credentials_file).read_text()) if credentials_file else None
+    return LiveFeed(partial(HttpFeedClient, url, Path(access_key_file).read_text().strip(), credentials), workers)
+
+
 def website_at(url: str) -> LiveSite:
     """The website whose search form is at ``url``, to be given to a job as its ``site``."""
     return LiveSite(partial(HttpSiteClient, url))

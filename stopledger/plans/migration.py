@@ -1,38 +1,31 @@
-"""The job that brings a register kept in plain files into the raw tables."""
-
-from functools import reduce
+"""The job that brings listings kept in plain files into the raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopledger.functions.file_names import SNAPSHOT_PREFIX
-from stopledger.operators import csv_files, run_files
-from stopledger.sources.files import read_files
+from stopledger.operators import csv_files
+from stopledger.sources.files import read_files, read_snapshot_csvs
 from stopledger.sources.tables import read_table, table_path
 
 
-def load_files(
+def load_listings(
     spark: SparkSession,
     data_dir: str,
     *,
     input_path: str,
     snapshot_prefix: str = SNAPSHOT_PREFIX,
-    results_prefix: str = run_files.RESULTS_PREFIX,
+    large_files: bool = False,
 ) -> DataFrame:
-    """Load the listings, key lists, results, checkpoints, states and logs under a folder, and count their rows.
+    """Load the CSV files under a folder as ``csv_files``, their listings as ``stop_snapshots``, and count by date.
 
-    The tables must not exist yet: raw data is never overwritten.
+    That takes files of up to 2 GB and any order of columns. ``large_files`` streams listings of any size instead,
+    which must be well-formed, and writes no ``csv_files``. Raw data is never overwritten: the tables must be new.
     """
-    files = read_files(spark, input_path, "*.csv")
-    tables = {
-        "csv_files": files,
-        "stop_snapshots": csv_files.snapshot_rows(csv_files.snapshot_files(files, snapshot_prefix)),
-        "lookup_results": run_files.results(read_files(spark, input_path, f"{results_prefix}_*.csv")),
-        "checkpoint_rows": run_files.checkpoint_rows(read_files(spark, input_path, run_files.CHECKPOINT_FILES)),
-        "progress_files": run_files.states(read_files(spark, input_path, run_files.STATE_FILES)),
-        "run_logs": run_files.log_lines(read_files(spark, input_path, "*.log")),
-    }
-    for name, rows in tables.items():
-        rows.write.parquet(table_path(data_dir, name))
-    counts = (read_table(spark, data_dir, name).agg(F.lit(name), F.count("*")) for name in tables)
-    return reduce(DataFrame.union, counts).toDF("table", "row_count")
+    if large_files:
+        records = read_snapshot_csvs(spark, input_path, snapshot_prefix)
+    else:
+        files = read_files(spark, input_path, "*.csv")
+        files.write.parquet(table_path(data_dir, "csv_files"))
+        records = csv_files.listing_records(csv_files.snapshot_files(files, snapshot_prefix)).where("reason IS NULL")
+    csv_files.snapshot_rows(records).write.parquet(table_path(data_dir, "stop_snapshots"), partitionBy="snapshot_date")
+    return read_table(spark, data_dir, "stop_snapshots").groupBy("snapshot_date").count()

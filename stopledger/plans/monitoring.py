@@ -1,5 +1,7 @@
 """Jobs that watch the runs: their statistics, their logs and the dashboard."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators import logs, monitoring
@@ -27,11 +29,14 @@ def monitoring_summary(
     return save(record, f"{output_folder(spark, output_dir)}/reports/dashboard", "json")
 
 
-def run_statistics(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write the closing statistics of each date's run: changes, names per source and the yield of its lookups."""
+def run_statistics(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
+    """Write the closing statistics of each date's run, or of ``only_date``: changes, sources and lookup yield."""
     series = read_series(spark, data_dir)
-    statistics = monitoring.statistics(series, read_table(spark, data_dir, "lookup_results"))
-    return save_by_date(statistics, f"{output_folder(spark, output_dir)}/run_statistics", series.calendar.dates)
+    days = series.calendar.only(only_date)
+    statistics = monitoring.statistics(series, read_table(spark, data_dir, "lookup_results"), days)
+    return save_by_date(statistics, f"{output_folder(spark, output_dir)}/run_statistics", days)
 
 
 def parse_run_logs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -1,31 +1,27 @@
 """End-to-end jobs that turn listings into the published register."""
 
 import logging
+import re
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.folders import Folder
 from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.changes import change_counts, change_set, in_change_order, worth_a_lookup
-from stopledger.operators.corrections import SECONDARY, corrections_by_run, overlay
-from stopledger.operators.downloads import COMPLETE, Downloads, assessed
-from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, look_up
-from stopledger.operators.snapshots import SnapshotSeries
-from stopledger.plans.inputs import read_series, site_or_stored
-from stopledger.plans.run import Register, Run
+from stopledger.operators.corrections import SECONDARY, corrections_by_run, latest_lookups, overlay
+from stopledger.operators.downloads import Downloads, assessed
+from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, resumable_run, with_lookup
+from stopledger.plans.inputs import calendar_of, read_series, site_or_stored
+from stopledger.plans.run import WORKERS, Register, Run
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
-from stopledger.sinks.publication import PUBLISHED_COLUMNS, VERSION_FIELDS, Publication
-from stopledger.sources.tables import SCHEMAS, no_rows, read_table, table_path
+from stopledger.sinks.publication import PUBLISHED_COLUMNS, PUBLISHED_FIELDS, VERSION_FIELDS, Publication
+from stopledger.sources.tables import no_rows, read_table
 from stopledger.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
-WORKERS = 4
-DAYS_PER_SEARCH_STEP = 7
 BACKFILL_DATES_PER_STEP = 16
 BACKFILL_FIELDS = (
     "snapshot_date date, previous_date date, run_path string, new_stops bigint, renamed_stops bigint, "
@@ -43,19 +39,24 @@ def reconcile_stops(
     workers: int = WORKERS,
     batch_size: int = BATCH_SIZE,
     limit: int | None = None,
+    keep_pages: bool = False,
+    last_fallbacks: bool = False,
+    as_csv: bool = False,
     carry_forward: bool = False,
 ) -> DataFrame:
     """The scheduled run: store the day's download, look up new and renamed stops and publish the corrected table.
 
     The day is ``run_date``, by default the last one that was downloaded completely. An empty or incomplete day
     publishes nothing. Every delivered record is published, with ``corrected_name`` from the website if its code
-    was looked up and found, and ``name_source`` saying so. ``limit`` caps the lookups.
+    was looked up and found, and ``name_source`` saying so. ``limit`` caps the lookups, and ``as_csv`` publishes CSV
+    editions too.
     """
     download = _complete_download(spark, data_dir, run_date)
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = Run(_register(spark, data_dir, output_dir, site), day, LookupSettings(workers, batch_size), limit)
+    settings = LookupSettings(workers, batch_size, keep_pages, last_fallbacks)
+    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv), day, settings, limit)
     return run.reconcile_names(listing, carry_forward).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -69,13 +70,17 @@ def reconcile_delta(
     workers: int = WORKERS,
     batch_size: int = BATCH_SIZE,
     limit: int | None = None,
+    keep_pages: bool = False,
+    last_fallbacks: bool = False,
+    as_csv: bool = False,
 ) -> DataFrame:
     """Like ``reconcile_stops``, but a change in any column earns a lookup, and the corrected delta is written too."""
     download = _complete_download(spark, data_dir, run_date)
     if download is None:
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
-    run = Run(_register(spark, data_dir, output_dir, site), day, LookupSettings(workers, batch_size), limit)
+    settings = LookupSettings(workers, batch_size, keep_pages, last_fallbacks)
+    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv), day, settings, limit)
     return run.reconcile_delta(listing).corrected.select(*PUBLISHED_COLUMNS)
 
 
@@ -88,14 +93,17 @@ def reconcile_first_run(
     workers: int = WORKERS,
     batch_size: int = BATCH_SIZE,
     limit: int | None = None,
+    keep_pages: bool = False,
+    last_fallbacks: bool = False,
+    as_csv: bool = False,
 ) -> DataFrame:
     """The initial load: run on the earliest stored listing, which has no predecessor, so every stop is looked up."""
-    register = _register(spark, data_dir, output_dir, site)
+    register = Register.at(spark, data_dir, output_dir, site, as_csv)
     day = register.history.calendar.first
     if day is None:
         log.warning("There is no stored listing: nothing is published")
         return no_rows(spark, VERSION_FIELDS).drop("version")
-    run = Run(register, day, LookupSettings(workers, batch_size), limit)
+    run = Run(register, day, LookupSettings(workers, batch_size, keep_pages, last_fallbacks), limit)
     return run.reconcile_names(register.history.rows_on(day)).corrected
 
 
@@ -112,21 +120,21 @@ def reconcile_backfill(
     """Reconcile and publish every stored date, and report each date's changes, corrections and ``run_path``.
 
     Dates are done several at a time, sharing their scans and shuffles, and a code is looked up once for all of
-    them. A date's report is written last and marks it as finished, so a restart skips it.
+    them. A date's report is written last and marks it as finished, so a restart skips it. Answers are kept only
+    until the backfill has ended: the next one asks afresh.
     """
     series, folder = read_series(spark, data_dir), output_folder(spark, output_dir)
     site, settings = site_or_stored(spark, data_dir, site), LookupSettings(workers, batch_size)
     publication = Publication(spark, f"{folder}/published")
     reports = PartitionedTable(spark, f"{folder}/backfill", BACKFILL_FIELDS, "snapshot_date")
 
-    for days in _in_steps(_unfinished_dates(series.calendar, reports), dates_per_step):
-        changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
-        wanted = worth_a_lookup(changes).select("code", "snapshot_date")
-        results = look_up(stage(wanted.select("code").distinct()), site, f"{folder}/lookups/backfill", settings)
-        corrections = stage(wanted.join(results.select("code", "bus_description"), "code"))
-        corrected = overlay(on_dates(series.rows, days), corrections, wanted.columns)
-        published = publication.publish_dates(corrected, days)
-        reports.replace(_backfill_report(changes, published, series.calendar, days), days)
+    with resumable_run(spark, f"{folder}/lookups/backfill") as lookup_folder:
+        for days in _in_steps(_unfinished_dates(series.calendar, reports), dates_per_step):
+            changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
+            wanted = worth_a_lookup(changes).select("code", "snapshot_date")
+            names = stage(with_lookup(wanted, site, lookup_folder, settings).select(*wanted.columns, "bus_description"))
+            published = publication.publish_dates(overlay(on_dates(series.rows, days), names, wanted.columns), days)
+            reports.replace(_backfill_report(changes, published, series.calendar, days), days)
     return reports.read(series.calendar.dates)
 
 
@@ -138,23 +146,44 @@ def publish_versions(
     A new or renamed stop takes the name from its latest valid lookup between its date and the next.
     """
     series = read_series(spark, data_dir)
-    days = [day for day in series.calendar.dates if only_date in (None, day)]
+    days = series.calendar.only(only_date)
     corrections = stage(corrections_by_run(series, read_table(spark, data_dir, "lookup_results"), days))
     corrected = overlay(on_dates(series.rows, days), corrections, ["code", "snapshot_date"])
     published = Publication(spark, f"{output_folder(spark, output_dir)}/published").publish_dates(corrected, days)
     return published.withColumn("is_latest", F.col("snapshot_date") == date_literal(series.calendar.last))
 
 
+def publish_register_csv(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, stamp: str | None = None
+) -> DataFrame:
+    """Publish the current listing, corrected by all saved lookups, as a stamped CSV edition and then as ``latest``.
+
+    The stamp defaults to the snapshot's date and the time. Editions with other stamps stay, and a failed publication
+    changes none. Returns the records of both editions as read back; without a listing, nothing is published.
+    """
+    series = read_series(spark, data_dir)
+    if series.calendar.last is None:
+        log.warning("There is no stored listing: nothing is published")
+        return no_rows(spark, f"edition string, record_no bigint, {PUBLISHED_FIELDS}")
+    stamp = stamp or f"{series.calendar.last}_{datetime.now(UTC):%Y%m%d%H%M%S}"
+    if not re.fullmatch(r"[\w.-]+", stamp):
+        raise ValueError(f"The stamp {stamp!r} can't be part of a folder's name.")
+    register = stage(overlay(series.current_rows(), latest_lookups(read_table(spark, data_dir, "lookup_results"))))
+    editions = Publication(spark, f"{output_folder(spark, output_dir)}/published").editions
+    editions.write(register, stamp)
+    editions.write(register, stamp=None)
+    return editions.read(stamp)
+
+
 def _complete_download(spark: SparkSession, data_dir: str, run_date: date | None) -> tuple[date, DataFrame] | None:
     """The date and listing of ``run_date`` if that day is complete; without a run date, of the last complete day.
 
-    The search goes back a few days at a time, so the answers of older days are never parsed.
+    The search goes back a day at a time, so the answers of older days are never parsed.
     """
     responses = read_table(spark, data_dir, "api_pages")
-    candidates = [run_date] if run_date else Calendar.of(responses).dates[::-1]
-    for days in _in_steps(candidates, DAYS_PER_SEARCH_STEP):
-        downloads = Downloads(assessed(on_dates(responses, days)))
-        if day := Calendar.of(downloads.days().where(F.col("status") == COMPLETE)).last:
+    for day in [run_date] if run_date else reversed(calendar_of(spark, data_dir, "api_pages").dates):
+        downloads = Downloads(assessed(on_dates(responses, [day])))
+        if downloads.is_complete:
             return day, downloads.listing(day)
     log.warning("No complete download for %s: nothing is published", run_date or "any day")
     return None
@@ -164,18 +193,6 @@ def _in_steps(days: Sequence[date], size: int) -> list[Sequence[date]]:
     return [days[start : start + size] for start in range(0, len(days), size)]
 
 
-def _register(spark: SparkSession, data_dir: str, output_dir: str | None, site: Site | None) -> Register:
-    """The register in ``output_dir``. One that starts from nothing has no stored listings as its history."""
-    folder = output_folder(spark, output_dir)
-    if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
-        raise ValueError("output_dir must not be the data folder: the run would write into its raw tables.")
-    if Folder(spark, table_path(data_dir, "stop_snapshots")).exists():
-        history = read_series(spark, data_dir)
-    else:
-        history = SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
-    return Register(folder, history, partial(site_or_stored, spark, data_dir, site))
-
-
 def _unfinished_dates(calendar: Calendar, reports: PartitionedTable) -> list[date]:
     """The dates without a report, and those that a late snapshot has since given another predecessor."""
     compared = set(map(tuple, reports.read().select("previous_date", "snapshot_date").collect()))

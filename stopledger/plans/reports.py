@@ -1,35 +1,50 @@
-"""Jobs that report each date's changes to people."""
+"""Jobs that report each date's changes to people.
+
+With ``only_date``, a job reads just that date and the one before it, and leaves the other dates' reports alone.
+"""
+
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.operators import reports
+from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import change_rank, change_set, stop_changes
 from stopledger.plans.inputs import read_series
 from stopledger.sinks.partitioned import export_by_date
 from stopledger.workspace import output_folder, stage
 
 
-def report_all_changes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def report_all_changes(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
     """Write a CSV report per date of its new, renamed and removed stops, in that order."""
-    return _publish_report(spark, data_dir, output_dir, reports.ALL_CHANGES)
+    return _publish_report(spark, data_dir, output_dir, only_date, reports.ALL_CHANGES)
 
 
-def report_new_stops(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def report_new_stops(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
     """Write a CSV report per date of the stops that it added, with their positions."""
-    return _publish_report(spark, data_dir, output_dir, reports.NEW_STOPS)
+    return _publish_report(spark, data_dir, output_dir, only_date, reports.NEW_STOPS)
 
 
-def report_renamed_stops(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def report_renamed_stops(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
     """Write a CSV report per date of its renames, with the new and the previous name."""
-    return _publish_report(spark, data_dir, output_dir, reports.RENAMED_STOPS)
+    return _publish_report(spark, data_dir, output_dir, only_date, reports.RENAMED_STOPS)
 
 
-def change_digest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def change_digest(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
     """Write a short text per date with its total of changes and the count of each type, the largest first."""
     series = read_series(spark, data_dir)
-    digest = stage(reports.digest(stop_changes(series.pairs(["name"])), series.calendar))
-    path = f"{output_folder(spark, output_dir)}/reports/digest"
-    export_by_date(reports.digest_text(digest), path, series.calendar.dates, "text")
+    days = series.calendar.only(only_date)
+    digest = stage(reports.digest(stop_changes(series.pairs_on(days, ["name"])), Calendar(days)))
+    write_digest(digest, output_folder(spark, output_dir), days)
     return digest
 
 
@@ -54,11 +69,22 @@ def street_change_hotspots(spark: SparkSession, data_dir: str, *, size: int = 10
     return reports.busiest_streets(stop_changes(read_series(spark, data_dir).pairs(["name", "street"])), size)
 
 
-def _publish_report(spark: SparkSession, data_dir: str, output_dir: str | None, report: reports.Report) -> DataFrame:
-    """A large report is split over several files, whose names follow the order of its rows."""
+def write_report(report: reports.Report, selected: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """Write a report for each of these dates. A large one has several files, whose names follow its order."""
+    ordered = report.present(selected.orderBy("snapshot_date", change_rank(), "code"), keep=["snapshot_date"])
+    export_by_date(ordered.withColumnsRenamed(dict(report.headers)), f"{folder}/reports/{report.name}", days, "csv")
+
+
+def write_digest(digest: DataFrame, folder: str, days: Sequence[date]) -> None:
+    """Write the digest of each of these dates as text."""
+    export_by_date(reports.digest_text(digest), f"{folder}/reports/digest", days, "text")
+
+
+def _publish_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None, only_date: date | None, report: reports.Report
+) -> DataFrame:
     series = read_series(spark, data_dir)
-    changes = stage(report.select(change_set(series.pairs())))
-    ordered = report.present(changes.orderBy("snapshot_date", change_rank(), "code"), keep=["snapshot_date"])
-    path = f"{output_folder(spark, output_dir)}/reports/{report.name}"
-    export_by_date(ordered.withColumnsRenamed(dict(report.headers)), path, series.calendar.dates, "csv")
+    days = series.calendar.only(only_date)
+    changes = stage(report.select(change_set(series.pairs_on(days))))
+    write_report(report, changes, output_folder(spark, output_dir), days)
     return report.present(changes)

@@ -24,7 +24,11 @@ def analyze_lookup_results(
 
     With ``input_path``, the results are those in the CSV files there that have a run stamp in their name.
     """
-    saved = run_files.results(read_files(spark, input_path, "*.csv")) if input_path else _results(spark, data_dir)
+    if input_path:
+        files = run_files.with_kind(run_files.with_stamped_run(read_files(spark, input_path, "*.csv")))
+        saved = run_files.results(run_files.saved_records(files.withColumn("kind", F.lit(run_files.RESULTS))))
+    else:
+        saved = _results(spark, data_dir)
     profile = stage(results.completeness(saved if run_id is None else saved.where(F.col("run_id") == run_id)))
     text = results.completeness_text(profile.orderBy("run_id"))
     export(text, f"{output_folder(spark, output_dir)}/reports/result_analysis", "text")

@@ -4,23 +4,29 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
-from functools import cached_property
-from typing import NamedTuple
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stopledger.folders import Folder
 from stopledger.functions.times import time_literal
 from stopledger.operators.calendar import Calendar, date_literal
 from stopledger.operators.changes import change_set, delta, in_change_order, worth_a_lookup
 from stopledger.operators.corrections import SECONDARY, correct_stops, overlay, patch
 from stopledger.operators.diff import NEW, REMOVED
-from stopledger.operators.lookups import LookupSettings, Site, look_up
-from stopledger.operators.snapshots import SnapshotSeries, pair_listings, stops_of
+from stopledger.operators.lookups import LookupSettings, Site, look_up, resumable_run, saved_results
+from stopledger.operators.ranking import is_limit
+from stopledger.operators.snapshots import SnapshotSeries, pair_listings
+from stopledger.plans.inputs import read_series, site_or_stored
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import Publication
 from stopledger.sinks.run_log import RunLog
 from stopledger.sources.tables import SCHEMAS, no_rows, table_path
+from stopledger.workspace import output_folder, stage_counted
+
+WORKERS = 4
 
 
 class Register(NamedTuple):
@@ -29,6 +35,19 @@ class Register(NamedTuple):
     folder: str
     history: SnapshotSeries
     open_site: Callable[[], Site]
+    as_csv: bool = False
+
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str, output_dir: str | None, site: Site | None, as_csv: bool) -> Self:
+        """The register in ``output_dir``. One that starts from nothing has no stored listings as its history."""
+        folder = output_folder(spark, output_dir)
+        if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
+            raise ValueError("output_dir must not be the data folder: the run would write into its raw tables.")
+        if Folder(spark, table_path(data_dir, "stop_snapshots")).exists():
+            history = read_series(spark, data_dir)
+        else:
+            history = SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
+        return cls(folder, history, partial(site_or_stored, spark, data_dir, site), as_csv)
 
 
 class Reconciliation(NamedTuple):
@@ -44,8 +63,8 @@ class Run:
     """A register's run for ``day``. Every step writes its table before the next reads it.
 
     The raw snapshot, the lookup results and the log go to the folder's own raw tables, so the other jobs can take
-    it as their data folder. A run compares with the latest earlier snapshot there or in the history. One that is
-    repeated with the same ``started_at`` keeps the lookups that it had saved.
+    it as their data folder. A run compares with the latest earlier snapshot there or in the history. It takes over
+    the lookups that a stopped run for the same day had saved, but never those of a run that came to its end.
     """
 
     def __init__(
@@ -56,7 +75,7 @@ class Run:
         limit: int | None = None,
         started_at: datetime | None = None,
     ):
-        self._folder, self._history, self._open_site = register
+        self._folder, self._history, self._open_site, self._as_csv = register
         self._spark = self._history.rows.sparkSession
         self._day, self._settings, self._limit = day, settings, limit
         self._started_at = started_at or datetime.now(UTC)
@@ -67,26 +86,36 @@ class Run:
         self._publication = Publication(self._spark, f"{self._folder}/published")
         self._log = RunLog(logging.getLogger(__name__))
 
-    def reconcile_names(self, listing: DataFrame, carry_forward: bool = False) -> Reconciliation:
+    def reconcile_names(
+        self,
+        listing: DataFrame,
+        carry_forward: bool = False,
+        before_publishing: Callable[[Reconciliation], None] | None = None,
+    ) -> Reconciliation:
         """Look up the new and renamed stops of a listing, and publish it with their names from the website.
 
         With ``carry_forward``, stops that didn't change keep the corrections published for the previous snapshot.
+        ``before_publishing`` may write more; if it fails, nothing is published.
         """
-        with self._logged():
+        with self._running() as lookup_folder:
             snapshot = self._store(listing)
-            changes = self._compare(snapshot, lambda pairs: in_change_order(change_set(pairs)), "changes")
-            results = self._look_up(changes)
+            changes, key_count = self._compare(snapshot, lambda pairs: in_change_order(change_set(pairs)), "changes")
+            results = self._look_up(changes, key_count, lookup_folder)
             corrections = results.select("code", "bus_description")
             if carry_forward and self.previous_date:
                 corrections = corrections.union(self._earlier_corrections().join(changes, "code", "left_anti"))
-            return Reconciliation(snapshot, changes, results, self._publish(overlay(snapshot, corrections)))
+            reconciled = Reconciliation(snapshot, changes, results, overlay(snapshot, corrections))
+            if before_publishing:
+                with self._log.timed("Reporting"):
+                    before_publishing(reconciled)
+            return reconciled._replace(corrected=self._publish(reconciled.corrected))
 
     def reconcile_delta(self, listing: DataFrame) -> Reconciliation:
         """Look up the stops that differ in any column, correct that delta, and publish the listing patched by it."""
-        with self._logged():
+        with self._running() as lookup_folder:
             snapshot = self._store(listing)
-            changes = self._compare(snapshot, delta, "delta")
-            results = self._look_up(changes)
+            changes, key_count = self._compare(snapshot, delta, "delta")
+            results = self._look_up(changes, key_count, lookup_folder)
             corrected_delta = self._save(correct_stops(changes, results), "corrected_delta")
             return Reconciliation(snapshot, changes, results, self._publish(patch(snapshot, corrected_delta)))
 
@@ -96,10 +125,12 @@ class Run:
         return Calendar([*self._history.calendar.dates, *self._snapshots.finished()]).before(self._day)
 
     @contextmanager
-    def _logged(self) -> Iterator[None]:
+    def _running(self) -> Iterator[str]:
+        """Log the run, however it ends, and give it the folder for its lookups."""
         self._log.info(f"Run {self.stamp} started")
         try:
-            yield
+            with resumable_run(self._spark, f"{self._folder}/lookups/{self._day}") as lookup_folder:
+                yield lookup_folder
             self._log.info("Run completed successfully")
         except Exception:
             self._log.failure("Run failed")
@@ -114,32 +145,41 @@ class Run:
         self._log.info(f"Saved the snapshot of {self._day}")
         return self._snapshots.read([self._day])
 
-    def _compare(self, snapshot: DataFrame, find_changes: Callable[[DataFrame], DataFrame], table: str) -> DataFrame:
+    def _compare(
+        self, snapshot: DataFrame, find_changes: Callable[[DataFrame], DataFrame], table: str
+    ) -> tuple[DataFrame, int]:
+        """The saved changes, and how many of them are worth a lookup."""
         self._log.info(f"Comparing with {self.previous_date or 'nothing: this is the first run'}")
         is_own = self.previous_date in self._snapshots.finished()
         previous = self._snapshots.read([self.previous_date]) if is_own else self._history.rows_on(self.previous_date)
-        pairs = pair_listings(stops_of(previous), stops_of(snapshot), self.previous_date, self._day)
+        found, counted = find_changes(pair_listings(previous, snapshot, self.previous_date, self._day)), Observation()
+        counts = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in (NEW, REMOVED)]
         with self._log.timed("Comparison"):
-            return self._save(find_changes(pairs), table)
-
-    def _look_up(self, changes: DataFrame) -> DataFrame:
-        """The website only improves names, so a run goes on without it. Any other failure stops the run."""
-        counts = dict(changes.groupBy("change_type").count().collect())
-        new, removed, modified = counts.pop(NEW, 0), counts.pop(REMOVED, 0), sum(counts.values())
-        self._log.info(f"Found {new} new, {modified} modified and {removed} removed stops")
-        if new or modified:
-            worklist, folder = worth_a_lookup(changes, self._limit), f"{self._folder}/lookups/{self.stamp}"
-            try:
-                with self._log.timed("Lookup"):
-                    return self._record(look_up(worklist, self._open_site(), folder, self._settings))
-            except Exception:
-                self._log.failure("The lookups failed; publishing the feed's names")
-        return no_rows(self._spark, SCHEMAS["lookup_results"])
+            changes = self._save(found.observe(counted, *counts, F.count("change_type").alias("all")), table)
+        new, removed, total = map(counted.get.get, (NEW, REMOVED, "all"))
+        self._log.info(f"Found {new} new, {total - new - removed} modified and {removed} removed stops")
+        return changes, total - removed
+
+    def _look_up(self, changes: DataFrame, key_count: int, folder: str) -> DataFrame:
+        """The website only improves names, so if it fails, the run goes on with the answers that it has saved."""
+        worklist = worth_a_lookup(changes, self._limit).select("code")
+        if is_limit(self._limit):
+            worklist, key_count = stage_counted(worklist)
+        if not key_count:
+            return no_rows(self._spark, SCHEMAS["lookup_results"])
+        try:
+            with self._log.timed("Lookup"):
+                results = look_up(worklist, self._open_site(), folder, self._settings, key_count)
+        except Exception:
+            self._log.failure("The lookups failed; stops without an answer keep the feed's names")
+            results = saved_results(self._spark, folder).read().join(worklist, "code", "left_semi")
+        return self._record(results)
 
     def _record(self, results: DataFrame) -> DataFrame:
-        """Add the results to those of earlier runs, with greater ids."""
+        """Add the results to those of earlier runs, with greater ids. The last run with results has the greatest."""
         table = self._own_table("lookup_results", "run_id")
-        last_id = table.read().agg(F.max("result_id")).first()[0] if table.finished() else 0
+        last_ids = (table.read([run]).agg(F.max("result_id")).first()[0] for run in reversed(table.finished()))
+        last_id = next(filter(None, last_ids), 0)
         identity = {
             "result_id": F.monotonically_increasing_id() + (last_id + 1),
             "run_id": F.lit(self.run_id),
@@ -154,7 +194,7 @@ class Run:
 
     def _publish(self, corrected: DataFrame) -> DataFrame:
         with self._log.timed("Publication"):
-            published = self._publication.publish(corrected, self.stamp)
+            published = self._publication.publish(corrected, self.stamp, self._as_csv)
         self._log.info(f"Saved the corrected table as version {self.stamp}")
         return published
 

@@ -1,7 +1,11 @@
 """Writing a frame as one folder of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from stopledger.sinks.drafts import drafting
+
 # Spark's CSV defaults trim values and escape quotes with a backslash, which other readers take for plain text.
 WRITE_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
@@ -10,16 +14,19 @@ WRITE_OPTIONS = {
 
 
 def writer(frame: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
-    """A writer whose output replaces that of an earlier run and keeps every value as it is."""
-    return frame.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {})).mode("overwrite")
+    """A writer that keeps every value as it is, and refuses a folder that exists."""
+    return frame.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
 
 
-def export(frame: DataFrame, path: str, file_format: str) -> None:
-    """Write the frame as ``csv``, ``json`` or ``text`` for readers outside Spark."""
-    writer(frame, file_format).save(path)
+def export(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the frame as ``parquet``, ``csv``, ``json`` or ``text``. Once complete, it replaces what was at ``path``."""
+    parent, _, name = path.rpartition("/")
+    with drafting(frame.sparkSession, parent or ".") as draft:
+        writer(frame, file_format).save(f"{draft.folder.path}/{name}", partitionBy=list(partition_by) or None)
+        draft.adopt(name)
 
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write the frame as ``parquet`` or ``json`` and return it as read back, so that nothing computes it twice."""
-    writer(frame, file_format).save(path)
+    """``export`` as ``parquet`` or ``json`` and return the frame as read back, so that nothing computes it twice."""
+    export(frame, path, file_format)
     return frame.sparkSession.read.schema(frame.schema).format(file_format).load(path)

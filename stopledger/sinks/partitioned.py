@@ -1,4 +1,4 @@
-"""Tables whose partitions are replaced as a whole, so that rerunning a job never adds duplicates."""
+"""Tables whose partitions are replaced as a whole: a rerun adds no duplicates, and a failed one loses nothing."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from stopledger.folders import Folder
+from stopledger.sinks.drafts import drafting
 from stopledger.sinks.files import writer
 from stopledger.sources.tables import no_rows
 
 FINISHED = "_SUCCESS"
-OUTDATED = "_OUTDATED"
 
 Partition = date | int | str
 
@@ -41,36 +41,33 @@ class PartitionedTable:
         return reader.parquet(*map(self._path_of, partitions)).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """``overwrite`` the partitions and then mark them as finished, which a restarted job can rely on."""
-        self.overwrite(rows, partitions)
-        for partition in partitions:
-            marker = f"{self._name_of(partition)}/{FINISHED}"
-            if not self._folder.has(marker):
-                self._folder.put(marker)
+        """``overwrite`` the partitions and mark them all as finished, which a restarted job can rely on."""
+        self._write(rows, partitions, mark_finished=True)
 
     def overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay.
 
-        Columns outside the schema are left out. Rows for a single partition need not have the partition column.
+        Nothing is replaced until all rows are written, so they may be computed from the old content. Columns outside
+        the schema are left out. Rows for a single partition need not have the partition column.
         """
-        if len(partitions) == 1:
-            self._overwrite_one(rows, partitions[0])
-        elif partitions:
-            self._overwrite_together(rows, partitions)
-
-    def _overwrite_one(self, rows: DataFrame, partition: Partition) -> None:
-        writer(rows.select(*self._stored_columns()), self.file_format).save(self._path_of(partition))
-
-    def _overwrite_together(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """One write for all partitions. It skips those without rows, which keep their mark and are then emptied."""
-        existing = self._existing(partitions)
-        for partition in existing:
-            self._folder.put(f"{self._name_of(partition)}/{OUTDATED}")
-        partitioned = writer(rows.select(*self.schema.names), self.file_format).partitionBy(self.column)
-        partitioned.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for partition in existing:
-            if self._folder.has(f"{self._name_of(partition)}/{OUTDATED}"):
-                self._overwrite_one(rows.limit(0), partition)
+        self._write(rows, partitions, mark_finished=False)
+
+    def _write(self, rows: DataFrame, partitions: Sequence[Partition], mark_finished: bool) -> None:
+        if not partitions:
+            return
+        names = [self._name_of(partition) for partition in partitions]
+        with drafting(self.spark, self.path) as draft:
+            if len(names) == 1:
+                writer(rows.select(*self._stored_columns()), self.file_format).save(f"{draft.folder.path}/{names[0]}")
+            else:
+                writer(rows.select(*self.schema.names), self.file_format).save(draft.folder.path, partitionBy=self.column)
+            for name in names:
+                if mark_finished:
+                    draft.folder.put(f"{name}/{FINISHED}")
+                elif self._folder.has(name):
+                    draft.folder.make(name)
+                if draft.folder.has(name):
+                    draft.adopt(name)
 
     def _stored_columns(self) -> list[str]:
         return [name for name in self.schema.names if name != self.column]

@@ -1,49 +1,101 @@
-"""The published register: every version under ``versions/``, and a copy of the newest under ``latest/``."""
+"""The published register: every version, and a copy of the newest under a name that never changes."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.sinks.files import save
+from stopledger.folders import Folder
+from stopledger.operators.sequences import OrderedGroups
+from stopledger.sinks.files import export
 from stopledger.sinks.partitioned import PartitionedTable
+from stopledger.sources.files import read_csv
 
 PUBLISHED_COLUMNS = ("code", "name", "street", "lat", "lon", "corrected_name", "name_source")
 PUBLISHED_FIELDS = (
     "code string, name string, street string, lat double, lon double, corrected_name string, name_source string"
 )
 VERSION_FIELDS = f"row_id bigint, {PUBLISHED_FIELDS}, version string"
+LATEST = "latest"
+EDITION_PREFIX = "register_"
+
+
+class CsvEditions:
+    """The register as CSV: a folder ``register_<stamp>`` for each publication, and ``latest``.
+
+    An edition's files follow the order of the listing by their names, and each has the header. Nulls, empty texts
+    and NaN are empty fields. Writing an edition either succeeds or leaves the earlier one as it was.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, Folder(spark, folder)
+
+    def stamps(self) -> list[str]:
+        """Those of all editions, in ascending order."""
+        names = self._folder.names()
+        return sorted(name.removeprefix(EDITION_PREFIX) for name in names if name.startswith(EDITION_PREFIX))
+
+    def write(self, register: DataFrame, stamp: str | None) -> None:
+        """Write a stored table with ``row_id`` as the edition with that stamp, or without a stamp as ``latest``."""
+
+        def field(name: str, data_type: str) -> Column:
+            is_empty = F.isnan(name) if data_type == "double" else F.col(name) == ""
+            return F.when(~is_empty, F.col(name)).alias(name)
+
+        fields = [field(*column) for column in register.select(*PUBLISHED_COLUMNS).dtypes]
+        export(register.orderBy("row_id").select(*fields), self._path_of(stamp), "csv")
+
+    def read(self, stamp: str) -> DataFrame:
+        """The records of the ``edition`` with that stamp (``stamped``) and of ``latest``, each with its ``record_no``."""
+
+        def records(edition: str, path: str) -> DataFrame:
+            order = F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")
+            return read_csv(self._spark, path, PUBLISHED_FIELDS).select(F.lit(edition).alias("edition"), *order, "*")
+
+        both = records("stamped", self._path_of(stamp)).union(records(LATEST, self._path_of(None)))
+        numbered = OrderedGroups.by_range(both, ["edition"], ["file_name", "place"]).with_running_sums(record_no=F.lit(1))
+        return numbered.select("edition", "record_no", *PUBLISHED_COLUMNS)
+
+    def _path_of(self, stamp: str | None) -> str:
+        return f"{self._folder.path}/{LATEST if stamp is None else EDITION_PREFIX + stamp}"
 
 
 class Publication:
-    """Versions of the corrected table. A version's name starts with its snapshot's ISO date, so names sort by age.
+    """Versions of the corrected table in Parquet, under ``versions/`` and ``latest/``, and its editions under ``csv/``.
 
-    Beside the published columns a version keeps ``row_id``, the order of its listing. ``latest`` is briefly absent
-    while it is refreshed; a reader who can't wait takes the newest version that has a ``_SUCCESS`` file.
+    A version's name starts with its snapshot's ISO date, so names sort by age. Beside the published columns a
+    version keeps ``row_id``, the order of its listing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.versions = PartitionedTable(spark, f"{folder}/versions", VERSION_FIELDS, "version")
-        self._latest_path = f"{folder}/latest"
+        self.editions = CsvEditions(spark, f"{folder}/csv")
+        self._latest_path = f"{folder}/{LATEST}"
 
-    def publish(self, corrected: DataFrame, version: str) -> DataFrame:
-        """Publish one version, and return it as read back."""
-        return self._publish(corrected.withColumn("version", F.lit(version)), [version]).drop("version")
+    def publish(self, corrected: DataFrame, version: str, as_csv: bool = False) -> DataFrame:
+        """Publish one version, on request as CSV too, and return it as read back. ``latest`` comes last."""
+        self.versions.replace(corrected, [version])
+        published = self.versions.read([version]).drop("version")
+        if as_csv:
+            self.editions.write(published, version)
+            if version == self.versions.finished()[-1]:
+                self.editions.write(published, stamp=None)
+        self._refresh_latest()
+        return published
 
     def publish_dates(self, corrected: DataFrame, days: Sequence[date]) -> DataFrame:
         """Publish one version per ``snapshot_date``, named after it, and return them as read back."""
         names = [day.isoformat() for day in days]
-        published = self._publish(corrected.withColumnRenamed("snapshot_date", "version"), names)
-        return published.select("row_id", F.col("version").cast("date").alias("snapshot_date"), *PUBLISHED_COLUMNS)
+        self.versions.replace(corrected.withColumnRenamed("snapshot_date", "version"), names)
+        self._refresh_latest()
+        snapshot_date = F.col("version").cast("date").alias("snapshot_date")
+        return self.versions.read(names).select("row_id", snapshot_date, *PUBLISHED_COLUMNS)
 
     def newest_of(self, day: date) -> DataFrame:
         """The last version published for a snapshot date; no rows if there is none."""
         return self.versions.read([name for name in self.versions.finished() if name.startswith(day.isoformat())][-1:])
 
-    def _publish(self, corrected: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Versions come first, and ``latest`` is copied from the newest one that was written to the end."""
-        self.versions.replace(corrected, names)
+    def _refresh_latest(self) -> None:
         if newest := self.versions.finished()[-1:]:
-            save(self.versions.read(newest).select(*PUBLISHED_COLUMNS), self._latest_path)
-        return self.versions.read(names)
+            export(self.versions.read(newest).select(*PUBLISHED_COLUMNS), self._latest_path, "parquet")

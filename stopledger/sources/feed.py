@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from stopledger.operators.downloads import DOWNLOAD, PAGE_SIZE
 from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.sources.tables import SCHEMAS
-from stopledger.workspace import stage
+from stopledger.workspace import stage_counted
 
-# The pause between two requests of one worker, and the waits before the three retries of a failed one, in seconds.
+# The pause between two requests to the feed, and the waits before the three retries of a failed one, in seconds.
 PAUSE_SECONDS = 1.0
 RETRY_WAITS = (5.0, 10.0, 15.0)
 
@@ -45,7 +45,8 @@ class LiveFeed:
 
     The unit of work is a *stretch* of successive pages, read until one is empty or keeps failing. Every download
     starts with one stretch. One that is still going after that gets twice as many in each further wave, side by
-    side, so a long listing is shared among the workers without its length being known.
+    side, so a long listing is shared among the workers without its length being known. The workers share the rate
+    that ``pause_seconds`` allows: each of four waits four times as long.
     """
 
     open_client: Callable[[], FeedClient]
@@ -64,18 +65,20 @@ class LiveFeed:
         """
         answers = PartitionedTable(downloads.sparkSession, folder, f"{ANSWER_FIELDS}, wave int", "wave")
         saved_waves = answers.finished()
+        downloads, download_count = stage_counted(downloads)
         for wave in count():
             stretch_count = 2**wave
             if wave not in saved_waves:
                 stretch_no = F.explode(F.sequence(F.lit(stretch_count - 1), F.lit(2 * stretch_count - 2)))
-                answers.replace(self.read_stretches(downloads.withColumn("stretch_no", stretch_no)), [wave])
+                workers = max(1, min(self.workers, download_count * stretch_count))
+                answers.replace(self.read_stretches(downloads.withColumn("stretch_no", stretch_no), workers), [wave])
             full_pages = answers.read([wave]).where("has_records").groupBy(*DOWNLOAD).count()
             still_going = full_pages.where(F.col("count") == stretch_count * self.pages_per_stretch)
-            if still_going.isEmpty():
+            downloads, download_count = stage_counted(downloads.join(still_going, list(DOWNLOAD), "left_semi"))
+            if not download_count:
                 return answers.read().drop("has_records", "wave")
-            downloads = stage(downloads.join(still_going, list(DOWNLOAD), "left_semi"))
 
-    def read_stretches(self, stretches: DataFrame) -> DataFrame:
+    def read_stretches(self, stretches: DataFrame, workers: int) -> DataFrame:
         """The answers for rows that name a download and a ``stretch_no``, asked for in ``workers`` tasks."""
         schema = StructType.fromDDL(ANSWER_FIELDS)
         arrow_schema = to_arrow_schema(schema)
@@ -84,16 +87,17 @@ class LiveFeed:
             with closing(self.open_client()) as client:
                 for batch in batches:
                     for stretch in batch.to_pylist():
-                        yield pa.RecordBatch.from_pylist(list(self._read_stretch(client, stretch)), arrow_schema)
+                        answers = list(self._read_stretch(client, stretch, workers * self.pause_seconds))
+                        yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
-        answers = stretches.repartition(self.workers).mapInArrow(read_all, schema)
+        answers = stretches.repartition(workers).mapInArrow(read_all, schema)
         return answers.withColumn("response_id", F.xxhash64(*DOWNLOAD, "page_offset", "fetched_at", "response_id"))
 
-    def _read_stretch(self, client: FeedClient, stretch: Mapping[str, Any]) -> Iterator[dict[str, Any]]:
+    def _read_stretch(self, client: FeedClient, stretch: Mapping[str, Any], pause: float) -> Iterator[dict[str, Any]]:
         first_page = stretch["stretch_no"] * self.pages_per_stretch
         for page_no in range(first_page, first_page + self.pages_per_stretch):
-            for attempt, wait in enumerate([self.pause_seconds, *self.retry_waits]):
-                self.sleep(wait)
+            for attempt, wait in enumerate([0, *self.retry_waits]):
+                self.sleep(max(pause, wait))
                 answer = _ask(client, stretch, page_no * self.page_size)
                 yield answer | {"response_id": attempt}
                 if answer["has_records"] is not None:

@@ -22,12 +22,18 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> Dat
 def read_snapshot_csvs(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
     """The listings ``<prefix>_DDMMYYYY.csv`` under a folder, each row with the ``snapshot_date`` of its file.
 
-    This streams through files of any size, but needs their columns in the usual order and fails on a bad record.
+    Rows also get ``file_path``, ``modified_at`` and a ``record_no`` that grows within a file. This streams through
+    files of any size, but needs their columns in the usual order and fails on a bad record.
     """
     reader = spark.read.schema(LISTING_FIELDS).options(**CSV_OPTIONS)
     rows = reader.csv(folder, pathGlobFilter=f"{prefix}_{'[0-9]' * 8}.csv", recursiveFileLookup=True)
-    dated = rows.withColumn("snapshot_date", day_of(snapshot_file_time("_metadata.file_name", prefix)))
-    return dated.where(F.col("snapshot_date").isNotNull())
+    origin = {
+        "snapshot_date": day_of(snapshot_file_time("_metadata.file_name", prefix)),
+        "file_path": F.col("_metadata.file_path"),
+        "modified_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        "record_no": F.monotonically_increasing_id(),
+    }
+    return rows.withColumns(origin).where(F.col("snapshot_date").isNotNull())
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:

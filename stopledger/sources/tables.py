@@ -27,6 +27,7 @@ SCHEMAS = {
     "checkpoint_rows": f"run_id bigint, file_name string, line_no int, {_RESULT_FIELDS}",
     "progress_files": "run_id bigint, file_name string, body string",
     "run_logs": "run_id bigint, line_no int, line string, modified_at timestamp_ntz",
+    "run_files": "file_path string, run_id bigint, modified_at timestamp_ntz, content string",
 }
 
 

@@ -7,6 +7,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import datetime
 from html.parser import HTMLParser
+from itertools import takewhile
 
 from tests.support import table_rows
 
@@ -102,6 +103,9 @@ class Page(HTMLParser):
         self.tables = list(self.open[0].find("table", within_tables=True))
 
     def handle_starttag(self, tag, attrs):
+        for ended in {"td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}.get(tag, ()):
+            if ended in takewhile("table".__ne__, (element.tag for element in reversed(self.open))):
+                self.handle_endtag(ended)
         element = Element(tag, {name: value or "" for name, value in reversed(attrs)}, self.all_text)
         self.open[-1].children.append(element)
         self.open.append(element)
@@ -142,19 +146,21 @@ def without_labels(values):
     return {name: None if value in ("", *LABELS.values()) else value for name, value in values.items()}
 
 
+def header_pairs(header, below):
+    for title, cell in zip(header, [cell for cell in below if cell.tag == "td"]):
+        name = next((name for name, label in LABELS.items() if label in title.text), None)
+        items = [item.text for item in cell.find("span", "a", "div")]
+        if name == "bus_services" and items:
+            yield name, ", ".join(dict.fromkeys(filter(None, items)))
+        elif name:
+            yield name, cell.text
+
+
 def header_reading(table):
     rows = table.rows
     for header, below in zip(rows, [*rows[1:], []]):
         if has_main_label(header):
-            values = dict.fromkeys(LABELS)
-            for title, cell in zip(header, [cell for cell in below if cell.tag == "td"]):
-                name = next((name for name, label in LABELS.items() if label in title.text), None)
-                items = [item.text for item in cell.find("span", "a", "div")]
-                if name == "bus_services" and items:
-                    values[name] = ", ".join(dict.fromkeys(filter(None, items)))
-                elif name:
-                    values[name] = cell.text
-            return without_labels(values)
+            return without_labels(dict.fromkeys(LABELS) | dict(header_pairs(header, below)))
     return None
 
 
@@ -174,6 +180,24 @@ def record(fetch):
     return NOT_FOUND | readings[0] | main | {"success": any(main.values())}
 
 
+def record_with_last_fallbacks(html):
+    found, root = record({"error": None, "html": html}), Page(html).open[0]
+    if all(found[name] for name in MAIN):
+        return found
+    rows = [list(row.find("td", "th")) for row in root.find("tr", within_tables=True)]
+    around = {id(cell): (row[:place], row[place + 1 :]) for row in rows for place, cell in enumerate(row)}
+    cells = [(cell, *around[id(cell)]) for cell in root.find("td", "th", within_tables=True)]
+    pairs = [pair for header, below in zip(rows, rows[1:]) if has_main_label(header) for pair in header_pairs(header, below)]
+    readings = [found, {}, dict(pairs), {}]
+    for name in MAIN:
+        label = LABELS[name]
+        readings[1][name] = next((after[0].text if after else None for cell, _, after in cells if label in cell.text), None)
+        preceded = (cell for cell, before, _ in cells if any(other.tag == "td" and label in other.text for other in before))
+        readings[3][name] = next((cell.text for cell in preceded if cell.tag == "td"), None)
+    filled = {name: next(filter(None, (without_labels(reading).get(name) for reading in readings)), None) for name in (*MAIN, "bus_services")}
+    return found | filled | {"success": any(filled[name] for name in MAIN)}
+
+
 def fetches(data_dir):
     return oldest_first(table_rows(data_dir, "stop_pages"), "fetched_at", "page_id")
 
@@ -197,11 +221,38 @@ def csv_files(data_dir, name_format):
         except ValueError:
             continue
         if named_at.strftime(name_format) == name:
-            text = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
-            header, *records = [record for record in csv.reader(text) if record] or [[]]
+            header, *records = csv_records(file["content"])
             yield file["file_path"], named_at, header, records
 
 
+def csv_records(content):
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
+    return [record for record in csv.reader(text) if record] or [[]]
+
+
+def run_files(data_dir, name_pattern):
+    """The runs' files with such a name, oldest first, each with the ``code`` that the pattern captures."""
+    for file in oldest_first(table_rows(data_dir, "run_files"), "modified_at", "file_path"):
+        if match := re.fullmatch(name_pattern, file["file_path"].rpartition("/")[2], re.ASCII | re.DOTALL):
+            yield file | match.groupdict()
+
+
+def saved_time(text):
+    try:
+        return datetime.fromisoformat(re.fullmatch(r"[-\d]{10}T[:\d]{8}(\.\d{1,6})?", text or "", re.ASCII)[0])
+    except (TypeError, ValueError):
+        return None
+
+
+def saved_results(file):
+    header, *records = csv_records(file["content"])
+    for line_no, record in enumerate(records, 1):
+        if "code" in header and len(record) == len(header):
+            values = NOT_FOUND | {column: record[header.index(column)] or None for column in header}
+            typed = {"success": {"True": True, "False": False}.get(values["success"]), "looked_up_at": saved_time(values.get("timestamp"))}
+            yield values | typed | {"file_path": file["file_path"], "run_id": file["run_id"], "line_no": line_no}
+
+
 def remaining_codes(body):
     """The list of remaining codes in a saved state, as text."""
     try:

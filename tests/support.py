@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopledger.jobs import TABLE_JOBS
@@ -85,33 +86,29 @@ def stop_pages(answers):
 
 
 class RecordingSite:
-    """The stored pages as a site that notes what it is asked, and can go down after some waves."""
+    """The stored pages as a site that notes what it is asked, in waves of a set size, and can go down after some."""
 
-    def __init__(self, spark, data_dir, fail_after_waves=None, **options):
+    def __init__(self, spark, data_dir, fail_after_waves=None, keys_per_wave=10**6, **options):
         self._site = StoredSite(read_table(spark, data_dir, "stop_pages"), **options)
-        self._fail_after_waves = fail_after_waves
-        self.waves, self.settings = [], None
+        self._fail_after_waves, self._keys_per_wave = fail_after_waves, keys_per_wave
+        self.asked_by_wave, self.settings = [], None
 
     @property
     def asked(self):
-        return sorted(code for wave in self.waves for code in wave)
+        return sorted(code for wave in self.asked_by_wave for code in wave)
 
-    def wave_size(self, settings):
-        self.settings = settings
-        return self._site.wave_size(settings)
-
-    def fetch(self, keys, key_count, settings):
-        if len(self.waves) == self._fail_after_waves:
-            raise ConnectionError("the site is down")
-        self.waves.append([code for (code,) in rows_of(keys)])
-        return self._site.fetch(keys, key_count, settings)
+    def waves(self, keys, key_count, settings):
+        codes, self.settings = [code for (code,) in rows_of(keys)], settings
+        assert len(codes) == key_count
+        for start in range(0, key_count, self._keys_per_wave):
+            if len(self.asked_by_wave) == self._fail_after_waves:
+                raise ConnectionError("the site is down")
+            self.asked_by_wave.append(wave := codes[start : start + self._keys_per_wave])
+            yield self._site.latest_answers(keys.where(keys.code.isin(wave)), len(wave), settings.code_width)
 
 
 class BrokenSite:
-    def wave_size(self, settings):
-        return 100
-
-    def fetch(self, keys, key_count, settings):
+    def waves(self, keys, key_count, settings):
         raise ConnectionError("the site is down")
 
 
@@ -176,6 +173,22 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def record_written_plans(monkeypatch):
+    """A list that gets the physical plan of every frame that is written from now on."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
+
 @contextmanager
 def jobs_run_ahead(request, spark, data_dir):
     """Start the jobs that a module's selected tests ``name``, and give a function that waits for one's result.

@@ -14,6 +14,7 @@ from tests.by_hand import DETAILS, Page, last_by_code, normal, strip
 from tests.support import assert_rows, run_sql, table_rows
 
 EXPECTED = {}
+RESULTS_NAME, PAGE_NAME = r"results_\d{8}_\d{6}\.csv", r"stop_(?P<code>.+)\.html"
 
 
 def expected_rows(function):
@@ -101,6 +102,75 @@ def reconcile_backfill(data_dir):
     return expected
 
 
+@expected_rows
+def scheduled_runs(data_dir):
+    records = run_sql(data_dir, f"{INGEST_API_SNAPSHOTS} ORDER BY ALL").to_pylist()
+    store, look_up, latest_date = by_hand.listings(data_dir), by_hand.website(data_dir), None
+    for day in sorted({answer["snapshot_date"] for answer in table_rows(data_dir, "api_pages")}):
+        rows, outcome = [record for record in records if record["snapshot_date"] == day], defaultdict(lambda: None)
+        if rows:
+            previous_date = max((stored for stored in store if stored < day), default=None)
+            previous, current = last_by_code(store.get(previous_date, [])), last_by_code(rows)
+            wanted, store[day], latest_date = new_or_renamed(previous, current), rows, day
+            corrected_rows = sum(row["name_source"] == "secondary" for row in corrected(rows, wanted, look_up))
+            outcome |= {
+                "previous_date": previous_date,
+                "new_stops": len(wanted - previous.keys()),
+                "renamed_stops": len(wanted & previous.keys()),
+                "removed_stops": len(previous.keys() - current.keys()),
+                "lookup_successes": sum(look_up(code)["success"] for code in wanted),
+                "total_rows": len(rows),
+                "corrected_rows": corrected_rows,
+                "correction_pct": 100 * corrected_rows / len(rows),
+            }
+        yield outcome | {"snapshot_date": day, "published": bool(rows), "latest_date": latest_date}
+
+
+@expected_rows
+def publish_register_csv(data_dir):
+    lookups = last_by_code(result for result in saved_results(data_dir) if result["success"] and strip(result["bus_description"]))
+    register = corrected(list(by_hand.listings(data_dir).values())[-1], lookups, lookups.get)
+    return [
+        {name: None if value == "" or value != value else value for name, value in row.items()} | {"edition": edition, "record_no": record_no}
+        for record_no, row in enumerate(register, 1)
+        for edition in ("stamped", "latest")
+    ]
+
+
+@expected_rows
+def load_files(data_dir):
+    def whole(file):
+        return [file | {"line_no": 1, "text": file["content"]}]
+
+    def lines(file):
+        return [file | {"line_no": no, "text": line.decode()} for no, line in enumerate((file["content"] or "").encode().splitlines(), 1)]
+
+    kinds = {
+        "results": (RESULTS_NAME, by_hand.saved_results),
+        "checkpoint": (r"progress_\d{8}_\d{6}_\d{1,9}\.csv", by_hand.saved_results),
+        "state": (r"progress_\d{8}_\d{6}\.json", whole),
+        "log": (r"collector_\d{8}_\d{6}\.log", lines),
+        "page": (PAGE_NAME, whole),
+    }
+    return [
+        defaultdict(lambda: None, row | {"kind": kind})
+        for kind, (name_pattern, take_apart) in kinds.items()
+        for file in by_hand.run_files(data_dir, name_pattern)
+        for row in take_apart(file)
+    ]
+
+
+@expected_rows
+def reextract_kept_pages(data_dir):
+    kept = {(file["run_id"], normal(file["code"])): file["content"] for file in by_hand.run_files(data_dir, PAGE_NAME)}
+    for file in by_hand.run_files(data_dir, RESULTS_NAME):
+        for result in by_hand.saved_results(file):
+            code = normal(result["code"])
+            page = by_hand.record_with_last_fallbacks(code and kept.get((result["run_id"], code)))
+            found = {name: value for name, value in page.items() if value}
+            yield result | found | {"code": code, "recovered": page["success"] and not result["success"]}
+
+
 @expected_rows
 def import_snapshot_files(data_dir):
     expected = []

@@ -108,7 +108,7 @@ def test_model_ranks_held_out_stops_and_can_be_reused(spark, data_root, out):
     differing, agreeing = ([row[3] for row in scores if row[1:3] == ("test", label)] for label in (True, False))
     area = sum((a > b) + (a == b) / 2 for a in differing for b in agreeing) / len(differing) / len(agreeing)
     (reported,) = read_json_folder(f"{out}/name_correction/quality")
-    assert area >= 0.8 and reported["area_under_roc"] == pytest.approx(area, abs=0.005)
+    assert area >= 0.8 and reported["area_under_roc"] == pytest.approx(area)
     assert rows_of(predict_name_correction(spark, data_dir, model_dir=f"{out}/name_correction/model")) == scores
 
 

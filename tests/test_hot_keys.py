@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stopledger.operators import components, logs
+from stopledger.operators import components, logs, skew
 from stopledger.operators.sequences import SLICE, OrderedGroups, with_position
-from stopledger.operators.skew import hot_values, join_spread
+from stopledger.operators.skew import HOT_ROWS_SETTING, hot_values, join_spread, parts_for_grouping
+from stopledger.sinks.keyed import KeyedTable
 from stopledger.sources.tables import read_table
 from tests import by_hand
-from tests.support import frame_of, rows_of, setting
+from tests.support import frame_of, physical_plan, rows_of, setting
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +52,36 @@ def test_spread_join_equals_the_plain_join(spark, how):
     assert rows_of(spread) == rows_of(rows.join(lookup, "key", how))
 
 
+SPLIT_SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+def test_hot_keys_beyond_those_listed_are_split_by_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_VALUES", 1)
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 9 < 8, F.col("id") % 9 % 2).otherwise(F.col("id")))
+    with setting(spark, SPLIT_SMALL_SKEW | {HOT_ROWS_SETTING: "1000"}):
+        joined = join_spread(rows, rows.groupBy("key").count(), ["key"])
+        assert joined.toArrow().num_rows == 60_000 and "skew=true" in physical_plan(joined)
+
+
+def test_large_key_of_a_keyed_table_is_split(spark, out):
+    table = KeyedTable(spark, out, "id bigint, key bigint", ["key"])
+    table.upsert(skewed(spark, 90_000).fillna(0))
+    table.upsert(spark.range(1, 2).withColumn("key", F.col("id")))
+    with setting(spark, SPLIT_SMALL_SKEW):
+        stored = table.read()
+        assert stored.toArrow().num_rows == 90_000 and "skew=true" in physical_plan(stored)
+
+
+def test_only_hot_values_are_left_for_reduction_before_their_shuffle(spark):
+    cold, hot = parts_for_grouping(skewed(spark, 900_000), "key")
+    assert cold.count() == 300_000 and largest_share(cold, F.spark_partition_id()) < 0.14
+    assert rows_of(hot.groupBy("key").count()) == [(None, 300_000), (0, 300_000)] and "Exchange" not in physical_plan(hot)
+
+
 def test_sliced_groups_equal_whole_windows(spark):
     draw = random.Random(0)
     numbers = draw.sample(range(-5_000, 5_000), 900)

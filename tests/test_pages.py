@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopledger.functions import markup
+from stopledger.functions.page_tables import LABELS
 from stopledger.operators import extraction
 from stopledger.plans import pages
 from stopledger.sources.tables import read_table
@@ -32,7 +33,7 @@ REGULAR = {
     "only in a script": (f"<script>x = '{table([ROAD], ['Mill Rd'])}'</script>", (None, None)),
     "no end tags": (f"<table><tr><th>{ROAD}<th>{STOP}<tr><td>Mill Rd<td>Mill", ("Mill Rd", "Mill")),
     "stray end tags": (f"</table></tr></td>{table([STOP, 'Mill'])}</table>", (None, "Mill")),
-    "unreadable entity": (table([STOP, f"&#{'9' * 5000};"]), (None, None)),
+    "overlong entities": (table([STOP, f"&#{'0' * 5000}77;ill&#{'9' * 5000};"]), (None, "Mill\ufffd")),
     "no page": (None, (None, None)),
 }
 IRREGULAR = {
@@ -70,6 +71,22 @@ def test_irregular_layouts(spark):
     assert found == {layout: values for layout, (_, values) in IRREGULAR.items()}
 
 
+def test_last_fallbacks_fill_only_gaps_and_go_by_start_tags(spark):
+    nested = table(["x", ROAD, "Inner Rd"])
+    layouts = {
+        "label in mid-row": (table(["1", ROAD, "Mill Rd", STOP, "Mill"]), ("Mill Rd", "Mill", None)),
+        "detached header": (table([ROAD, STOP, SERVICES]) + table(["Mill Rd", "Mill", "<a>7</a>"]), ("Mill Rd", "Mill", "7")),
+        "header given twice": (table([ROAD], [ROAD], ["Mill Rd"]), ("Mill Rd", None, None)),
+        "empty row under the header": (table([ROAD]) + "<table><tr></tr><tr><td>Mill Rd", (None, None, None)),
+        "first label ends its row": (table(["x", ROAD], ["", ""]) + table(["1", ROAD, "Mill Rd"]), ("Mill Rd", None, None)),
+        "header cell as a spacer": (f"<table><tr><td>1<td>{STOP}<th><td>Mill", (None, "Mill", None)),
+        "nested cell comes first": (table([nested, ROAD, "Outer Rd"]), ("Inner Rd", None, None)),
+        "complete record": (table([ROAD, STOP], ["A", "B"], [ROAD, SERVICES], ["C", "7"]), ("A", "B", None)),
+    }
+    found = extracted(spark, lambda stored: extraction.with_record(stored, True).distinct(), layouts, *list(LABELS)[:3])
+    assert found == {layout: values for layout, (_, values) in layouts.items()}
+
+
 def test_loose_readings_never_override_regular_ones(spark, awkward_dir):
     columns = ("page_id", "road_name", "bus_description")
     regular = rows_of(pages.extract_stop_records(spark, awkward_dir).where("error IS NULL"), *columns)

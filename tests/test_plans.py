@@ -5,12 +5,13 @@ import re
 import pytest
 
 from stopledger.jobs import TABLE_JOBS
+from stopledger.operators import lookups as lookup_runs
+from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import change_set
-from stopledger.operators.extraction import page_records
-from stopledger.plans import ingest, monitoring, results
+from stopledger.plans import changes, ingest, lookups, monitoring, pages, reconcile, results, run_folders
 from stopledger.plans.inputs import read_series
 from stopledger.sources.tables import SCHEMAS, read_table
-from tests.support import jobs_run_ahead, physical_plan, setting, write_tables
+from tests.support import jobs_run_ahead, physical_plan, record_written_plans, setting, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -27,22 +28,56 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(result_of_nothing,
     assert result.collect() == []
 
 
-def test_diff_reads_two_dates_and_shuffles_each_once(spark, small_dir):
+def test_diff_reads_two_dates_and_pairs_them_in_one_shuffle(spark, small_dir):
     plan = physical_plan(change_set(read_series(spark, small_dir).current_pairs()))
-    assert plan.count("Join") == 1 and plan.count("Exchange") == 2 and plan.count("partial_max_by") == 2
+    assert "Join" not in plan and plan.count("Exchange") == 1 and "partial_max_by" in plan
     assert plan.count("EqualTo(snapshot_date") == 2 and "loaded_at" not in plan
 
 
-def test_history_needs_no_join_and_reads_only_the_columns_asked_for(spark, small_dir):
+def test_history_needs_one_shuffle_and_reads_only_the_columns_asked_for(spark, small_dir):
     plan = physical_plan(read_series(spark, small_dir).pairs(["name"]))
-    assert "Join" not in plan and plan.count("Exchange") == 2 and plan.count("Window ") == 1 and "street" not in plan
+    assert "Join" not in plan and plan.count("Exchange") == 1 and plan.count("Window ") == 1 and "street" not in plan
 
 
-def test_pages_are_scanned_once_and_never_shuffled(spark, small_dir):
-    plan = physical_plan(page_records(read_table(spark, small_dir, "stop_pages")))
+def test_dates_of_a_partitioned_table_come_from_its_folders(spark, small_dir, tmp_path, monkeypatch):
+    series, path = read_series(spark, small_dir), tmp_path / "stop_snapshots.parquet"
+    dates = series.calendar.dates
+    series.rows.write.parquet(str(path), partitionBy="snapshot_date")
+    (path / "snapshot_date=2030-01-01").mkdir()
+    monkeypatch.delattr(Calendar, "of")
+    assert read_series(spark, str(tmp_path)).calendar.dates == dates
+    assert read_series(spark, str(tmp_path), until=dates[2]).calendar.dates == dates[:3]
+
+
+def test_pages_in_enough_files_are_scanned_once_where_they_lie(spark, small_dir, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    read_table(spark, small_dir, "stop_pages").repartition(cores).write.parquet(str(tmp_path / "stop_pages.parquet"))
+    written = record_written_plans(monkeypatch)
+    pages.extract_stop_records(spark, str(tmp_path))
+    (plan,) = written
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan.partition("MapInArrow")[2]
 
 
+def test_stored_lookups_read_the_pages_once_in_several_tasks_and_shuffle_none(spark, data_root, monkeypatch):
+    tasks, with_record = [], lookup_runs.with_record
+    monkeypatch.setattr(lookup_runs, "with_record", lambda wave, *options: tasks.append(wave.rdd.getNumPartitions()) or with_record(wave, *options))
+    written = record_written_plans(monkeypatch)
+    with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        lookups.lookup_listed_stops(spark, str(data_root / "sf0.01"))
+    steps = "\n".join(written).split("\n")
+    assert sum("html" in step and "stop_pages.parquet" in step for step in steps) == 1
+    assert not any("html" in step and re.search("Aggregate|Sort", step) for step in steps)
+    (copying,) = (plan for plan in written if "html" in plan and "MapInArrow" not in plan)
+    assert "Exchange hash" not in copying and len(tasks) == 2 and tasks[-1] > 1
+
+
+@pytest.mark.parametrize("job", [changes.change_history, reconcile.reconcile_delta, run_folders.reextract_kept_pages])
+def test_nothing_that_a_job_writes_pairs_all_rows_or_meets_in_one_task(spark, small_dir, monkeypatch, job):
+    written = record_written_plans(monkeypatch)
+    job(spark, small_dir)
+    assert written and not re.search("Cartesian|NestedLoopJoin|BatchEvalPython|SinglePartition", "".join(written))
+
+
 @pytest.mark.parametrize("job", [results.sample_lookup_results, monitoring.recent_activity])
 def test_top_rows_are_picked_before_a_run_meets_in_one_task(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(job(spark, small_dir)))

@@ -126,6 +126,14 @@ def test_empty_and_truncated_days_publish_nothing(spark, tmp_path, out, job):
     assert published.isEmpty() and published.columns == list(PUBLISHED_COLUMNS) and not Path(out).exists()
 
 
+def test_answers_saved_before_the_site_went_down_are_used(spark, data_with, out):
+    data_dir = data_with(MIXED)
+    site = RecordingSite(spark, data_dir, fail_after_waves=1, keys_per_wave=1)
+    published = reconcile.reconcile_stops(spark, data_dir, output_dir=out, site=site)
+    assert names(published.where("name_source = 'secondary'")) == [("00002", "Elm Centre", "secondary")]
+    assert rows_of(spark.read.parquet(f"{out}/lookup_results.parquet"), "code") == [("00002",)]
+
+
 def test_limit_takes_new_stops_first(spark, data_with):
     data_dir = data_with(MIXED)
     site = RecordingSite(spark, data_dir)
@@ -192,6 +200,17 @@ def test_backfill_redoes_the_date_after_a_late_snapshot(spark, tmp_path, out):
     assert report == list(zip(DAYS, ["first_run", "removals_only", "no_changes"]))
 
 
+def test_later_backfill_asks_afresh(spark, tmp_path, out):
+    first_pages = stop_pages({"1": "Old Site", "2": TimeoutError("late")})
+    data_dir = write_tables(tmp_path / "data", stop_snapshots=STORED, stop_pages=first_pages)
+    reconcile.reconcile_backfill(spark, data_dir, output_dir=out)
+    newer_pages = [page | {"page_id": 10 + page["page_id"]} for page in stop_pages({"1": "New Site", "2": "Elm Centre"})]
+    write_tables(data_dir, stop_snapshots=listing(DAYS[1], ("1", "New Mill"), ("2", "Elm")), stop_pages=newer_pages)
+    report = reconcile.reconcile_backfill(spark, data_dir, output_dir=out)
+    assert rows_of(report, "snapshot_date", "corrected_rows") == [(DAYS[0], 1), (DAYS[1], 2)]
+    assert [name for _, name, _ in names(latest(spark, out))] == ["New Site", "Elm Centre"]
+
+
 def test_failed_comparison_stops_the_backfill(spark, four_paths_dir, out, monkeypatch):
     monkeypatch.setattr(reconcile, "change_set", lambda pairs: pairs.select("no_such_column"))
     with pytest.raises(AnalysisException):

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stopledger import workspace
+from stopledger.folders import Folder
 from stopledger.plans.history import merge_current_stops
 from stopledger.plans.history_sql import MERGE_CURRENT_STOPS
 from stopledger.sinks import keyed
@@ -26,6 +27,24 @@ def test_replacing_dates_empties_those_without_rows_and_spares_the_rest(spark, o
     assert rows_of(spark.read.parquet(out), "snapshot_date", "value") == [(DAYS[0], "new"), (DAYS[2], "old")]
 
 
+@pytest.mark.parametrize("days", [DAYS[:1], DAYS])
+def test_failed_rewrite_leaves_the_old_rows_and_no_draft(spark, out, days):
+    old = frame_of(spark, [(day, "old") for day in days], "snapshot_date date, value string")
+    save_by_date(old, out, days)
+    with pytest.raises(PySparkException):
+        save_by_date(old.repartition(2).withColumn("value", F.raise_error("value").cast("string")), out, days)
+    assert rows_of(spark.read.parquet(out), *old.columns) == rows_of(old) and len(list(Path(out).iterdir())) == len(days)
+
+
+def test_failed_switch_puts_the_old_folder_back(spark, out, monkeypatch):
+    export(spark.range(1), f"{out}/table", "parquet")
+    rename = Folder.rename
+    monkeypatch.setattr(Folder, "rename", lambda folder, name, new: 1 / 0 if "draft" in name else rename(folder, name, new))
+    with pytest.raises(ZeroDivisionError):
+        export(spark.range(5), f"{out}/table", "parquet")
+    assert rows_of(spark.read.parquet(f"{out}/table")) == [(0,)]
+
+
 def test_keyed_table_follows_a_dict_through_full_versions_and_a_failed_write(spark, out, monkeypatch):
     monkeypatch.setattr(keyed, "FULL_VERSION_EVERY", 3)
     fields = "key string, value int"
