@@ -18,13 +18,13 @@ def text_or_empty() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of anything but ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The runs of anything but ASCII white space. Splitting at one character spares a regex match for each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def word_count(text: Column) -> Column:
     """How many words ``words_of`` finds."""
-    return F.regexp_count(text, F.lit(WORD)).cast("bigint")
+    return F.array_size(words_of(text)).cast("bigint")
 
 
 def lines_of(text: Column) -> Column:
