@@ -13,6 +13,7 @@ from stopledger.llm import arrays
 
 MAX_RUN = 1_024
 POSITIONS_AT_ONCE = 2**16
+COMPARED_BYTES_AT_ONCE = 2**17
 LOW_HALF = np.uint64(2**32 - 1)
 
 
@@ -54,39 +55,58 @@ class Runs:
 
 
 def substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` bytes at each position that has so many."""
+    """A hash of the ``width`` bytes at each position that has so many: a polynomial of scrambled blocks."""
     covered = min(width, 8)
     blocks = arrays.eight_bytes_at(data)[: max(0, len(data) - covered + 1)]
     hashes = arrays.scramble(blocks & np.uint64(256**covered - 1))
     while covered < width:
         step = min(covered, width - covered)
-        hashes, covered = arrays.combine(hashes[:-step], hashes[step:]), covered + step
+        factor = np.uint64(pow(int(arrays.GOLDEN_GAMMA), step, 2**64))
+        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
     return hashes
 
 
 def equal_windows(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes through ``depth`` bytes, eight a pass, most significant first.
 
-    A pass sorts within the groups that the earlier ones left, and a suffix that is alone in its group is done.
-    Returns the numbers of the suffixes that are left, in sorted order, and which of them start a group.
+    A pass sorts within the groups that the earlier ones left. Every fourth pass first sets aside the groups that no
+    digit can split any more, which in repeated text are nearly all. Returns the numbers of the suffixes that aren't
+    alone in their group, in sorted order, and which of them start a group.
     """
-    digit_at = arrays.eight_bytes_at(data, ">").astype(np.uint64)
+    digit_at = arrays.eight_bytes_at(data, ">")
     members, starts_group = np.arange(len(suffixes)), arrays.group_starts(np.zeros(len(suffixes), bool))
-    positions = suffixes.copy()
-    for offset in range(0, depth, 8):
-        digits = digit_at[offset:][positions]
+    unsettled, positions = members.copy(), suffixes.copy()
+    for number, offset in enumerate(range(0, depth, 8)):
+        if number % 4 == 2:
+            places, _ = _mixed_groups(_differs_from_previous(data, positions, depth), starts_group[unsettled])
+            unsettled, positions = unsettled[places], positions[places]
+        digits = digit_at[offset:][positions].astype(np.uint64)
         if depth - offset < 8:
             digits >>= np.uint64(8 * (offset + 8 - depth))
-        bounds = np.append(np.flatnonzero(starts_group), len(members))
-        mixed = np.unique(np.searchsorted(bounds, np.flatnonzero(arrays.group_starts(digits) & ~starts_group)) - 1)
-        lengths = bounds[mixed + 1] - bounds[mixed]
-        places = arrays.ranges(bounds[mixed], lengths)
+        places, lengths = _mixed_groups(arrays.group_starts(digits), starts_group[unsettled])
         order = places[_order_within_groups(digits[places], lengths)]
-        members[places], positions[places] = members[order], positions[order]
-        starts_group[places] |= arrays.group_starts(digits[order])
-        in_company = ~(starts_group & np.append(starts_group[1:], True))
-        members, positions, starts_group = members[in_company], positions[in_company], starts_group[in_company]
-    return members, starts_group
+        members[unsettled[places]], positions[places] = members[unsettled[order]], positions[order]
+        starts_group[unsettled[places]] |= arrays.group_starts(digits[order])
+    in_company = ~(starts_group & np.append(starts_group[1:], True))
+    return members[in_company], starts_group[in_company]
+
+
+def _mixed_groups(differs_from_previous: np.ndarray, starts_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all members of the groups in which two neighbours differ, and the lengths of those groups."""
+    bounds = np.append(np.flatnonzero(starts_group), len(starts_group))
+    mixed = np.flatnonzero(arrays.segment_sums(differs_from_previous & ~starts_group, bounds))
+    lengths = bounds[mixed + 1] - bounds[mixed]
+    return arrays.ranges(bounds[mixed], lengths), lengths
+
+
+def _differs_from_previous(data: np.ndarray, positions: np.ndarray, depth: int) -> np.ndarray:
+    """Which of the windows at these positions differ from the one before."""
+    differs, step = np.ones(len(positions), bool), max(1, COMPARED_BYTES_AT_ONCE // depth)
+    window_at = np.ndarray((max(0, len(data) - depth + 1), depth), np.uint8, data, strides=(1, 1))
+    for start in range(1, len(positions), step):
+        windows = window_at[positions[start - 1 : start + step]]
+        differs[start : start + step] = (windows[1:] != windows[:-1]).any(axis=1)
+    return differs
 
 
 def _order_within_groups(digits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
