@@ -12,6 +12,7 @@ from stopledger.functions.text import is_filled, strip, words
 from stopledger.operators.agreement import names_differ
 from stopledger.operators.corrections import latest_lookups
 from stopledger.operators.sequences import OrderedGroups
+from stopledger.workspace import new_folder
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 HASHED_FEATURES = 2**14
@@ -54,7 +55,10 @@ def train(stops: DataFrame) -> PipelineModel:
     regression = LogisticRegression(
         labelCol="target", regParam=REGULARIZATION, maxIter=ITERATIONS, standardization=False
     )
-    return Pipeline(stages=[hashing, regression]).fit(labelled.unionByName(prior))
+    # A stored model has no training summary. That holds the session, which can't be sent to tasks after ``observe``.
+    path = new_folder(stops.sparkSession, "model")
+    Pipeline(stages=[hashing, regression]).fit(labelled.unionByName(prior)).save(path)
+    return PipelineModel.load(path)
 
 
 def scored(stops: DataFrame, model: PipelineModel) -> DataFrame:
