@@ -27,6 +27,8 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 MAX_FEATURES = 20_000
 MIN_TOXIC_DOCUMENTS = 2
 MIN_ENRICHMENT = 2.0
+FOLDS = 3
+PENALTY_FACTORS = (1, 10)
 RESULT_FIELDS = "score double, predicted int, offending array<struct<start: int, sentence: string, score: double>>"
 
 
@@ -118,12 +120,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit on at most ``sample_bytes`` of whole labelled documents. ``labels`` has ``doc_id`` and ``label``, 1 if toxic.
 
-    ``penalty`` weighs the L1 norm of the weights against the log loss summed over documents. Without toxic examples
-    the model scores every text near 0.
+    ``penalty`` weighs the L1 norm of the weights against the log loss summed over documents. Ten times as much is
+    used if that does better in a cross-validation within the sample. Without toxic examples every text scores near 0.
     """
     binary_labels = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("label"))
     sample = labelled_sample(documents, binary_labels, sample_bytes).toArrow().sort_by("draw")
-    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["weight"].to_numpy(), penalty, steps)
+    examples = sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["weight"].to_numpy()
+    candidates = [penalty * factor for factor in PENALTY_FACTORS]
+    return _fit(*examples, min(candidates, key=lambda tried: _validation_loss(*examples, tried, steps)), steps)
+
+
+def _validation_loss(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> float:
+    """The weighted log loss of all documents, each scored by a model of the other folds."""
+    loss = 0.0
+    for fold in range(min(FOLDS, len(texts))):
+        held = np.arange(len(texts)) % FOLDS == fold
+        model = _fit(texts.filter(~held), is_toxic[~held], importance[~held], penalty, steps)
+        scores = np.concatenate([model._score(part, 1.0)["score"] for part in text_slices(texts.filter(held))])
+        loss -= importance[held] @ np.log(np.where(is_toxic[held], scores, 1 - scores).clip(1e-6))
+    return loss
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
