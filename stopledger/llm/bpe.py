@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding with a vocabulary in the JSON format of the ``tokenizers`` library.
 
 A task takes its partition one Arrow batch at a time and reduces the batch to its distinct words. The file's own
-normalizer and pre-tokenizer cut those into pieces, so that their Unicode tables are the ones the vocabulary was
-made with. All pieces are then merged together in one pair occurrence index (``pair_index``). Nothing is shuffled.
+normalizer and pre-tokenizer cut those into pieces (``pieces``), so that their Unicode tables are the ones the
+vocabulary was made with. The distinct pieces are then merged together in one pair occurrence index (``pair_index``).
+Nothing is shuffled.
 """
 
 import json
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,17 +17,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stopledger.functions import ColumnOrName
 from stopledger.llm import arrays
 from stopledger.llm.batches import bound_arrow_batches, evaluated_once, valid_text
 from stopledger.llm.pair_index import GONE, Merges, apply_merges
+from stopledger.llm.pieces import STAND_INS, PieceCutter, code_points
 
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
-# No valid text holds a surrogate, so while words are cut up, each of these can stand for an added token.
-SURROGATES = range(0xD800, 0xE000)
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256, in order.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 ITEMS_AT_ONCE = 2**17
@@ -55,10 +53,10 @@ class BytePairCodec:
         merges = Merges.of([(ids[left], ids[right], ids[left + right]) for left, right in pairs])
 
         characters = {token[0] for token in ids if token[1:] in ("", suffix) and token}
-        symbol_ids = np.full((2, max(SURROGATES.stop, *map(ord, characters)) + 2), GONE, np.int32)
+        symbol_ids = np.full((2, max(STAND_INS.stop, *map(ord, characters)) + 2), GONE, np.int32)
         for character in characters:
             symbol_ids[:, ord(character)] = ids.get(character, GONE), ids.get(character + suffix, GONE)
-        symbol_ids[:, SURROGATES[: len(added)]] = list(added.values())
+        symbol_ids[:, STAND_INS[: len(added)]] = list(added.values())
 
         is_byte_level = description["decoder"] is not None
         tokens = {token_id: token for token, token_id in (*ids.items(), *added.items())}
@@ -78,8 +76,8 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cut = self._cutter()
-            return (self._encode_batch(texts, cut) for texts in batches)
+            cutter = PieceCutter(self.text_rules, self.added_tokens)
+            return (self._encode_batch(texts, cutter) for texts in batches)
 
         bound_arrow_batches(documents.sparkSession)
         return documents.withColumn("token_ids", evaluated_once(token_ids)(valid_text()))
@@ -105,48 +103,26 @@ class BytePairCodec:
 
         return decoded(token_ids)
 
-    def _cutter(self) -> Callable[[str], list[str]]:
-        """A function from a word to its pieces, in which an added token is a piece of one surrogate."""
-        rules = Tokenizer.from_str(self.text_rules)
-        normalize = rules.normalizer.normalize_str if rules.normalizer is not None else str
-        pre_tokenize = rules.pre_tokenizer.pre_tokenize_str
-        stand_ins = dict(zip(self.added_tokens, map(chr, SURROGATES)))
-        longest_first = sorted(stand_ins, key=len, reverse=True)
-        added_token = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-        def cut(word: str) -> list[str]:
-            pieces = []
-            for part in added_token.split(word):
-                pieces += [stand_ins[part]] if part in stand_ins else [piece for piece, _ in pre_tokenize(normalize(part))]
-            return pieces
-
-        return cut
-
-    def _encode_batch(self, texts: pa.Array, cut: Callable[[str], list[str]]) -> pa.Array:
+    def _encode_batch(self, texts: pa.Array, cutter: PieceCutter) -> pa.Array:
         words, word_offsets = _spaced_words(texts)
-        ids, id_offsets = self._encode_words(words.dictionary, cut)
-        id_counts, occurrences, encoded = np.diff(id_offsets), words.indices.to_numpy(), []
-        for rows in arrays.bounded_slices(word_offsets, ITEMS_AT_ONCE):
-            bounds = word_offsets[rows.start : rows.stop + 1]
-            own_words = occurrences[bounds[0] : bounds[-1]]
-            own_ids = ids[arrays.ranges(id_offsets[own_words], id_counts[own_words])]
-            encoded.append(arrays.list_array(own_ids, arrays.offsets_of(id_counts[own_words])[bounds - bounds[0]]))
-        return pa.concat_arrays(encoded)
-
-    def _encode_words(self, words: pa.Array, cut: Callable[[str], list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all these words, and each word's offsets in them."""
-        characters, piece_lengths, piece_counts = bytearray(), [], []
-        for start in range(0, len(words), ITEMS_AT_ONCE):
-            for pieces in map(cut, words[start : start + ITEMS_AT_ONCE].to_numpy(zero_copy_only=False)):
-                characters += "".join(pieces).encode("utf-32-le", "surrogatepass")
-                piece_lengths += map(len, pieces)
-                piece_counts.append(len(pieces))
-        points, piece_offsets = np.frombuffer(characters, np.int32), arrays.offsets_of(np.array(piece_lengths, np.int64))
+        parts = arrays.bounded_slices(arrays.flat_bytes(words.dictionary)[1], ITEMS_AT_ONCE)
+        by_word = pa.chunked_array([cutter.cut(words.dictionary[part]) for part in parts], pa.list_(pa.binary())).combine_chunks()
+        pieces, piece_offsets = by_word.flatten().dictionary_encode(), arrays.offsets_of(by_word.value_lengths().to_numpy())
+        ids_by_word = _concatenated(self._encode_pieces(pieces.dictionary), pieces.indices, piece_offsets)
+        return _concatenated(ids_by_word, words.indices, word_offsets)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        points, offsets = code_points(pieces)
         symbols = self.symbol_ids[0].take(points, mode="clip")
-        symbols[piece_offsets[1:] - 1] = self.symbol_ids[1].take(points[piece_offsets[1:] - 1], mode="clip")
-        symbols, piece_offsets = _without_gone(symbols, piece_offsets)
-        ids, piece_offsets = _without_gone(apply_merges(symbols, piece_offsets, self.merges), piece_offsets)
-        return ids, piece_offsets[arrays.offsets_of(np.array(piece_counts, np.int64))]
+        symbols[offsets[1:] - 1] = self.symbol_ids[1].take(points[offsets[1:] - 1], mode="clip")
+        symbols, offsets = _without_gone(symbols, offsets)
+        return arrays.list_array(*_without_gone(apply_merges(symbols, offsets, self.merges), offsets))
+
+
+def _concatenated(lists: pa.ListArray, choices: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """For each segment of ``choices``, the chosen lists one after the other."""
+    chosen = lists.take(choices)
+    return pa.ListArray.from_arrays(chosen.offsets.take(offsets), chosen.values)
 
 
 def _spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -180,7 +156,7 @@ def _check_supported(description: dict) -> None:
         "no pre-tokenizer": description["pre_tokenizer"] is None,
         "a decoder other than ByteLevel": decoder is not None and decoder["type"] != "ByteLevel",
         "added tokens with spaces": any(" " in token["content"] for token in added),
-        f"over {len(SURROGATES)} added tokens": len(added) > len(SURROGATES),
+        f"over {len(STAND_INS)} added tokens": len(added) > len(STAND_INS),
     }
     if unsupported := unsupported + [fault for fault, applies in checks.items() if applies]:
         raise ValueError(f"The tokenizer file has what isn't supported: {', '.join(unsupported)}.")

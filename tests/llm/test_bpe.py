@@ -45,6 +45,21 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, rows
         assert row["decoded"] == (row["text"] or "") or name.startswith("word")
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_of_one_shape_keep_their_own_letters_in_every_alphabet(spark, name):
+    draw, characters = random.Random(1), [chr(point) for point in range(0x900)]
+    texts = [f"{one}{other} {other}a{one},\n\n{one}-7{other} ({one}e) {other}'t" for one, other in zip(characters, draw.sample(characters, 0x900))]
+    encoded = BytePairCodec.load(vocabulary(name)).encode(documents_of(spark, list(enumerate(texts))))
+    expected = Tokenizer.from_file(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
+    assert encoded.toArrow()["token_ids"].to_pylist() == [encoding.ids for encoding in expected]
+
+
+@pytest.mark.parametrize("text", [None, "", " \n"])
+def test_batch_without_any_piece(spark, text):
+    encoded = BytePairCodec.load(vocabulary("word_bpe_49k.json")).encode(documents_of(spark, [(1, text)]))
+    assert encoded.first().token_ids == []
+
+
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(spark):
     codec = BytePairCodec.load(vocabulary("byte_bpe_50k.json"))
     lists = [F.lit([64, None, -1, 99_999, 65, 127]), F.lit(None).cast("array<int>")]
