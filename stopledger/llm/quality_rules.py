@@ -5,16 +5,19 @@ of one host share is a menu, a notice or a footer. Such lines are removed, and a
 is rejected.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopledger.llm import columns
-from stopledger.llm.columns import ROW_KEY, WHITE_SPACE, WORD, let, lines_of, text_or_empty
-from stopledger.workspace import stage_counted
+from stopledger.llm.columns import ROW_KEY, WORD, let, lines_of, text_or_empty
+from stopledger.workspace import stage, stage_counted
 
 SYMBOLS = r"[#*$%&|<>]"
+# Any run of ASCII white space but a single space.
+UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 POSITION_BITS = 30
 
 
@@ -56,31 +59,30 @@ def with_base_statistics(documents: DataFrame) -> DataFrame:
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words in any three-word window that the text has twice or more.
     """
-    text = text_or_empty()
-
-    def statistics(words: Column) -> Column:
-        filled_lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-            "n_repeat_words": _words_in_repeated_windows(words),
-        }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
-
-    return columns.with_fields(documents, let(columns.words_of(text), statistics))
+    # Outside of lambdas, splitting and sorting run as generated code on unboxed values. Hence a column for each.
+    text, names = text_or_empty(), [columns.spare_name(documents, name) for name in ("words", "windows")]
+    words, windows = map(F.col, names)
+    prepared = documents.withColumn(names[0], columns.words_of(text)).withColumn(names[1], _sorted_windows(words))
+    filled_lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
+        "n_dup_lines": let(filled_lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
+        "n_repeat_words": _words_in_repeated_windows(words, windows),
+    }
+    return prepared.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop(*names)
 
 
 def without_boilerplate(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add ``clean_text``, the text less its boilerplate, with ``n_boilerplate_lines`` and ``n_boilerplate_words``.
 
-    Only hashes of lines are shuffled. The texts are too if ``clean_text`` is used and the removals are too many for
-    Spark to broadcast.
+    Lines are normalised once, and only their hashes are stored and shuffled. The texts are shuffled too if
+    ``clean_text`` is used and the removals are too many for Spark to broadcast.
     """
-    content = ("text", host)
-    boilerplate, count = stage_counted(boilerplate_lines(documents, host, limits).select("line_hash"))
-    found = _lines(documents, host, *columns.row_key(content)).join(columns.broadcast_if_few(boilerplate, count), "line_hash")
+    lines = stage(_hashed_lines(documents, host))
+    boilerplate, count = stage_counted(_over_limits(lines, limits).select("line_hash"))
+    found = lines.join(columns.broadcast_if_few(boilerplate, count), "line_hash")
     name = columns.spare_name(documents, "boilerplate")
     removals = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("line_no", "words")).alias(name))
     removed = F.col(name)
@@ -90,7 +92,7 @@ def without_boilerplate(documents: DataFrame, host: str = "source", limits: Qual
         "n_boilerplate_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint"),
         "n_boilerplate_words": F.coalesce(word_total, F.lit(0)),
     }
-    return columns.with_row_results(documents, removals, content).withColumns(results).drop(name)
+    return columns.with_row_results(documents, removals, ("text", host)).withColumns(results).drop(name)
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -100,53 +102,57 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", limits: Qualit
     lines are never boilerplate. Documents are counted by distinct ``doc_id``, or by distinct text where that is
     null. The null host is a host like any other.
     """
-    row_id, host_hash = columns.row_key()[0], F.xxhash64(host).alias("host_hash")
-    by_line = _lines(documents, host, row_id, host_hash).groupBy("host_hash", "line_hash")
+    return _over_limits(stage(_hashed_lines(documents, host)), limits)
+
+
+def _over_limits(lines: DataFrame, limits: QualityLimits) -> DataFrame:
+    by_line = lines.where(F.col("line_hash").isNotNull()).groupBy("host_hash", "line_hash")
     frequent = by_line.agg(F.count_distinct("row_id").alias("documents")).where(F.col("documents") > limits.max_line_documents)
-    hosts = documents.select(host_hash, row_id).groupBy("host_hash").agg(F.count_distinct("row_id").alias("host_documents"))
+    hosts = lines.where(F.col("line_no") == 0).groupBy("host_hash").agg(F.count_distinct("row_id").alias("host_documents"))
     hosts, count = stage_counted(hosts.where(F.col("host_documents") > limits.max_line_documents))
     shared = frequent.join(columns.broadcast_if_few(hosts, count), "host_hash").drop("host_hash")
     return shared.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
 
 
-def _lines(documents: DataFrame, host: str, *carried: Column) -> DataFrame:
-    """``line_no``, ``line_hash`` and ``words`` of each line that has a word, beside the carried columns."""
-    rows = documents.select(*carried, F.col(host).alias("host"), lines_of(F.col("text")).alias("lines"))
-    names = rows.columns[: len(carried)]
-    lines = rows.select(*names, "host", F.posexplode_outer("lines").alias("line_no", "line")).where(F.col("line").rlike(WORD))
-    single_spaced = F.trim(F.regexp_replace("line", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
-    normalised = F.regexp_replace(F.lower(single_spaced), "[0-9]+", "0")
-    line_hash = F.xxhash64("host", normalised).alias("line_hash")
-    return lines.select(*names, "line_no", line_hash, columns.word_count(F.col("line")).alias("words"))
+def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
+    """The row key, ``host_hash``, ``line_no``, ``line_hash`` and ``words`` of each line. The last two are null if it is blank."""
+    rows = documents.select(*columns.row_key(("text", host)), F.xxhash64(host).alias("host_hash"), lines_of(text_or_empty()).alias("lines"))
+    lines = rows.select(*ROW_KEY, "host_hash", F.posexplode_outer("lines").alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim(F.regexp_replace("line", UNEVEN_SPACE, " ")))
+    line = F.col("line")
+    measures = {
+        "line_hash": F.xxhash64("host_hash", F.regexp_replace(F.lower(line), r"\d+", "0")),
+        "words": F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1,
+    }
+    return lines.withColumns({name: F.when(line != "", value) for name, value in measures.items()}).drop("line")
 
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting short hashes finds the few windows that may repeat; sorting the words of those settles it exactly."""
+def _sorted_windows(words: Column) -> Column:
+    """For each three-word window one integer, with a short hash above its start. The last two are short and match none."""
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start + step) for step in range(3)]
+    def hash_and_start(word: Column, start: Column) -> Column:
+        window_hash = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.shiftleft(window_hash, POSITION_BITS).bitwiseOR(start)
 
-    def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*window(start)), POSITION_BITS) + start
+    return F.sort_array(F.transform(words, hash_and_start))
+
+
+def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
+    """The sorted hashes show the few windows that may repeat; sorting the words of those settles it exactly."""
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(2**POSITION_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *(F.get(words, start + step) for step in range(3))).alias("words"), start.alias("start"))
 
-    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hash_and_start)
-    suspects = _with_equal_neighbour(hashed, lambda packed: F.shiftright(packed, POSITION_BITS))
-    repeated = _with_equal_neighbour(F.transform(suspects, spelled_out), lambda suspect: suspect["words"])
+    suspects = _with_twins(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), POSITION_BITS) == 0)
+    spelled = F.sort_array(F.transform(suspects, spelled_out))
+    repeated = let(spelled, lambda ordered: _with_twins(ordered, lambda one, other: one["words"] == other["words"]))
     covered = F.flatten(F.transform(repeated["start"], lambda start: F.array(start, start + 1, start + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
-
-
-def _with_equal_neighbour(items: Column, key) -> Column:
-    """The items whose key another item shares. Keys must sort before the rest of an item."""
-
-    def shared(ordered: Column) -> Column:
-        def has_twin(item: Column, place: Column) -> Column:
-            return (key(F.get(ordered, place - 1)) == key(item)) | (key(F.get(ordered, place + 1)) == key(item))
+    return F.size(F.array_distinct(covered))
 
-        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(items), shared)
+def _with_twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are like a neighbour."""
+    firsts = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda place: alike(F.get(ordered, place), F.get(ordered, place + 1)))
+    places = let(firsts, lambda found: F.array_union(found, F.transform(found, lambda place: place + 1)))
+    return F.transform(places, lambda place: F.get(ordered, place))
