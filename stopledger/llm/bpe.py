@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a vocabulary in the JSON format of the ``tokenizers`` library.
 
-A task takes its partition one Arrow batch at a time and reduces the batch to its distinct words. The file's own
+A task takes its partition 2 MiB of whole texts at a time and reduces them to distinct words. The file's own
 normalizer and pre-tokenizer cut those into pieces (``pieces``), so that their Unicode tables are the ones the
 vocabulary was made with. The distinct pieces are then merged together in one pair occurrence index (``pair_index``).
 Nothing is shuffled.
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from stopledger.functions import ColumnOrName
 from stopledger.llm import arrays
 from stopledger.llm.batches import bound_arrow_batches, evaluated_once, valid_text
+from stopledger.llm.columns import with_fields
 from stopledger.llm.pair_index import GONE, Merges, apply_merges
 from stopledger.llm.pieces import STAND_INS, PieceCutter, code_points
 
@@ -29,6 +30,8 @@ UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256, in order.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 ITEMS_AT_ONCE = 2**17
+# A worker needs some 20 bytes for each byte of text that goes into one index.
+BYTES_PER_INDEX = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cutter = PieceCutter(self.text_rules, self.added_tokens)
-            return (self._encode_batch(texts, cutter) for texts in batches)
+            return self._encode_batches(batches)
 
         bound_arrow_batches(documents.sparkSession)
         return documents.withColumn("token_ids", evaluated_once(token_ids)(valid_text()))
@@ -91,18 +93,27 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decoded(lists: pa.Array) -> pa.Array:
-            offsets, texts = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy()), []
-            for rows in arrays.bounded_slices(offsets, ITEMS_AT_ONCE):
-                ids = lists[rows].flatten().fill_null(-1).to_numpy()
-                tokens = token_bytes.take(np.minimum(ids.astype(np.uint64), len(token_bytes) - 1))
-                known_before = arrays.offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
-                own_offsets = known_before[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]
-                joined = pc.binary_join(arrays.list_array(tokens.drop_null(), own_offsets), separator)
-                texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
-            return pa.concat_arrays(texts)
+            return _decode_batch(lists, token_bytes, separator)
 
         return decoded(token_ids)
 
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """Add the ``token_ids`` of ``encode`` and their ``decoded`` text, with one Python worker for a task, not two."""
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encode_batches(batches):
+                yield arrays.struct_array({"token_ids": ids, "decoded": _decode_batch(ids, self.token_bytes, self.separator)})
+
+        bound_arrow_batches(documents.sparkSession)
+        return with_fields(documents, evaluated_once(both_ways)(valid_text()))
+
+    def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cutter = PieceCutter(self.text_rules, self.added_tokens)
+        for texts in batches:
+            for rows in arrays.bounded_slices(arrays.flat_bytes(texts)[1], BYTES_PER_INDEX):
+                yield self._encode_batch(texts[rows], cutter)
+
     def _encode_batch(self, texts: pa.Array, cutter: PieceCutter) -> pa.Array:
         words, word_offsets = _spaced_words(texts)
         parts = arrays.bounded_slices(arrays.flat_bytes(words.dictionary)[1], ITEMS_AT_ONCE)
@@ -119,6 +130,18 @@ class BytePairCodec:
         return arrays.list_array(*_without_gone(apply_merges(symbols, offsets, self.merges), offsets))
 
 
+def _decode_batch(lists: pa.Array, token_bytes: pa.Array, separator: bytes) -> pa.Array:
+    offsets, texts = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy()), []
+    for rows in arrays.bounded_slices(offsets, ITEMS_AT_ONCE):
+        ids = lists[rows].flatten().fill_null(-1).to_numpy()
+        tokens = token_bytes.take(np.minimum(ids.astype(np.uint64), len(token_bytes) - 1))
+        known_before = arrays.offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))
+        own_offsets = known_before[offsets[rows.start : rows.stop + 1] - offsets[rows.start]]
+        joined = pc.binary_join(arrays.list_array(tokens.drop_null(), own_offsets), separator)
+        texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
+    return pa.concat_arrays(texts)
+
+
 def _concatenated(lists: pa.ListArray, choices: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """For each segment of ``choices``, the chosen lists one after the other."""
     chosen = lists.take(choices)

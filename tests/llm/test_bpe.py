@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stopledger.llm import queries
-from stopledger.llm.bpe import BytePairCodec
+from stopledger.llm.bpe import BYTES_PER_INDEX, BytePairCodec
 from tests.llm.corpus import documents_of, odd_rows, with_clashing_columns
 from tests.support import assert_rows, physical_plan, table_rows
 
@@ -60,6 +60,16 @@ def test_batch_without_any_piece(spark, text):
     assert encoded.first().token_ids == []
 
 
+def test_round_trip_over_more_text_than_one_index_takes(spark, rows):
+    path = vocabulary("word_bpe_49k.json")
+    texts = [text for _, text in rows[:50] + odd_rows()] + [f"{number} kalo".ljust(BYTES_PER_INDEX // 3) for number in range(4)]
+    documents = with_clashing_columns(documents_of(spark, list(enumerate(texts)))).coalesce(1)
+    found, library = BytePairCodec.load(path).round_trip(documents).toArrow(), Tokenizer.from_file(path)
+    ids = [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    assert found["token_ids"].to_pylist() == ids
+    assert found["decoded"].to_pylist() == library.decode_batch(ids, skip_special_tokens=False)
+
+
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(spark):
     codec = BytePairCodec.load(vocabulary("byte_bpe_50k.json"))
     lists = [F.lit([64, None, -1, 99_999, 65, 127]), F.lit(None).cast("array<int>")]
