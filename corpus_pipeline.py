@@ -54,9 +54,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and the ``decoded`` text. Null has no tokens."""
-    codec = load_codec()
-    n_tokens, decoded = F.size("token_ids").cast("bigint").alias("n_tokens"), codec.decoded("token_ids").alias("decoded")
-    return codec.encode(docs).select("doc_id", "source", "token_ids", n_tokens, decoded)
+    n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
+    return load_codec().round_trip(docs).select("doc_id", "source", "token_ids", n_tokens, "decoded")
 
 
 STAGES = [
