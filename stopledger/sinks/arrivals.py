@@ -22,7 +22,7 @@ class Arrivals:
     def add(self, batch: DataFrame, batch_id: int) -> list[date]:
         """Store a batch, and return the dates that it has rows for."""
         partitioned = writer(batch.withColumn("batch_id", F.lit(batch_id))).partitionBy("snapshot_date", "batch_id")
-        partitioned.option("partitionOverwriteMode", "dynamic").save(self._folder.path)
+        partitioned.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._folder.path)
         return [day for day in self.dates() if self._folder.has(f"{DATE_PREFIX}{day}/batch_id={batch_id}")]
 
     def dates(self) -> list[date]:
