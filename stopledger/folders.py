@@ -1,7 +1,11 @@
 """Listing and renaming folders and writing small files, on whichever file system a path names."""
 
+import re
 from collections.abc import Iterator
+from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +13,7 @@ class Folder:
     """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path, self._jvm = str(path), spark._jvm
+        self.path, self._spark, self._jvm = str(path), spark, spark._jvm
         self._location = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -17,6 +21,10 @@ class Folder:
         """The path in full, the same however it was written."""
         return self._file_system.makeQualified(self._location).toString()
 
+    def inside(self, name: str) -> "Folder":
+        """The folder under that relative path."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._file_system.exists(self._location)
@@ -51,6 +59,26 @@ class Folder:
         """Delete the folder with all in it. This is only for scratch folders that the caller has just made."""
         self._file_system.delete(self._location, True)
 
+    def text(self, name: str) -> str:
+        """What a small text file under that relative path says."""
+        with closing(self._file_system.open(self._location.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def join_parts(self, name: str, new_name: str) -> None:
+        """Turn the part files in a subfolder, in the order of their names, into one file under a free relative path.
+
+        A single part is renamed, and HDFS joins several without moving a byte. Other file systems have them copied
+        through a small buffer. The local one gets no checksum file, which would go stale if somebody edited the file.
+        """
+        file_system = self._without_checksum_files
+        folder, target = (self._location.suffix(f"/{each}") for each in (name, new_name))
+        found = file_system.listStatus(folder, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*"))
+        parts = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        whole = parts[0] if len(parts) == 1 else self._concatenated(file_system, parts, folder.suffix("/whole"))
+        file_system.mkdirs(target.getParent())
+        if file_system.exists(target) or not file_system.rename(whole, target):
+            raise OSError(f"Could not make {new_name} in {self.path}.")
+
     def put(self, name: str, text: str = "") -> None:
         """Write a small text file under that relative path."""
         stream = self._file_system.create(self._location.suffix(f"/{name}"), True)
@@ -58,3 +86,25 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    @cached_property
+    def _without_checksum_files(self) -> JavaObject:
+        has_them = "getChecksumFile" in dir(self._file_system)
+        return self._file_system.getRawFileSystem() if has_them else self._file_system
+
+    def _concatenated(self, file_system: JavaObject, parts: JavaObject, whole: JavaObject) -> JavaObject:
+        for place, part in enumerate(sorted(parts, key=lambda part: _in_number_order(part.getName()))):
+            parts[place] = part
+        can_concatenate = file_system.hasPathCapability(whole, "fs.capability.paths.concat")
+        with closing(file_system.create(whole, False)) as joined:
+            for part in () if can_concatenate else parts:
+                with closing(file_system.open(part)) as stream:
+                    stream.transferTo(joined)
+        if can_concatenate:
+            file_system.concat(whole, parts)
+        return whole
+
+
+def _in_number_order(name: str) -> list[int]:
+    """As text, ``part-100000`` would come before ``part-99999``."""
+    return [int(number) for number in re.findall(r"\d+", name)]

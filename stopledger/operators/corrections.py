@@ -12,8 +12,9 @@ from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import stop_changes, worth_a_lookup
 from stopledger.operators.filters import with_required
 from stopledger.operators.history import by_date, was_listed_before
+from stopledger.operators.key_filter import KeyFilter
 from stopledger.operators.ranking import latest_per_key
-from stopledger.operators.skew import join_spread
+from stopledger.operators.skew import is_small, join_spread
 from stopledger.operators.snapshots import SnapshotSeries, with_normal_code, with_valid_code
 
 PRIMARY = "primary"
@@ -42,6 +43,18 @@ def latest_lookups(results: DataFrame, columns: Sequence[str] = ("bus_descriptio
     return latest_per_key(valid_lookups(results), ["code"], LOOKUP_ORDER, columns)
 
 
+def lookups_for(listing: DataFrame, results: DataFrame) -> DataFrame:
+    """The ``latest_lookups`` of the codes in a listing or delta, which should be a stored table, and maybe of others.
+
+    Results pile up over years and cover every code that ever was. Unless they are few, those of other codes are
+    mostly dropped where they lie, before the shuffle that picks the latest.
+    """
+    lookups = valid_lookups(results)
+    if not is_small(results):
+        lookups = KeyFilter(with_valid_code(listing.select("code")), listing.count()).candidates(lookups)
+    return latest_per_key(lookups, ["code"], LOOKUP_ORDER, ["bus_description"])
+
+
 def latest_lookups_by_date(results: DataFrame, calendar: Calendar) -> DataFrame:
     """Each code's latest valid lookup among those made while a snapshot was the current one."""
     dated = dated_lookups(results, calendar)

@@ -1,8 +1,8 @@
 """Joining many rows to one row per key when a few keys, such as a placeholder code, hold much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.workspace import stage
@@ -14,11 +14,19 @@ MAX_HOT_VALUES = 1_000
 SALT = "_salt"
 # So many rows of a few numbers or short keys take some tens of megabytes in a hash table.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS_SETTING = "spark.stopledger.maxBroadcastRows"
 
 
-def broadcast_if_few(narrow_rows: DataFrame, row_count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def is_few(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows may be broadcast. None may if the session has turned broadcast joins off."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
+
+
+def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
     """Have a join broadcast these counted rows if they are few. More of them take a shuffle join."""
-    return F.broadcast(narrow_rows) if row_count <= max_rows else narrow_rows
+    return F.broadcast(narrow_rows) if is_few(narrow_rows.sparkSession, row_count) else narrow_rows
 
 
 def hot_values(rows: DataFrame, column: str) -> list:
@@ -44,7 +52,7 @@ def join_spread(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to compute, pass a cheaper
     frame with the same keys as ``sample_of``.
     """
-    hot = [] if _is_small(lookup) else hot_values(rows if sample_of is None else sample_of, on[0])
+    hot = [] if is_small(lookup) else hot_values(rows if sample_of is None else sample_of, on[0])
     if not hot:
         return rows.join(lookup, list(on), how)
     if len(hot) == MAX_HOT_VALUES:
@@ -64,7 +72,7 @@ def parts_for_grouping(rows: DataFrame, column: str) -> list[DataFrame]:
     Done plainly, that takes two shuffles, the first of which reduces a hot value in every task. Only hot values need
     that. The others come already shuffled by the column, which then serves both steps.
     """
-    hot = [] if _is_small(rows) else hot_values(rows, column)
+    hot = [] if is_small(rows) else hot_values(rows, column)
     if len(hot) == MAX_HOT_VALUES:
         return [rows]
     if not hot:
@@ -72,11 +80,22 @@ def parts_for_grouping(rows: DataFrame, column: str) -> list[DataFrame]:
     return [rows.where(~_is_among(column, hot)).repartition(column), rows.where(_is_among(column, hot))]
 
 
-def _is_among(column: str, hot: list) -> Column:
-    return F.col(column).isNull() | F.col(column).isin([value for value in hot if value is not None])
+def with_hot_values_reduced(rows: DataFrame, column: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows, of which those with a hot value have gone through ``reduce``, an aggregation that keeps the columns.
 
+    They can then be shuffled by the column without piling up anywhere, and the others are shuffled only that once.
+    """
+    hot = [] if is_small(rows) else hot_values(rows, column)
+    if len(hot) == MAX_HOT_VALUES:
+        return reduce(rows)
+    return rows.where(~_is_among(column, hot)).unionByName(reduce(rows.where(_is_among(column, hot)))) if hot else rows
 
-def _is_small(frame: DataFrame) -> bool:
+
+def is_small(frame: DataFrame) -> bool:
     """Whether the optimizer's estimate of the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def _is_among(column: str, hot: list) -> Column:
+    return F.col(column).isNull() | F.col(column).isin([value for value in hot if value is not None])

@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stopledger.folders import Folder
 from stopledger.functions import named
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A local property, so that it holds for one thread and for those that inherit from it.
+SCRATCH_PROPERTY = "stopledger.scratch"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -40,13 +45,32 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else new_folder(spark, "output")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for an intermediate table, which an enclosing ``releasing_scratch`` block removes."""
+    parent = spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}" if parent else new_folder(spark, purpose)
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that were made in it. No frame may outlive them."""
+    context, folder = spark.sparkContext, Folder(spark, new_folder(spark, "scratch"))
+    enclosing = context.getLocalProperty(SCRATCH_PROPERTY)
+    context.setLocalProperty(SCRATCH_PROPERTY, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_PROPERTY, enclosing)
+        folder.remove()
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and read it back.
 
     The copy outlives lost executors and has no lineage. Being Parquet, it also tells the optimizer its true size,
     which decides whether a later join may broadcast it.
     """
-    path = new_folder(frame.sparkSession, "stage")
+    path = scratch_folder(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
