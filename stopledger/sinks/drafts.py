@@ -19,23 +19,37 @@ REPLACED = "_replaced"
 class Draft:
     """A hidden folder in ``parent``, whose subfolders can take the place of those of ``parent``."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        label = f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex}"
-        self._parent, self._name, self._retired = Folder(spark, parent), f"_draft_{label}", f"{REPLACED}/{label}"
-        self.folder = Folder(spark, f"{parent}/{self._name}")
+    def __init__(self, spark: SparkSession, parent: str, label: str | None = None):
+        """A new draft, or with its ``label`` one that was begun earlier."""
+        self.label = label or f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex}"
+        self._name, self._retired = f"_draft_{self.label}", f"{REPLACED}/{self.label}"
+        self.parent = Folder(spark, parent)
+        self.folder = self.parent.inside(self._name)
 
     def adopt(self, name: str) -> None:
         """Put the draft's subfolder in place. Between the two renames that this takes, the name is briefly absent."""
-        had_content = self._parent.has(name)
-        if had_content:
-            self._parent.rename(name, f"{self._retired}/{name}")
+        self.retire(name)
         try:
-            self._parent.rename(f"{self._name}/{name}", name)
+            self.parent.rename(f"{self._name}/{name}", name)
         except Exception:
-            if had_content:
-                self._parent.rename(f"{self._retired}/{name}", name)
+            self._restore(name)
             raise
 
+    def withdraw(self, name: str) -> None:
+        """Undo ``adopt``, however far it came."""
+        if not self.folder.has(name):
+            self.parent.rename(name, f"{self._name}/{name}")
+        self._restore(name)
+
+    def retire(self, name: str) -> None:
+        """Set aside what ``parent`` has under that name, if anything."""
+        if self.parent.has(name):
+            self.parent.rename(name, f"{self._retired}/{name}")
+
+    def _restore(self, name: str) -> None:
+        if self.parent.has(f"{self._retired}/{name}"):
+            self.parent.rename(f"{self._retired}/{name}", name)
+
 
 @contextmanager
 def drafting(spark: SparkSession, parent: str) -> Iterator[Draft]:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from stopledger.sinks.drafts import drafting
+from stopledger.sinks.commits import Commit, draft_for
 
 # Spark's CSV defaults trim values and escape quotes with a backslash, which other readers take for plain text.
 WRITE_OPTIONS = {
@@ -18,10 +18,15 @@ def writer(frame: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     return frame.write.format(file_format).options(**WRITE_OPTIONS.get(file_format, {}))
 
 
-def export(frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the frame as ``parquet``, ``csv``, ``json`` or ``text``. Once complete, it replaces what was at ``path``."""
+def export(
+    frame: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), commit: Commit | None = None
+) -> None:
+    """Write the frame as ``parquet``, ``csv``, ``json`` or ``text``.
+
+    It replaces what was at ``path`` once it is complete, or with a ``commit`` when that takes effect.
+    """
     parent, _, name = path.rpartition("/")
-    with drafting(frame.sparkSession, parent or ".") as draft:
+    with draft_for(frame.sparkSession, parent or ".", commit) as draft:
         writer(frame, file_format).save(f"{draft.folder.path}/{name}", partitionBy=list(partition_by) or None)
         draft.adopt(name)
 

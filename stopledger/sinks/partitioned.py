@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from stopledger.folders import Folder
-from stopledger.sinks.drafts import drafting
+from stopledger.sinks.commits import Commit, draft_for
 from stopledger.sinks.files import writer
 from stopledger.sources.tables import no_rows
 
@@ -44,23 +45,31 @@ class PartitionedTable:
         """``overwrite`` the partitions and mark them all as finished, which a restarted job can rely on."""
         self._write(rows, partitions, mark_finished=True)
 
-    def overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+    def draft(self, rows: DataFrame, partitions: Sequence[Partition], commit: Commit) -> DataFrame:
+        """Have the commit ``replace`` the partitions, and return their new rows, which can be read until then."""
+        return self._write(rows, partitions, mark_finished=True, commit=commit).read(partitions)
+
+    def overwrite(self, rows: DataFrame, partitions: Sequence[Partition], commit: Commit | None = None) -> Self:
         """Make ``rows``, which must all belong to ``partitions``, their whole content. Other partitions stay.
 
         Nothing is replaced until all rows are written, so they may be computed from the old content. Columns outside
-        the schema are left out. Rows for a single partition need not have the partition column.
+        the schema are left out. Rows for a single partition need not have the partition column. Returns the table
+        that has the rows now: this one, or its draft until the ``commit`` takes effect.
         """
-        self._write(rows, partitions, mark_finished=False)
+        return self._write(rows, partitions, mark_finished=False, commit=commit)
 
-    def _write(self, rows: DataFrame, partitions: Sequence[Partition], mark_finished: bool) -> None:
+    def _write(
+        self, rows: DataFrame, partitions: Sequence[Partition], mark_finished: bool, commit: Commit | None = None
+    ) -> Self:
         if not partitions:
-            return
+            return self
         names = [self._name_of(partition) for partition in partitions]
-        with drafting(self.spark, self.path) as draft:
+        with draft_for(self.spark, self.path, commit) as draft:
             if len(names) == 1:
                 writer(rows.select(*self._stored_columns()), self.file_format).save(f"{draft.folder.path}/{names[0]}")
             else:
-                writer(rows.select(*self.schema.names), self.file_format).save(draft.folder.path, partitionBy=self.column)
+                partitioned = writer(rows.select(*self.schema.names), self.file_format).partitionBy(self.column)
+                partitioned.save(draft.folder.path)
             for name in names:
                 if mark_finished:
                     draft.folder.put(f"{name}/{FINISHED}")
@@ -68,6 +77,7 @@ class PartitionedTable:
                     draft.folder.make(name)
                 if draft.folder.has(name):
                     draft.adopt(name)
+        return type(self)(self.spark, draft.folder.path, self.schema, self.column, self.file_format) if commit else self
 
     def _stored_columns(self) -> list[str]:
         return [name for name in self.schema.names if name != self.column]
@@ -89,13 +99,14 @@ class PartitionedTable:
         return int(text) if isinstance(data_type, IntegralType) else text
 
 
-def save_by_date(rows: DataFrame, path: str, dates: Sequence[date]) -> DataFrame:
+def save_by_date(rows: DataFrame, path: str, dates: Sequence[date], commit: Commit | None = None) -> DataFrame:
     """Replace those dates of a Parquet table partitioned by ``snapshot_date``, and return them as read back."""
     table = PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date")
-    table.overwrite(rows, dates)
-    return table.read(dates)
+    return table.overwrite(rows, dates, commit).read(dates)
 
 
-def export_by_date(rows: DataFrame, path: str, dates: Sequence[date], file_format: str) -> None:
+def export_by_date(
+    rows: DataFrame, path: str, dates: Sequence[date], file_format: str, commit: Commit | None = None
+) -> None:
     """Replace those dates of a folder of ``csv``, ``json`` or ``text`` files partitioned by ``snapshot_date``."""
-    PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date", file_format).overwrite(rows, dates)
+    PartitionedTable(rows.sparkSession, path, rows.schema, "snapshot_date", file_format).overwrite(rows, dates, commit)

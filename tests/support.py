@@ -6,7 +6,9 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stopledger.folders import Folder
 from stopledger.jobs import TABLE_JOBS
 from stopledger.sources.site import StoredSite
 from stopledger.sources.tables import SCHEMAS, read_table
@@ -88,8 +91,8 @@ def stop_pages(answers):
 class RecordingSite:
     """The stored pages as a site that notes what it is asked, in waves of a set size, and can go down after some."""
 
-    def __init__(self, spark, data_dir, fail_after_waves=None, keys_per_wave=10**6, **options):
-        self._site = StoredSite(read_table(spark, data_dir, "stop_pages"), **options)
+    def __init__(self, spark, data_dir, fail_after_waves=None, keys_per_wave=10**6):
+        self._site = StoredSite(read_table(spark, data_dir, "stop_pages"))
         self._fail_after_waves, self._keys_per_wave = fail_after_waves, keys_per_wave
         self.asked_by_wave, self.settings = [], None
 
@@ -104,7 +107,7 @@ class RecordingSite:
             if len(self.asked_by_wave) == self._fail_after_waves:
                 raise ConnectionError("the site is down")
             self.asked_by_wave.append(wave := codes[start : start + self._keys_per_wave])
-            yield self._site.latest_answers(keys.where(keys.code.isin(wave)), len(wave), settings.code_width)
+            yield self._site.results(keys.where(keys.code.isin(wave)), len(wave), settings)
 
 
 class BrokenSite:
@@ -189,6 +192,31 @@ def record_written_plans(monkeypatch):
     return plans
 
 
+@contextmanager
+def failing_storage(steps, error=OSError):
+    """Have the renames and writes of small files with these numbers, from 0, fail. Gives the list of those that did."""
+    numbers, failed = count(), []
+
+    def failing(change):
+        def change_or_fail(*arguments):
+            if (number := next(numbers)) in steps:
+                failed.append(number)
+                raise error("the storage is down")
+            return change(*arguments)
+
+        return change_or_fail
+
+    with mock.patch.multiple(Folder, put=failing(Folder.put), rename=failing(Folder.rename)):
+        yield failed
+
+
+def visible_files(folder):
+    """The content of every file under a folder that Spark's readers would see."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    visible = (path for path in files if all(part[0] not in "._" for part in path.parts))
+    return {str(path): Path(folder, path).read_bytes() for path in visible}
+
+
 @contextmanager
 def jobs_run_ahead(request, spark, data_dir):
     """Start the jobs that a module's selected tests ``name``, and give a function that waits for one's result.
