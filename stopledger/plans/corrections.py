@@ -9,18 +9,18 @@ from stopledger.operators import agreement, corrections
 from stopledger.operators.changes import delta
 from stopledger.operators.extraction import dropdown_options, dropdowns
 from stopledger.operators.snapshots import SnapshotSeries
-from stopledger.plans.inputs import read_series
+from stopledger.plans.inputs import read_recent, read_series
 from stopledger.sinks.partitioned import save_by_date
 from stopledger.sinks.publication import PUBLISHED_COLUMNS
 from stopledger.sources.tables import read_table
-from stopledger.workspace import output_folder
+from stopledger.workspace import output_folder, stage
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, *, run_date: date | None = None) -> DataFrame:
     """Overlay each code's latest looked-up name on the whole current listing, and record each name's source."""
-    series = read_series(spark, data_dir, run_date)
-    lookups = corrections.latest_lookups(_results(spark, data_dir))
-    return corrections.overlay(series.current_rows(), lookups).select("row_id", *PUBLISHED_COLUMNS)
+    listing = read_recent(spark, data_dir, run_date, count=1).current_rows()
+    lookups = corrections.lookups_for(listing, _results(spark, data_dir))
+    return corrections.overlay(listing, lookups).select("row_id", *PUBLISHED_COLUMNS)
 
 
 def latest_valid_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def corrected_delta(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write only the new and changed stops with their corrected names, for consumers that take deltas."""
-    series = read_series(spark, data_dir, run_date)
+    series = read_recent(spark, data_dir, run_date)
     path = f"{output_folder(spark, output_dir)}/corrected_delta"
     saved = save_by_date(_corrected_delta(series, _results(spark, data_dir)), path, series.calendar.dates[-1:])
     return saved.select("code", "name", "corrected_name", "name_source", "street", "lat", "lon")
@@ -40,7 +40,7 @@ def corrected_delta(
 
 def patch_from_delta(spark: SparkSession, data_dir: str, *, run_date: date | None = None) -> DataFrame:
     """Patch the whole current listing from its corrected delta, as a consumer of deltas would."""
-    series = read_series(spark, data_dir, run_date)
+    series = read_recent(spark, data_dir, run_date)
     patched = corrections.patch(series.current_rows(), _corrected_delta(series, _results(spark, data_dir)))
     return patched.select("row_id", *PUBLISHED_COLUMNS)
 
@@ -62,7 +62,7 @@ def sample_corrections(spark: SparkSession, data_dir: str, *, size: int = 3) ->
 
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current stops whose name or road differs between the feed and the website."""
-    stops = read_series(spark, data_dir).current_stops(["name", "street"])
+    stops = read_recent(spark, data_dir, count=1).current_stops(["name", "street"])
     return agreement.disagreements(stops, _results(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which codes the feed lists, the website offers and a lookup confirmed: unchecked stops and orphans."""
     options = dropdown_options(dropdowns(read_table(spark, data_dir, "index_pages")))
     return agreement.coverage(
-        in_feed=read_series(spark, data_dir).current_rows(),
+        in_feed=read_recent(spark, data_dir, count=1).current_rows(),
         in_dropdown=options.select(F.col("option_value").alias("code")),
         confirmed=_results(spark, data_dir).where(corrections.gives_a_name()),
     )
@@ -88,7 +88,7 @@ def lookups_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mine_abbreviations(spark: SparkSession, data_dir: str, *, min_occurrences: int = 2) -> DataFrame:
     """Derive from the corrections which words the website usually replaces, such as abbreviations."""
-    stops = read_series(spark, data_dir).current_stops(["name"])
+    stops = read_recent(spark, data_dir, count=1).current_stops(["name"])
     return agreement.word_replacements(stops, _results(spark, data_dir), min_occurrences)
 
 
@@ -97,4 +97,5 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _corrected_delta(series: SnapshotSeries, results: DataFrame) -> DataFrame:
-    return corrections.correct_stops(delta(series.current_pairs()), corrections.latest_lookups(results))
+    changed = stage(delta(series.current_pairs()))
+    return corrections.correct_stops(changed, corrections.lookups_for(changed, results))

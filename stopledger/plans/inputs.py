@@ -1,15 +1,18 @@
 """Inputs that many jobs share."""
 
+from collections.abc import Iterator
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.folders import Folder
-from stopledger.operators.calendar import Calendar, date_literal
+from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.lookups import Site
 from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.sinks.arrivals import DATE_PREFIX
+from stopledger.sources.footers import dates_backwards
 from stopledger.sources.site import StoredSite
 from stopledger.sources.tables import read_table, table_path
 
@@ -19,6 +22,19 @@ def calendar_of(spark: SparkSession, data_dir: str, table: str) -> Calendar:
     return _calendar_from_folders(spark, data_dir, table) or Calendar.of(read_table(spark, data_dir, table))
 
 
+def latest_dates(spark: SparkSession, data_dir: str, table: str, until: date | None = None) -> Iterator[date]:
+    """A raw table's snapshot dates, or those up to one, latest first. Taking a few doesn't scan the whole history."""
+    if calendar := _calendar_from_folders(spark, data_dir, table, until or date.max):
+        return reversed(calendar.dates)
+    return dates_backwards(spark, table_path(data_dir, table), until or date.max)
+
+
+def read_recent(spark: SparkSession, data_dir: str, until: date | None = None, count: int = 2) -> SnapshotSeries:
+    """The last ``count`` stored listings; with ``until``, the last up to that date."""
+    days = list(islice(latest_dates(spark, data_dir, "stop_snapshots", until), count))
+    return SnapshotSeries(on_dates(read_table(spark, data_dir, "stop_snapshots"), days), Calendar(days))
+
+
 def read_series(spark: SparkSession, data_dir: str, until: date | None = None) -> SnapshotSeries:
     """The stored listings; with ``until``, those up to that date."""
     rows = read_table(spark, data_dir, "stop_snapshots")
