@@ -56,6 +56,10 @@ class Calendar:
         """That date if it is one of these; without a date, all of them."""
         return [each for each in self.dates if day in (None, each)]
 
+    def in_steps(self, size: int) -> list[list[date]]:
+        """The dates, so many at a time."""
+        return [self.dates[start : start + size] for start in range(0, len(self.dates), size)]
+
     def before(self, day: date | None) -> date | None:
         """The latest date before ``day``."""
         earlier = bisect_left(self.dates, day) if day else 0

@@ -90,10 +90,10 @@ class SnapshotSeries:
         """The stops of the last date."""
         return stops_of(self.current_rows(), columns)
 
-    def current_pairs(self, columns: Sequence[str] = DETAILS, baseline: date | None = None) -> DataFrame:
-        """The last date's stops, paired with those of the date before or of ``baseline``. No other date is read."""
-        previous_date = baseline or self.calendar.before(self.calendar.last)
-        return pair_listings(self.rows_on(previous_date), self.current_rows(), previous_date, self.calendar.last, columns)
+    def current_pairs(self, columns: Sequence[str] = DETAILS) -> DataFrame:
+        """The last date's stops, paired with those of the date before. No other date is read."""
+        day, previous_date = self.calendar.last, self.calendar.before(self.calendar.last)
+        return pair_listings(self.rows_on(previous_date), self.current_rows(), previous_date, day, columns)
 
     def pairs(self, columns: Sequence[str] = DETAILS, **aggregates: Column) -> DataFrame:
         """Every date's stops, paired with those of the date before. Only hot codes are shuffled twice."""

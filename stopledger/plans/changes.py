@@ -1,25 +1,36 @@
 """Jobs that find what changed between the stored listings.
 
 Where a job compares the current listing with the one before, ``run_date`` makes an earlier one the current one.
+
+With ``store_dir``, a job compares the stops in that ``StopStore`` instead of the raw listings, after adding the dates
+that it needs and that are missing or outdated there. The rows are the same, but a listing is shuffled only once,
+however often it is compared.
 """
 
+from collections.abc import Iterable
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.operators import changes
-from stopledger.operators.calendar import date_literal
+from stopledger.operators.calendar import date_literal, on_dates
 from stopledger.operators.lookups import BATCH_SIZE
 from stopledger.operators.ranking import in_order, is_limit
-from stopledger.operators.snapshots import SnapshotSeries
-from stopledger.plans.inputs import read_series
+from stopledger.operators.snapshots import pair_listings
+from stopledger.plans.inputs import latest_dates, read_recent, read_series
 from stopledger.sinks.files import export
-from stopledger.sinks.partitioned import save_by_date
+from stopledger.sinks.partitioned import PartitionedTable, save_by_date
+from stopledger.sinks.stop_store import StopStore
+from stopledger.sources.tables import read_table
 from stopledger.workspace import output_folder, stage_counted
 
 BOTH_DATES = ("snapshot_date", "previous_date")
 WORKLIST_LIMIT = 100
+STORE = "stop_store"
+# Each date adds a join to the plan.
+STORED_DATES_PER_STEP = 32
 
 
 def snapshot_diff(
@@ -29,46 +40,89 @@ def snapshot_diff(
     output_dir: str | None = None,
     run_date: date | None = None,
     baseline_date: date | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Find the stops that were added, renamed or removed since the previous snapshot, and write that change set.
 
     Codes are compared in their normal form and names without surrounding white space. ``baseline_date`` names
     another snapshot to compare with.
     """
-    series = read_series(spark, data_dir, run_date)
-    _check_stored(series, baseline_date)
-    found = changes.in_change_order(changes.change_set(series.current_pairs(baseline=baseline_date)))
-    path = f"{output_folder(spark, output_dir)}/changes"
-    return save_by_date(found, path, series.calendar.dates[-1:]).drop(*BOTH_DATES)
+    pairs, days = _current_pairs(spark, data_dir, run_date, store_dir, baseline_date)
+    found = changes.in_change_order(changes.change_set(pairs))
+    return save_by_date(found, f"{output_folder(spark, output_dir)}/changes", days).drop(*BOTH_DATES)
 
 
-def change_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def change_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, store_dir: str | None = None
+) -> DataFrame:
     """Write the change sets of all dates in one job. A stop that leaves and returns is removed, then new."""
-    series = read_series(spark, data_dir)
-    found = changes.in_change_order(changes.change_set(series.pairs()))
-    return save_by_date(found, f"{output_folder(spark, output_dir)}/changes", series.calendar.dates)
+    series, path = read_series(spark, data_dir), f"{output_folder(spark, output_dir)}/changes"
+    days = series.calendar.dates
+    if not (store_dir and days):
+        return save_by_date(changes.in_change_order(changes.change_set(series.pairs())), path, days)
+    store = StopStore(spark, store_dir)
+    store.refresh(series.rows, days)
+    for step in series.calendar.in_steps(STORED_DATES_PER_STEP):
+        found = changes.change_set(store.pairs_on(step, series.calendar))
+        save_by_date(changes.in_change_order(found), path, step)
+    return PartitionedTable(spark, path, found.schema, "snapshot_date").read(days)
 
 
 def multi_column_diff(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Find the stops that are new or differ in any column since the previous snapshot, and write that delta."""
-    series = read_series(spark, data_dir, run_date)
-    path = f"{output_folder(spark, output_dir)}/delta"
-    return save_by_date(changes.delta(series.current_pairs()), path, series.calendar.dates[-1:]).drop(*BOTH_DATES)
+    pairs, days = _current_pairs(spark, data_dir, run_date, store_dir)
+    return save_by_date(changes.delta(pairs), f"{output_folder(spark, output_dir)}/delta", days).drop(*BOTH_DATES)
+
+
+def store_stops(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+) -> DataFrame:
+    """Keep the stops of every date, or of one, in ``stop_store``, bucketed and sorted by code, and return them.
+
+    Only dates that are new or have got further rows are written. The diffs take that folder as ``store_dir``.
+    """
+    series, store = read_series(spark, data_dir), StopStore(spark, f"{output_folder(spark, output_dir)}/{STORE}")
+    days = series.calendar.only(only_date)
+    store.refresh(series.rows, days)
+    return store.read(days)
+
+
+def bucketed_snapshot_diff(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The daily ``snapshot_diff`` with a store in its own folder, so that only the new listing is ever shuffled."""
+    folder = output_folder(spark, output_dir)
+    return snapshot_diff(spark, data_dir, output_dir=folder, store_dir=f"{folder}/{STORE}")
+
+
+def bucketed_multi_column_diff(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """The daily ``multi_column_diff`` with a store in its own folder, which it can share with the other diffs."""
+    folder = output_folder(spark, output_dir)
+    return multi_column_diff(spark, data_dir, output_dir=folder, store_dir=f"{folder}/{STORE}")
+
+
+def bucketed_change_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """``change_history`` with a store in its own folder, so that a rerun shuffles none of the history again."""
+    folder = output_folder(spark, output_dir)
+    return change_history(spark, data_dir, output_dir=folder, store_dir=f"{folder}/{STORE}")
 
 
 def changed_attribute(
     spark: SparkSession, data_dir: str, *, attribute: str = "name", run_date: date | None = None
 ) -> DataFrame:
     """Show the old and the new value of ``name`` or ``street`` for the stops in which it changed since last time."""
-    return changes.changed_text(read_series(spark, data_dir, run_date).current_pairs([attribute]), attribute)
+    return changes.changed_text(read_recent(spark, data_dir, run_date).current_pairs([attribute]), attribute)
 
 
 def diff_against_baseline(spark: SparkSession, data_dir: str, *, baseline_date: date | None = None) -> DataFrame:
     """Show how every later snapshot differs from one baseline, by default the earliest. Undone changes vanish."""
     series = read_series(spark, data_dir)
-    _check_stored(series, baseline_date)
+    _check_stored(baseline_date, series.calendar.dates)
     baseline = baseline_date or series.calendar.first
     return changes.stop_changes(series.pairs_with(baseline, ["name"])).select(
         "snapshot_date", date_literal(baseline).alias("baseline_date"), "code", "change_type", "name", "old_name"
@@ -106,7 +160,7 @@ def lookup_worklist(
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
     """Number the new and then the renamed stops for a lookup, in batches, and write them as a CSV key list."""
-    found = changes.stop_changes(read_series(spark, data_dir, run_date).current_pairs(["name"]))
+    found = changes.stop_changes(read_recent(spark, data_dir, run_date).current_pairs(["name"]))
     worklist = changes.numbered_worklist(found)
     export(in_order(worklist, "position").select("code"), f"{output_folder(spark, output_dir)}/worklist", "csv")
     return worklist.withColumn("batch_no", F.ceil(F.col("position") / batch_size))
@@ -116,7 +170,7 @@ def limited_worklist(
     spark: SparkSession, data_dir: str, *, run_date: date | None = None, limit: int | None = WORKLIST_LIMIT
 ) -> DataFrame:
     """Take the first ``limit`` keys of the worklist and count those left out. Zero or less means no limit."""
-    found = changes.stop_changes(read_series(spark, data_dir, run_date).current_pairs(["name"]))
+    found = changes.stop_changes(read_recent(spark, data_dir, run_date).current_pairs(["name"]))
     candidates, candidate_count = stage_counted(changes.worth_a_lookup(found).select("code", "change_type"))
     left_out = max(0, candidate_count - limit) if is_limit(limit) else 0
     return changes.numbered_worklist(candidates, limit).withColumns(
@@ -124,7 +178,23 @@ def limited_worklist(
     )
 
 
-def _check_stored(series: SnapshotSeries, day: date | None) -> None:
+def _current_pairs(
+    spark: SparkSession, data_dir: str, run_date: date | None, store_dir: str | None, baseline: date | None = None
+) -> tuple[DataFrame, list[date]]:
+    """The current stops paired with those of the date before or of ``baseline``, and the current date, if any."""
+    rows = read_table(spark, data_dir, "stop_snapshots")
+    dates = latest_dates(spark, data_dir, "stop_snapshots", run_date)
+    day = next(dates, None)
+    _check_stored(baseline, chain([day], dates))
+    previous_date, days = baseline or next(dates, None), [day] if day else []
+    if not store_dir:
+        return pair_listings(on_dates(rows, [previous_date]), on_dates(rows, days), previous_date, day), days
+    store = StopStore(spark, store_dir)
+    store.refresh(rows, [previous_date, day])
+    return store.pairs(previous_date, day), days
+
+
+def _check_stored(day: date | None, stored: Iterable[date]) -> None:
     """A missing baseline would make every stop look new."""
-    if day and day not in series.calendar.dates:
+    if day and day not in stored:
         raise ValueError(f"There is no snapshot of {day}.")

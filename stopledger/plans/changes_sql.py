@@ -15,6 +15,13 @@ CHANGE_HISTORY = f"WITH {LISTINGS} SELECT * EXCLUDE (raw_code, bare_street) FROM
 
 MULTI_COLUMN_DIFF = f"WITH {LISTINGS} SELECT * FROM delta"
 
+STORE_STOPS = f"WITH {LISTINGS} SELECT snapshot_date, code, row_id, name, street, lat, lon FROM stops"
+
+# A store changes how the stops are paired, and nothing about the rows.
+BUCKETED_SNAPSHOT_DIFF = SNAPSHOT_DIFF
+BUCKETED_MULTI_COLUMN_DIFF = MULTI_COLUMN_DIFF
+BUCKETED_CHANGE_HISTORY = CHANGE_HISTORY
+
 CHANGED_ATTRIBUTE = f"""
 WITH {LISTINGS}
 SELECT code, o.bare_name AS old_value, n.bare_name AS new_value FROM pairs WHERE {IS_CURRENT} AND is_renamed"""

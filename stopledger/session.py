@@ -9,6 +9,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joins of bucketed folders need no sort, and no shuffle either once one of them has outgrown the other's buckets.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.bucketing.coalesceBucketsInJoin.enabled": "true",
     # Waves and micro-batches repeat plans with more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression doubles the calls that it takes to build a plan.
