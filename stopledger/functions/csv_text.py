@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stopledger.functions import ColumnOrName
+from stopledger.functions import ColumnOrName, as_column
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -14,6 +14,9 @@ BYTE_ORDER_MARK = "\ufeff"
 FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?=[^\n]))*+'
 LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
 RECORD = rf"{LINE_WITHOUT_QUOTES}|{FIELD}(?:,{FIELD})*+"
+# Only at the start of a field, or right after a closing one, does a quote open anything.
+QUOTED_PARTS = r'(?:"[^"]*+")*+'
+LINE_WITH_OPEN_QUOTE = rf'\A(?:{QUOTED_PARTS}(?!")[^,]*+,)*+{QUOTED_PARTS}"'
 
 
 def csv_records(content: ColumnOrName) -> Column:
@@ -37,3 +40,19 @@ def csv_value(field: Column) -> Column:
     """What a field says; null if it is empty, with or without quotes."""
     inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a line ends inside a quoted field, so that its record goes on in the next line."""
+    from_field_start = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return F.when(line.contains('"'), from_field_start.rlike(LINE_WITH_OPEN_QUOTE)).otherwise(begins_in_quotes)
+
+
+def csv_record(*values: ColumnOrName) -> Column:
+    """The values as one record, in quotes only where they need them. Null is an empty field."""
+
+    def field(text: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+    return F.concat_ws(",", *(field(as_column(value).cast("string")) for value in values))

@@ -12,6 +12,7 @@ from stopledger.operators.calendar import Calendar, on_dates
 from stopledger.operators.downloads import COMPLETE, Downloads, assessed
 from stopledger.sinks.files import save
 from stopledger.sinks.partitioned import save_by_date
+from stopledger.sources.split_files import read_split_csv
 from stopledger.sources.tables import read_table
 from stopledger.workspace import output_folder, stage
 
@@ -53,21 +54,28 @@ def download_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_snapshot_files(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, prefix: str = SNAPSHOT_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    prefix: str = SNAPSHOT_PREFIX,
+    input_path: str | None = None,
 ) -> DataFrame:
     """Load the CSV listings ``<prefix>_DDMMYYYY.csv`` into a table by date, with every text exactly as written.
 
-    Files that lack a column and records with too few or too many fields are quarantined with a reason.
+    They are those in ``csv_files``, or those of any size under ``input_path``, each read by many tasks. Files that
+    lack a column and records with too few or too many fields are quarantined with a reason.
     """
     folder = output_folder(spark, output_dir)
-    listings = csv_files.snapshot_files(read_table(spark, data_dir, "csv_files"), prefix)
+    if input_path:
+        files, cut = read_split_csv(spark, input_path, f"{prefix}_*.csv")
+    else:
+        files, cut = read_table(spark, data_dir, "csv_files"), None
+    listings = csv_files.snapshot_files(files, prefix)
     columns = ["file_path", "record_no", "snapshot_date", *csv_files.SNAPSHOT_COLUMNS]
     record = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
-    records = stage(csv_files.listing_records(listings).select(*columns, "reason", record))
-
-    ragged = records.where(F.col("reason").isNotNull()).select("file_path", "record_no", "reason", "record")
-    unusable = csv_files.rejected_files(listings, csv_files.SNAPSHOT_COLUMNS)
-    save(ragged.unionByName(unusable, allowMissingColumns=True).hint("rebalance"), f"{folder}/quarantine/csv_files")
+    records = stage(csv_files.listing_records(listings, cut).select(*columns, "reason", record))
+    save(csv_files.quarantined(listings, records), f"{folder}/quarantine/csv_files")
 
     accepted = records.where(F.col("reason").isNull()).select(*columns)
     return save_by_date(accepted, f"{folder}/imported_snapshots", Calendar.of(listings).dates)

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopledger.functions.file_names import SNAPSHOT_PREFIX
 from stopledger.operators import csv_files
-from stopledger.sources.files import read_files, read_snapshot_csvs
+from stopledger.sinks.files import save
+from stopledger.sources.files import read_files
+from stopledger.sources.split_files import read_split_csv
 from stopledger.sources.tables import read_table, table_path
+from stopledger.workspace import stage
 
 
 def load_listings(
@@ -18,14 +21,18 @@ def load_listings(
 ) -> DataFrame:
     """Load the CSV files under a folder as ``csv_files``, their listings as ``stop_snapshots``, and count by date.
 
-    That takes files of up to 2 GB and any order of columns. ``large_files`` streams listings of any size instead,
-    which must be well-formed, and writes no ``csv_files``. Raw data is never overwritten: the tables must be new.
+    That takes files of up to 2 GB. With ``large_files``, many tasks read each listing, whatever its size, and no
+    ``csv_files`` is written. Either way, unusable files and records go to ``quarantine/csv_files`` with a reason.
+    Raw data is never overwritten: the tables must be new.
     """
     if large_files:
-        records = read_snapshot_csvs(spark, input_path, snapshot_prefix)
+        files, cut = read_split_csv(spark, input_path, f"{snapshot_prefix}_*.csv")
     else:
-        files = read_files(spark, input_path, "*.csv")
+        files, cut = read_files(spark, input_path, "*.csv"), None
         files.write.parquet(table_path(data_dir, "csv_files"))
-        records = csv_files.listing_records(csv_files.snapshot_files(files, snapshot_prefix)).where("reason IS NULL")
-    csv_files.snapshot_rows(records).write.parquet(table_path(data_dir, "stop_snapshots"), partitionBy="snapshot_date")
+    listings = csv_files.snapshot_files(files, snapshot_prefix)
+    records = stage(csv_files.listing_records(listings, cut))
+    rows = csv_files.snapshot_rows(records.where("reason IS NULL"))
+    rows.write.parquet(table_path(data_dir, "stop_snapshots"), partitionBy="snapshot_date")
+    save(csv_files.quarantined(listings, records), f"{data_dir}/quarantine/csv_files")
     return read_table(spark, data_dir, "stop_snapshots").groupBy("snapshot_date").count()

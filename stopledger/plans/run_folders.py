@@ -1,6 +1,7 @@
 """Jobs on the files that lookup runs leave behind: results, checkpoints, states, logs and kept pages.
 
-They take the table ``run_files``, or with ``input_path`` the files under a folder whose paths have a run's stamp.
+They take the table ``run_files``, or with ``input_path`` the files under a folder whose paths tell their run.
+There, each log and CSV file is read by as many tasks as its size calls for.
 """
 
 from functools import reduce
@@ -16,7 +17,7 @@ from stopledger.operators.run_files import CHECKPOINT, LOG, LOG_PREFIX, PAGE, RE
 from stopledger.operators.skew import join_spread
 from stopledger.sinks.keyed import KeyedTable
 from stopledger.sinks.partitioned import PartitionedTable
-from stopledger.sources.files import read_files
+from stopledger.sources.run_folder import RunFolder, RunTable
 from stopledger.sources.tables import SCHEMAS, read_table
 from stopledger.workspace import output_folder, stage
 
@@ -58,20 +59,20 @@ def load_files(
         name: PartitionedTable(spark, f"{folder}/{name}", f"{fields}, file_path string, load_no int", "load_no")
         for name, fields in LOADED_FIELDS.items()
     }
-    files, earlier_loads = given.withColumn("digest", F.md5("content")), tables["loaded_files"].finished()
+    files, earlier_loads = given.files, tables["loaded_files"].finished()
     if earlier_loads:
         files = _without_loaded(files, tables)
 
     def next_id(name: str, column: str) -> int:
         return 1 + (tables[name].read(earlier_loads).agg(F.max(column)).first()[0] or 0 if earlier_loads else 0)
 
-    records = stage(run_files.saved_records(files.drop("digest")))
+    records = stage(run_files.saved_records(files.drop("digest"), given.records))
     page_id = F.monotonically_increasing_id() + next_id("stop_pages.parquet", "page_id")
     contents = {
         "lookup_results.parquet": run_files.results(records, next_id("lookup_results.parquet", "result_id")),
         "checkpoint_rows.parquet": run_files.sound(records, CHECKPOINT),
         "progress_files.parquet": run_files.states(files),
-        "run_logs.parquet": run_files.log_lines(files),
+        "run_logs.parquet": run_files.log_lines(files, given.lines),
         "stop_pages.parquet": run_files.pages(files).withColumn("page_id", page_id),
         "quarantine/run_files": run_files.rejections(files, records).hint("rebalance"),
         "reports/stray_run_files": files.where(F.col("kind").isNull()),
@@ -80,7 +81,7 @@ def load_files(
     for name, rows in contents.items():
         tables[name].replace(rows, [max(earlier_loads, default=0) + 1])
     loaded = _loaded_rows({name: table.read() for name, table in tables.items()})
-    return join_spread(loaded, given.select("file_path"), ["file_path"], "left_semi") if earlier_loads else loaded
+    return join_spread(loaded, given.files.select("file_path"), ["file_path"], "left_semi") if earlier_loads else loaded
 
 
 def reextract_kept_pages(
@@ -99,19 +100,24 @@ def reextract_kept_pages(
     ``lookups/listed_stops/run-1``; its results, which have no lines, are stored as those of ``run_id``.
     """
     if lookup_dir:
-        origin = {"file_path": F.lit(lookup_dir), "line_no": F.lit(None).cast("int"), "run_id": F.lit(run_id).cast("bigint")}
+        origin = {
+            "file_path": F.lit(lookup_dir),
+            "line_no": F.lit(None).cast("int"),
+            "run_id": F.lit(run_id).cast("bigint"),
+        }
         results, pages = (table(spark, lookup_dir).read().withColumns(origin) for table in (saved_results, kept_pages))
     else:
-        files = _files(spark, data_dir, input_path)
-        results, pages = stage(run_files.sound(run_files.saved_records(files), RESULTS)), run_files.pages(files)
+        given = _files(spark, data_dir, input_path)
+        results = stage(run_files.sound(run_files.saved_records(given.files, given.records), RESULTS))
+        pages = run_files.pages(given.files.drop("digest"))
     stored = KeyedTable(spark, f"{output_folder(spark, output_dir)}/repaired_results", REPAIRED_FIELDS, ["run_id"])
     return stored.upsert(repaired(results, pages))
 
 
-def _files(spark: SparkSession, data_dir: str, input_path: str | None, *prefixes: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str, input_path: str | None, *prefixes: str) -> RunFolder | RunTable:
     if input_path:
-        return run_files.with_kind(run_files.with_stamped_run(read_files(spark, input_path)), *prefixes)
-    return run_files.with_kind(read_table(spark, data_dir, "run_files"), *prefixes)
+        return RunFolder(spark, input_path, *prefixes)
+    return RunTable(read_table(spark, data_dir, "run_files"), *prefixes)
 
 
 def _without_loaded(files: DataFrame, tables: dict[str, PartitionedTable]) -> DataFrame:

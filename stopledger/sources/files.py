@@ -1,15 +1,10 @@
-"""Folders of plain files."""
+"""Folders of plain files. Spark's readers skip those of no bytes, and those whose names start with ``_`` or ``.``."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.functions.file_names import SNAPSHOT_PREFIX, snapshot_file_time
-from stopledger.functions.times import day_of
-
-LISTING_FIELDS = "code string, name string, street string, lat double, lon double"
-
 # Reading what ``sinks.files`` writes, or any other RFC 4180 file: quotes are doubled and may enclose line breaks.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
@@ -19,31 +14,20 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], schema: str) -> Dat
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def read_snapshot_csvs(spark: SparkSession, folder: str, prefix: str = SNAPSHOT_PREFIX) -> DataFrame:
-    """The listings ``<prefix>_DDMMYYYY.csv`` under a folder, each row with the ``snapshot_date`` of its file.
-
-    Rows also get ``file_path``, ``modified_at`` and a ``record_no`` that grows within a file. This streams through
-    files of any size, but needs their columns in the usual order and fails on a bad record.
-    """
-    reader = spark.read.schema(LISTING_FIELDS).options(**CSV_OPTIONS)
-    rows = reader.csv(folder, pathGlobFilter=f"{prefix}_{'[0-9]' * 8}.csv", recursiveFileLookup=True)
-    origin = {
-        "snapshot_date": day_of(snapshot_file_time("_metadata.file_name", prefix)),
-        "file_path": F.col("_metadata.file_path"),
-        "modified_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
-        "record_no": F.monotonically_increasing_id(),
-    }
-    return rows.withColumns(origin).where(F.col("snapshot_date").isNotNull())
+def list_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
+    """``file_path``, ``modified_at`` and ``size`` of the files under a folder, none of which is opened."""
+    return _files(spark, folder, name_pattern, F.col("length").alias("size"))
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
     """The files under a folder, one row each, like ``csv_files``.
 
-    A file may have up to 2 GB. Bytes that aren't UTF-8 become U+FFFD.
+    A file may have up to 2 GB; ``split_files`` reads larger ones. Bytes that aren't UTF-8 become U+FFFD.
     """
+    return _files(spark, folder, name_pattern, F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+
+def _files(spark: SparkSession, folder: str, name_pattern: str, detail: Column) -> DataFrame:
     files = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=True).load(folder)
-    return files.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
+    return files.select(F.col("path").alias("file_path"), modified_at, detail)
