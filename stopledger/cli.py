@@ -12,6 +12,7 @@ from stopledger.operators.lookups import Site
 from stopledger.plans.live import website_at
 from stopledger.session import build_session
 from stopledger.sinks.files import writer
+from stopledger.stopping import Stopped
 
 # How the options that aren't plain numbers or texts are read, and what the help calls their values.
 OPTION_TYPES = {date: (date.fromisoformat, "YYYY-MM-DD"), Site: (website_at, "URL")}
@@ -23,7 +24,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, master, save_to, file_format, rows_shown = map(options.pop, ("job", "master", "save_to", "format", "show"))
     logging.basicConfig(format="%(asctime)s - %(name)s - %(levelname)s - %(message)s")
     logging.getLogger("stopledger").setLevel(options.pop("log_level"))
-    result = job(build_session(master), **options)
+    try:
+        result = job(build_session(master), **options)
+    except Stopped as stop:
+        logging.getLogger("stopledger").warning("%s Run the job again with the same --output-dir to go on.", stop)
+        raise SystemExit(128 + stop.signal_number) from None
     if save_to:
         writer(result, file_format).save(save_to)
     else:

@@ -131,6 +131,12 @@ def dropdown_options(found: DataFrame, code_width: int = CODE_WIDTH) -> DataFram
     )
 
 
+def spread_for_reading(pages: DataFrame, table: DataFrame) -> DataFrame:
+    """Pages of a stored table, spread out if all of it compresses into fewer splits than there are cores."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores) if table.rdd.getNumPartitions() < cores else pages
+
+
 def in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow batches cut down, so that a task holds few pages as Python objects at a time."""
     for batch in batches:

@@ -1,14 +1,15 @@
 """Looking up keys on the website in waves that are saved as they finish.
 
 Asking the website is a side effect, which lazy evaluation would repeat for every action. So each wave is written
-before anything reads it, and a run that is started again in the same folder asks only for what is missing.
+before anything reads it, and a run that is started again in the same folder asks only for what is missing. A run
+that ends early also leaves a state and a checkpoint, from which it can be finished anywhere.
 """
 
 import json
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import count
 from typing import Protocol
@@ -20,8 +21,11 @@ from stopledger.folders import Folder
 from stopledger.functions.codes import CODE_WIDTH
 from stopledger.operators.extraction import RECORD_COLUMNS, RECORD_FIELDS, with_record
 from stopledger.operators.skew import join_spread
+from stopledger.sinks.drafts import Draft
 from stopledger.sinks.partitioned import FINISHED, PartitionedTable
+from stopledger.sinks.run_states import SUSPENDED, save_states
 from stopledger.sources.tables import SCHEMAS, table_path
+from stopledger.stopping import deferring_stops
 from stopledger.workspace import stage, stage_counted
 
 log = logging.getLogger(__name__)
@@ -38,7 +42,8 @@ class LookupSettings:
     """``workers`` requests run at once, and results are saved after ``batch_size`` keys per worker.
 
     With ``keep_pages`` the fetched pages are saved beside the results. ``last_fallbacks`` fills the gaps that the
-    regular readings leave on irregular pages. Codes are normal at ``code_width``.
+    regular readings leave on irregular pages. Codes are normal at ``code_width``. ``look_up`` sets ``stop_flag`` to a
+    file that appears when tasks should ask for no further key.
     """
 
     workers: int = WORKERS
@@ -46,6 +51,7 @@ class LookupSettings:
     keep_pages: bool = False
     last_fallbacks: bool = False
     code_width: int = CODE_WIDTH
+    stop_flag: str | None = field(default=None, compare=False)
 
     def __post_init__(self) -> None:
         if self.workers < 1 or self.batch_size < 1:
@@ -61,9 +67,9 @@ class Site(Protocol):
     """Something that answers for stop codes: the website itself, or its stored pages."""
 
     def waves(self, keys: DataFrame, key_count: int, settings: LookupSettings) -> Iterator[DataFrame]:
-        """The answers for each ``code``, with ``ANSWER_FIELDS``, in parts that are saved one after the other.
+        """One row for each ``code`` as ``read_answers`` gives it, in parts that are saved one after the other.
 
-        An answer without a ``page_id`` is a miss. Keys that a wave had no time for are asked for again.
+        A row without a ``page_id`` is a miss. Keys that a wave had no time for are asked for again.
         """
 
 
@@ -90,6 +96,14 @@ def kept_pages(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, table_path(folder, "stop_pages"), f"{SCHEMAS['stop_pages']}, wave int", "wave")
 
 
+def read_answers(answers: DataFrame, settings: LookupSettings) -> DataFrame:
+    """Turn rows with ``ANSWER_FIELDS`` into results with their ``page_id``. ``html`` stays only if pages are kept."""
+    if settings.keep_pages:
+        answers = answers.withColumn("page", F.col("html"))
+    results = with_record(answers, settings.last_fallbacks)
+    return results.withColumnsRenamed({"page": "html", "fetched_at": "looked_up_at"})
+
+
 def look_up(
     keys: DataFrame, site: Site, folder: str, settings: LookupSettings, key_count: int | None = None
 ) -> DataFrame:
@@ -97,6 +111,9 @@ def look_up(
 
     After each wave, ``progress.json`` in ``folder`` tells how far the run has come; without keys nothing is asked
     or written. ``keys`` is read several times, so it should be a stored table. A known ``key_count`` spares a job.
+
+    On SIGINT or SIGTERM the run stops between keys, saves what it has and raises ``Stopped``. Then, and after any
+    error, ``suspended/`` in the folder has its state and checkpoint until the run is finished.
     """
     spark, keys = keys.sparkSession, keys.select("code")
     results = saved_results(spark, folder)
@@ -108,14 +125,16 @@ def look_up(
 
     pending, remaining = unanswered() if earlier_waves else (keys, total)
     wave_numbers = count(max(earlier_waves, default=0) + 1)
-    while asked := remaining:
-        for answers in site.waves(pending, asked, settings):
-            remaining -= _save_wave(answers, folder, next(wave_numbers), settings)
-            _note_progress(Folder(spark, folder), total - remaining, total)
-        if remaining == asked:
-            raise RuntimeError(f"The site gave no answer for any of {asked} keys.")
-        if remaining:
-            pending, remaining = unanswered()
+    with _suspended_if_cut_short(keys, folder), deferring_stops(spark) as stop:
+        while asked := remaining:
+            for wave in site.waves(pending, asked, replace(settings, stop_flag=stop.flag)):
+                remaining -= _save_wave(wave, folder, next(wave_numbers), settings)
+                _note_progress(Folder(spark, folder), total - remaining, total)
+                stop.heed()
+            if remaining == asked:
+                raise RuntimeError(f"The site gave no answer for any of {asked} keys.")
+            if remaining:
+                pending, remaining = unanswered()
 
     saved = results.read().drop("wave")
     return saved.join(keys, "code", "left_semi") if earlier_waves else saved
@@ -129,15 +148,35 @@ def with_lookup(rows: DataFrame, site: Site, folder: str, settings: LookupSettin
     return join_spread(rows, results, ["code"], "inner").select(*rows.columns, *RECORD_COLUMNS)
 
 
-def _save_wave(answers: DataFrame, folder: str, wave: int, settings: LookupSettings) -> int:
-    """Save one result per key and count them. Pages that were delivered twice are told apart only by their records."""
-    spark, saved = answers.sparkSession, Observation()
+@contextmanager
+def _suspended_if_cut_short(keys: DataFrame, folder: str) -> Iterator[None]:
+    """The waves alone let the same job go on, so a failure to write the state must not hide why the run ended."""
+    try:
+        yield
+    except BaseException:
+        try:
+            log.warning("The run's state is saved in %s", _save_state(keys, folder))
+        except Exception:
+            log.exception("The run's state could not be saved")
+        raise
+    Draft(keys.sparkSession, folder).retire(SUSPENDED)
+
+
+def _save_state(keys: DataFrame, folder: str) -> str:
+    """Completed codes are listed in the order of their waves. The run is named after the time."""
+    worklist, now = keys.join(saved_results(keys.sparkSession, folder).read(), "code", "left"), datetime.now(UTC)
+    listing = {"run_id": F.lit(int(f"{now:%Y%m%d%H%M%S}")), "is_completed": F.col("wave").isNotNull()}
+    return save_states(stage(worklist.withColumns(listing).withColumnRenamed("wave", "order")), folder, now)
+
+
+def _save_wave(results: DataFrame, folder: str, wave: int, settings: LookupSettings) -> int:
+    """Save the results, and on request their pages, and count them."""
+    spark, saved = results.sparkSession, Observation()
     if settings.keep_pages:
-        answers = stage(answers)
-        kept_pages(spark, folder).replace(answers.dropna(subset="page_id"), [wave])
-    records = with_record(answers.drop("page_id"), settings.last_fallbacks).distinct()
-    records = records.withColumnRenamed("fetched_at", "looked_up_at").observe(saved, F.count("code").alias("keys"))
-    saved_results(spark, folder).replace(records, [wave])
+        results = stage(results)
+        pages = results.dropna(subset="page_id").withColumnRenamed("looked_up_at", "fetched_at")
+        kept_pages(spark, folder).replace(pages, [wave])
+    saved_results(spark, folder).replace(results.observe(saved, F.count("code").alias("keys")), [wave])
     return saved.get["keys"]
 
 

@@ -86,6 +86,5 @@ def archive_pages(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored pages, spread out if they compress into fewer splits than there are cores to scan them."""
-    pages, cores = read_table(spark, data_dir, "stop_pages"), spark.sparkContext.defaultParallelism
-    return pages.repartition(cores) if pages.rdd.getNumPartitions() < cores else pages
+    pages = read_table(spark, data_dir, "stop_pages")
+    return extraction.spread_for_reading(pages, pages)

@@ -298,6 +298,27 @@ def resume_lookups(data_dir):
     ]
 
 
+@expected_rows
+def suspend_and_resume_lookups(data_dir):
+    look_up, worklists, expected = by_hand.website(data_dir), defaultdict(dict), []
+    for request in sorted(table_rows(data_dir, "lookup_requests"), key=lambda row: row["request_id"]):
+        if code := normal(request["code"]):
+            worklists[request["run_id"]][code] = None
+    for result in sorted(table_rows(data_dir, "lookup_results"), key=lambda row: row["result_id"]):
+        if (code := normal(result["code"])) in worklists.get(result["run_id"], ()):
+            filled = {name: None if value == "" else value for name, value in result.items()}
+            worklists[result["run_id"]][code] = filled | {"code": code}
+    for run_id, results in worklists.items():
+        lists = {
+            "completed": sorted(filter(None, results.values()), key=lambda row: row["result_id"]),
+            "remaining": [look_up(code) | {"code": code} for code in results if not results[code]],
+        }
+        for listed_as, rows in lists.items():
+            state = {"run_id": run_id, "listed_as": listed_as, "total": len(results)}
+            expected += [row | state | {"position": position} for position, row in enumerate(rows, 1)]
+    return expected
+
+
 @expected_rows
 def retry_failed_lookups(data_dir):
     look_up, attempts = by_hand.website(data_dir), defaultdict(list)

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from stopledger.jobs import TABLE_JOBS
-from stopledger.operators import lookups as lookup_runs
 from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import change_set
 from stopledger.plans import changes, ingest, lookups, monitoring, pages, reconcile, results, run_folders
@@ -58,17 +57,14 @@ def test_pages_in_enough_files_are_scanned_once_where_they_lie(spark, small_dir,
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan.partition("MapInArrow")[2]
 
 
-def test_stored_lookups_read_the_pages_once_in_several_tasks_and_shuffle_none(spark, data_root, monkeypatch):
-    tasks, with_record = [], lookup_runs.with_record
-    monkeypatch.setattr(lookup_runs, "with_record", lambda wave, *options: tasks.append(wave.rdd.getNumPartitions()) or with_record(wave, *options))
+def test_stored_lookups_read_the_pages_once_for_all_waves_and_store_none(spark, data_root, monkeypatch):
     written = record_written_plans(monkeypatch)
     with setting(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         lookups.lookup_listed_stops(spark, str(data_root / "sf0.01"))
     steps = "\n".join(written).split("\n")
     assert sum("html" in step and "stop_pages.parquet" in step for step in steps) == 1
     assert not any("html" in step and re.search("Aggregate|Sort", step) for step in steps)
-    (copying,) = (plan for plan in written if "html" in plan and "MapInArrow" not in plan)
-    assert "Exchange hash" not in copying and len(tasks) == 2 and tasks[-1] > 1
+    assert len(written) == 4 and not any("html" in plan.partition("MapInArrow")[0] for plan in written)
 
 
 @pytest.mark.parametrize("job", [changes.change_history, reconcile.reconcile_delta, run_folders.reextract_kept_pages])
