@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from stopledger.functions.times import display_date
 from stopledger.operators import logs
 from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.changes import change_counts, stop_changes
-from stopledger.operators.corrections import SECONDARY, dated_lookups, gives_a_name
+from stopledger.operators.corrections import dated_lookups, gives_a_name
 from stopledger.operators.diff import REMOVED
 from stopledger.operators.snapshots import SnapshotSeries, with_normal_code
 
@@ -25,7 +24,8 @@ def statistics(series: SnapshotSeries, results: DataFrame, days: Sequence[date])
     """
     keys = ["code", "snapshot_date"]
     confirmed = on_dates(dated_lookups(results, series.calendar), days).select(*keys, F.lit(True).alias("confirmed"))
-    changes = stop_changes(series.pairs_on(days, ["name"], copies=F.count("*"))).join(confirmed.distinct(), keys, "left")
+    changes = stop_changes(series.pairs_on(days, ["name"], copies=F.count("*")))
+    changes = changes.join(confirmed.distinct(), keys, "left")
     listed = on_dates(series.rows, days).groupBy("snapshot_date").agg(F.count("*").alias("listed_rows"))
     is_corrected = F.col("confirmed") & (F.col("change_type") != REMOVED)
     counts = Calendar(days).totals(
@@ -36,21 +36,19 @@ def statistics(series: SnapshotSeries, results: DataFrame, days: Sequence[date])
         total_rows=total("listed_rows"),
         secondary_rows=total(F.when(is_corrected, F.col("copies"))),
     )
-    return _with_rates(counts)
-
-
-def statistics_of_run(changes: DataFrame, results: DataFrame, corrected: DataFrame, day: date) -> DataFrame:
-    """The ``statistics`` of one run from what it wrote, with its ``lookup_successes``."""
-    parts = changes.select("change_type"), results.select("success", "bus_description"), corrected.select("name_source")
-    counts = change_counts() | {
-        "total_changes": F.count("change_type"),
-        "lookup_successes": F.count_if("success"),
-        "corrected_stops": F.count("bus_description"),
-        "total_rows": F.count("name_source"),
-        "secondary_rows": F.count_if(F.col("name_source") == SECONDARY),
-    }
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return _with_rates(together.agg(date_literal(day).alias("snapshot_date"), *named(counts)))
+    return with_rates(counts)
+
+
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Complete a run's counts to its ``statistics``."""
+    return counts.withColumns(
+        {
+            "primary_rows": F.col("total_rows") - F.col("secondary_rows"),
+            "correction_pct": percent("secondary_rows", "total_rows"),
+            "efficiency_pct": percent("corrected_stops", F.col("new_stops") + F.col("renamed_stops")),
+            "processed_pct": percent("total_changes", "total_rows"),
+        }
+    )
 
 
 def dashboard(
@@ -70,17 +68,6 @@ def dashboard(
     return _current_totals(series, results).where(F.col("rows") > 0).select(*named(headline))
 
 
-def _with_rates(counts: DataFrame) -> DataFrame:
-    return counts.withColumns(
-        {
-            "primary_rows": F.col("total_rows") - F.col("secondary_rows"),
-            "correction_pct": percent("secondary_rows", "total_rows"),
-            "efficiency_pct": percent("corrected_stops", F.col("new_stops") + F.col("renamed_stops")),
-            "processed_pct": percent("total_changes", "total_rows"),
-        }
-    )
-
-
 def _current_totals(series: SnapshotSeries, results: DataFrame) -> DataFrame:
     """The last date's rows and the lookups made since, counted per code in one shuffle and then added up."""
     last = series.calendar.last

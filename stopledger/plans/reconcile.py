@@ -1,4 +1,8 @@
-"""End-to-end jobs that turn listings into the published register."""
+"""End-to-end jobs that turn listings into the published register.
+
+All that a job publishes takes effect at one commit point: after a failure everything is as it was. With
+``export_path``, the newest register is also kept as that one plain CSV file.
+"""
 
 import logging
 import re
@@ -10,13 +14,20 @@ from pyspark.sql import functions as F
 
 from stopledger.operators.calendar import Calendar, date_literal, on_dates
 from stopledger.operators.changes import change_counts, change_set, in_change_order, worth_a_lookup
-from stopledger.operators.corrections import SECONDARY, corrections_by_run, latest_lookups, overlay
+from stopledger.operators.corrections import SECONDARY, corrections_by_run, lookups_for, overlay
 from stopledger.operators.downloads import Downloads, assessed
 from stopledger.operators.lookups import BATCH_SIZE, LookupSettings, Site, resumable_run, with_lookup
-from stopledger.plans.inputs import calendar_of, read_series, site_or_stored
+from stopledger.plans.inputs import latest_dates, read_recent, read_series, site_or_stored
 from stopledger.plans.run import WORKERS, Register, Run
+from stopledger.sinks.commits import committing, finish_interrupted
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
-from stopledger.sinks.publication import PUBLISHED_COLUMNS, PUBLISHED_FIELDS, VERSION_FIELDS, Publication
+from stopledger.sinks.publication import (
+    PUBLISHED_COLUMNS,
+    PUBLISHED_FIELDS,
+    VERSION_FIELDS,
+    Publication,
+    export_register,
+)
 from stopledger.sources.tables import no_rows, read_table
 from stopledger.workspace import output_folder, stage
 
@@ -42,6 +53,7 @@ def reconcile_stops(
     keep_pages: bool = False,
     last_fallbacks: bool = False,
     as_csv: bool = False,
+    export_path: str | None = None,
     carry_forward: bool = False,
 ) -> DataFrame:
     """The scheduled run: store the day's download, look up new and renamed stops and publish the corrected table.
@@ -56,8 +68,8 @@ def reconcile_stops(
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
     settings = LookupSettings(workers, batch_size, keep_pages, last_fallbacks)
-    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv), day, settings, limit)
-    return run.reconcile_names(listing, carry_forward).corrected.select(*PUBLISHED_COLUMNS)
+    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv, export_path), day, settings, limit)
+    return run.reconcile_names(listing, carry_forward).select(*PUBLISHED_COLUMNS)
 
 
 def reconcile_delta(
@@ -73,6 +85,7 @@ def reconcile_delta(
     keep_pages: bool = False,
     last_fallbacks: bool = False,
     as_csv: bool = False,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Like ``reconcile_stops``, but a change in any column earns a lookup, and the corrected delta is written too."""
     download = _complete_download(spark, data_dir, run_date)
@@ -80,8 +93,8 @@ def reconcile_delta(
         return no_rows(spark, VERSION_FIELDS).select(*PUBLISHED_COLUMNS)
     day, listing = download
     settings = LookupSettings(workers, batch_size, keep_pages, last_fallbacks)
-    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv), day, settings, limit)
-    return run.reconcile_delta(listing).corrected.select(*PUBLISHED_COLUMNS)
+    run = Run(Register.at(spark, data_dir, output_dir, site, as_csv, export_path), day, settings, limit)
+    return run.reconcile_delta(listing).select(*PUBLISHED_COLUMNS)
 
 
 def reconcile_first_run(
@@ -96,15 +109,17 @@ def reconcile_first_run(
     keep_pages: bool = False,
     last_fallbacks: bool = False,
     as_csv: bool = False,
+    export_path: str | None = None,
 ) -> DataFrame:
     """The initial load: run on the earliest stored listing, which has no predecessor, so every stop is looked up."""
-    register = Register.at(spark, data_dir, output_dir, site, as_csv)
-    day = register.history.calendar.first
+    register = Register.at(spark, data_dir, output_dir, site, as_csv, export_path)
+    series = read_series(spark, data_dir)
+    day = series.calendar.first
     if day is None:
         log.warning("There is no stored listing: nothing is published")
         return no_rows(spark, VERSION_FIELDS).drop("version")
     run = Run(register, day, LookupSettings(workers, batch_size, keep_pages, last_fallbacks), limit)
-    return run.reconcile_names(register.history.rows_on(day)).corrected
+    return run.reconcile_names(series.rows_on(day))
 
 
 def reconcile_backfill(
@@ -116,30 +131,43 @@ def reconcile_backfill(
     workers: int = WORKERS,
     batch_size: int = BATCH_SIZE,
     dates_per_step: int = BACKFILL_DATES_PER_STEP,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Reconcile and publish every stored date, and report each date's changes, corrections and ``run_path``.
 
     Dates are done several at a time, sharing their scans and shuffles, and a code is looked up once for all of
-    them. A date's report is written last and marks it as finished, so a restart skips it. Answers are kept only
-    until the backfill has ended: the next one asks afresh.
+    them. Their changes, versions and reports take effect together, and a restart skips the dates that have a report.
+    Answers are kept only until the backfill has ended: the next one asks afresh.
     """
     series, folder = read_series(spark, data_dir), output_folder(spark, output_dir)
     site, settings = site_or_stored(spark, data_dir, site), LookupSettings(workers, batch_size)
-    publication = Publication(spark, f"{folder}/published")
+    publication = Publication(spark, f"{folder}/published", export_path=export_path)
     reports = PartitionedTable(spark, f"{folder}/backfill", BACKFILL_FIELDS, "snapshot_date")
 
-    with resumable_run(spark, f"{folder}/lookups/backfill") as lookup_folder:
-        for days in _in_steps(_unfinished_dates(series.calendar, reports), dates_per_step):
-            changes = save_by_date(in_change_order(change_set(series.pairs_on(days))), f"{folder}/changes", days)
+    def reconcile(days: Sequence[date], lookup_folder: str) -> None:
+        with committing(spark, folder) as commit:
+            changes = in_change_order(change_set(series.pairs_on(days)))
+            changes = save_by_date(changes, f"{folder}/changes", days, commit)
             wanted = worth_a_lookup(changes).select("code", "snapshot_date")
             names = stage(with_lookup(wanted, site, lookup_folder, settings).select(*wanted.columns, "bus_description"))
-            published = publication.publish_dates(overlay(on_dates(series.rows, days), names, wanted.columns), days)
-            reports.replace(_backfill_report(changes, published, series.calendar, days), days)
+            corrected = overlay(on_dates(series.rows, days), names, wanted.columns)
+            published = publication.draft_dates(corrected, days, commit)
+            reports.draft(_backfill_report(changes, published, series.calendar, days), days, commit)
+
+    finish_interrupted(spark, folder)
+    with resumable_run(spark, f"{folder}/lookups/backfill") as lookup_folder:
+        for step in Calendar(_unfinished_dates(series.calendar, reports)).in_steps(dates_per_step):
+            reconcile(step, lookup_folder)
     return reports.read(series.calendar.dates)
 
 
 def publish_versions(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, only_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    only_date: date | None = None,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Publish every stored date, or ``only_date``, corrected by the lookups that were saved at the time.
 
@@ -149,29 +177,41 @@ def publish_versions(
     days = series.calendar.only(only_date)
     corrections = stage(corrections_by_run(series, read_table(spark, data_dir, "lookup_results"), days))
     corrected = overlay(on_dates(series.rows, days), corrections, ["code", "snapshot_date"])
-    published = Publication(spark, f"{output_folder(spark, output_dir)}/published").publish_dates(corrected, days)
-    return published.withColumn("is_latest", F.col("snapshot_date") == date_literal(series.calendar.last))
+    folder = output_folder(spark, output_dir)
+    publication = Publication(spark, f"{folder}/published", export_path=export_path)
+    with committing(spark, folder) as commit:
+        publication.draft_dates(corrected, days, commit)
+    is_latest = F.col("snapshot_date") == date_literal(series.calendar.last)
+    return publication.read_dates(days).withColumn("is_latest", is_latest)
 
 
 def publish_register_csv(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, stamp: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    stamp: str | None = None,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Publish the current listing, corrected by all saved lookups, as a stamped CSV edition and then as ``latest``.
 
     The stamp defaults to the snapshot's date and the time. Editions with other stamps stay, and a failed publication
     changes none. Returns the records of both editions as read back; without a listing, nothing is published.
     """
-    series = read_series(spark, data_dir)
+    series, folder = read_recent(spark, data_dir, count=1), output_folder(spark, output_dir)
     if series.calendar.last is None:
         log.warning("There is no stored listing: nothing is published")
         return no_rows(spark, f"edition string, record_no bigint, {PUBLISHED_FIELDS}")
     stamp = stamp or f"{series.calendar.last}_{datetime.now(UTC):%Y%m%d%H%M%S}"
     if not re.fullmatch(r"[\w.-]+", stamp):
         raise ValueError(f"The stamp {stamp!r} can't be part of a folder's name.")
-    register = stage(overlay(series.current_rows(), latest_lookups(read_table(spark, data_dir, "lookup_results"))))
-    editions = Publication(spark, f"{output_folder(spark, output_dir)}/published").editions
-    editions.write(register, stamp)
-    editions.write(register, stamp=None)
+    listing = series.current_rows()
+    register = stage(overlay(listing, lookups_for(listing, read_table(spark, data_dir, "lookup_results"))))
+    editions = Publication(spark, f"{folder}/published").editions
+    with committing(spark, folder) as commit:
+        editions.write(register, stamp, commit)
+        if export_path:
+            export_register(register, export_path, commit)
     return editions.read(stamp)
 
 
@@ -181,7 +221,7 @@ def _complete_download(spark: SparkSession, data_dir: str, run_date: date | None
     The search goes back a day at a time, so the answers of older days are never parsed.
     """
     responses = read_table(spark, data_dir, "api_pages")
-    for day in [run_date] if run_date else reversed(calendar_of(spark, data_dir, "api_pages").dates):
+    for day in [run_date] if run_date else latest_dates(spark, data_dir, "api_pages"):
         downloads = Downloads(assessed(on_dates(responses, [day])))
         if downloads.is_complete:
             return day, downloads.listing(day)
@@ -189,10 +229,6 @@ def _complete_download(spark: SparkSession, data_dir: str, run_date: date | None
     return None
 
 
-def _in_steps(days: Sequence[date], size: int) -> list[Sequence[date]]:
-    return [days[start : start + size] for start in range(0, len(days), size)]
-
-
 def _unfinished_dates(calendar: Calendar, reports: PartitionedTable) -> list[date]:
     """The dates without a report, and those that a late snapshot has since given another predecessor."""
     compared = set(map(tuple, reports.read().select("previous_date", "snapshot_date").collect()))

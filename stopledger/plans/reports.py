@@ -12,6 +12,7 @@ from stopledger.operators import reports
 from stopledger.operators.calendar import Calendar
 from stopledger.operators.changes import change_rank, change_set, stop_changes
 from stopledger.plans.inputs import read_series
+from stopledger.sinks.commits import Commit
 from stopledger.sinks.partitioned import export_by_date
 from stopledger.workspace import output_folder, stage
 
@@ -69,15 +70,18 @@ def street_change_hotspots(spark: SparkSession, data_dir: str, *, size: int = 10
     return reports.busiest_streets(stop_changes(read_series(spark, data_dir).pairs(["name", "street"])), size)
 
 
-def write_report(report: reports.Report, selected: DataFrame, folder: str, days: Sequence[date]) -> None:
+def write_report(
+    report: reports.Report, selected: DataFrame, folder: str, days: Sequence[date], commit: Commit | None = None
+) -> None:
     """Write a report for each of these dates. A large one has several files, whose names follow its order."""
     ordered = report.present(selected.orderBy("snapshot_date", change_rank(), "code"), keep=["snapshot_date"])
-    export_by_date(ordered.withColumnsRenamed(dict(report.headers)), f"{folder}/reports/{report.name}", days, "csv")
+    headed = ordered.withColumnsRenamed(dict(report.headers))
+    export_by_date(headed, f"{folder}/reports/{report.name}", days, "csv", commit)
 
 
-def write_digest(digest: DataFrame, folder: str, days: Sequence[date]) -> None:
+def write_digest(digest: DataFrame, folder: str, days: Sequence[date], commit: Commit | None = None) -> None:
     """Write the digest of each of these dates as text."""
-    export_by_date(reports.digest_text(digest), f"{folder}/reports/digest", days, "text")
+    export_by_date(reports.digest_text(digest), f"{folder}/reports/digest", days, "text", commit)
 
 
 def _publish_report(

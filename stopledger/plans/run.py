@@ -1,72 +1,101 @@
 """The steps of one reconciliation run, from a day's listing to its published version."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property, partial
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stopledger.concurrency import Start, side_by_side
 from stopledger.folders import Folder
+from stopledger.functions import named
 from stopledger.functions.times import time_literal
 from stopledger.operators.calendar import Calendar, date_literal
-from stopledger.operators.changes import change_set, delta, in_change_order, worth_a_lookup
+from stopledger.operators.changes import change_counts, change_rank, change_set, delta, worth_a_lookup
 from stopledger.operators.corrections import SECONDARY, correct_stops, overlay, patch
-from stopledger.operators.diff import NEW, REMOVED
 from stopledger.operators.lookups import LookupSettings, Site, look_up, resumable_run, saved_results
 from stopledger.operators.ranking import is_limit
 from stopledger.operators.snapshots import SnapshotSeries, pair_listings
-from stopledger.plans.inputs import read_series, site_or_stored
+from stopledger.plans.inputs import read_recent, site_or_stored
+from stopledger.sinks.commits import Commit, committing, finish_interrupted
 from stopledger.sinks.partitioned import PartitionedTable, save_by_date
 from stopledger.sinks.publication import Publication
 from stopledger.sinks.run_log import RunLog
 from stopledger.sources.tables import SCHEMAS, no_rows, table_path
-from stopledger.workspace import output_folder, stage_counted
+from stopledger.workspace import output_folder, stage, stage_counted
+
+log = logging.getLogger(__name__)
 
 WORKERS = 4
 
 
 class Register(NamedTuple):
-    """What all runs of a register share: its folder, the listings from before its first run, and the website."""
+    """What all runs of a register share: its folder, the raw tables, the website and the forms it is published in."""
 
+    spark: SparkSession
     folder: str
-    history: SnapshotSeries
+    data_dir: str
     open_site: Callable[[], Site]
-    as_csv: bool = False
+    publication: Publication
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str, output_dir: str | None, site: Site | None, as_csv: bool) -> Self:
-        """The register in ``output_dir``. One that starts from nothing has no stored listings as its history."""
+    def at(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        site: Site | None,
+        as_csv: bool,
+        export_path: str | None = None,
+    ) -> Self:
+        """The register in ``output_dir``, with any interrupted publication finished."""
         folder = output_folder(spark, output_dir)
         if Folder(spark, folder).uri() == Folder(spark, data_dir).uri():
             raise ValueError("output_dir must not be the data folder: the run would write into its raw tables.")
-        if Folder(spark, table_path(data_dir, "stop_snapshots")).exists():
-            history = read_series(spark, data_dir)
-        else:
-            history = SnapshotSeries(no_rows(spark, SCHEMAS["stop_snapshots"]))
-        return cls(folder, history, partial(site_or_stored, spark, data_dir, site), as_csv)
+        finish_interrupted(spark, folder)
+        publication = Publication(spark, f"{folder}/published", as_csv, export_path)
+        return cls(spark, folder, data_dir, partial(site_or_stored, spark, data_dir, site), publication)
+
+    def stored_before(self, day: date) -> SnapshotSeries:
+        """The raw tables' last listing before that day. A register that starts from nothing has none."""
+        if Folder(self.spark, table_path(self.data_dir, "stop_snapshots")).exists():
+            return read_recent(self.spark, self.data_dir, day - timedelta(1), count=1)
+        return SnapshotSeries(no_rows(self.spark, SCHEMAS["stop_snapshots"]), Calendar([]))
 
 
 class Reconciliation(NamedTuple):
-    """What a run wrote, as read back."""
+    """What a run is about to publish, as stored tables, with the ``figures`` that were counted while writing them."""
 
     snapshot: DataFrame
     changes: DataFrame
     results: DataFrame
     corrected: DataFrame
+    figures: dict[str, Any]
+
+
+Deliveries = Callable[[Reconciliation, Commit], Iterable[Callable[[], Any]]]
 
 
 class Run:
-    """A register's run for ``day``. Every step writes its table before the next reads it.
+    """A register's run for ``day``. All its tables take effect at one commit point, or none of them does.
+
+    So only a published run's snapshot is ever a predecessor, and what a failed run found is found again by the next.
+    Writes that no later step reads run side by side with the rest.
 
     The raw snapshot, the lookup results and the log go to the folder's own raw tables, so the other jobs can take
-    it as their data folder. A run compares with the latest earlier snapshot there or in the history. It takes over
+    it as their data folder. A run compares with the latest earlier snapshot there or in the raw tables. It takes over
     the lookups that a stopped run for the same day had saved, but never those of a run that came to its end.
     """
 
+    # These exist while the run is under way.
+    _commit: Commit
+    _start: Start
+    _lookup_folder: str
+
     def __init__(
         self,
         register: Register,
@@ -75,62 +104,80 @@ class Run:
         limit: int | None = None,
         started_at: datetime | None = None,
     ):
-        self._folder, self._history, self._open_site, self._as_csv = register
-        self._spark = self._history.rows.sparkSession
+        self._register, self._spark, self._folder = register, register.spark, register.folder
         self._day, self._settings, self._limit = day, settings, limit
         self._started_at = started_at or datetime.now(UTC)
         self.run_id = int(f"{self._started_at:%Y%m%d%H%M%S%f}") // 1000
         self.stamp = f"{day}_{self.run_id}"
 
         self._snapshots = self._own_table("stop_snapshots", "snapshot_date")
-        self._publication = Publication(self._spark, f"{self._folder}/published")
-        self._log = RunLog(logging.getLogger(__name__))
+        self._log = RunLog(log)
+        self._counted: list[Observation] = []
+        self._key_count = 0
 
     def reconcile_names(
-        self,
-        listing: DataFrame,
-        carry_forward: bool = False,
-        before_publishing: Callable[[Reconciliation], None] | None = None,
-    ) -> Reconciliation:
-        """Look up the new and renamed stops of a listing, and publish it with their names from the website.
+        self, listing: DataFrame, carry_forward: bool = False, deliveries: Deliveries | None = None
+    ) -> DataFrame:
+        """Look up the new and renamed stops of a listing, and publish and return it with their names from the website.
 
         With ``carry_forward``, stops that didn't change keep the corrections published for the previous snapshot.
-        ``before_publishing`` may write more; if it fails, nothing is published.
+        ``deliveries`` gives further writes, which become part of the same commit.
         """
-        with self._running() as lookup_folder:
-            snapshot = self._store(listing)
-            changes, key_count = self._compare(snapshot, lambda pairs: in_change_order(change_set(pairs)), "changes")
-            results = self._look_up(changes, key_count, lookup_folder)
+        with self._running():
+            snapshot, changes = self._compare(listing, change_set)
+            self._start(self._save, changes.orderBy(change_rank(), "code"), "changes")
+            results = self._look_up(changes)
+            recorded = self._start(self._record, results)
             corrections = results.select("code", "bus_description")
             if carry_forward and self.previous_date:
                 corrections = corrections.union(self._earlier_corrections().join(changes, "code", "left_anti"))
-            reconciled = Reconciliation(snapshot, changes, results, overlay(snapshot, corrections))
-            if before_publishing:
-                with self._log.timed("Reporting"):
-                    before_publishing(reconciled)
-            return reconciled._replace(corrected=self._publish(reconciled.corrected))
+            corrected = self._publish(overlay(snapshot, corrections))
+            if deliveries:
+                drafted = Reconciliation(snapshot, changes, recorded.result(), corrected, self._figures())
+                for write in deliveries(drafted, self._commit):
+                    self._start(write)
+        return self._register.publication.read(self.stamp)
 
-    def reconcile_delta(self, listing: DataFrame) -> Reconciliation:
+    def reconcile_delta(self, listing: DataFrame) -> DataFrame:
         """Look up the stops that differ in any column, correct that delta, and publish the listing patched by it."""
-        with self._running() as lookup_folder:
-            snapshot = self._store(listing)
-            changes, key_count = self._compare(snapshot, delta, "delta")
-            results = self._look_up(changes, key_count, lookup_folder)
-            corrected_delta = self._save(correct_stops(changes, results), "corrected_delta")
-            return Reconciliation(snapshot, changes, results, self._publish(patch(snapshot, corrected_delta)))
+        with self._running():
+            snapshot, changes = self._compare(listing, delta)
+            self._start(self._save, changes, "delta")
+            results = self._look_up(changes)
+            self._start(self._record, results)
+            self._publish(patch(snapshot, self._save(correct_stops(changes, results), "corrected_delta")))
+        return self._register.publication.read(self.stamp)
 
-    @cached_property
+    def is_published(self) -> bool:
+        """Whether the run got past its commit point, whatever went wrong afterwards."""
+        finish_interrupted(self._spark, self._folder)
+        return self.stamp in self._register.publication.versions.finished()
+
+    @property
     def previous_date(self) -> date | None:
         """The date of the snapshot to compare with; none on a first run."""
-        return Calendar([*self._history.calendar.dates, *self._snapshots.finished()]).before(self._day)
+        return self._previous.calendar.last
+
+    @cached_property
+    def _previous(self) -> SnapshotSeries:
+        stored = self._register.stored_before(self._day)
+        own_date = Calendar(self._snapshots.finished()).before(self._day)
+        if own_date and own_date >= (stored.calendar.last or own_date):
+            return SnapshotSeries(self._snapshots.read([own_date]), Calendar([own_date]))
+        return stored
 
     @contextmanager
-    def _running(self) -> Iterator[str]:
-        """Log the run, however it ends, and give it the folder for its lookups."""
+    def _running(self) -> Iterator[None]:
+        """Give the steps their commit, their threads and a folder for lookups, and log the run however it ends."""
         self._log.info(f"Run {self.stamp} started")
         try:
-            with resumable_run(self._spark, f"{self._folder}/lookups/{self._day}") as lookup_folder:
-                yield lookup_folder
+            with (
+                resumable_run(self._spark, f"{self._folder}/lookups/{self._day}") as self._lookup_folder,
+                committing(self._spark, self._folder) as self._commit,
+                side_by_side(self._spark) as self._start,
+            ):
+                yield
+            self._log.info(f"Saved the corrected table as version {self.stamp}")
             self._log.info("Run completed successfully")
         except Exception:
             self._log.failure("Run failed")
@@ -138,68 +185,78 @@ class Run:
         finally:
             self._own_table("run_logs", "run_id").replace(self._log.to_frame(self._spark), [self.run_id])
 
-    def _store(self, listing: DataFrame) -> DataFrame:
+    def _compare(
+        self, listing: DataFrame, find_changes: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The listing as the day's snapshot, and its changes. The predecessor is sought while the first is written."""
+        previous = self._start(lambda: self._previous.current_rows())
         arrival = {"snapshot_date": date_literal(self._day), "loaded_at": time_literal(self._started_at)}
         with self._log.timed("Snapshot"):
-            self._snapshots.replace(listing.withColumns(arrival), [self._day])
+            snapshot = self._snapshots.draft(listing.withColumns(arrival), [self._day], self._commit)
         self._log.info(f"Saved the snapshot of {self._day}")
-        return self._snapshots.read([self._day])
 
-    def _compare(
-        self, snapshot: DataFrame, find_changes: Callable[[DataFrame], DataFrame], table: str
-    ) -> tuple[DataFrame, int]:
-        """The saved changes, and how many of them are worth a lookup."""
+        pairs = pair_listings(previous.result(), snapshot, self.previous_date, self._day)
         self._log.info(f"Comparing with {self.previous_date or 'nothing: this is the first run'}")
-        is_own = self.previous_date in self._snapshots.finished()
-        previous = self._snapshots.read([self.previous_date]) if is_own else self._history.rows_on(self.previous_date)
-        found, counted = find_changes(pair_listings(previous, snapshot, self.previous_date, self._day)), Observation()
-        counts = [F.count_if(F.col("change_type") == kind).alias(kind) for kind in (NEW, REMOVED)]
         with self._log.timed("Comparison"):
-            changes = self._save(found.observe(counted, *counts, F.count("change_type").alias("all")), table)
-        new, removed, total = map(counted.get.get, (NEW, REMOVED, "all"))
+            changes = stage(self._counting(find_changes(pairs), total_changes=F.count("code"), **change_counts()))
+        new, removed, total = map(self._figures().get, ("new_stops", "removed_stops", "total_changes"))
         self._log.info(f"Found {new} new, {total - new - removed} modified and {removed} removed stops")
-        return changes, total - removed
+        self._key_count = total - removed
+        return snapshot, changes
 
-    def _look_up(self, changes: DataFrame, key_count: int, folder: str) -> DataFrame:
+    def _look_up(self, changes: DataFrame) -> DataFrame:
         """The website only improves names, so if it fails, the run goes on with the answers that it has saved."""
-        worklist = worth_a_lookup(changes, self._limit).select("code")
+        worklist, key_count = worth_a_lookup(changes, self._limit).select("code"), self._key_count
         if is_limit(self._limit):
             worklist, key_count = stage_counted(worklist)
         if not key_count:
             return no_rows(self._spark, SCHEMAS["lookup_results"])
         try:
             with self._log.timed("Lookup"):
-                results = look_up(worklist, self._open_site(), folder, self._settings, key_count)
+                return look_up(worklist, self._register.open_site(), self._lookup_folder, self._settings, key_count)
         except Exception:
             self._log.failure("The lookups failed; stops without an answer keep the feed's names")
-            results = saved_results(self._spark, folder).read().join(worklist, "code", "left_semi")
-        return self._record(results)
+            return saved_results(self._spark, self._lookup_folder).read().join(worklist, "code", "left_semi")
 
     def _record(self, results: DataFrame) -> DataFrame:
         """Add the results to those of earlier runs, with greater ids. The last run with results has the greatest."""
+        if not self._key_count:
+            return results
         table = self._own_table("lookup_results", "run_id")
         last_ids = (table.read([run]).agg(F.max("result_id")).first()[0] for run in reversed(table.finished()))
-        last_id = next(filter(None, last_ids), 0)
         identity = {
-            "result_id": F.monotonically_increasing_id() + (last_id + 1),
+            "result_id": F.monotonically_increasing_id() + (next(filter(None, last_ids), 0) + 1),
             "run_id": F.lit(self.run_id),
             "looked_up_at": F.greatest("looked_up_at", time_literal(self._started_at)),
         }
-        table.replace(results.withColumns(identity), [self.run_id])
-        return table.read([self.run_id])
+        counts = {"lookup_successes": F.count_if("success"), "corrected_stops": F.count("bus_description")}
+        return table.draft(self._counting(results.withColumns(identity), **counts), [self.run_id], self._commit)
 
     def _earlier_corrections(self) -> DataFrame:
-        corrected = self._publication.newest_of(self.previous_date).where(F.col("name_source") == SECONDARY)
+        corrected = self._register.publication.newest_of(self.previous_date).where(F.col("name_source") == SECONDARY)
         return corrected.select("code", "corrected_name").distinct()
 
     def _publish(self, corrected: DataFrame) -> DataFrame:
+        """Write the version, start writing its copies, and return it as read back."""
+        publication = self._register.publication
+        counts = {"total_rows": F.count("name_source"), "secondary_rows": F.count_if(F.col("name_source") == SECONDARY)}
         with self._log.timed("Publication"):
-            published = self._publication.publish(corrected, self.stamp, self._as_csv)
-        self._log.info(f"Saved the corrected table as version {self.stamp}")
-        return published
+            version = publication.versions.draft(self._counting(corrected, **counts), [self.stamp], self._commit)
+        for write in publication.copies(version, self.stamp, self._commit):
+            self._start(write)
+        return version
+
+    def _counting(self, rows: DataFrame, **counts: Column) -> DataFrame:
+        """The rows, which add these counts to the run's figures when they are written."""
+        self._counted.append(observation := Observation())
+        return rows.observe(observation, *named(counts))
+
+    def _figures(self) -> dict[str, Any]:
+        counted = {name: value for observation in self._counted for name, value in observation.get.items()}
+        return {"previous_date": self.previous_date, "lookup_successes": 0, "corrected_stops": 0} | counted
 
     def _save(self, rows: DataFrame, table: str) -> DataFrame:
-        return save_by_date(rows, f"{self._folder}/{table}", [self._day])
+        return save_by_date(rows, f"{self._folder}/{table}", [self._day], self._commit)
 
     def _own_table(self, name: str, partition_column: str) -> PartitionedTable:
         return PartitionedTable(self._spark, table_path(self._folder, name), SCHEMAS[name], partition_column)

@@ -1,8 +1,10 @@
 """The job for a scheduler: one call from the download to the published register and its reports."""
 
 import logging
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +20,10 @@ from stopledger.plans.inputs import calendar_of
 from stopledger.plans.live import feed_at, listings_of
 from stopledger.plans.reports import write_digest, write_report
 from stopledger.plans.run import WORKERS, Reconciliation, Register, Run
+from stopledger.sinks.commits import Commit
 from stopledger.sinks.partitioned import PartitionedTable, export_by_date, save_by_date
-from stopledger.sinks.publication import Publication
 from stopledger.sources.tables import read_table
+from stopledger.workspace import releasing_scratch
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +32,10 @@ OUTCOME_FIELDS = (
     "renamed_stops bigint, removed_stops bigint, lookup_successes bigint, total_rows bigint, corrected_rows bigint, "
     "correction_pct double, failure string"
 )
+COUNT_FIELDS = (
+    "snapshot_date date, new_stops bigint, renamed_stops bigint, removed_stops bigint, total_changes bigint, "
+    "lookup_successes bigint, corrected_stops bigint, total_rows bigint, secondary_rows bigint"
+)
 
 
 def scheduled_runs(
@@ -47,72 +54,87 @@ def scheduled_runs(
     limit: int | None = None,
     keep_pages: bool = False,
     last_fallbacks: bool = False,
+    export_path: str | None = None,
 ) -> DataFrame:
     """Download, reconcile, publish and report, for ``run_date`` or else for each day of ``api_pages`` in turn.
 
     With ``feed_url`` the day, by default today, is downloaded from the feed as in ``fetch_feed``. A run compares with
     the last snapshot before it, writes its snapshot, changes, lookup results and the register as CSV too, and adds
-    its own reports. One that was stopped goes on from its saved pages and lookups; any other asks afresh.
+    its own reports. ``export_path`` also keeps the register as that one CSV file. A run that was stopped goes on from
+    its saved pages and lookups; any other asks afresh.
 
     Returns a row per run, also kept in ``reports/runs`` with the ``failure`` of a run that published nothing. Such a
-    run leaves ``latest`` as it was, and the next day goes ahead. If the only day fails with an error, that is raised.
+    run changes no other table but its log, and the next day goes ahead. If the only day fails with an error, that is
+    raised.
     """
-    register = Register.at(spark, data_dir, output_dir, site, as_csv=True)
+    register = Register.at(spark, data_dir, output_dir, site, as_csv=True, export_path=export_path)
     settings = LookupSettings(workers, batch_size, keep_pages, last_fallbacks)
     feed = feed_at(feed_url, access_key_file, credentials_file, workers) if feed_url else None
     days = [run_date or date.today()] if run_date or feed else calendar_of(spark, data_dir, "api_pages").dates
-    outcomes = PartitionedTable(spark, f"{register.folder}/reports/runs", OUTCOME_FIELDS, "snapshot_date")
+    outcomes = _outcomes(register)
+
+    def report_failure(day: date, failure: str) -> None:
+        outcome = {"published": False, "latest_date": register.publication.latest_date(day), "failure": failure}
+        outcomes.replace(_as_row(spark, OUTCOME_FIELDS, outcome), [day])
 
-    def run_for(day: date) -> dict:
-        with resumable_run(spark, f"{register.folder}/downloads/{day}") as download_folder:
+    def download_and_reconcile(run: Run, day: date) -> None:
+        with resumable_run(spark, f"{register.folder}/downloads/{day}") as download_folder, releasing_scratch(spark):
             if feed:
                 answers = feed.download(listings_of(spark, day, listings), download_folder)
             else:
                 answers = on_dates(read_table(spark, data_dir, "api_pages"), [day])
             downloads = Downloads(assessed(answers))
-            if not downloads.is_complete:
+            if downloads.is_complete:
+                run.reconcile_names(downloads.listing(day), deliveries=partial(_deliver, register, day))
+            else:
                 log.warning("No complete download for %s: nothing is published", day)
-                return {"failure": "The download is empty or incomplete."}
-            run, figures = Run(register, day, settings, limit), {}
-            run.reconcile_names(downloads.listing(day), before_publishing=partial(_deliver, register.folder, day, figures))
-            return figures | {"previous_date": run.previous_date}
-
-    def report(day: date, outcome: dict) -> None:
-        stamps = Publication(spark, f"{register.folder}/published").editions.stamps()
-        latest_date = max((stamp[:10] for stamp in stamps if stamp[:10] <= day.isoformat()), default=None)
-        outcomes.replace(_as_row(spark, outcomes.schema, outcome | {"published": "failure" not in outcome, "latest_date": latest_date}), [day])
+                report_failure(day, "The download is empty or incomplete.")
 
     for day in days:
+        run = Run(register, day, settings, limit)
         try:
-            outcome = run_for(day)
+            download_and_reconcile(run, day)
         except Exception as failure:
-            report(day, {"failure": f"{type(failure).__name__}: {failure}"})
+            if not run.is_published():
+                report_failure(day, f"{type(failure).__name__}: {failure}")
             if len(days) == 1:
                 raise
-            log.exception("The run for %s failed", day)
-        else:
-            report(day, outcome)
+            log.exception("The run for %s ended with an error", day)
     return outcomes.read(days).drop("failure")
 
 
-def _deliver(folder: str, day: date, figures: dict, run: Reconciliation) -> None:
-    """Write one run's CSV files and reports under its date, and note its closing ``figures``."""
+def _deliver(register: Register, day: date, run: Reconciliation, commit: Commit) -> Iterator[Callable[[], Any]]:
+    """The writes of one run's CSV files, reports and outcome under its date. None of them depends on another."""
+    folder = register.folder
     as_csv = {
         "snapshots": run.snapshot.orderBy("row_id").select(*FEED_FIELDS),
         "changes": run.changes.orderBy(change_rank(), "code"),
         "lookup_results": run.results.select("code", *RECORD_COLUMNS, "looked_up_at"),
     }
     for name, rows in as_csv.items():
-        export_by_date(rows.withColumn("snapshot_date", date_literal(day)), f"{folder}/csv/{name}", [day], "csv")
+        dated = rows.withColumn("snapshot_date", date_literal(day))
+        yield partial(export_by_date, dated, f"{folder}/csv/{name}", [day], "csv", commit)
     for report in (reports.ALL_CHANGES, reports.NEW_STOPS, reports.RENAMED_STOPS):
-        write_report(report, report.select(run.changes), folder, [day])
-    write_digest(reports.digest(run.changes, Calendar([day])), folder, [day])
+        yield partial(write_report, report, report.select(run.changes), folder, [day], commit)
+    yield partial(write_digest, reports.digest(run.changes, Calendar([day])), folder, [day], commit)
+
+    statistics = monitoring.with_rates(_as_row(register.spark, COUNT_FIELDS, run.figures | {"snapshot_date": day}))
+    yield partial(save_by_date, statistics, f"{folder}/reports/statistics", [day], commit)
+    outcome = {
+        "published": F.lit(True),
+        "latest_date": date_literal(day),
+        "previous_date": date_literal(run.figures["previous_date"]),
+        "corrected_rows": F.col("secondary_rows"),
+        "failure": F.lit(None).cast("string"),
+    }
+    yield partial(_outcomes(register).draft, statistics.withColumns(outcome), [day], commit)
+
 
-    statistics = monitoring.statistics_of_run(run.changes, run.results, run.corrected, day)
-    figures |= save_by_date(statistics, f"{folder}/reports/statistics", [day]).first().asDict()
-    figures["corrected_rows"] = figures["secondary_rows"]
+def _outcomes(register: Register) -> PartitionedTable:
+    return PartitionedTable(register.spark, f"{register.folder}/reports/runs", OUTCOME_FIELDS, "snapshot_date")
 
 
-def _as_row(spark: SparkSession, schema: StructType, values: dict) -> DataFrame:
+def _as_row(spark: SparkSession, fields: str, values: dict) -> DataFrame:
+    schema = StructType.fromDDL(fields)
     columns = (F.lit(values.get(field.name)).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1, numPartitions=1).select(*columns)

@@ -1,15 +1,18 @@
 """The published register: every version, and a copy of the newest under a name that never changes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopledger.folders import Folder
 from stopledger.operators.sequences import OrderedGroups
+from stopledger.sinks.commits import Commit
 from stopledger.sinks.files import export
 from stopledger.sinks.partitioned import PartitionedTable
+from stopledger.sinks.plain_files import export_csv_file
 from stopledger.sources.files import read_csv
 
 PUBLISHED_COLUMNS = ("code", "name", "street", "lat", "lon", "corrected_name", "name_source")
@@ -25,37 +28,28 @@ class CsvEditions:
     """The register as CSV: a folder ``register_<stamp>`` for each publication, and ``latest``.
 
     An edition's files follow the order of the listing by their names, and each has the header. Nulls, empty texts
-    and NaN are empty fields. Writing an edition either succeeds or leaves the earlier one as it was.
+    and NaN are empty fields.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, Folder(spark, folder)
 
-    def stamps(self) -> list[str]:
-        """Those of all editions, in ascending order."""
-        names = self._folder.names()
-        return sorted(name.removeprefix(EDITION_PREFIX) for name in names if name.startswith(EDITION_PREFIX))
-
-    def write(self, register: DataFrame, stamp: str | None) -> None:
-        """Write a stored table with ``row_id`` as the edition with that stamp, or without a stamp as ``latest``."""
-
-        def field(name: str, data_type: str) -> Column:
-            is_empty = F.isnan(name) if data_type == "double" else F.col(name) == ""
-            return F.when(~is_empty, F.col(name)).alias(name)
-
-        fields = [field(*column) for column in register.select(*PUBLISHED_COLUMNS).dtypes]
-        export(register.orderBy("row_id").select(*fields), self._path_of(stamp), "csv")
+    def write(self, register: DataFrame, stamp: str, commit: Commit, is_latest: bool = True) -> None:
+        """Have the commit publish a stored table with ``row_id`` under that stamp, and then as ``latest``."""
+        records = _with_empty_as_null(register).orderBy("row_id").select(*PUBLISHED_COLUMNS)
+        for edition in (stamp, None) if is_latest else (stamp,):
+            export(records, self._path_of(edition), "csv", commit=commit)
 
     def read(self, stamp: str) -> DataFrame:
-        """The records of the ``edition`` with that stamp (``stamped``) and of ``latest``, each with its ``record_no``."""
+        """The records of the ``edition`` with that stamp (``stamped``) and of ``latest``, with ``record_no``."""
 
         def records(edition: str, path: str) -> DataFrame:
             order = F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")
             return read_csv(self._spark, path, PUBLISHED_FIELDS).select(F.lit(edition).alias("edition"), *order, "*")
 
         both = records("stamped", self._path_of(stamp)).union(records(LATEST, self._path_of(None)))
-        numbered = OrderedGroups.by_range(both, ["edition"], ["file_name", "place"]).with_running_sums(record_no=F.lit(1))
-        return numbered.select("edition", "record_no", *PUBLISHED_COLUMNS)
+        in_order = OrderedGroups.by_range(both, ["edition"], ["file_name", "place"])
+        return in_order.with_running_sums(record_no=F.lit(1)).select("edition", "record_no", *PUBLISHED_COLUMNS)
 
     def _path_of(self, stamp: str | None) -> str:
         return f"{self._folder.path}/{LATEST if stamp is None else EDITION_PREFIX + stamp}"
@@ -65,37 +59,69 @@ class Publication:
     """Versions of the corrected table in Parquet, under ``versions/`` and ``latest/``, and its editions under ``csv/``.
 
     A version's name starts with its snapshot's ISO date, so names sort by age. Beside the published columns a
-    version keeps ``row_id``, the order of its listing.
+    version keeps ``row_id``, the order of its listing. With ``as_csv`` every version is an edition too, and with
+    ``export_path`` the newest is also that one CSV file. All of them change only through a commit, and so together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, as_csv: bool = False, export_path: str | None = None):
         self.versions = PartitionedTable(spark, f"{folder}/versions", VERSION_FIELDS, "version")
         self.editions = CsvEditions(spark, f"{folder}/csv")
-        self._latest_path = f"{folder}/{LATEST}"
-
-    def publish(self, corrected: DataFrame, version: str, as_csv: bool = False) -> DataFrame:
-        """Publish one version, on request as CSV too, and return it as read back. ``latest`` comes last."""
-        self.versions.replace(corrected, [version])
-        published = self.versions.read([version]).drop("version")
-        if as_csv:
-            self.editions.write(published, version)
-            if version == self.versions.finished()[-1]:
-                self.editions.write(published, stamp=None)
-        self._refresh_latest()
-        return published
-
-    def publish_dates(self, corrected: DataFrame, days: Sequence[date]) -> DataFrame:
-        """Publish one version per ``snapshot_date``, named after it, and return them as read back."""
+        self._latest_path, self._as_csv, self._export_path = f"{folder}/{LATEST}", as_csv, export_path
+
+    def copies(self, rows: DataFrame, version: str, commit: Commit) -> list[Callable[[], None]]:
+        """The independent writes that a drafted version calls for. Only the newest version becomes ``latest``."""
+        is_newest, writes = version >= max(self.versions.finished(), default=""), []
+        if self._as_csv:
+            writes.append(partial(self.editions.write, rows, version, commit, is_newest))
+        if is_newest:
+            writes.append(partial(export, rows.select(*PUBLISHED_COLUMNS), self._latest_path, "parquet", commit=commit))
+        if is_newest and self._export_path:
+            writes.append(partial(export_register, rows, self._export_path, commit))
+        return writes
+
+    def draft_dates(self, corrected: DataFrame, days: Sequence[date], commit: Commit) -> DataFrame:
+        """Have the commit publish one version per ``snapshot_date``, named after it, and return their drafts."""
         names = [day.isoformat() for day in days]
-        self.versions.replace(corrected.withColumnRenamed("snapshot_date", "version"), names)
-        self._refresh_latest()
-        snapshot_date = F.col("version").cast("date").alias("snapshot_date")
-        return self.versions.read(names).select("row_id", snapshot_date, *PUBLISHED_COLUMNS)
+        drafted = self.versions.draft(corrected.withColumnRenamed("snapshot_date", "version"), names, commit)
+        if names:
+            for write in self.copies(drafted.where(F.col("version") == max(names)), max(names), commit):
+                write()
+        return _by_date(drafted)
+
+    def read_dates(self, days: Sequence[date]) -> DataFrame:
+        """The versions that are named after these dates."""
+        return _by_date(self.versions.read([day.isoformat() for day in days]))
+
+    def read(self, version: str) -> DataFrame:
+        """One version, with its ``row_id``."""
+        return self.versions.read([version]).drop("version")
+
+    def newest(self) -> DataFrame:
+        """The version that ``latest`` is a copy of; no rows if there is none."""
+        return self.versions.read(self.versions.finished()[-1:])
 
     def newest_of(self, day: date) -> DataFrame:
         """The last version published for a snapshot date; no rows if there is none."""
         return self.versions.read([name for name in self.versions.finished() if name.startswith(day.isoformat())][-1:])
 
-    def _refresh_latest(self) -> None:
-        if newest := self.versions.finished()[-1:]:
-            export(self.versions.read(newest).select(*PUBLISHED_COLUMNS), self._latest_path, "parquet")
+    def latest_date(self, until: date) -> date | None:
+        """The greatest snapshot date up to that one that has been published."""
+        dates = (date.fromisoformat(name.partition("_")[0]) for name in self.versions.finished())
+        return max((day for day in dates if day <= until), default=None)
+
+
+def export_register(register: DataFrame, path: str, commit: Commit) -> None:
+    """Have the commit publish a stored table with ``row_id`` as one CSV file, with the fields of an edition."""
+    export_csv_file(_with_empty_as_null(register), PUBLISHED_COLUMNS, "row_id", path, commit)
+
+
+def _with_empty_as_null(register: DataFrame) -> DataFrame:
+    def field(name: str, data_type: str) -> Column:
+        is_empty = F.isnan(name) if data_type == "double" else F.col(name) == ""
+        return F.when(~is_empty, F.col(name))
+
+    return register.withColumns({name: field(name, kind) for name, kind in register.select(*PUBLISHED_COLUMNS).dtypes})
+
+
+def _by_date(versions: DataFrame) -> DataFrame:
+    return versions.select("row_id", F.col("version").cast("date").alias("snapshot_date"), *PUBLISHED_COLUMNS)

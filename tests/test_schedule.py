@@ -1,17 +1,21 @@
 """The scheduled run and the register's CSV editions."""
 
+import re
+import threading
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrameWriter
 
 from stopledger.plans import monitoring, reconcile, reports, schedule
-from stopledger.sinks import publication
+from stopledger.sinks import commits
 from stopledger.sinks.publication import PUBLISHED_COLUMNS
 from tests.support import (
     download,
+    failing_storage,
     listing,
     part_files,
     read_csv_folder,
@@ -20,12 +24,108 @@ from tests.support import (
     rows_of,
     setting,
     stop_pages,
+    visible_files,
     write_tables,
 )
 
 DAYS = [date(2024, 1, day) for day in (1, 8, 15, 22, 29)]
 NAMES = [" padded\t", 'The "Kiln", west\\', "a\rb", "a\r\nb", "a\n", " ", "nan", "#Café 🚏", '""', "\\"]
 
+RUN_OUTPUTS = (
+    "stop_snapshots.parquet",
+    "changes",
+    "lookup_results.parquet",
+    "published/versions",
+    "published/latest",
+    "published/csv/register_",
+    "published/csv/latest",
+    "export",
+    *(f"csv/{name}" for name in ("snapshots", "changes", "lookup_results")),
+    *(f"reports/{name}" for name in ("all_changes", "new_stops", "renamed_stops", "digest", "statistics", "runs")),
+)
+
+
+@contextmanager
+def before_writing(out, action):
+    """Call ``action`` with the place under ``out`` that each write is meant for."""
+
+    def intercepted(write):
+        def act_and_write(writer, path, **options):
+            action(re.sub("_draft_[^/]*/", "", path).partition(f"{out}/")[2])
+            return write(writer, path, **options)
+
+        return act_and_write
+
+    writes = {name: intercepted(getattr(DataFrameWriter, name)) for name in ("save", "text")}
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield
+
+
+def failing_write(out, output):
+    """Have the first write of an output fail."""
+    errors = [OSError("the disk is full")]
+
+    def fail(place):
+        if place.startswith(output) and errors:
+            raise errors.pop()
+
+    return before_writing(out, fail)
+
+
+def tables_in(out):
+    """All files of a register but those that even a failed run leaves."""
+    of_every_run = ("lookups/", "run_logs", "reports/runs")
+    return {name: data for name, data in visible_files(out).items() if not name.startswith(of_every_run)}
+
+
+@pytest.fixture
+def run_on(spark, tmp_path, out):
+    """Runs the schedule for a day. The second day adds a stop, which the third still has."""
+    downloads = [[("1", "Mill")], *[[("1", "Mill"), ("2", "Elm")]] * 2]
+    answers = [answer for day, stops in zip(DAYS, downloads) for answer in download(day, stops)]
+    data_dir = write_tables(tmp_path / "data", api_pages=answers, stop_pages=stop_pages({"2": "Elm Centre"}))
+    options = {"output_dir": out, "export_path": f"{out}/export/register.csv"}
+    return lambda day: rows_of(schedule.scheduled_runs(spark, data_dir, run_date=day, **options))
+
+
+def outcomes_in(spark, out):
+    return rows_of(spark.read.parquet(f"{out}/reports/runs"), "snapshot_date", "published", "latest_date")
+
+
+def test_run_that_fails_at_any_write_changes_nothing_and_the_next_finds_its_new_stop(spark, out, run_on):
+    run_on(DAYS[0])
+    before = tables_in(out)
+    assert all(name.startswith(RUN_OUTPUTS) for name in before)
+    for output in RUN_OUTPUTS:
+        with failing_write(out, output), pytest.raises(OSError, match="disk is full"):
+            run_on(DAYS[1])
+        assert tables_in(out) == before and not list(Path(out).rglob("_draft_*")), output
+        assert outcomes_in(spark, out) == [(DAYS[0], True, DAYS[0]), (DAYS[1], False, DAYS[0])], output
+    assert run_on(DAYS[2]) == [(DAYS[2], True, DAYS[2], DAYS[0], 1, 0, 0, 1, 2, 1, 50.0)]
+    assert [row["corrected_name"] for row in read_csv_folder(f"{out}/published/csv/latest")] == ["Mill", "Elm Centre"]
+
+
+def test_run_whose_switch_breaks_off_counts_as_published_once_it_is_finished(spark, out, run_on, monkeypatch):
+    def switch_and_die(*arguments, switch=commits._switch):
+        with failing_storage(range(9, 99)):
+            switch(*arguments)
+
+    run_on(DAYS[0])
+    monkeypatch.setattr(commits, "_switch", switch_and_die)
+    with pytest.raises(OSError):
+        run_on(DAYS[1])
+    assert outcomes_in(spark, out) == [(day, True, day) for day in DAYS[:2]]
+    assert spark.read.parquet(f"{out}/published/latest").count() == 2
+    assert len(read_csv_folder(f"{out}/published/csv/latest")) == 2
+    assert "Elm Centre" in Path(out, "export/register.csv").read_text()
+
+
+def test_copies_and_reports_are_written_side_by_side(out, run_on):
+    together = ("csv/", "reports/", "published/latest", "published/csv/register_", "export")
+    all_under_way = threading.Barrier(sum(output.startswith(together) for output in RUN_OUTPUTS), timeout=60)
+    with before_writing(out, lambda place: place.startswith(together) and all_under_way.wait()):
+        assert run_on(DAYS[0])[0][1]
+
 
 def test_runs_build_on_each_other_survive_failures_and_write_their_own_reports(spark, tmp_path, out, monkeypatch):
     downloads = [[("1", "Mill"), ("3", "Pier"), ("3", "N Pier")], [], [("1", "New Mill"), ("3", "N Pier")], [("9", "Lost")]]
@@ -36,7 +136,7 @@ def test_runs_build_on_each_other_survive_failures_and_write_their_own_reports(s
         stop_pages=stop_pages({"1": "Mill Gate", "3": "North Pier"}),
     )
     write_digest = schedule.write_digest
-    monkeypatch.setattr(schedule, "write_digest", lambda *arguments: 1 / 0 if DAYS[4] in arguments[-1] else write_digest(*arguments))
+    monkeypatch.setattr(schedule, "write_digest", lambda *given: 1 / 0 if DAYS[4] in given[2] else write_digest(*given))
 
     assert rows_of(schedule.scheduled_runs(spark, data_dir, output_dir=out)) == [
         (DAYS[1], True, DAYS[1], DAYS[0], 1, 0, 1, 1, 3, 2, pytest.approx(200 / 3)),
@@ -87,20 +187,19 @@ def test_editions_over_several_files_keep_order_zeros_and_text(spark, register_d
         assert len(part_files(folder)) > 1 and read_csv_folder(folder) == as_text
 
 
-@pytest.mark.parametrize("failing", ["register_one", "latest"])
-def test_failed_publication_damages_neither_its_stamp_nor_latest(spark, register_dir, out, monkeypatch, failing):
-    def editions():
-        return [read_csv_folder(f"{out}/published/csv/{name}") for name in ("register_one", "latest")]
-
-    def export_or_fail(frame, path, file_format, export=publication.export):
-        export(frame.withColumn("name", F.raise_error("name").cast("string")) if path.endswith(failing) else frame, path, file_format)
+def test_failed_publication_of_other_rows_damages_neither_its_stamp_nor_latest(spark, register_dir, out):
+    def publish():
+        return reconcile.publish_register_csv(spark, register_dir, output_dir=out, stamp="one")
 
-    reconcile.publish_register_csv(spark, register_dir, output_dir=out, stamp="one")
-    before = editions()
-    monkeypatch.setattr(publication, "export", export_or_fail)
-    with pytest.raises(PySparkException):
-        reconcile.publish_register_csv(spark, register_dir, output_dir=out, stamp="one")
-    assert editions() == before and all(before)
+    publish()
+    before = visible_files(out)
+    write_tables(register_dir, stop_snapshots=listing(DAYS[1], ("9", "Other")))
+    failing_writes = [failing_write(out, f"published/csv/{name}") for name in ("register_one", "latest")]
+    for failure in (*failing_writes, *(failing_storage([step]) for step in range(7))):
+        with failure, pytest.raises(OSError):
+            publish()
+        assert visible_files(out) == before
+    assert rows_of(publish(), "edition", "name") == [("latest", "Other"), ("stamped", "Other")]
 
 
 def test_stamp_can_name_no_other_folder(spark, register_dir, out):
