@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stopledger.plans import (
     changes,
     corrections,
+    exports,
     history,
     ingest,
     live,
@@ -50,6 +51,7 @@ LOADING_JOBS = jobs_in(live, migration)
 TABLE_JOBS = jobs_in(
     schedule,
     reconcile,
+    exports,
     ingest,
     changes,
     reports,

@@ -6,6 +6,7 @@ from stopledger.jobs import TABLE_JOBS
 from stopledger.plans import (
     changes_sql,
     corrections_sql,
+    exports_sql,
     history_sql,
     ingest_sql,
     lookups_sql,
@@ -22,6 +23,7 @@ from tests.support import assert_matches_sql
 SQL_MODULES = (
     changes_sql,
     corrections_sql,
+    exports_sql,
     final_results_sql,
     history_sql,
     ingest_sql,
