@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from stopledger.functions import named
 from stopledger.functions.geo import distance_m, is_usable_position
 from stopledger.functions.text import ascii_lower, is_filled, strip, without_white_space
-from stopledger.operators.diff import NEW, REMOVED, changed_pairs, differs, on_both_sides, surviving_values
+from stopledger.operators.diff import (
+    NEW,
+    REMOVED,
+    changed_pairs,
+    differs,
+    on_both_sides,
+    surviving_values,
+    with_change_type,
+)
 from stopledger.operators.ranking import first_rows, in_order, numbered
 from stopledger.operators.snapshots import DETAILS
 
@@ -33,9 +41,14 @@ def stop_changes(pairs: DataFrame) -> DataFrame:
 
     Removed stops carry their last values. Names are stripped, and renames also get their ``old_name``.
     """
+    return stop_verdicts(pairs).where(F.col("change_type").isNotNull())
+
+
+def stop_verdicts(pairs: DataFrame) -> DataFrame:
+    """``stop_changes``, and also the unchanged stops, with a null ``change_type``."""
     old_name = F.when(F.col("change_type") == NAME_CHANGED, strip("before.name"))
-    changes = changed_pairs(pairs, differs("name", stripped=True), NAME_CHANGED).withColumn("old_name", old_name)
-    return surviving_values(changes).withColumn("name", strip("name"))
+    judged = with_change_type(pairs, differs("name", stripped=True), NAME_CHANGED).withColumn("old_name", old_name)
+    return surviving_values(judged).withColumn("name", strip("name"))
 
 
 def change_set(pairs: DataFrame) -> DataFrame:

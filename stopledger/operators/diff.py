@@ -57,7 +57,8 @@ def pair_latest(
     One aggregation picks and pairs the rows: a single shuffle, before which every task reduces its share of a key.
     """
     values, order = F.struct(*columns).alias("_values"), F.struct(*order_by)
-    earlier, later = previous.select(*keys, values, order.alias("before")), current.select(*keys, values, order.alias("after"))
+    earlier = previous.select(*keys, values, order.alias("before"))
+    later = current.select(*keys, values, order.alias("after"))
     sides = (F.max_by("_values", side).alias(side) for side in ("before", "after"))
     return earlier.unionByName(later, allowMissingColumns=True).groupBy(*keys).agg(*sides)
 
@@ -104,10 +105,15 @@ def differs(column: str, stripped: bool = False, tolerance: float | None = None)
     return unequal
 
 
+def with_change_type(pairs: DataFrame, changed: Column, label: str = CHANGED) -> DataFrame:
+    """The pairs with their ``change_type``: new, removed, ``label`` if changed, and otherwise null."""
+    change_type = F.when(F.col("before").isNull(), NEW).when(F.col("after").isNull(), REMOVED).when(changed, label)
+    return pairs.withColumn("change_type", change_type)
+
+
 def changed_pairs(pairs: DataFrame, changed: Column, label: str = CHANGED) -> DataFrame:
     """The pairs that are new, removed or, under ``label``, changed; ``change_type`` tells which."""
-    change_type = F.when(F.col("before").isNull(), NEW).when(F.col("after").isNull(), REMOVED).when(changed, label)
-    return pairs.withColumn("change_type", change_type).where(F.col("change_type").isNotNull())
+    return with_change_type(pairs, changed, label).where(F.col("change_type").isNotNull())
 
 
 def surviving_values(pairs: DataFrame) -> DataFrame:

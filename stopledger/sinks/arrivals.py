@@ -1,5 +1,6 @@
 """Rows of a stream, stored by their date and by the batch that brought them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stopledger.folders import Folder
 from stopledger.sinks.files import writer
+from stopledger.sources.tables import no_rows
 
 DATE_PREFIX = "snapshot_date="
 
@@ -30,6 +32,12 @@ class Arrivals:
         names = (name for name in self._folder.names() if name.startswith(DATE_PREFIX))
         return sorted(date.fromisoformat(name.removeprefix(DATE_PREFIX)) for name in names)
 
-    def read(self) -> DataFrame:
-        """All stored rows, with their ``batch_id``."""
-        return self._spark.read.schema(self._schema).parquet(self._folder.path)
+    def has_other_batches(self, day: date, batch_id: int) -> bool:
+        """Whether any batch but that one brought rows of a date."""
+        return any(name != f"batch_id={batch_id}" for name in self._folder.inside(f"{DATE_PREFIX}{day}").names())
+
+    def read(self, days: Sequence[date]) -> DataFrame:
+        """The rows of these stored dates, with their ``batch_id``. The files of other dates aren't even listed."""
+        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
+        paths = [f"{self._folder.path}/{DATE_PREFIX}{day}" for day in days]
+        return reader.parquet(*paths) if paths else no_rows(self._spark, self._schema)

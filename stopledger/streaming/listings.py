@@ -5,22 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopledger.operators.calendar import Calendar, on_dates
-from stopledger.operators.changes import stop_changes
 from stopledger.operators.downloads import DOWNLOAD, Downloads, assessed
 from stopledger.operators.skew import join_spread
-from stopledger.operators.snapshots import SnapshotSeries
 from stopledger.sinks.arrivals import Arrivals
 from stopledger.sinks.keyed import KeyedTable
-from stopledger.sinks.partitioned import PartitionedTable
 from stopledger.sources.tables import stream_table
+from stopledger.streaming.change_sets import ChangeSets
 from stopledger.streaming.runner import run_stream
 from stopledger.workspace import output_folder, stage
 
-CHANGE_FIELDS = (
-    "snapshot_date date, previous_date date, code string, name string, street string, lat double, lon double, "
-    "change_type string, old_name string"
-)
 RECORD_FIELDS = (
     "snapshot_date date, download_id bigint, page_offset bigint, position int, code string, name string, "
     "street string, lat double, lon double"
@@ -37,13 +30,15 @@ def stream_snapshot_changes(
 ) -> DataFrame:
     """Keep each date's change set current as the rows of listings arrive, however late.
 
-    A removal is an absence, which no state per key can see. So the rows are stored by date, and a batch renews the
-    change sets of its own dates and of the dates after them.
+    A removal is an absence, which no state per key can see. So the rows are stored by date. A date's first batch
+    renews its change set and the next date's; a further one recomputes only its own codes. While the stream runs,
+    ``ChangeSets.read`` has the current rows. Once it has ended, so has the plain table ``snapshot_stream/changes``.
     """
     folder = f"{output_folder(spark, output_dir)}/snapshot_stream"
-    rows = stream_table(spark, data_dir, "stop_snapshots", files_per_batch)
-    run_stream(rows, partial(_renew_changes, folder), folder, poll_seconds)
-    return _change_sets(spark, folder).read()
+    rows, change_sets = stream_table(spark, data_dir, "stop_snapshots", files_per_batch), ChangeSets(spark, folder)
+    run_stream(rows, change_sets.add, folder, poll_seconds)
+    change_sets.fold()
+    return change_sets.read()
 
 
 def stream_api_downloads(
@@ -64,30 +59,16 @@ def stream_api_downloads(
     return _released(spark, folder).read().where(F.col("position").isNotNull())
 
 
-def _renew_changes(folder: str, batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    snapshots = Arrivals(spark, f"{folder}/snapshots", batch.schema)
-    arrived = snapshots.add(batch, batch_id)
-    calendar = Calendar(snapshots.dates())
-    outdated = sorted({*arrived, *map(calendar.after, arrived)} - {None})
-    changes = stop_changes(SnapshotSeries(snapshots.read(), calendar).pairs_on(outdated))
-    _change_sets(spark, folder).replace(changes.hint("rebalance", "snapshot_date"), outdated)
-
-
 def _release_downloads(folder: str, batch: DataFrame, batch_id: int) -> None:
     """Assemble anew the downloads that the batch touched. A row without a position stands for "no records"."""
     spark, checked = batch.sparkSession, assessed(batch)
     answers = Arrivals(spark, f"{folder}/answers", checked.schema)
     arrived = answers.add(checked, batch_id)
-    good = on_dates(answers.read(), arrived).where(F.col("record_count").isNotNull())
+    good = answers.read(arrived).where(F.col("record_count").isNotNull())
     touched = stage(good.where(F.col("batch_id") == batch_id).select(*DOWNLOAD).distinct())
     records = Downloads(join_spread(good, touched, DOWNLOAD, "left_semi")).records()
     _released(spark, folder).upsert(records.unionByName(touched, allowMissingColumns=True))
 
 
-def _change_sets(spark: SparkSession, folder: str) -> PartitionedTable:
-    return PartitionedTable(spark, f"{folder}/changes", CHANGE_FIELDS, "snapshot_date")
-
-
 def _released(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/records", RECORD_FIELDS, DOWNLOAD)

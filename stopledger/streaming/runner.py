@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopledger.workspace import is_local
+from stopledger.workspace import is_local, releasing_scratch
 
 # State that never expires must not live on the heap, where Spark's default store keeps it.
 STATE_SETTINGS = {
@@ -22,10 +22,16 @@ def run_stream(
 ) -> None:
     """Pass each batch to ``write_batch``, until all files that are there now are done or for good.
 
-    After a stop the last batch may come again under the same id, so writing it twice must do no harm.
+    After a stop the last batch may come again under the same id, so writing it twice must do no harm. The
+    intermediate tables of a batch are removed after it, or a stream that runs for good would fill the storage.
     """
+
+    def write_and_release(batch: DataFrame, batch_id: int) -> None:
+        with releasing_scratch(batch.sparkSession):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = rows.writeStream.outputMode("update").foreachBatch(write_and_release).trigger(**trigger)
     with _unless_set(rows.sparkSession, _state_settings(rows.sparkSession)):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
