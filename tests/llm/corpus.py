@@ -17,6 +17,7 @@ SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ür", "zt", "e
 CLASHING_NAMES = (
     "score", "size", "kept", "fields", "row", "row_id", "Row_Check", "mix", "statistics", "repeats", "dropped",
     "boilerplate", "stays", "set_id", "label", "weight", "line_no", "host", "rejected", "copies", "a.b",
+    "runs", "digest", "keeper", "rank", "group", "row_key", "keep_id", "place", "origin", "rows", "mask", "part",
 )
 
 
@@ -55,7 +56,9 @@ def ascii_lower(text):
     return text.encode().lower().decode()
 
 
-def sql_rows(data_dir, table, sql):
+def sql_rows(data_dir, tables, sql):
+    """The result of a statement over the tables, whose names are separated by spaces."""
     with duckdb.connect() as connection:
-        connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
+        for table in tables.split():
+            connection.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
         return pa.table(connection.sql(sql)).to_pylist()
