@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from stopledger.llm.bpe import BytePairCodec
 from stopledger.llm.columns import text_or_empty
+from stopledger.llm.exact_dedup import mark_exact_duplicates, normal_text
+from stopledger.llm.filter_audit import audit_filters, standard_filters
 from stopledger.llm.jaccard import JaccardJoin
 from stopledger.llm.language import fit_language_model
 from stopledger.llm.line_dedup import drop_repeated_lines
@@ -104,6 +106,19 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those whose texts differ only in their white space, and how many they are."""
+    documents = _documents(spark, data_dir).withColumn("text_sha256", F.sha2(normal_text(), 256))
+    return mark_exact_duplicates(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each language in each of their orders, good and toxic documents apart."""
+    lost = (F.col("quality") == 1).alias("good_lost"), (F.col("toxic") == 1).alias("toxic_lost")
+    marks = read_corpus_table(spark, data_dir, "labels").select("doc_id", *lost)
+    return audit_filters(_documents(spark, data_dir), standard_filters(), F.coalesce("lang", F.lit("")), marks)
+
+
 def load_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     """The production vocabulary, from that folder or else the one that ``TOKENIZER_DIR`` names."""
     return BytePairCodec.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
