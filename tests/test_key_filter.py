@@ -70,6 +70,7 @@ def test_only_the_latest_pages_of_the_keys_are_read_and_none_is_shuffled(spark,
     for fetch in range(fetches):
         pages = stop_pages({str(code): f"Stop {code} in fetch {fetch}" for code in range(600)})
         write_tables(tmp_path, stop_pages=[page | {"page_id": 1_000 * fetch + page["page_id"]} for page in pages])
+    monkeypatch.setattr(site, "PAGES_WORTH_SPREADING", 0)
     read, read_answers = [], site.read_answers
     monkeypatch.setattr(site, "read_answers", lambda pages, *rest: read.append(pages) or read_answers(pages, *rest))
 
