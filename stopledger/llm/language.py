@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stopledger.llm import arrays
 from stopledger.llm.batches import text_slices, with_text_results
-from stopledger.llm.sampling import labelled_sample
+from stopledger.llm.sampling import MAX_LABELS, labelled_sample
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 4 * 2**20
@@ -82,6 +82,7 @@ def fit_language_model(
     documents: DataFrame,
     *,
     sample_bytes: int = SAMPLE_BYTES,
+    max_languages: int = MAX_LABELS,
     dimensions: int = 16,
     steps: int = 1_500,
     learning_rate: float = 1.0,
@@ -89,11 +90,12 @@ def fit_language_model(
 ) -> LanguageModel:
     """Fit on at most ``sample_bytes`` of whole documents, shared equally among the values of ``lang``.
 
-    Documents whose ``lang`` or ``doc_id`` is null, or that have no letter, teach nothing. Every fifth sampled
-    document of a language is set aside for the calibration.
+    Every language is learned: one whose texts are all too long for its share brings its shortest, whole. More than
+    ``max_languages`` raise an error. Documents whose ``lang`` or ``doc_id`` is null, or that have no letter, teach
+    nothing. Every fifth sampled document of a language is set aside for the calibration.
     """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(documents, labels, sample_bytes).where(F.col("text").rlike(r"\p{L}"))
+    sample = labelled_sample(documents.where(F.col("text").rlike(r"\p{L}")), labels, sample_bytes, max_languages)
     sample = sample.toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
     if not sample.num_rows:
         return LanguageModel([], np.zeros((2**BUCKET_BITS, 1), np.float32), np.zeros((1, 0)))
@@ -107,8 +109,8 @@ def fit_language_model(
     # Embeddings start at zero, so that subwords which training never meets speak for no language.
     embeddings = np.zeros((2**BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, 1, (dimensions, len(languages))).astype(np.float32)
-    for step in range(steps):
-        chosen = random.choice(np.flatnonzero(~set_aside), SNIPPETS_PER_STEP)
+    chances = _chances(language[~set_aside], np.diff(offsets)[~set_aside])
+    for step, chosen in enumerate(random.choice(np.flatnonzero(~set_aside), (steps, SNIPPETS_PER_STEP), p=chances)):
         snippets = _snippets(buckets, offsets[chosen], offsets[chosen + 1], random)
         _descend(embeddings, output, snippets, language[chosen], learning_rate * (1 - step / steps))
     if len(languages) < dimensions:
@@ -140,6 +142,12 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, offsets
 
 
+def _chances(language: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How likely each text is drawn. A language's share goes by the root of its letters, not by its number of texts."""
+    chances = (np.sqrt(np.bincount(language, lengths)) / np.bincount(language))[language]
+    return chances / chances.sum()
+
+
 def _snippets(buckets: np.ndarray, starts: np.ndarray, ends: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The subwords of a random stretch of each text. Short examples teach the model to tell short texts apart."""
     firsts = random.integers(starts, np.maximum(starts, ends - SNIPPET_LETTERS), endpoint=True)

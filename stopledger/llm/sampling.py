@@ -16,11 +16,13 @@ LOTS_PER_HALVING = 16
 MAX_LABELS = 1_000
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, max_bytes: int) -> DataFrame:
-    """``text``, ``label`` and ``weight`` of whole documents that add up to ``max_bytes`` at most.
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_bytes: int, max_labels: int = MAX_LABELS) -> DataFrame:
+    """``text``, ``label`` and ``weight`` of whole documents that add up to ``max_bytes``, with every label among them.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored, and repeated rows count once.
     Each label gets an equal share of the bytes, and ``weight`` says how many documents a sampled one stands for.
+    A label of which nothing fits its share gets its shortest document; only those can exceed the bound. More than
+    ``max_labels`` labels are taken for a wrong column and raise an error.
     Hashes decide, so the sample doesn't depend on partitioning; sorting by ``draw`` gives it a fixed random order.
 
     Documents are dealt into lots of falling size and whole lots are taken while they fit. Choosing them needs only
@@ -32,30 +34,37 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_bytes: int) ->
     known = labels.select("doc_id", "label").dropna().distinct()
     candidates = stage(sizes.distinct().join(known, "doc_id").withColumn("lot", lot))
 
-    lots = candidates.groupBy("label", "lot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-    taken = _lots_within(lots.limit(64 * LOTS_PER_HALVING * (MAX_LABELS + 1)).collect(), max_bytes)
-    schema = lots.select("label", "lot", F.lit(0.0).alias("weight")).schema
+    shortest = F.min(F.struct("bytes", draw.alias("draw"))).alias("shortest")
+    lots = candidates.groupBy("label", "lot").agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"), shortest)
+    taken = _lots_within(lots.limit(64 * LOTS_PER_HALVING * (max_labels + 1)).collect(), max_bytes, max_labels)
+    schema = lots.select("label", "lot", F.lit(0.0).alias("weight"), F.col("shortest.draw").alias("only_draw")).schema
     columns = {name: [row[name] for row in taken] for name in schema.names}
     weights = documents.sparkSession.createDataFrame(pa.table(columns), schema)
 
-    chosen = candidates.join(F.broadcast(weights), ["label", "lot"]).select(*ROW_KEY, "label", "weight")
-    sample = documents.select(*row_key(), "text").join(F.broadcast(chosen), list(ROW_KEY)).distinct()
+    chosen = candidates.join(F.broadcast(weights), ["label", "lot"]).where(F.coalesce("only_draw", draw) == draw)
+    chosen = F.broadcast(chosen.select(*ROW_KEY, "label", "weight"))
+    sample = documents.select(*row_key(), "text").join(chosen, list(ROW_KEY)).distinct()
     return sample.select(valid_text(), "label", "weight", F.xxhash64("label", *ROW_KEY).alias("draw"))
 
 
-def _lots_within(lots: list[Row], max_bytes: int) -> list[dict]:
+def _lots_within(lots: list[Row], max_bytes: int, max_labels: int) -> list[dict]:
+    """The lots to take, each whole or, with ``only_draw``, just that document of it."""
     by_label = defaultdict(list)
     for lot in sorted(lots):
         by_label[lot.label].append(lot)
-    if len(by_label) > MAX_LABELS:
-        raise ValueError(f"More than {MAX_LABELS} different labels; is this the right column?")
+    if len(by_label) > max_labels:
+        raise ValueError(f"More than {max_labels} different labels; is this the right column?")
     taken = []
     for label, own_lots in by_label.items():
-        room, fitting = max_bytes // len(by_label), []
+        room, fitting, total = max_bytes // len(by_label), [], sum(lot.rows for lot in own_lots)
         for lot in own_lots:
             if lot.bytes <= room:
                 room -= lot.bytes
                 fitting.append(lot)
-        weight = sum(lot.rows for lot in own_lots) / max(1, sum(lot.rows for lot in fitting))
-        taken += [{"label": label, "lot": lot.lot, "weight": weight} for lot in fitting]
+        if fitting:
+            weight = total / sum(lot.rows for lot in fitting)
+            taken += [{"label": label, "lot": lot.lot, "weight": weight, "only_draw": None} for lot in fitting]
+        else:
+            lot = min(own_lots, key=lambda lot: lot.shortest)
+            taken.append({"label": label, "lot": lot.lot, "weight": float(total), "only_draw": lot.shortest.draw})
     return taken

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
 from stopledger.llm import queries
-from stopledger.llm.language import fit_language_model
+from stopledger.llm.language import BUCKET_BITS, FIBONACCI_FACTOR, LONGEST_SUBWORD, fit_language_model
 from tests.llm.corpus import SYLLABLES, documents_of, odd_rows, prose, with_clashing_columns
 from tests.support import rows_of, table_rows
 
@@ -16,6 +17,35 @@ def model(spark):
     return fit_language_model(with_clashing_columns(documents_of(spark, rows + useless + odd_rows())), steps=300)
 
 
+def plain_subwords(text):
+    """The bucket of every run of one to four characters in each word with a space at both ends."""
+    for word in "".join(character if character.isalpha() else " " for character in text.lower()).split():
+        padded = f" {word} "
+        for start in range(len(padded)):
+            hashed = 0
+            for end in range(start, min(start + LONGEST_SUBWORD, len(padded))):
+                hashed = (hashed >> 15 ^ hashed ^ ord(padded[end])) * int(FIBONACCI_FACTOR) % 2**32
+                if padded[start : end + 1] != " ":
+                    yield max(1, hashed >> 32 - BUCKET_BITS)
+
+
+def test_scores_are_those_of_a_plain_forward_pass(spark, model):
+    draw = random.Random(3)
+    texts = [f"{prose(draw, 2, 'aa')}, {prose(draw, 1, 'bb').upper()}42{prose(draw, 1, 'cc')}" for _ in range(30)]
+    for row in model.identify(documents_of(spark, list(enumerate([*texts, "a", "x y!"])))).collect():
+        buckets = list(plain_subwords(row.text))
+        scale = model.sharpness * len(buckets) / (len(buckets) + model.half_length)
+        powers = np.exp(model.embeddings[buckets].astype(float).mean(0) @ model.output * scale)
+        assert row.lang_pred == model.languages[powers.argmax()]
+        assert row.score == pytest.approx(powers.max() / powers.sum(), rel=1e-4)
+
+
+def test_corpus_of_one_text_longer_than_the_sample_is_still_learned(spark):
+    documents = documents_of(spark, [(1, f"{prose(random.Random(4), 1_000)} " * 650, "aa")])
+    assert documents.first().n_chars > 4 * 2**20
+    assert rows_of(fit_language_model(documents, steps=5).identify(documents), "lang_pred", "score") == [("aa", 1.0)]
+
+
 def test_unseen_texts_are_recognized_whatever_their_case_and_label(spark, model):
     draw = random.Random(1)
     rows = [(doc_id, prose(draw, draw.randint(4, 80), lang).upper(), "aa", lang) for doc_id, lang in enumerate([*SYLLABLES] * 30)]

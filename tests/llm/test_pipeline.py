@@ -22,6 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     footer = prose(draw, 40)
     rows += [(200 + number, f"{prose(draw, 60)}\n{footer}", "aa", "big") for number in range(5)]
     rows += [(150, footer, "aa", "a"), (151, f"{rows[0][1]} kalo\n{footer}", "aa", "a"), (152, "1 2 3", "aa", "a")]
+    # The very long text would outweigh all others in the mix; the next test has it.
     odd = [row for row in odd_rows() if len(row[1] or "") < 1_000]
     results = after_each_stage(spark, with_clashing_columns(documents_of(spark, rows + odd)))
     ids = {name: Counter(row["doc_id"] for row in result) for name, result in results.items()}
@@ -37,6 +38,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert all(row["n_tokens"] == len(row["token_ids"]) == len(row["decoded"].split(" ")) for row in results["bpe_encoding"])
 
 
+def test_language_of_only_very_long_texts_is_learned_and_kept(spark):
+    draw = random.Random(1)
+    rows = [(doc_id, prose(draw, 100, lang), lang) for doc_id, lang in enumerate(["aa", "bb"] * 100)]
+    rows += [(doc_id, f"{prose(draw, 1_000, 'cc')} " * 120, "cc") for doc_id in (300, 301, 302)]
+    assert len(rows[-1][1].encode()) > 1_450_000
+    docs = with_clashing_columns(documents_of(spark, rows + odd_rows()))
+    kept = Counter(corpus_pipeline.keep_identified_languages(spark, docs, "unused").toArrow()["doc_id"].to_pylist())
+    assert all(kept[doc_id] == 1 for doc_id, *_ in rows) and (kept[9_007], kept[9_020], kept[9_000]) == (1, 2, 0)
+
+
 def test_later_stages_take_odd_rows_as_well(spark):
     docs = with_clashing_columns(documents_of(spark, odd_rows()))
     counts = [apply_stage(spark, docs, "unused").toArrow().num_rows for _, apply_stage in corpus_pipeline.STAGES[1:]]

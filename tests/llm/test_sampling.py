@@ -20,3 +20,12 @@ def test_sample_keeps_its_bound_shares_it_among_labels_and_ignores_partitioning(
     assert Counter(label for _, label, *_ in sample)[1] == 29
     assert sum(weight for _, _, weight, _ in sample) == pytest.approx(900)
     assert rows_of(labelled_sample(documents.repartition(5), labels, 40_000)) == sample
+
+
+def test_label_whose_documents_are_all_too_long_brings_its_shortest(spark):
+    rows = [(1, "short"), (2, "x" * 3_000), (3, "y" * 2_000), (4, "z" * 2_000), (5, "w" * 5_000)]
+    documents, labels = documents_of(spark, rows), labels_of(spark, [(1, 0), (2, 1), (3, 1), (4, 1), (5, 2)])
+    sample = rows_of(labelled_sample(documents, labels, 1_500), "label", "weight", "text")
+    assert [(label, weight, len(text)) for label, weight, text in sample] == [(0, 1, 5), (1, 3, 2_000), (2, 1, 5_000)]
+    with pytest.raises(ValueError, match="More than 2"):
+        labelled_sample(documents, labels, 1_500, max_labels=2)
