@@ -19,7 +19,6 @@ from stopledger.llm.columns import let, lines_of, spare_name, text_or_empty, wor
 from stopledger.llm.sampling import labelled_sample
 
 SAMPLE_BYTES = 32 * 2**20
-MAX_RULES = 300
 THRESHOLDS_PER_STATISTIC = 255
 MIN_NODE_ROWS = 3
 SHRINKAGE = 0.1
@@ -121,7 +120,8 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Fit on at most ``sample_bytes`` of whole labelled documents. ``labels`` has ``doc_id`` and ``label``, 1 if good.
 
-    Only the sample's statistics are collected. ``penalty`` weighs the L1 norm of the rules' weights against the mean
+    A label whose texts are all too long for its share brings its shortest. Only the sample's statistics are collected.
+    Every path of the ``trees`` goes to the lasso, and ``penalty`` weighs the L1 norm of their weights against the mean
     log loss. Without labels every text scores 0.5; with one kind of label, every text gets that label.
     """
     binary_labels = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("label"))
@@ -136,7 +136,7 @@ def fit_rule_ensemble(
     by_coverage = {}
     for rule in sorted(_boosted_paths(statistics, good, weights, trees, depth, np.random.default_rng(seed)), key=len):
         by_coverage.setdefault(np.packbits(_all_hold(rule, statistics)).tobytes(), rule)
-    rules = list(by_coverage.values())[:MAX_RULES]
+    rules = list(by_coverage.values())
     design = np.column_stack([np.ones(len(good), bool), *(_all_hold(rule, statistics) for rule in rules)])
     # A longer rule has to earn its further conditions.
     penalties = np.array([0, *(penalty * (1 + len(rule)) / 2 for rule in rules)])

@@ -1,13 +1,14 @@
 import math
 import random
 import re
+import unicodedata
 
 import numpy as np
 import pytest
 
 from stopledger.llm import queries
 from stopledger.llm.quality_classifier import fit_rule_ensemble, lasso_logistic, text_statistics
-from tests.llm.corpus import documents_of, labels_of, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import documents_of, labels_of, odd_rows, prose, with_clashing_columns, words_in
 from tests.support import physical_plan, rows_of, table_rows
 
 
@@ -31,6 +32,33 @@ def model(spark, corpus, documents):
     return fit_rule_ensemble(documents, labels_of(spark, labels))
 
 
+def plain_statistics(text):
+    words, lines = words_in(text), [line for line in text.split("\n") if line]
+    kinds = [unicodedata.category(character) for character in "".join(words) if character not in ".,;:'\"()?-"]
+    ratios = {
+        "words": (len(words), 1),
+        "characters_per_word": (len(text), len(words)),
+        "words_per_line": (len(words), len(lines)),
+        "distinct_word_share": (len(set(words)), len(words)),
+        "short_word_share": (sum(len(word) in (2, 3) for word in words), len(words)),
+        "repeated_line_share": (len(lines) - len(set(lines)), len(lines)),
+        "capital_share": (kinds.count("Lu"), len(text)),
+        "digit_share": (sum(kind[0] == "N" for kind in kinds), len(text)),
+        "symbol_share": (sum(kind[0] not in "LNM" for kind in kinds), len(text)),
+        "full_stops_per_word": (text.count("."), len(words)),
+        "commas_per_word": (text.count(","), len(words)),
+    }
+    return {name: count / max(total, 1) for name, (count, total) in ratios.items()}
+
+
+def test_statistics_match_plain_counts(spark):
+    draw = random.Random(1)
+    pieces = ["ab", "c", "É", "Q", "7", "½", "#", "😀", ".", ",", "-", " ", " ", "\n", "\t", "\xa0"]
+    rows = [(doc_id, "".join(draw.choices(pieces, k=draw.randrange(200)))) for doc_id in range(100)]
+    for text, measured in documents_of(spark, rows + odd_rows()).select("text", text_statistics()).collect():
+        assert measured.asDict() == pytest.approx(plain_statistics(text or ""))
+
+
 def test_few_rules_learn_a_conjunction(corpus, documents, model):
     unseen = rows_of(model.score(documents).where("doc_id BETWEEN 400 AND 599"), "doc_id", "predicted")
     assert sum(predicted == corpus[doc_id][1] for doc_id, predicted in unseen) >= 197

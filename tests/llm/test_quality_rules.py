@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 from stopledger.llm import queries
 from stopledger.llm.quality_rules import QualityLimits, apply_quality_rules
@@ -20,6 +20,36 @@ def base_statistics(doc_id, text):
     return dict(zip(BASE_COLUMNS, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed)))
 
 
+def verdicts(rows):
+    """For rows of id, text, language and host: what is boilerplate, and whether enough is left."""
+
+    def key(line):
+        return re.sub("[0-9]+", "0", " ".join(words_in(line)).lower())
+
+    holders, host_sizes = defaultdict(set), Counter(host for *_, host in rows)
+    for doc_id, text, _, host in rows:
+        for line in filter(words_in, text.split("\n")):
+            holders[host, key(line)].add(doc_id)
+    for doc_id, text, _, host in rows:
+        limit, base = max(5, 0.005 * host_sizes[host]), base_statistics(doc_id, text)
+        removed = [len(words_in(line)) for line in text.split("\n") if len(holders[host, key(line)]) > limit]
+        depleted = 10 * (base["n_words"] - sum(removed)) < 3 * base["n_words"]
+        boilerplate = {"n_boilerplate_lines": len(removed), "n_boilerplate_words": sum(removed)}
+        yield base | boilerplate | {"depleted": depleted, "kept": not (depleted or base["base_failed"])}
+
+
+def test_verdicts_match_a_plain_count_of_each_hosts_lines(spark):
+    draw = random.Random(2)
+    notices, rows = [f"{prose(draw, draw.choice([5, 60]))} {{}}" for _ in range(40)], []
+    for doc_id in range(200):
+        shared = [draw.choice([line, f" {line.upper()}\t"]).format(doc_id) for line in draw.choices(notices, k=3)]
+        text = "\n".join([prose(draw, draw.choice([3, 25, 90])), "", *shared])
+        rows.append((doc_id, text, None, draw.choice(["big", "big", "small", None])))
+    expected = list(verdicts(rows))
+    assert_rows(apply_quality_rules(documents_of(spark, rows)).select(*expected[0]), expected)
+    assert sum(row["depleted"] and not row["base_failed"] for row in expected) > 10
+
+
 def test_base_statistics_match_a_plain_count(spark):
     draw = random.Random(0)
     pieces = ["a", "b", "A", "#|", "😀", " ", " ", " ", "\n", "\t", " ", "\r"]
@@ -51,9 +81,9 @@ def test_no_rows(spark):
 
 
 def test_sample_tables_are_judged_without_python(spark, corpus_dir):
-    verdicts = queries.quality_verdicts(spark, corpus_dir)
-    expected = [base_statistics(row["doc_id"], row["text"]) for row in table_rows(corpus_dir, "documents")]
-    assert_rows(verdicts.select(*BASE_COLUMNS), expected)
-    assert not re.search("Python|Arrow|Pandas", physical_plan(verdicts))
-    outcomes = Counter(rows_of(verdicts, "base_failed", "kept"))
+    judged = queries.quality_verdicts(spark, corpus_dir)
+    rows = [(row["doc_id"], row["text"], None, row["source"]) for row in table_rows(corpus_dir, "documents")]
+    assert_rows(judged, verdicts(rows))
+    assert not re.search("Python|Arrow|Pandas", physical_plan(judged))
+    outcomes = Counter(rows_of(judged, "base_failed", "kept"))
     assert outcomes[True, True] == 0 and outcomes[False, True] > 50 * outcomes[False, False]
