@@ -24,9 +24,12 @@ SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?\n"))
 WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_FEATURES = 20_000
 MIN_TOXIC_DOCUMENTS = 2
 MIN_ENRICHMENT = 2.0
+# While fitting, so much of a document's hazard needs no sentence. It stands for labels that the text doesn't explain.
+UNEXPLAINED_HAZARD = 0.01
+# Less than this is the background that every sentence has. It would add up in a long text, so it counts as nothing.
+MIN_SENTENCE_HAZARD = 0.001
 RESULT_FIELDS = "score double, predicted int, offending array<struct<start: int, sentence: string, score: double>>"
 
 
@@ -46,7 +49,8 @@ class Sentences:
         cuts = np.union1d(arrays.true_runs(SENTENCE_ENDS[data], text_offsets)[1], text_offsets)
         sentences = arrays.binary_array(data, cuts).view(pa.string())
 
-        data, offsets = arrays.flat_bytes(pc.replace_substring_regex(pc.utf8_lower(sentences), NON_ASCII_SEPARATORS, " "))
+        lowered = pc.replace_substring_regex(pc.utf8_lower(sentences), NON_ASCII_SEPARATORS, " ")
+        data, offsets = arrays.flat_bytes(lowered)
         words = Words.find(data, offsets, WORD_BYTES[data])
         sentence = arrays.owners(words.offsets)
         paired = np.flatnonzero(sentence[1:] == sentence[:-1])
@@ -84,7 +88,8 @@ class ToxicityModel:
 
         Offending are the sentences that reach ``sentence_threshold``, and the worst ones of a document predicted
         toxic. Each comes with its own score and its ``start`` in code points from 0. A text without words, null
-        included, scores 0.
+        included, scores 0. So does a sentence below one in a thousand: length alone never makes a text toxic, though
+        many doubtful sentences together do.
         """
         return with_text_results(documents, lambda texts: self._score(texts, sentence_threshold), RESULT_FIELDS)
 
@@ -93,6 +98,7 @@ class ToxicityModel:
         sentence, feature = sentences.occurrences(self.features)
         logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.texts))
         hazards = np.logaddexp(0, logits) * sentences.have_words()
+        hazards[hazards < MIN_SENTENCE_HAZARD] = 0
         scores = -np.expm1(-arrays.segment_sums(hazards, sentences.offsets))
 
         document, own_scores = arrays.owners(sentences.offsets), -np.expm1(-hazards)
@@ -114,27 +120,37 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, *, sample_bytes: int = SAMPLE_BYTES, penalty: float = 0.1, steps: int = 400
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    sample_bytes: int = SAMPLE_BYTES,
+    penalty: float = 20,
+    miss_cost: float = 2,
+    steps: int = 400,
 ) -> ToxicityModel:
     """Fit on at most ``sample_bytes`` of whole labelled documents. ``labels`` has ``doc_id`` and ``label``, 1 if toxic.
 
-    ``penalty`` weighs the L1 norm of the weights against the log loss summed over documents. Without toxic examples
-    the model scores every text near 0.
+    A label whose texts are all too long for its share brings its shortest. Against the log loss summed over documents,
+    each unit of a feature's weight costs ``penalty`` divided by the evidence for that feature (Zou, 2006). So a word
+    of many toxic documents is cheap, and one that two of them share by chance is dear. A toxic document weighs
+    ``miss_cost`` times as much as a clean one. Without toxic examples the model scores every text 0.
     """
     binary_labels = labels.select("doc_id", (F.col("label").cast("int") == 1).alias("label"))
     sample = labelled_sample(documents, binary_labels, sample_bytes).toArrow().sort_by("draw")
-    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), sample["weight"].to_numpy(), penalty, steps)
+    is_toxic = sample["label"].to_numpy()
+    importance = sample["weight"].to_numpy() * np.where(is_toxic, miss_cost, 1)
+    return _fit(sample["text"].combine_chunks(), is_toxic, importance, penalty, steps)
 
 
 def _fit(texts: pa.Array, is_toxic: np.ndarray, importance: np.ndarray, penalty: float, steps: int) -> ToxicityModel:
     if not is_toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    vocabulary = _suspect_features(texts.filter(is_toxic).unique(), texts.filter(~is_toxic).unique())
+    vocabulary, evidence = _suspect_features(texts.filter(is_toxic).unique(), texts.filter(~is_toxic).unique())
     bags = _Bags.of(texts, vocabulary, is_toxic, importance / importance.mean())
 
     # Proximal AdaGrad. The last parameter is the bias, which carries no penalty.
     parameters = np.append(np.zeros(len(vocabulary)), -6.0)
-    penalties = np.append(np.full(len(vocabulary), penalty), 0.0)
+    penalties = np.append(penalty / evidence, 0.0)
     squared_gradients = np.ones_like(parameters)
     for _ in range(steps):
         gradient = bags.gradient(parameters[:-1], parameters[-1])
@@ -171,24 +187,27 @@ class _Bags:
         """Of the log loss of the documents' noisy-or, by each weight and by the bias."""
         logits = bias + np.bincount(self.sentence, weights[self.feature], len(self.have_words))
         hazards = np.logaddexp(0, logits) * self.have_words
-        totals = np.clip(arrays.segment_sums(hazards, self.offsets), 1e-12, 50)
+        totals = np.minimum(arrays.segment_sums(hazards, self.offsets) + UNEXPLAINED_HAZARD, 50)
         by_total = self.importance * np.where(self.is_toxic, -1 / np.expm1(totals), 1)
         by_logit = np.repeat(by_total, np.diff(self.offsets)) * -np.expm1(-hazards)
         return np.append(np.bincount(self.feature, by_logit[self.sentence], len(weights)), by_logit.sum())
 
 
-def _suspect_features(toxic_texts: pa.Array, clean_texts: pa.Array) -> np.ndarray:
-    """The sorted features that toxic documents have clearly more often than clean ones. Only they get a weight."""
-    features, in_toxic = np.unique(np.concatenate(list(map(_once_per_text, text_slices(toxic_texts)))), return_counts=True)
+def _suspect_features(toxic_texts: pa.Array, clean_texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that toxic documents have clearly more often than clean ones. Only they get a weight.
+
+    Each comes with its evidence: the log of how much likelier its count is at its own rate than at the clean rate.
+    """
+    in_toxic_texts = np.concatenate(list(map(_once_per_text, text_slices(toxic_texts))))
+    features, in_toxic = np.unique(in_toxic_texts, return_counts=True)
     common = in_toxic >= min(MIN_TOXIC_DOCUMENTS, len(toxic_texts))
     features, in_toxic = features[common], in_toxic[common]
     in_clean = np.zeros(len(features))
     for found in map(_once_per_text, text_slices(clean_texts)):
         in_clean += np.searchsorted(found, features, "right") - np.searchsorted(found, features)
     expected = (in_clean + 0.5) * len(toxic_texts) / (len(clean_texts) + 1)
-    surprise = np.where(in_toxic >= MIN_ENRICHMENT * expected, in_toxic * np.log(in_toxic / expected), 0)
-    best = np.argsort(-surprise, kind="stable")[:MAX_FEATURES]
-    return np.sort(features[best[surprise[best] > 0]])
+    is_suspect = in_toxic >= MIN_ENRICHMENT * expected
+    return features[is_suspect], (in_toxic * np.log(in_toxic / expected) - in_toxic + expected)[is_suspect]
 
 
 def _once_per_text(texts: pa.Array) -> np.ndarray:
