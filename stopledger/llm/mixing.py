@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from stopledger.llm.columns import broadcast_if_few, row_key, spare_name, text_or_empty, word_count
 from stopledger.operators.sequences import with_position
-from stopledger.workspace import stage, stage_counted, stage_measured
+from stopledger.workspace import stage_measured
 
 MAX_EPOCHS = 3.0
-SEEDS_TRIED = 16
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -43,29 +42,24 @@ def plan_mix(
     total_share: float = 1.0,
     max_epochs: float = MAX_EPOCHS,
     seed: int = 0,
-    seeds_tried: int = SEEDS_TRIED,
 ) -> DataFrame:
     """Add each document's ``size`` in words and its ``copies``, and its source's ``source_size`` and ``target``.
 
     The sources share ``total_share`` of all words by their ``weight`` in ``weights``. No target exceeds ``max_epochs``
     times its source's size; the excess goes to the others by weight. The null source is a source like any other.
-    One without a positive weight or without words gets target 0 and no copies. Repeated rows each count, and draw alike.
+    One without a positive weight or without words gets target 0 and no copies. Repeated rows each count, and draw
+    alike.
 
-    A source of few documents can miss its target widely by chance. So each source tries ``seeds_tried`` seeds for
-    the draws and uses the one that comes closest; 1 gives plain independent draws.
+    Every other document draws on its own. So a source meets its target on average, and misses it by a standard
+    deviation of ``sqrt(f * (1 - f) * sum(size ** 2))`` for a rate with the fraction ``f``: little for a large source,
+    but much for one that a few very long texts dominate.
     """
-    size, identity = word_count(text_or_empty()), row_key()[0]
-    sizes = stage(documents.select("source", size.alias("size"), identity))
-    rates, source_count = _rates(sizes, weights, total_share, max_epochs)
-    seeds = range(seed * seeds_tried, (seed + 1) * seeds_tried)
-    chosen, _ = stage_counted(_with_closest_seed(sizes, broadcast_if_few(rates, source_count), seeds))
-
-    name = spare_name(documents, "mix")
-    by_source = broadcast_if_few(chosen.select(F.struct("*").alias(name)), source_count)
-    own = F.col(name)
+    size, name = word_count(text_or_empty()), spare_name(documents, "mix")
+    rates, source_count = _rates(documents.select("source", size.alias("size")), weights, total_share, max_epochs)
+    by_source, own = broadcast_if_few(rates.select(F.struct("*").alias(name)), source_count), F.col(name)
     planned = documents.withColumn("size", size).join(by_source, F.col("source").eqNullSafe(own["source"]), "left")
-    copies = _copies(own["rate"], identity, own["seed"])
-    return planned.withColumns({"source_size": own["source_size"], "target": own["target"], "copies": copies}).drop(name)
+    added = {"source_size": own["source_size"], "target": own["target"], "copies": _copies(own["rate"], seed)}
+    return planned.withColumns(added).drop(name)
 
 
 def _rates(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs: float) -> tuple[DataFrame, int]:
@@ -73,14 +67,16 @@ def _rates(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs:
     both = sizes.select("source", "size").unionByName(weights.select("source", "weight"), allowMissingColumns=True)
     weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0))
     sources = both.groupBy("source").agg(F.sum("size").alias("source_size"), weight.alias("weight"))
-    sources, totals = stage_measured(sources.dropna(subset="source_size"), words=F.sum("source_size"), count=F.count("weight"))
+    sources = sources.dropna(subset="source_size")
+    sources, totals = stage_measured(sources, words=F.sum("source_size"), count=F.count("weight"))
     budget, ceiling = total_share * (totals["words"] or 0), max_epochs * F.col("source_size")
 
     # Raise the words per unit of weight until no further source reaches its ceiling.
     level = 0.0
     while True:
         is_full = level * F.col("weight") >= ceiling
-        spent, open_weight = sources.agg(F.sum(F.when(is_full, F.col("source_size"))), F.sum(F.when(~is_full, F.col("weight")))).first()
+        sums = F.sum(F.when(is_full, F.col("source_size"))), F.sum(F.when(~is_full, F.col("weight")))
+        spent, open_weight = sources.agg(*sums).first()
         if not open_weight or (raised := (budget - max_epochs * (spent or 0)) / open_weight) <= level:
             break
         level = raised
@@ -89,18 +85,6 @@ def _rates(sizes: DataFrame, weights: DataFrame, total_share: float, max_epochs:
     return targets.withColumn("rate", rate), totals["count"]
 
 
-def _with_closest_seed(sizes: DataFrame, rates: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """The rates, each with the ``seed`` under which its source comes closest to its target."""
-    rated = sizes.withColumnRenamed("source", "own_source").join(rates, F.col("own_source").eqNullSafe(F.col("source")))
-
-    def outcome(seed: Column) -> Column:
-        taken = F.sum(F.col("size") * _copies(F.col("rate"), F.col("row_id"), seed))
-        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
-
-    outcomes = F.array(*(outcome(F.lit(seed).cast("bigint")) for seed in seeds))
-    return rated.groupBy(*rates.columns).agg(F.array_min(outcomes)["seed"].alias("seed"))
-
-
-def _copies(rate: Column, identity: Column, seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(seed, identity), 11) / 2.0**53
+def _copies(rate: Column, seed: int) -> Column:
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), row_key()[0]), 11) / 2.0**53
     return (F.floor(rate) + (uniform < rate - F.floor(rate)).cast("int")).cast("int")

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from stopledger.llm import queries
 from stopledger.llm.mixing import cyclic_weights, mix_sources, plan_mix
@@ -30,26 +31,40 @@ def reshared_targets(sizes, weights):
         targets, remaining = targets | full, remaining - sum(full.values())
 
 
+def drawn_copies(doc_id, rate, seed=0):
+    """Spark's ``xxhash64`` starts from 42 and seeds each value's hash with the one before."""
+    drawn = 42
+    for value in (seed, doc_id):
+        drawn = xxhash.xxh64_intdigest(value.to_bytes(8, "little"), drawn)
+    return math.floor(rate) + ((drawn >> 11) / 2**53 < rate % 1)
+
+
 def test_weights_go_by_code_point_with_null_last(spark):
     documents = documents_of(spark, corpus(dict.fromkeys(["b", None, "B", "a10", "a2", "😀", "￿", ""], 2)))
     in_order = ["", "B", "a10", "a2", "b", "￿", "😀", None]
     assert dict(rows_of(cyclic_weights(documents, [5, 2, 1]))) == dict(zip(in_order, [5, 2, 1] * 3))
 
 
-@pytest.mark.parametrize("seeds_tried, tolerance", [(1, 0.1), (16, 0.02)])
-def test_targets_are_reshared_and_met_by_whole_copies_and_one_draw(spark, seeds_tried, tolerance):
+def test_targets_are_reshared_and_met_by_whole_copies_and_one_draw(spark):
     weights = {"tiny": 5.0, "second": 2.0, "hot": 1.0, None: 2.0}
     rows = corpus({"tiny": 20, "second": 400, "hot": 3_000, None: 1_000})
-    plan = plan_mix(documents_of(spark, rows), weights_of(spark, weights | {"absent": 9.0}), seeds_tried=seeds_tried).collect()
+    plan = plan_mix(documents_of(spark, rows), weights_of(spark, weights | {"absent": 9.0})).collect()
     sizes, taken = Counter(), Counter()
     for row in plan:
         sizes[row.source] += len(words_in(row.text))
         taken[row.source] += row.size * row.copies
     targets = reshared_targets(sizes, weights)
-    assert targets["second"] == 3 * sizes["second"] and taken == pytest.approx(targets, rel=tolerance)
+    assert targets["second"] == 3 * sizes["second"] and taken == pytest.approx(targets, rel=0.1)
     for row in plan:
         assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
-        assert math.floor(row.target / row.source_size) <= row.copies <= math.ceil(row.target / row.source_size) <= 3
+        assert row.copies == drawn_copies(row.doc_id, row.target / row.source_size) <= 3
+
+
+def test_sources_of_one_document_get_their_copy_with_the_probability_of_the_rate(spark):
+    documents = documents_of(spark, [(doc_id, "one two", None, str(doc_id)) for doc_id in range(2_000)])
+    copies = rows_of(plan_mix(documents, cyclic_weights(documents, [1]), total_share=0.3, seed=7), "doc_id", "copies")
+    assert copies == [(doc_id, drawn_copies(doc_id, 0.3, seed=7)) for doc_id in range(2_000)]
+    assert sum(count for _, count in copies) == pytest.approx(600, abs=3 * math.sqrt(2_000 * 0.3 * 0.7))
 
 
 def test_copies_are_emitted_alike_whatever_the_partitioning(spark):
@@ -71,9 +86,12 @@ def test_no_rows(spark):
     assert mix_sources(documents, cyclic_weights(documents, [1])).collect() == []
 
 
-def test_every_source_of_the_sample_tables_comes_near_its_target(spark, corpus_dir):
-    taken = defaultdict(int)
+def test_every_source_of_the_sample_tables_comes_as_near_its_target_as_its_draws_allow(spark, corpus_dir):
+    taken, variance = defaultdict(int), defaultdict(float)
     for row in queries.source_mix(spark, corpus_dir).collect():
+        rate = row.target / row.source_size
+        assert row.taken == row.size * drawn_copies(row.doc_id, rate) <= 3 * row.size
         taken[row.source, row.target] += row.taken
-        assert row.taken <= 3 * row.size
-    assert len(taken) == 20 and all(words == pytest.approx(target, rel=0.1) for (_, target), words in taken.items())
+        variance[row.source] += (rate % 1) * (1 - rate % 1) * row.size**2
+    assert len(taken) == 20
+    assert all(abs(words - target) <= 3.5 * math.sqrt(variance[source]) for (source, target), words in taken.items())
