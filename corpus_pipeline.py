@@ -1,7 +1,8 @@
 """From raw documents to a tokenized training mix.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given, further ones included. No rows give no rows.
+last return the columns that they were given, further ones included. No rows give no rows. Every stage works on
+whole texts, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents whose language a model of the corpus's own ``lang`` values can't tell with confidence.
 
     Texts that are null or have no letter go. A null ``lang`` only keeps a document out of the training; if all are
-    null, no language is known and every document goes.
+    null, no language is known and every document goes. A language is learned even if all its texts are very long. A
+    tie between languages is below the needed confidence. Repeated rows stay or go together.
     """
     identified = fit_language_model(docs).identify(_beside_whole_row(docs, "text"))
     return identified.where(~F.col("rejected")).select("row.*")
@@ -30,8 +32,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep a long line that many documents share in only one of them, and bring ``n_chars`` up to date.
 
     A document that thereby loses all its lines goes. One that loses none stays as it is, even with a null text.
+    Repeated rows count as one document and are all edited alike.
     """
-    cleaned = drop_repeated_lines(_beside_whole_row(docs, "doc_id", "text")).where(F.col("n_dropped") < F.col("n_lines"))
+    cleaned = drop_repeated_lines(_beside_whole_row(docs, "doc_id", "text")).where("n_dropped < n_lines")
     edited = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
@@ -47,13 +50,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin out documents until the sources, null last, weigh 5, 2, 1 in turn. Copies keep their ``doc_id``."""
+    """Repeat and thin out documents until the sources, null last, weigh 5, 2, 1 in turn.
+
+    Copies keep their ``doc_id``. Repeated rows each count and get the same number of copies. A very long text is
+    copied or left out whole, and one without words follows its source's rate like any other.
+    """
     weights = cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)
     return mix_sources(_beside_whole_row(docs, "doc_id", "text", "source"), weights).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and the ``decoded`` text. Null has no tokens."""
+    """For each row: ``doc_id``, ``source``, ``token_ids``, ``n_tokens`` and the ``decoded`` text.
+
+    A null or empty text has no tokens. Repeated rows, such as the copies of the mix, each give a row.
+    """
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return load_codec().round_trip(docs).select("doc_id", "source", "token_ids", n_tokens, "decoded")
 
