@@ -23,13 +23,13 @@ from stopledger.llm.columns import ROW_KEY, WHITE_SPACE, row_key, spare_name, te
 from stopledger.llm.fuse_filter import FuseFilter
 from stopledger.operators.filters import with_required
 from stopledger.operators.key_filter import KeyFilter
-from stopledger.operators.skew import broadcast_if_few, join_spread
+from stopledger.operators.skew import broadcast_if_few
 from stopledger.sinks.bucketed import bucket_count, read_bucketed, write_bucketed
 from stopledger.workspace import new_folder, stage, stage_counted, stage_measured
 
 BATCHES = 2
 DIGESTS_PER_SHARD = 1_000_000
-BYTES_PER_BUCKET = 512 * 2**20
+BYTES_PER_BUCKET = 128 * 2**20
 MANIFEST = "snapshot.json"
 TEXT_FIELDS = "digest bigint, doc_id bigint, text string"
 FILTER_FIELDS = "shard bigint, cells binary"
@@ -60,11 +60,11 @@ class Snapshot:
         """``digest``, ``doc_id`` and ``text``, as it came."""
         return read_bucketed(self.spark, f"{self.path}/documents", TEXT_FIELDS, "digest", self.buckets)
 
-    def filters(self, lanes: int) -> DataFrame:
-        """The ``cells`` of the shard that answers for each ``lane``. Lanes are a multiple of the shards."""
+    def filters(self, slots: int) -> DataFrame:
+        """The ``cells`` of the shard that answers for each ``slot``. Slots are a multiple of the shards."""
         shards = self.spark.read.schema(FILTER_FIELDS).parquet(f"{self.path}/filters")
-        own_lanes = F.sequence("shard", F.lit(lanes - 1), F.lit(self.shards))
-        return shards.select(F.explode(own_lanes).alias("lane"), "cells")
+        own_slots = F.sequence("shard", F.lit(slots - 1), F.lit(self.shards))
+        return shards.select(F.explode(own_slots).alias("slot"), "cells")
 
 
 @dataclass(frozen=True)
@@ -87,19 +87,20 @@ class ScreenedBatch:
         documents = batch.select(F.col("doc_id").cast("bigint"), "text", *row_key())
         size = F.octet_length(text_or_empty()).alias("bytes")
         digests, totals = stage_measured(
-            documents.select("row_id", _digest(), size), rows=F.count("bytes"), bytes=F.sum("bytes")
+            documents.select("row_id", _digest(), _lane(documents), size), rows=F.count("bytes"), bytes=F.sum("bytes")
         )
-        counts = stage(digests.groupBy("digest").count())
+        counts = stage(digests.groupBy("digest").agg(F.count("*").alias("count"), _lanes()))
         positives = _screen(counts.select("digest"), totals["rows"], snapshots) if snapshots else []
-        repeated = counts.where(F.col("count") > 1).select("digest")
-        doubtful = reduce(DataFrame.union, (passed.keys for passed in positives), repeated)
-        wanted = KeyFilter.of(join_spread(digests, doubtful, ["digest"], "left_semi"), "row_id")
+        alone, repeated = counts.where(F.col("count") == 1), counts.where(F.col("count") > 1)
+        doubtful = reduce(DataFrame.unionByName, (passed.candidates(alone) for passed in positives), repeated)
+        wanted = KeyFilter.of(_with_group(digests, doubtful, "digest"), "row_id")
 
-        texts = stage(wanted.candidates(documents).select(_digest(), normal_text().alias("normal"), _rank()))
-        groups = texts.groupBy("digest", "normal").agg(F.min("rank").alias("keeper"))
+        suspected = wanted.candidates(documents)
+        texts = stage(suspected.select(_digest(), normal_text().alias("normal"), _rank(), _lane(documents)))
+        groups = texts.groupBy("digest", "normal").agg(F.min("rank").alias("keeper"), _lanes())
         if snapshots:
             groups = _with_stored_keepers(stage(groups), positives, snapshots)
-        members = join_spread(texts, groups.hint("merge"), ["digest", "normal"], "inner")
+        members = _with_group(texts, groups.hint("merge"), "digest", "normal")
         suspects = members.groupBy("rank.row_id", "rank.row_check", "keeper").agg(F.count("*").alias("rows"))
         return cls(documents, stage(suspects), totals["rows"], totals["bytes"] or 0)
 
@@ -133,10 +134,10 @@ def mark_exact_duplicates(documents: DataFrame, batches: int = BATCHES) -> DataF
     suspects, name = _all_suspects(documents, batches), spare_name(documents, "group")
     # A keeper that was alone in its own batch is known only through its later copies.
     keepers = suspects.select("keeper.row_id", "keeper.row_check", "keeper", F.lit(1))
-    members = stage(suspects.union(keepers).groupBy(*ROW_KEY, "keeper").agg(F.max("rows").alias("rows")))
-    members = members.withColumn("keeper_row", F.col("keeper.row_id"))
-    sizes = members.groupBy("keeper_row", "keeper").agg(F.sum("rows").alias("size")).where("size > 1")
-    grouped = join_spread(members, sizes, ["keeper_row", "keeper"], "inner")
+    members = suspects.union(keepers).groupBy(*ROW_KEY, "keeper").agg(F.max("rows").alias("rows"))
+    members = stage(members.select("*", _lane(members)))
+    sizes = members.groupBy("keeper").agg(F.sum("rows").alias("size"), _lanes())
+    grouped = _with_group(members, sizes.where("size > 1"), "keeper")
     grouped, count = stage_counted(grouped.select(*ROW_KEY, F.struct("keeper.doc_id", "size").alias(name)))
 
     group, doc_id = F.col(name), F.col("doc_id").cast("bigint")
@@ -168,12 +169,12 @@ def _all_suspects(documents: DataFrame, batches: int) -> DataFrame:
 def _screen(digests: DataFrame, count: int, snapshots: Sequence[Snapshot]) -> list[KeyFilter]:
     """For each snapshot, those of these distinct digests that pass its filter.
 
-    One shuffle serves all snapshots, and nothing is broadcast. A large batch gets more lanes than there are shards.
+    One shuffle serves all snapshots, and nothing is broadcast. A large batch gets more slots than there are shards.
     """
-    lanes = max(_shard_count(digests.sparkSession, count), *(snapshot.shards for snapshot in snapshots))
-    filters = (snapshot.filters(lanes).withColumn("snapshot_no", F.lit(no)) for no, snapshot in enumerate(snapshots))
-    by_lane = digests.withColumn("lane", F.pmod("digest", F.lit(lanes))).groupBy("lane")
-    passed = by_lane.cogroup(reduce(DataFrame.union, filters).groupBy("lane")).applyInArrow(_passing, POSITIVE_FIELDS)
+    slots = max(_shard_count(digests.sparkSession, count), *(snapshot.shards for snapshot in snapshots))
+    filters = (snapshot.filters(slots).withColumn("snapshot_no", F.lit(no)) for no, snapshot in enumerate(snapshots))
+    by_slot = digests.withColumn("slot", F.pmod("digest", F.lit(slots))).groupBy("slot")
+    passed = by_slot.cogroup(reduce(DataFrame.union, filters).groupBy("slot")).applyInArrow(_passing, POSITIVE_FIELDS)
     of_snapshot = {f"snapshot_{no}": F.col("snapshot_no") == no for no in range(len(snapshots))}
     passed, counts = stage_measured(passed, **{name: F.count_if(is_own) for name, is_own in of_snapshot.items()})
     return [KeyFilter(passed.where(is_own).select("digest"), counts[name]) for name, is_own in of_snapshot.items()]
@@ -192,7 +193,7 @@ def _with_stored_keepers(groups: DataFrame, positives: Sequence[KeyFilter], snap
     found = reduce(DataFrame.union, (matches(*numbered) for numbered in enumerate(positives)))
     found, count = stage_counted(found.groupBy("own").agg(F.min("stored")["rank"].alias("stored")))
     judged = groups.join(broadcast_if_few(found, count), F.col("keeper") == F.col("own"), "left")
-    return judged.select("digest", "normal", F.coalesce("stored", "keeper").alias("keeper"))
+    return judged.select("digest", "normal", "lanes", F.coalesce("stored", "keeper").alias("keeper"))
 
 
 def _keepers(documents: DataFrame, suspects: DataFrame) -> DataFrame:
@@ -207,6 +208,21 @@ def _keepers(documents: DataFrame, suspects: DataFrame) -> DataFrame:
     return doubtful.others(keyed).drop(key).union(chosen.drop(key))
 
 
+def _lane(rows: DataFrame) -> Column:
+    """Deals the rows of any group, even repeated ones, among the shuffle partitions. It must be stored before use."""
+    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.hash("row_id", F.spark_partition_id()), F.lit(lanes)).alias("lane")
+
+
+def _lanes() -> Column:
+    return F.collect_set("lane").alias("lanes")
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, *keys: str) -> DataFrame:
+    """Join rows to what is known of their group. That goes to the lanes that have rows, so no group meets in a task."""
+    return rows.join(groups.withColumn("lane", F.explode("lanes")).drop("lanes"), [*keys, "lane"])
+
+
 def _digest() -> Column:
     return F.xxhash64(normal_text()).alias("digest")
 
@@ -226,8 +242,8 @@ def _filter_of_shard(shard: pa.Table) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "cells": [FuseFilter.of(shard["digest"].to_numpy()).to_bytes()]})
 
 
-def _passing(lane: pa.Table, filters: pa.Table) -> pa.Table:
-    digests, schema = lane["digest"].to_numpy(), pa.schema({"digest": pa.int64(), "snapshot_no": pa.int32()})
+def _passing(slot: pa.Table, filters: pa.Table) -> pa.Table:
+    digests, schema = slot["digest"].to_numpy(), pa.schema({"digest": pa.int64(), "snapshot_no": pa.int32()})
     tables = [schema.empty_table()]
     for cells, snapshot_no in zip(filters["cells"], filters["snapshot_no"]):
         passed = digests[FuseFilter.from_bytes(cells.as_py()).may_contain(digests)]
