@@ -1,21 +1,25 @@
 """Joining regions of the Jaccard space of any size, by recursive Voronoi partitioning (Silva and Reed, 2012).
 
-A region that fits a task is joined there (``pivots.join_region``). A larger one draws pivots, is measured against
-them slice by slice, and falls apart into their regions, with boundary members copied across.
+A region that is a fair share for a task is joined there (``pivots.join_region``). A larger one draws pivots, is
+measured against them slice by slice, and falls apart into their regions, with boundary members copied across.
 
-A very large group of near copies doesn't fall apart, as all of it lies in every window. After two such tries a
-region is cut into slices, and each pair of slices becomes a region. Members that the pivots have already connected
-needn't meet each other again, so for a group of near copies few or no such pairs are left.
+Two kinds of region don't fall apart, as all their members lie in every window: a very large group of near copies, and
+documents that fill in one template. After two such tries a region is cut into slices, which meet in pairs. But members
+that the pivots have *attached* to each other needn't meet again, and *aloof* ones, which have too many shingles that no
+other member has, can't link with each other. So for those two kinds few or no pairs of slices are left.
 """
 
+import math
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopledger.functions import named
 from stopledger.llm import arrays
 from stopledger.llm.columns import broadcast_if_few
 from stopledger.llm.pivots import WORTHWHILE_SHARE, JaccardSpace, join_region, voronoi_regions
@@ -24,11 +28,15 @@ from stopledger.operators.components import lowest_connected
 from stopledger.operators.ranking import top_per_group
 from stopledger.workspace import stage, stage_measured
 
-# A region's load counts shingles, and for each member so many more, since its pairs grow with its members.
+# A region's load counts shingles, and for each member so many more, since its pairs grow with its members. The upper
+# bound is for a task's memory; below the lower one, a split costs more than it spreads.
 LOAD_PER_TASK = 1_000_000
+MIN_LOAD_PER_TASK = 100_000
 LOAD_PER_MEMBER = 200
 PIVOTS_OF_EACH_KIND = 8
 FRUITLESS_SPLITS_ALLOWED = 2
+MEMBER_COLUMNS = ("region", "set_id", "shingles", "attached")
+HOLDER_FIELDS = "region bigint, shingle bigint, low bigint, high bigint"
 SPLIT_FIELDS = (
     "region bigint, set_id bigint, size bigint, shingles binary, attached boolean, remoteness double, "
     "parent bigint, parent_load bigint, fruitless int, partners array<bigint>"
@@ -36,26 +44,33 @@ SPLIT_FIELDS = (
 
 
 def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_task: int = LOAD_PER_TASK) -> DataFrame:
-    """The links ``a``, ``b`` among the sets (``region``, ``set_id``, ``size``, ``shingles``) of each region.
+    """The links ``a``, ``b`` among the stored sets (``region``, ``set_id``, ``size``, ``shingles``) of each region.
 
     A link may appear more than once. With ``spanning``, links between sets that are connected anyway may be left out.
+    A region is split if it exceeds ``load_per_task``, or its share of all regions' load among the shuffle partitions.
     """
-    unsplit = {"attached": False, "remoteness": 0.0, "parent": None, "parent_load": None, "fruitless": 0}
-    members = sets.withColumns({name: F.lit(value) for name, value in unsplit.items()}).withColumn("parent", F.col("region"))
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_load = min(load_per_task, max(MIN_LOAD_PER_TASK, (sets.agg(F.sum(_load())).first()[0] or 0) // tasks))
+    unsplit = {"attached": False, "remoteness": 0.0, "parent": F.col("region"), "parent_load": None, "fruitless": 0}
+    members = sets.withColumns({name: F.lit(value) for name, value in unsplit.items()})
     fitting, links = [], []
     while True:
-        large, counts = stage_measured(_large_regions(members, load_per_task), all=F.count("load"), stuck=F.count_if("stuck"))
+        counts = {"all": F.count("load"), "stuck": F.count_if("stuck"), "sliced": F.count_if(_needs_slices())}
+        large, counts = stage_measured(_large_regions(members, fair_load), **counts)
         if not counts["all"]:
             fitting.append(members)
             break
         large = broadcast_if_few(large, counts["all"])
         fitting.append(members.join(large, "region", "left_anti"))
         members = members.drop("fruitless").join(large, "region")
-        if counts["stuck"]:
-            fitting.append(_slice_pairs(members.where("stuck"), load_per_task // 2, counts["stuck"]))
+        if counts["sliced"]:
+            # Copies grow with the number of slices, so there are only as many as give every task a pair.
+            pair_load = F.least(F.greatest(F.col("load") / math.sqrt(tasks), F.lit(fair_load)), F.lit(load_per_task))
+            stuck = stage(_with_aloofness(members.where(_needs_slices()), threshold))
+            fitting.append(_slice_pairs(stuck, pair_load / 2, counts["sliced"]))
         if counts["stuck"] == counts["all"]:
             break
-        members = stage(_split(members.where(~F.col("stuck")), threshold, spanning, load_per_task // 2))
+        members = stage(_split(members.where(~F.col("stuck")), threshold, spanning, fair_load // 2))
         links.append(members.select(F.col("set_id").alias("a"), F.explode("partners").alias("b")).where("a != b"))
 
     def join_in_task(region: pa.Table) -> pa.Table:
@@ -64,7 +79,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_
         a, b = set_ids[join_region(JaccardSpace(ShingleSets.unpack(region["shingles"]), threshold), groups)].T
         return pa.table({"a": a, "b": b})
 
-    regions = reduce(DataFrame.union, (frame.select("region", "set_id", "shingles", "attached") for frame in fitting))
+    regions = reduce(DataFrame.union, (frame.select(*MEMBER_COLUMNS) for frame in fitting))
     return reduce(DataFrame.union, links, regions.groupBy("region").applyInArrow(join_in_task, "a bigint, b bigint"))
 
 
@@ -72,14 +87,22 @@ def _load() -> Column:
     return F.col("size") + LOAD_PER_MEMBER
 
 
-def _large_regions(members: DataFrame, load_per_task: int) -> DataFrame:
-    """The regions that don't fit a task, with their ``load``, their ``fruitless`` splits in a row, and if they are ``stuck``."""
-    regions = members.groupBy("region", "parent", "parent_load", "fruitless")
-    regions = regions.agg(F.sum(_load()).alias("load"), F.count("*").alias("members"))
-    large = regions.where((F.col("load") > load_per_task) & (F.col("members") > 2))
+def _needs_slices() -> Column:
+    return F.col("stuck") & ~F.col("connected")
+
+
+def _large_regions(members: DataFrame, max_load: int) -> DataFrame:
+    """The regions above that ``load``, and their ``fruitless`` splits in a row.
+
+    One is ``connected`` if all its members are attached, and ``stuck`` if no further split is worth trying.
+    """
+    totals = {"load": F.sum(_load()), "members": F.count("*"), "connected": F.bool_and("attached")}
+    regions = members.groupBy("region", "parent", "parent_load", "fruitless").agg(*named(totals))
+    large = regions.where((F.col("load") > max_load) & (F.col("members") > 2))
     pairs_left = F.sum((F.col("load") / F.col("parent_load")) ** 2).over(Window.partitionBy("parent"))
-    large = large.select("region", "load", F.when(pairs_left > WORTHWHILE_SHARE, F.col("fruitless") + 1).otherwise(0).alias("fruitless"))
-    return large.withColumn("stuck", F.col("fruitless") >= FRUITLESS_SPLITS_ALLOWED)
+    fruitless = F.when(pairs_left > WORTHWHILE_SHARE, F.col("fruitless") + 1).otherwise(0)
+    large = large.select("region", "load", "connected", fruitless.alias("fruitless"))
+    return large.withColumn("stuck", (F.col("fruitless") >= FRUITLESS_SPLITS_ALLOWED) | F.col("connected"))
 
 
 def _split(members: DataFrame, threshold: Fraction, spanning: bool, load_per_slice: int) -> DataFrame:
@@ -89,43 +112,81 @@ def _split(members: DataFrame, threshold: Fraction, spanning: bool, load_per_sli
     slices = F.ceil(F.col("load") / load_per_slice)
     pivots = stage(chosen[0].union(chosen[1])).withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     sliced = members.withColumn("slice", F.pmod("set_id", slices)).groupBy("region", "slice")
+    with_pivots = sliced.cogroup(pivots.groupBy("region", "slice"))
+    return with_pivots.applyInArrow(partial(_split_slice, threshold, spanning), SPLIT_FIELDS)
+
+
+def _split_slice(threshold: Fraction, spanning: bool, own: pa.Table, pivots: pa.Table) -> pa.Table:
+    """A row for each member and each child region that it goes to. Its first row lists the pivots it links with."""
+    pivots = pivots.sort_by([("remoteness", "ascending"), ("set_id", "ascending")])
+    both = pa.chunked_array([*pivots["shingles"].chunks, *own["shingles"].chunks])
+    space, count = JaccardSpace(ShingleSets.unpack(both), threshold), len(pivots)
+    distances, linked = map(np.array, zip(*(space.measure(pivot, np.arange(len(both))) for pivot in range(count))))
+    between_pivots, to_members = np.hsplit(distances, [count])
+    member, child = np.nonzero(voronoi_regions(to_members, between_pivots, space.radius).T)
+
+    placed = own.take(member)
+    row, partner = np.nonzero(linked[:, count + member].T & arrays.group_starts(member)[:, None])
+    partner_offsets = np.searchsorted(row, range(len(member) + 1))
+    renewed = {
+        "region": arrays.combine(placed["region"].to_numpy(), child).view(np.int64),
+        "attached": _connections(*np.hsplit(linked, [count]))[child, member] & spanning,
+        "remoteness": to_members[:, member].mean(0),
+        "parent": placed["region"],
+        "parent_load": placed["load"],
+        "partners": arrays.list_array(pivots["set_id"].to_numpy()[partner], partner_offsets),
+    }
+    return pa.table({name: placed[name] for name in ("set_id", "size", "shingles", "fruitless")} | renewed)
+
+
+def _connections(among_pivots: np.ndarray, with_members: np.ndarray) -> np.ndarray:
+    """Which members (columns) links over pivots connect to each pivot (rows). The last row, of no pivot, has none."""
+    groups = lowest_connected(*np.nonzero(among_pivots), len(among_pivots))
+    return (np.append(groups, -1)[:, None] == groups) @ with_members
+
+
+def _with_aloofness(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Add whether a member is ``aloof``: its private shingles use up over half the differences that a link allows.
+
+    A private shingle is one that no other member of the region has, so it is a difference in every pair.
+    """
+    listed = members.select(*MEMBER_COLUMNS).mapInArrow(_holders, HOLDER_FIELDS)
+    holders = listed.groupBy("region", "shingle").agg(F.min("low").alias("set_id"), F.max("high").alias("high"))
+    private = holders.where("set_id = high").groupBy("region", "set_id").agg(F.count("*").alias("private"))
+    allowed = (F.col("size") - F.col("private")) * (threshold.denominator - threshold.numerator)
+    aloof = F.coalesce(2 * F.col("private") * threshold.numerator > allowed, F.lit(False))
+    return members.join(private, ["region", "set_id"], "left").withColumn("aloof", aloof & ~F.col("attached"))
 
-    def split_slice(own: pa.Table, pivots: pa.Table) -> pa.Table:
-        pivots = pivots.sort_by([("remoteness", "ascending"), ("set_id", "ascending")])
-        both = pa.chunked_array([*pivots["shingles"].chunks, *own["shingles"].chunks])
-        space, count = JaccardSpace(ShingleSets.unpack(both), threshold), len(pivots)
-        distances, linked = map(np.array, zip(*(space.measure(pivot, np.arange(len(both))) for pivot in range(count))))
-        member, child = np.nonzero(voronoi_regions(distances[:, count:], distances[:, :count], space.radius).T)
-
-        # A member is attached if links over pivots connect it to the pivot of its new region.
-        pivot_groups = lowest_connected(*np.nonzero(linked[:, :count]), count)
-        reaches = (np.append(pivot_groups, -1)[:, None] == pivot_groups) @ linked[:, count:]
-        row, partner = np.nonzero(linked[:, count + member].T & arrays.group_starts(member)[:, None])
-        placed = own.take(member)
-        return pa.table(
-            {name: placed[name] for name in ("set_id", "size", "shingles", "fruitless")}
-            | {
-                "region": arrays.combine(placed["region"].to_numpy(), child).view(np.int64),
-                "attached": reaches[child, member] & spanning,
-                "remoteness": distances[:, count + member].mean(0),
-                "parent": placed["region"],
-                "parent_load": placed["load"],
-                "partners": arrays.list_array(pivots["set_id"].to_numpy()[partner], np.searchsorted(row, range(len(member) + 1))),
-            }
-        )
-
-    return sliced.cogroup(pivots.groupBy("region", "slice")).applyInArrow(split_slice, SPLIT_FIELDS)
-
-
-def _slice_pairs(members: DataFrame, load_per_slice: int, region_count: int) -> DataFrame:
-    """A region for each pair of slices. Attached members get the last slices, which are not paired with each other."""
-
-    def slices(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, _load()).otherwise(0)) / load_per_slice)
-
-    attached, loose, tied = F.col("attached"), F.col("loose_slices"), F.col("attached_slices")
-    plans = members.groupBy("region").agg(slices(~attached).alias("loose_slices"), slices(attached).alias("attached_slices"))
-    planned = members.join(broadcast_if_few(stage(plans.where(loose > 0)), region_count), "region")
-    own = F.when(attached, loose + F.pmod("set_id", tied)).otherwise(F.pmod("set_id", loose))
-    paired = planned.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(attached, loose).otherwise(loose + tied) - 1)))
-    return paired.withColumn("region", F.xxhash64("region", F.least(own, "other"), F.greatest(own, "other")))
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lowest and the highest set with each shingle of a region, batch by batch."""
+    for batch in batches:
+        sets = ShingleSets.unpack(batch["shingles"])
+        held = pa.table(batch.select(["region", "set_id"]).take(arrays.owners(sets.offsets)))
+        by_shingle = held.append_column("shingle", [sets.hashes.view(np.int64)]).group_by(["region", "shingle"], False)
+        extremes = by_shingle.aggregate([("set_id", "min"), ("set_id", "max")])
+        yield from extremes.rename_columns({"set_id_min": "low", "set_id_max": "high"}).to_batches()
+
+
+def _slice_pairs(members: DataFrame, load_per_slice: Column, region_count: int) -> DataFrame:
+    """A region for each pair of slices that may hold a needed link.
+
+    Loose, attached and aloof members have slices of their own, in that order. Only loose slices meet their own kind.
+    """
+    kinds = {"loose": ~F.col("attached") & ~F.col("aloof"), "tied": F.col("attached"), "apart": F.col("aloof")}
+    counts = {name: F.ceil(F.sum(F.when(has, _load() / load_per_slice).otherwise(0))) for name, has in kinds.items()}
+    plans = stage(members.groupBy("region").agg(*named(counts)))
+    loose, tied, apart = map(F.col, kinds)
+
+    first = F.when(kinds["loose"], 0).when(kinds["tied"], loose).otherwise(loose + tied)
+    count = F.when(kinds["loose"], loose).when(kinds["tied"], tied).otherwise(apart)
+    own, other = first + F.pmod("set_id", count), F.col("other")
+    skipped = F.when(kinds["loose"], 0).otherwise(count)
+    others = F.concat(_numbers(F.lit(0), first), _numbers(first + skipped, loose + tied + apart))
+    paired = members.join(broadcast_if_few(plans, region_count), "region").withColumn("other", F.explode(others))
+    return paired.withColumn("region", F.xxhash64("region", F.least(own, other), F.greatest(own, other)))
+
+
+def _numbers(start: Column, end: Column) -> Column:
+    """From ``start`` up to but without ``end``."""
+    return F.array_remove(F.sequence(start, end), end)

@@ -1,5 +1,4 @@
 import random
-from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -7,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stopledger.llm import queries
+from stopledger.llm import queries, regions
 from stopledger.llm.jaccard import JaccardJoin, drop_near_duplicates
 from stopledger.llm.pivots import JaccardSpace, join_region
 from stopledger.llm.regions import join_regions
@@ -81,15 +80,50 @@ def test_components_and_pairs_match_all_comparisons(spark, width, threshold, sig
 def test_region_too_large_for_a_task_loses_no_link(spark, spanning):
     draw = random.Random(1)
     texts = list(dict.fromkeys(family_texts(draw, 6, 12, [40]) + family_texts(draw, 1, 90, [90])))
-    sets = ShingleSets.of(pa.array(texts), 3)
-    region = pa.table({"region": [0] * len(texts), "set_id": range(len(texts)), "size": sets.sizes, "shingles": sets.pack()})
-    links = join_regions(spark.createDataFrame(region), Fraction(9, 10), spanning, load_per_task=6_000)
+    links = join_regions(one_region(spark, texts), Fraction(9, 10), spanning, load_per_task=6_000)
     found = {(min(link), max(link)) for link in rows_of(links)}
     expected = all_links([shingle_set(text, 3) for text in texts], Fraction(9, 10))
     assert found <= expected if spanning else found == expected
     assert by_hand.components(range(len(texts)), found) == by_hand.components(range(len(texts)), expected)
 
 
+def one_region(spark, texts):
+    sets = ShingleSets.of(pa.array(texts), 3)
+    columns = {"region": [0] * len(texts), "set_id": range(len(texts)), "size": sets.sizes, "shingles": sets.pack()}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def filled_template(*fillers):
+    return " ".join([*(f"t{number}" for number in range(150)), *fillers])
+
+
+@pytest.fixture
+def slice_pairs(monkeypatch):
+    """Gets the copies that are made for pairs of slices."""
+    made, pair_up = [], regions._slice_pairs
+    monkeypatch.setattr(regions, "_slice_pairs", lambda *given: made.append(pair_up(*given)) or made[-1])
+    return made
+
+
+def test_documents_that_fill_in_one_template_are_not_paired_with_each_other(spark, slice_pairs):
+    texts = [filled_template(*(f"d{number}w{word}" for word in range(9 + number % 9))) for number in range(300)]
+    texts += [f"{texts[5]} more", filled_template("a", "b"), filled_template(*"cdefghij")]
+    links = join_regions(one_region(spark, texts), Fraction(9, 10), spanning=False, load_per_task=8_000)
+    expected = all_links([shingle_set(text, 3) for text in texts], Fraction(9, 10))
+    assert {(min(link), max(link)) for link in rows_of(links)} == expected and len(expected) > 100
+    assert 0 < sum(copies.count() for copies in slice_pairs) < 2 * len(texts)
+
+
+def test_group_of_near_copies_that_would_fit_a_task_is_still_shared_among_them(spark, slice_pairs, monkeypatch):
+    splits, split = [], regions._split
+    monkeypatch.setattr(regions, "_split", lambda *given: splits.append(given[-1]) or split(*given))
+    nodes = range(1_200)
+    near_copies = one_region(spark, [filled_template(str(node)) for node in nodes])
+    links = join_regions(near_copies, Fraction(9, 10), spanning=True)
+    assert len(by_hand.components(nodes, rows_of(links))[0]) == len(nodes)
+    assert splits == [regions.MIN_LOAD_PER_TASK // 2] and not slice_pairs
+
+
 def test_documents_that_only_share_a_passage_are_never_compared(spark):
     draw = random.Random(2)
     (passage,) = family_texts(draw, 1, 1, [80])
