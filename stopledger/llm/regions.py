@@ -6,7 +6,8 @@ measured against them slice by slice, and falls apart into their regions, with b
 Two kinds of region don't fall apart, as all their members lie in every window: a very large group of near copies, and
 documents that fill in one template. After two such tries a region is cut into slices, which meet in pairs. But members
 that the pivots have *attached* to each other needn't meet again, and *aloof* ones, which have too many shingles that no
-other member has, can't link with each other. So for those two kinds few or no pairs of slices are left.
+other member has, can't link with each other. They leave unless some other member is small enough to be their partner.
+So for those two kinds few or no pairs of slices are left.
 """
 
 import math
@@ -66,7 +67,7 @@ def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_
         if counts["sliced"]:
             # Copies grow with the number of slices, so there are only as many as give every task a pair.
             pair_load = F.least(F.greatest(F.col("load") / math.sqrt(tasks), F.lit(fair_load)), F.lit(load_per_task))
-            stuck = stage(_with_aloofness(members.where(_needs_slices()), threshold))
+            stuck = _able_to_link(members.where(_needs_slices()), threshold, counts["sliced"])
             fitting.append(_slice_pairs(stuck, pair_load / 2, counts["sliced"]))
         if counts["stuck"] == counts["all"]:
             break
@@ -145,17 +146,30 @@ def _connections(among_pivots: np.ndarray, with_members: np.ndarray) -> np.ndarr
     return (np.append(groups, -1)[:, None] == groups) @ with_members
 
 
-def _with_aloofness(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add whether a member is ``aloof``: its private shingles use up over half the differences that a link allows.
+def _able_to_link(members: DataFrame, threshold: Fraction, region_count: int) -> DataFrame:
+    """The members that may have a link in their region, and whether they are ``aloof``.
 
-    A private shingle is one that no other member of the region has, so it is a difference in every pair.
+    A member's private shingles are in no intersection, which bounds the size of its partners. An aloof one admits
+    only sets smaller than itself, so two of them can't link. If it admits none of the others either, it has no link.
     """
+
+    def admits(partner_size: str) -> Column:
+        shareable = F.col("size") - F.col("private")
+        least_union = F.col("private") + F.col(partner_size)
+        return shareable * threshold.denominator >= least_union * threshold.numerator
+
+    members = stage(_with_private_count(members))
+    smallest = members.where(admits("size")).groupBy("region").agg(F.min("size").alias("smallest"))
+    able = members.join(broadcast_if_few(smallest, region_count), "region").where(admits("smallest"))
+    return able.withColumn("aloof", ~admits("size") & ~F.col("attached"))
+
+
+def _with_private_count(members: DataFrame) -> DataFrame:
+    """Add how many of a member's shingles are ``private``: no other member of the region has them."""
     listed = members.select(*MEMBER_COLUMNS).mapInArrow(_holders, HOLDER_FIELDS)
     holders = listed.groupBy("region", "shingle").agg(F.min("low").alias("set_id"), F.max("high").alias("high"))
     private = holders.where("set_id = high").groupBy("region", "set_id").agg(F.count("*").alias("private"))
-    allowed = (F.col("size") - F.col("private")) * (threshold.denominator - threshold.numerator)
-    aloof = F.coalesce(2 * F.col("private") * threshold.numerator > allowed, F.lit(False))
-    return members.join(private, ["region", "set_id"], "left").withColumn("aloof", aloof & ~F.col("attached"))
+    return members.join(private, ["region", "set_id"], "left").fillna({"private": 0})
 
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,6 +114,32 @@ def test_documents_that_fill_in_one_template_are_not_paired_with_each_other(spar
     assert 0 < sum(copies.count() for copies in slice_pairs) < 2 * len(texts)
 
 
+def scattered_fillers(draw, fillers, length=120):
+    """One template with made-up words of their own in so many places."""
+    own = {place: f"f{draw.randrange(10**9)}" for place in draw.sample(range(2, length - 2, 3), fillers)}
+    return " ".join(own.get(place, f"t{place}") for place in range(length))
+
+
+def test_templated_documents_without_a_possible_partner_are_never_copied(spark, slice_pairs):
+    draw = random.Random(4)
+    texts = [scattered_fillers(draw, 3) for _ in range(200)]
+    texts += [f"{texts[7]} more", *(scattered_fillers(draw, 2) for _ in range(4))]
+    links = join_regions(one_region(spark, texts), Fraction(9, 10), spanning=False, load_per_task=8_000)
+    expected = all_links([shingle_set(text, 3) for text in texts], Fraction(9, 10))
+    assert {(min(link), max(link)) for link in rows_of(links)} == expected and (7, 200) in expected
+    copied = {row.set_id for copies in slice_pairs for row in copies.select("set_id").collect()}
+    assert copied == {7, *range(200, 205)}
+
+
+def test_aloof_document_keeps_its_link_with_a_smaller_one_exactly_at_the_threshold(spark, slice_pairs):
+    shared = " ".join(f"t{place}" for place in range(92))
+    texts = [shared] + [" ".join([shared, *(f"d{doc}w{word}" for word in range(10 + doc % 2))]) for doc in range(120)]
+    links = join_regions(one_region(spark, texts), Fraction(9, 10), spanning=False, load_per_task=8_000)
+    assert {(min(link), max(link)) for link in rows_of(links)} == {(0, other) for other in range(1, 121, 2)}
+    copied = {row.set_id for copies in slice_pairs for row in copies.select("set_id").collect()}
+    assert copied == {0, *range(1, 121, 2)}
+
+
 def test_group_of_near_copies_that_would_fit_a_task_is_still_shared_among_them(spark, slice_pairs, monkeypatch):
     splits, split = [], regions._split
     monkeypatch.setattr(regions, "_split", lambda *given: splits.append(given[-1]) or split(*given))
