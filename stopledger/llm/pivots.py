@@ -18,14 +18,17 @@ WORTHWHILE_SHARE = 0.75
 class JaccardSpace:
     """Exact distances from a pivot to many sets."""
 
-    def __init__(self, sets: ShingleSets, threshold: Fraction):
-        self.sizes, self.threshold, self.radius = sets.sizes, threshold, float(1 - threshold)
+    def __init__(self, sets: ShingleSets, threshold: Fraction, sizes: np.ndarray | None = None):
+        """With their true ``sizes``, the sets may be given as their differences from any one set."""
+        self.sizes = sets.sizes if sizes is None else sizes
+        self.threshold, self.radius = threshold, float(1 - threshold)
         # Each set is stored as its difference from the shingles that most sets have. That leaves all differences
         # between sets as they are, and shrinks near copies to a few entries.
         _, shingle, counts = np.unique(sets.hashes, return_inverse=True, return_counts=True)
         common = np.flatnonzero(2 * counts > len(self.sizes))
+        own_entries = arrays.owners(sets.offsets) * len(counts) + shingle
         common_entries = np.arange(len(self.sizes))[:, None] * len(counts) + common
-        entries = np.setxor1d(arrays.owners(sets.offsets) * len(counts) + shingle, common_entries.ravel(), assume_unique=True)
+        entries = np.setxor1d(own_entries, common_entries.ravel(), assume_unique=True)
         owner, self._entries = np.divmod(entries, len(counts))
         self.oddness = np.bincount(owner, minlength=len(self.sizes))
         self._offsets = arrays.offsets_of(self.oddness)
@@ -39,7 +42,8 @@ class JaccardSpace:
         self._in_pivot[own] = False
         differences = len(own) + lengths - 2 * arrays.segment_sums(matches, arrays.offsets_of(lengths), np.int64)
         unions = (self.sizes[pivot] + self.sizes[members] + differences) // 2
-        return differences / unions, (unions - differences) * self.threshold.denominator >= unions * self.threshold.numerator
+        is_linked = (unions - differences) * self.threshold.denominator >= unions * self.threshold.numerator
+        return differences / unions, is_linked
 
 
 def voronoi_regions(distances: np.ndarray, between_pivots: np.ndarray, radius: float) -> np.ndarray:

@@ -4,14 +4,12 @@ A region that is a fair share for a task is joined there (``pivots.join_region``
 measured against them slice by slice, and falls apart into their regions, with boundary members copied across.
 
 Two kinds of region don't fall apart, as all their members lie in every window: a very large group of near copies, and
-documents that fill in one template. After two such tries a region is cut into slices, which meet in pairs. But members
-that the pivots have *attached* to each other needn't meet again, and *aloof* ones, which have too many shingles that no
-other member has, can't link with each other. They leave unless some other member is small enough to be their partner.
-So for those two kinds few or no pairs of slices are left.
+documents that fill in one template. After two such tries its members shrink to their remainders and gather in the
+circles within which links are still possible (``remainders``). A circle too large for a task is cut into slices, which
+meet in pairs. Members that the pivots have *attached* to each other needn't meet again, nor need *aloof* ones.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -24,9 +22,11 @@ from stopledger.functions import named
 from stopledger.llm import arrays
 from stopledger.llm.columns import broadcast_if_few
 from stopledger.llm.pivots import WORTHWHILE_SHARE, JaccardSpace, join_region, voronoi_regions
+from stopledger.llm.remainders import CARRIED_COLUMNS, circles, with_remainders
 from stopledger.llm.shingles import ShingleSets
 from stopledger.operators.components import lowest_connected
 from stopledger.operators.ranking import top_per_group
+from stopledger.operators.skew import join_spread
 from stopledger.workspace import stage, stage_measured
 
 # A region's load counts shingles, and for each member so many more, since its pairs grow with its members. The upper
@@ -36,8 +36,7 @@ MIN_LOAD_PER_TASK = 100_000
 LOAD_PER_MEMBER = 200
 PIVOTS_OF_EACH_KIND = 8
 FRUITLESS_SPLITS_ALLOWED = 2
-MEMBER_COLUMNS = ("region", "set_id", "shingles", "attached")
-HOLDER_FIELDS = "region bigint, shingle bigint, low bigint, high bigint"
+MEMBER_COLUMNS = ("region", "set_id", "size", "shingles", "attached")
 SPLIT_FIELDS = (
     "region bigint, set_id bigint, size bigint, shingles binary, attached boolean, remoteness double, "
     "parent bigint, parent_load bigint, fruitless int, partners array<bigint>"
@@ -67,8 +66,8 @@ def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_
         if counts["sliced"]:
             # Copies grow with the number of slices, so there are only as many as give every task a pair.
             pair_load = F.least(F.greatest(F.col("load") / math.sqrt(tasks), F.lit(fair_load)), F.lit(load_per_task))
-            stuck = _able_to_link(members.where(_needs_slices()), threshold, counts["sliced"])
-            fitting.append(_slice_pairs(stuck, pair_load / 2, counts["sliced"]))
+            stuck = stage(with_remainders(members.where(_needs_slices()), fair_load // 2))
+            fitting.append(_slice_pairs(_regrouped(stuck, threshold, pair_load / 2), pair_load / 2))
         if counts["stuck"] == counts["all"]:
             break
         members = stage(_split(members.where(~F.col("stuck")), threshold, spanning, fair_load // 2))
@@ -77,15 +76,16 @@ def join_regions(sets: DataFrame, threshold: Fraction, spanning: bool, load_per_
     def join_in_task(region: pa.Table) -> pa.Table:
         set_ids, attached = region["set_id"].to_numpy(), region["attached"].to_numpy()
         groups = np.where(attached, attached.argmax(), np.arange(len(set_ids))) if spanning else None
-        a, b = set_ids[join_region(JaccardSpace(ShingleSets.unpack(region["shingles"]), threshold), groups)].T
+        space = JaccardSpace(ShingleSets.unpack(region["shingles"]), threshold, region["size"].to_numpy())
+        a, b = set_ids[join_region(space, groups)].T
         return pa.table({"a": a, "b": b})
 
     regions = reduce(DataFrame.union, (frame.select(*MEMBER_COLUMNS) for frame in fitting))
     return reduce(DataFrame.union, links, regions.groupBy("region").applyInArrow(join_in_task, "a bigint, b bigint"))
 
 
-def _load() -> Column:
-    return F.col("size") + LOAD_PER_MEMBER
+def _load(stored_hashes: str = "size") -> Column:
+    return F.col(stored_hashes) + LOAD_PER_MEMBER
 
 
 def _needs_slices() -> Column:
@@ -93,7 +93,7 @@ def _needs_slices() -> Column:
 
 
 def _large_regions(members: DataFrame, max_load: int) -> DataFrame:
-    """The regions above that ``load``, and their ``fruitless`` splits in a row.
+    """The regions above that ``load``, their number of ``members`` and their ``fruitless`` splits in a row.
 
     One is ``connected`` if all its members are attached, and ``stuck`` if no further split is worth trying.
     """
@@ -102,7 +102,7 @@ def _large_regions(members: DataFrame, max_load: int) -> DataFrame:
     large = regions.where((F.col("load") > max_load) & (F.col("members") > 2))
     pairs_left = F.sum((F.col("load") / F.col("parent_load")) ** 2).over(Window.partitionBy("parent"))
     fruitless = F.when(pairs_left > WORTHWHILE_SHARE, F.col("fruitless") + 1).otherwise(0)
-    large = large.select("region", "load", "connected", fruitless.alias("fruitless"))
+    large = large.select("region", "load", "members", "connected", fruitless.alias("fruitless"))
     return large.withColumn("stuck", (F.col("fruitless") >= FRUITLESS_SPLITS_ALLOWED) | F.col("connected"))
 
 
@@ -146,49 +146,39 @@ def _connections(among_pivots: np.ndarray, with_members: np.ndarray) -> np.ndarr
     return (np.append(groups, -1)[:, None] == groups) @ with_members
 
 
-def _able_to_link(members: DataFrame, threshold: Fraction, region_count: int) -> DataFrame:
-    """The members that may have a link in their region, and whether they are ``aloof``.
+def _regrouped(members: DataFrame, threshold: Fraction, load_per_slice: Column) -> DataFrame:
+    """Of members ``with_remainders``, those that may have a link, with each of their circles as a ``region``.
 
-    A member's private shingles are in no intersection, which bounds the size of its partners. An aloof one admits
-    only sets smaller than itself, so two of them can't link. If it admits none of the others either, it has no link.
+    Where circles overlap so much that they would take more copies than slices of their union, that stays one region.
     """
+    seats = stage(circles(members, threshold))
+    united = seats.groupBy(*CARRIED_COLUMNS, "entry_count").agg(F.bool_and("aloof").alias("aloof"))
+    either = seats.unionByName(united.withColumn("circle", F.col("region")))
+    either = either.withColumn("is_united", F.col("circle") == F.col("region"))
 
-    def admits(partner_size: str) -> Column:
-        shareable = F.col("size") - F.col("private")
-        least_union = F.col("private") + F.col(partner_size)
-        return shareable * threshold.denominator >= least_union * threshold.numerator
+    slices = {name: F.sum(F.when(has, _load("entry_count") / load_per_slice).otherwise(0)) for name, has in _kinds()}
+    loose, tied, apart = map(F.col, slices)
+    copied = (loose + tied + apart) * F.ceil(loose) + (loose + apart) * F.ceil(tied) + (loose + tied) * F.ceil(apart)
+    by_circle = either.groupBy("region", "is_united", "circle").agg(*named(slices))
+    by_layout = by_circle.groupBy("region", "is_united").agg(F.sum(copied).alias("copied"))
+    cheapest = stage(by_layout.groupBy("region").agg(F.min_by("is_united", "copied").alias("is_united")))
 
-    members = stage(_with_private_count(members))
-    smallest = members.where(admits("size")).groupBy("region").agg(F.min("size").alias("smallest"))
-    able = members.join(broadcast_if_few(smallest, region_count), "region").where(admits("smallest"))
-    return able.withColumn("aloof", ~admits("size") & ~F.col("attached"))
+    chosen = join_spread(either, cheapest, ["region", "is_united"], "left_semi", sample_of=seats)
+    filled = chosen.join(members.select("region", "set_id", "shingles"), ["region", "set_id"])
+    return stage(filled.withColumn("region", F.col("circle")).drop("circle", "is_united"))
 
 
-def _with_private_count(members: DataFrame) -> DataFrame:
-    """Add how many of a member's shingles are ``private``: no other member of the region has them."""
-    listed = members.select(*MEMBER_COLUMNS).mapInArrow(_holders, HOLDER_FIELDS)
-    holders = listed.groupBy("region", "shingle").agg(F.min("low").alias("set_id"), F.max("high").alias("high"))
-    private = holders.where("set_id = high").groupBy("region", "set_id").agg(F.count("*").alias("private"))
-    return members.join(private, ["region", "set_id"], "left").fillna({"private": 0})
+def _kinds() -> list[tuple[str, Column]]:
+    return [("loose", ~F.col("attached") & ~F.col("aloof")), ("tied", F.col("attached")), ("apart", F.col("aloof"))]
 
 
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lowest and the highest set with each shingle of a region, batch by batch."""
-    for batch in batches:
-        sets = ShingleSets.unpack(batch["shingles"])
-        held = pa.table(batch.select(["region", "set_id"]).take(arrays.owners(sets.offsets)))
-        by_shingle = held.append_column("shingle", [sets.hashes.view(np.int64)]).group_by(["region", "shingle"], False)
-        extremes = by_shingle.aggregate([("set_id", "min"), ("set_id", "max")])
-        yield from extremes.rename_columns({"set_id_min": "low", "set_id_max": "high"}).to_batches()
-
-
-def _slice_pairs(members: DataFrame, load_per_slice: Column, region_count: int) -> DataFrame:
+def _slice_pairs(members: DataFrame, load_per_slice: Column) -> DataFrame:
     """A region for each pair of slices that may hold a needed link.
 
     Loose, attached and aloof members have slices of their own, in that order. Only loose slices meet their own kind.
     """
-    kinds = {"loose": ~F.col("attached") & ~F.col("aloof"), "tied": F.col("attached"), "apart": F.col("aloof")}
-    counts = {name: F.ceil(F.sum(F.when(has, _load() / load_per_slice).otherwise(0))) for name, has in kinds.items()}
+    kinds, share_of_slice = dict(_kinds()), _load("entry_count") / load_per_slice
+    counts = {name: F.ceil(F.sum(F.when(has, share_of_slice).otherwise(0))) for name, has in kinds.items()}
     plans = stage(members.groupBy("region").agg(*named(counts)))
     loose, tied, apart = map(F.col, kinds)
 
@@ -197,7 +187,7 @@ def _slice_pairs(members: DataFrame, load_per_slice: Column, region_count: int)
     own, other = first + F.pmod("set_id", count), F.col("other")
     skipped = F.when(kinds["loose"], 0).otherwise(count)
     others = F.concat(_numbers(F.lit(0), first), _numbers(first + skipped, loose + tied + apart))
-    paired = members.join(broadcast_if_few(plans, region_count), "region").withColumn("other", F.explode(others))
+    paired = join_spread(members, plans, ["region"], "inner").withColumn("other", F.explode(others))
     return paired.withColumn("region", F.xxhash64("region", F.least(own, other), F.greatest(own, other)))
 
 

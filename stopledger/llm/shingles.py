@@ -48,6 +48,15 @@ class ShingleSets:
         """One binary value for each set."""
         return arrays.binary_array(self.hashes, self.offsets)
 
+    def differences_from(self, shingles: np.ndarray) -> Self:
+        """Of each set, what it has beyond these distinct shingles and what it lacks of them."""
+        known, numbers = np.unique(np.concatenate([self.hashes, shingles]), return_inverse=True)
+        own, given = np.split(numbers, [len(self.hashes)])
+        bases = np.arange(len(self.offsets)) * len(known)
+        held, expected = bases[arrays.owners(self.offsets)] + own, (bases[:-1, None] + given).ravel()
+        entries = np.setxor1d(held, expected, assume_unique=True)
+        return type(self)(known[entries % len(known)], np.searchsorted(entries, bases))
+
     @property
     def sizes(self) -> np.ndarray:
         """The number of shingles in each set."""

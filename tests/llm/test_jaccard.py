@@ -1,16 +1,20 @@
 import random
+from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stopledger.llm import queries, regions
 from stopledger.llm.jaccard import JaccardJoin, drop_near_duplicates
 from stopledger.llm.pivots import JaccardSpace, join_region
 from stopledger.llm.regions import join_regions
+from stopledger.llm.remainders import circles, with_remainders
 from stopledger.llm.shingles import ShingleSets
+from stopledger.workspace import stage
 from tests import by_hand
 from tests.llm.corpus import ascii_lower, documents_of, odd_rows, with_clashing_columns, words_in
 from tests.support import assert_rows, rows_of, table_rows
@@ -128,7 +132,54 @@ def test_templated_documents_without_a_possible_partner_are_never_copied(spark,
     expected = all_links([shingle_set(text, 3) for text in texts], Fraction(9, 10))
     assert {(min(link), max(link)) for link in rows_of(links)} == expected and (7, 200) in expected
     copied = {row.set_id for copies in slice_pairs for row in copies.select("set_id").collect()}
-    assert copied == {7, *range(200, 205)}
+    assert copied == {7, 200}
+
+
+def reused_fillers(draw, fillers, choices, length=120):
+    """One template with made-up words in so many places, drawn from so few that other texts have them too."""
+    filled = {place: f"f{draw.randrange(choices)}" for place in draw.sample(range(length), fillers)}
+    return " ".join(filled.get(place, f"t{place}") for place in range(length))
+
+
+@pytest.mark.parametrize("threshold, spanning", [(Fraction(9, 10), False), (Fraction(4, 5), True)])
+def test_templated_documents_without_shingles_of_their_own_lose_no_link(spark, slice_pairs, threshold, spanning):
+    draw = random.Random(5)
+    texts = list(dict.fromkeys(reused_fillers(draw, draw.randrange(7), 2, draw.randint(58, 62)) for _ in range(300)))
+    links = join_regions(one_region(spark, texts), threshold, spanning, load_per_task=4_000)
+    found, nodes = {(min(link), max(link)) for link in rows_of(links)}, range(len(texts))
+    expected = all_links([shingle_set(text, 3) for text in texts], threshold)
+    assert slice_pairs and len(expected) > 50 and (found <= expected if spanning else found == expected)
+    assert by_hand.components(nodes, found) == by_hand.components(nodes, expected)
+
+
+def test_circles_hold_every_link_and_a_document_sits_in_few_however_many_there_are(spark):
+    draw, threshold = random.Random(6), Fraction(9, 10)
+    texts = list(dict.fromkeys(reused_fillers(draw, 3, 2) for _ in range(1_200)))
+    facts = {"attached": F.lit(False), "members": F.lit(len(texts)).cast("long"), "load": F.lit(4).cast("long")}
+    members = stage(with_remainders(one_region(spark, texts).withColumns(facts), load_per_slice=1))
+    seats = defaultdict(dict)
+    for set_id, circle, aloof in rows_of(circles(members, threshold), "set_id", "circle", "aloof"):
+        seats[set_id][circle] = aloof
+    links = all_links([shingle_set(text, 3) for text in texts], threshold)
+    assert links and max(map(len, seats.values())) <= 9
+    for a, b in links:
+        assert any(not (seats[a][circle] and seats[b][circle]) for circle in seats[a].keys() & seats[b].keys())
+
+    # The whole region would make over thirty slices of this load, and so that many copies of every document.
+    load_per_slice = F.lit(8_000)
+    copies = regions._slice_pairs(regions._regrouped(members, threshold, load_per_slice), load_per_slice)
+    assert copies.count() < 15 * len(texts)
+
+
+@pytest.mark.parametrize("texts", [["a b c", "", "a b c d", "x", "c b a"], [""], []])
+@pytest.mark.parametrize("common", ["a b c", ""])
+def test_differences_hold_what_a_set_adds_and_what_it_lacks(texts, common):
+    def listed(sets):
+        return [sets.hashes[start:end].tolist() for start, end in pairwise(sets.offsets)]
+
+    sets, shingles = ShingleSets.of(pa.array(texts, pa.string()), 1), ShingleSets.of(pa.array([common]), 1).hashes
+    expected = [sorted(set(own) ^ set(shingles.tolist())) for own in listed(sets)]
+    assert listed(ShingleSets.unpack(sets.differences_from(shingles).pack())) == expected
 
 
 def test_aloof_document_keeps_its_link_with_a_smaller_one_exactly_at_the_threshold(spark, slice_pairs):
