@@ -8,11 +8,11 @@ that ends early also leaves a state and a checkpoint, from which it can be finis
 import json
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from itertools import count
-from typing import Protocol
+from itertools import count, islice
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +63,17 @@ class LookupSettings:
         return self.workers * self.batch_size
 
 
+class DealtWaves(NamedTuple):
+    """The results of ``wave_count`` waves that one job computes. Their column ``wave`` counts from 0."""
+
+    results: DataFrame
+    wave_count: int
+
+
 class Site(Protocol):
     """Something that answers for stop codes: the website itself, or its stored pages."""
 
-    def waves(self, keys: DataFrame, key_count: int, settings: LookupSettings) -> Iterator[DataFrame]:
+    def waves(self, keys: DataFrame, key_count: int, settings: LookupSettings) -> Iterator[DataFrame | DealtWaves]:
         """One row for each ``code`` as ``read_answers`` gives it, in parts that are saved one after the other.
 
         A row without a ``page_id`` is a miss. Keys that a wave had no time for are asked for again.
@@ -127,9 +134,11 @@ def look_up(
     wave_numbers = count(max(earlier_waves, default=0) + 1)
     with _suspended_if_cut_short(keys, folder), deferring_stops(spark) as stop:
         while asked := remaining:
-            for wave in site.waves(pending, asked, replace(settings, stop_flag=stop.flag)):
-                remaining -= _save_wave(wave, folder, next(wave_numbers), settings)
-                _note_progress(Folder(spark, folder), total - remaining, total)
+            for part in site.waves(pending, asked, replace(settings, stop_flag=stop.flag)):
+                with closing(_save_waves(part, folder, wave_numbers, settings)) as sizes:
+                    for saved_keys in sizes:
+                        remaining -= saved_keys
+                        _note_progress(Folder(spark, folder), total - remaining, total)
                 stop.heed()
             if remaining == asked:
                 raise RuntimeError(f"The site gave no answer for any of {asked} keys.")
@@ -169,15 +178,27 @@ def _save_state(keys: DataFrame, folder: str) -> str:
     return save_states(stage(worklist.withColumns(listing).withColumnRenamed("wave", "order")), folder, now)
 
 
-def _save_wave(results: DataFrame, folder: str, wave: int, settings: LookupSettings) -> int:
-    """Save the results, and on request their pages, and count them."""
-    spark, saved = results.sparkSession, Observation()
+def _save_waves(
+    part: DataFrame | DealtWaves, folder: str, wave_numbers: Iterator[int], settings: LookupSettings
+) -> Iterator[int]:
+    """Write the results once, and on request their pages. Then put each wave in place and yield its number of keys."""
+    results, wave_count = part if isinstance(part, DealtWaves) else (part.withColumn("wave", F.lit(0)), 1)
+    spark, waves, saved = results.sparkSession, list(islice(wave_numbers, wave_count)), Observation()
+    results, outputs = results.withColumn("wave", F.col("wave") + waves[0]), []
     if settings.keep_pages:
         results = stage(results)
         pages = results.dropna(subset="page_id").withColumnRenamed("looked_up_at", "fetched_at")
-        kept_pages(spark, folder).replace(pages, [wave])
-    saved_results(spark, folder).replace(results.observe(saved, F.count("code").alias("keys")), [wave])
-    return saved.get["keys"]
+        outputs.append((kept_pages(spark, folder), pages))
+    sizes = (F.count_if(F.col("wave") == wave).alias(str(wave)) for wave in waves)
+    outputs.append((saved_results(spark, folder), results.observe(saved, *sizes)))
+
+    with ExitStack() as drafts:
+        steps = [drafts.enter_context(table.replacing_in_turn(rows, waves)) for table, rows in outputs]
+        size_of = saved.get
+        for wave in waves:
+            for put_in_place in steps:
+                put_in_place(wave)
+            yield size_of[str(wave)]
 
 
 def _note_progress(folder: Folder, completed: int, total: int) -> None:

@@ -1,7 +1,9 @@
 """Tables whose partitions are replaced as a whole: a rerun adds no duplicates, and a failed one loses nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from stopledger.folders import Folder
 from stopledger.sinks.commits import Commit, draft_for
+from stopledger.sinks.drafts import Draft, drafting
 from stopledger.sinks.files import writer
 from stopledger.sources.tables import no_rows
 
@@ -45,6 +48,18 @@ class PartitionedTable:
         """``overwrite`` the partitions and mark them all as finished, which a restarted job can rely on."""
         self._write(rows, partitions, mark_finished=True)
 
+    @contextmanager
+    def replacing_in_turn(
+        self, rows: DataFrame, partitions: Sequence[Partition]
+    ) -> Iterator[Callable[[Partition], None]]:
+        """Write all rows in one job, and give a function that does the ``replace`` of one partition by renaming it.
+
+        Partitions that it isn't called for within the block stay as they were.
+        """
+        with drafting(self.spark, self.path) as draft:
+            self._fill(draft, rows, partitions)
+            yield partial(self._adopt, draft, mark_finished=True)
+
     def draft(self, rows: DataFrame, partitions: Sequence[Partition], commit: Commit) -> DataFrame:
         """Have the commit ``replace`` the partitions, and return their new rows, which can be read until then."""
         return self._write(rows, partitions, mark_finished=True, commit=commit).read(partitions)
@@ -63,22 +78,28 @@ class PartitionedTable:
     ) -> Self:
         if not partitions:
             return self
-        names = [self._name_of(partition) for partition in partitions]
         with draft_for(self.spark, self.path, commit) as draft:
-            if len(names) == 1:
-                writer(rows.select(*self._stored_columns()), self.file_format).save(f"{draft.folder.path}/{names[0]}")
-            else:
-                partitioned = writer(rows.select(*self.schema.names), self.file_format).partitionBy(self.column)
-                partitioned.save(draft.folder.path)
-            for name in names:
-                if mark_finished:
-                    draft.folder.put(f"{name}/{FINISHED}")
-                elif self._folder.has(name):
-                    draft.folder.make(name)
-                if draft.folder.has(name):
-                    draft.adopt(name)
+            self._fill(draft, rows, partitions)
+            for partition in partitions:
+                self._adopt(draft, partition, mark_finished)
         return type(self)(self.spark, draft.folder.path, self.schema, self.column, self.file_format) if commit else self
 
+    def _fill(self, draft: Draft, rows: DataFrame, partitions: Sequence[Partition]) -> None:
+        if len(partitions) == 1:
+            path = f"{draft.folder.path}/{self._name_of(partitions[0])}"
+            writer(rows.select(*self._stored_columns()), self.file_format).save(path)
+        else:
+            writer(rows.select(*self.schema.names), self.file_format).partitionBy(self.column).save(draft.folder.path)
+
+    def _adopt(self, draft: Draft, partition: Partition, mark_finished: bool) -> None:
+        name = self._name_of(partition)
+        if mark_finished:
+            draft.folder.put(f"{name}/{FINISHED}")
+        elif self._folder.has(name):
+            draft.folder.make(name)
+        if draft.folder.has(name):
+            draft.adopt(name)
+
     def _stored_columns(self) -> list[str]:
         return [name for name in self.schema.names if name != self.column]
 
