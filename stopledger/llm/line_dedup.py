@@ -22,6 +22,7 @@ from stopledger.llm import arrays, columns
 from stopledger.llm.batches import bound_arrow_batches, evaluated_once, valid_text
 from stopledger.llm.columns import ROW_KEY, ROW_KEY_FIELDS
 from stopledger.llm.perfect_hash import PerfectHash
+from stopledger.operators.skew import broadcast_if_few
 from stopledger.workspace import stage, stage_counted
 
 MIN_CHARACTERS = 40
@@ -104,7 +105,7 @@ class LineIndex:
         probes = _hashed_lines(documents, self.min_characters)
         probes = stage(probes.withColumn("shard", F.pmod("line_hash", F.lit(self.shard_count))))
         lanes = stage(probes.groupBy("shard").agg(F.ceil(F.count("*") / probes_per_task).alias("lanes")))
-        lanes = columns.broadcast_if_few(lanes, self.shard_count)
+        lanes = broadcast_if_few(lanes, self.shard_count)
         lane = F.pmod(F.xxhash64(*ROW_KEY, "line_no", F.spark_partition_id()), "lanes")
         laned_probes = probes.join(lanes, "shard").withColumn("lane", lane)
         every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopledger.llm.columns import broadcast_if_few, row_key, spare_name, text_or_empty, word_count
+from stopledger.llm.columns import row_key, spare_name, text_or_empty, word_count
 from stopledger.operators.sequences import with_position
+from stopledger.operators.skew import broadcast_if_few
 from stopledger.workspace import stage_measured
 
 MAX_EPOCHS = 3.0

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopledger.llm.columns import let, lines_of, spare_name, text_or_empty, words_of
+from stopledger.functions import let
+from stopledger.llm.columns import lines_of, spare_name, text_or_empty, words_of
 from stopledger.llm.sampling import labelled_sample
 
 SAMPLE_BYTES = 32 * 2**20

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stopledger.functions import let
 from stopledger.llm import columns
-from stopledger.llm.columns import ROW_KEY, WORD, let, lines_of, text_or_empty
+from stopledger.llm.columns import ROW_KEY, WORD, lines_of, text_or_empty
+from stopledger.operators.skew import broadcast_if_few
 from stopledger.workspace import stage, stage_counted
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -82,7 +84,7 @@ def without_boilerplate(documents: DataFrame, host: str = "source", limits: Qual
     """
     lines = stage(_hashed_lines(documents, host))
     boilerplate, count = stage_counted(_over_limits(lines, limits).select("line_hash"))
-    found = lines.join(columns.broadcast_if_few(boilerplate, count), "line_hash")
+    found = lines.join(broadcast_if_few(boilerplate, count), "line_hash")
     name = columns.spare_name(documents, "boilerplate")
     removals = found.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("line_no", "words")).alias(name))
     removed = F.col(name)
@@ -110,7 +112,7 @@ def _over_limits(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     frequent = by_line.agg(F.count_distinct("row_id").alias("documents")).where(F.col("documents") > limits.max_line_documents)
     hosts = lines.where(F.col("line_no") == 0).groupBy("host_hash").agg(F.count_distinct("row_id").alias("host_documents"))
     hosts, count = stage_counted(hosts.where(F.col("host_documents") > limits.max_line_documents))
-    shared = frequent.join(columns.broadcast_if_few(hosts, count), "host_hash").drop("host_hash")
+    shared = frequent.join(broadcast_if_few(hosts, count), "host_hash").drop("host_hash")
     return shared.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
 
 
