@@ -64,7 +64,9 @@ class BytePairCodec:
         is_byte_level = description["decoder"] is not None
         tokens = {token_id: token for token, token_id in (*ids.items(), *added.items())}
         to_bytes = _byte_level_reader() if is_byte_level else str.encode
-        token_bytes = [to_bytes(tokens[token_id]) if token_id in tokens else None for token_id in range(max(tokens) + 2)]
+        token_bytes = [
+            to_bytes(tokens[token_id]) if token_id in tokens else None for token_id in range(max(tokens) + 2)
+        ]
         rules = {name: description[name] for name in ("normalizer", "pre_tokenizer")}
         rules["model"] = {"type": "BPE", "vocab": {}, "merges": []}
         separator = b"" if is_byte_level else b" "
@@ -98,12 +100,14 @@ class BytePairCodec:
         return decoded(token_ids)
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
-        """Add the ``token_ids`` of ``encode`` and their ``decoded`` text, with one Python worker for a task, not two."""
+        """Add the ``token_ids`` of ``encode`` and their ``decoded`` text, with one Python worker per task."""
 
         @F.arrow_udf("token_ids array<int>, decoded string")
         def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for ids in self._encode_batches(batches):
-                yield arrays.struct_array({"token_ids": ids, "decoded": _decode_batch(ids, self.token_bytes, self.separator)})
+                yield arrays.struct_array(
+                    {"token_ids": ids, "decoded": _decode_batch(ids, self.token_bytes, self.separator)}
+                )
 
         bound_arrow_batches(documents.sparkSession)
         return with_fields(documents, evaluated_once(both_ways)(valid_text()))
@@ -117,8 +121,12 @@ class BytePairCodec:
     def _encode_batch(self, texts: pa.Array, cutter: PieceCutter) -> pa.Array:
         words, word_offsets = _spaced_words(texts)
         parts = arrays.bounded_slices(arrays.flat_bytes(words.dictionary)[1], ITEMS_AT_ONCE)
-        by_word = pa.chunked_array([cutter.cut(words.dictionary[part]) for part in parts], pa.list_(pa.binary())).combine_chunks()
-        pieces, piece_offsets = by_word.flatten().dictionary_encode(), arrays.offsets_of(by_word.value_lengths().to_numpy())
+        by_word = (
+            pa.chunked_array([cutter.cut(words.dictionary[part]) for part in parts], pa.list_(pa.binary()))
+            .combine_chunks()
+        )
+        pieces = by_word.flatten().dictionary_encode()
+        piece_offsets = arrays.offsets_of(by_word.value_lengths().to_numpy())
         ids_by_word = _concatenated(self._encode_pieces(pieces.dictionary), pieces.indices, piece_offsets)
         return _concatenated(ids_by_word, words.indices, word_offsets)
 
@@ -166,7 +174,8 @@ def _without_gone(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 def _byte_level_reader() -> Callable[[str], bytes]:
     others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
-    byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(point): byte for point, byte in enumerate(others, 256)}
+    byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES}
+    byte_of |= {chr(point): byte for point, byte in enumerate(others, 256)}
     return lambda token: bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
 
 

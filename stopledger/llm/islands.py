@@ -35,7 +35,11 @@ SHARED_FIELDS = "set_id bigint, band int, spare int, holders int, first_holder b
 
 
 def find_islands(
-    texts: DataFrame, width: int, threshold: Fraction, shingle_total: int, signatures_per_task: int = SIGNATURES_PER_TASK
+    texts: DataFrame,
+    width: int,
+    threshold: Fraction,
+    shingle_total: int,
+    signatures_per_task: int = SIGNATURES_PER_TASK,
 ) -> DataFrame:
     """``set_id`` and ``island`` of every set that may have a link. A few ids may belong to no set."""
     hot = _hot_signatures(texts, width, threshold, signatures_per_task // 4)
@@ -43,7 +47,10 @@ def find_islands(
     packed = texts.mapInArrow(partial(_packed_signatures, width, threshold, hot, buckets), "bucket int, records binary")
     shared = packed.groupBy("bucket").applyInArrow(_shared_signatures, SHARED_FIELDS)
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("holders"), "first_holder")
-    rare = shared.withColumn("passed", F.sum("signatures").over(commonest_first)).where(F.col("passed") > F.col("spare"))
+    rare = (
+        shared.withColumn("passed", F.sum("signatures").over(commonest_first))
+        .where(F.col("passed") > F.col("spare"))
+    )
     ties = rare.dropDuplicates(["set_id", "band", "first_holder"])
     islands = connected_components(ties.select(F.col("set_id").alias("a"), F.col("first_holder").alias("b")))
     return islands.select(F.col("node").alias("set_id"), F.col("component").alias("island"))
@@ -69,10 +76,12 @@ def signatures(sets: ShingleSets, threshold: Fraction) -> tuple[np.ndarray, np.n
     classes = most_differences(largest) * 5 // 4 + 8
     cell_offsets = arrays.offsets_of(classes + 1)
     hashes = sets.hashes[arrays.ranges(sets.offsets[members], sizes)]
-    cell = np.repeat(cell_offsets[:-1], sizes) + ((hashes >> np.uint64(33)).view(np.int64) * np.repeat(classes, sizes) >> 31)
+    class_of_shingle = (hashes >> np.uint64(33)).view(np.int64) * np.repeat(classes, sizes) >> 31
+    cell = np.repeat(cell_offsets[:-1], sizes) + class_of_shingle
     contents = np.zeros(cell_offsets[-1], np.uint64)
     np.add.at(contents, cell, hashes)
-    spare = arrays.segment_sums(contents != 0, cell_offsets, np.int64) - most_differences(np.minimum(sizes, largest)) - 1
+    filled_classes = arrays.segment_sums(contents != 0, cell_offsets, np.int64)
+    spare = filled_classes - most_differences(np.minimum(sizes, largest)) - 1
     contents[cell_offsets[1:] - 1] = spare < 0
 
     filled = np.flatnonzero(contents)
@@ -100,7 +109,11 @@ def _hot_signatures(texts: DataFrame, width: int, threshold: Fraction, hot_holde
 
     sample = texts.sample(min(1.0, SAMPLED_HOLDERS_OF_HOT_SIGNATURE / hot_holders), seed=0)
     held = sample.mapInArrow(listed, "signature bigint, set_id bigint").distinct().groupBy("signature").count()
-    hot = held.where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_SIGNATURE).orderBy(F.desc("count")).limit(MAX_HOT_SIGNATURES)
+    hot = (
+        held.where(F.col("count") >= SAMPLED_HOLDERS_OF_HOT_SIGNATURE)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_SIGNATURES)
+    )
     return hot.toArrow()["signature"].to_numpy().view(np.uint64)
 
 
@@ -152,5 +165,10 @@ def _shared_signatures(bucket: pa.Table) -> pa.Table:
         "holders": np.where(is_hot, 2**31 - 1, np.repeat(lengths, lengths)).astype(np.int32),
         "first_holder": np.where(is_hot, keys, np.repeat(set_ids[offsets[:-1]], lengths)),
     }
-    counted = pa.table(shared).filter(shared["holders"] > 1).group_by(list(shared), use_threads=False).aggregate([([], "count_all")])
+    counted = (
+        pa.table(shared)
+        .filter(shared["holders"] > 1)
+        .group_by(list(shared), use_threads=False)
+        .aggregate([([], "count_all")])
+    )
     return counted.select(list(shared)).append_column("signatures", counted["count_all"].cast(pa.int32()))

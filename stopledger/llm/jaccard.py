@@ -62,19 +62,34 @@ class JaccardJoin:
         def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in row_slices(batches):
                 sets = ShingleSets.of(rows["text"], shingle_words)
-                yield rows.drop_columns("text").append_column("set_id", pa.array(sets.ids)).append_column("size", pa.array(sets.sizes))
+                yield (
+                    rows.drop_columns("text")
+                    .append_column("set_id", pa.array(sets.ids))
+                    .append_column("size", pa.array(sets.sizes))
+                )
 
         def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in row_slices(batches):
-                yield rows.drop_columns("text").append_column("shingles", ShingleSets.of(rows["text"], shingle_words).pack())
+                yield (
+                    rows.drop_columns("text")
+                    .append_column("shingles", ShingleSets.of(rows["text"], shingle_words).pack())
+                )
 
         profiles = texts.mapInArrow(profile, f"doc_id bigint, {ROW_KEY_FIELDS}, set_id bigint, size bigint")
         profiles, totals = stage_measured(profiles, shingles=F.sum("size"))
         islands = find_islands(texts.select("text"), shingle_words, exact, totals["shingles"] or 0, signatures_per_task)
 
-        one_row_each = profiles.groupBy("set_id", "size").agg(F.min(F.struct(*ROW_KEY)).alias("row")).join(islands, "set_id")
+        one_row_each = (
+            profiles.groupBy("set_id", "size")
+            .agg(F.min(F.struct(*ROW_KEY)).alias("row"))
+            .join(islands, "set_id")
+        )
         wanted, count = stage_counted(one_row_each.select("row.*", F.col("island").alias("region"), "set_id", "size"))
-        chosen = texts.join(broadcast_if_few(wanted, count), list(ROW_KEY)).select("region", "set_id", "size", "text").distinct()
+        chosen = (
+            texts.join(broadcast_if_few(wanted, count), list(ROW_KEY))
+            .select("region", "set_id", "size", "text")
+            .distinct()
+        )
         sets = chosen.mapInArrow(spell_out, "region bigint, set_id bigint, size bigint, shingles binary")
         return cls(profiles, stage(sets), exact, load_per_task)
 
@@ -83,7 +98,10 @@ class JaccardJoin:
 
         ``set_id`` is the same for copies. A null ``doc_id`` names a component only if the component has no other.
         """
-        return self._grouped().select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "set_id")
+        return (
+            self._grouped()
+            .select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "set_id")
+        )
 
     def pairs(self) -> DataFrame:
         """Every link between different sets once, as ``left_set_id`` and ``right_set_id``; see ``components``.
@@ -91,7 +109,10 @@ class JaccardJoin:
         Unlike the components, these grow with the square of a group of near copies.
         """
         links = join_regions(self.sets, self.threshold, spanning=False, load_per_task=self.load_per_task)
-        return links.select(F.least("a", "b").alias("left_set_id"), F.greatest("a", "b").alias("right_set_id")).distinct()
+        return (
+            links.select(F.least("a", "b").alias("left_set_id"), F.greatest("a", "b").alias("right_set_id"))
+            .distinct()
+        )
 
     def keep_one_per_component(self, documents: DataFrame) -> DataFrame:
         """Of the documents that were joined, the row with the smallest ``doc_id`` of each component, once."""
@@ -111,7 +132,11 @@ class JaccardJoin:
         links = join_regions(self.sets, self.threshold, spanning=True, load_per_task=self.load_per_task)
         components = connected_components(links).withColumnRenamed("node", "set_id")
         row = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", *ROW_KEY)
-        sets = self.profiles.where("size > 0").groupBy("set_id").agg(F.min(row).alias("row"), F.count("*").alias("rows"))
+        sets = (
+            self.profiles.where("size > 0")
+            .groupBy("set_id")
+            .agg(F.min(row).alias("row"), F.count("*").alias("rows"))
+        )
         sets = sets.join(components, "set_id", "left").where(F.col("component").isNotNull() | (F.col("rows") > 1))
         sets, count = stage_counted(sets.select("set_id", "row", F.coalesce("component", "set_id").alias("component")))
         firsts = stage(sets.groupBy("component").agg(F.min("row").alias("first")))
@@ -120,6 +145,8 @@ class JaccardJoin:
         return grouped.withColumns({"in_company": F.col("first").isNotNull(), "first": F.coalesce("first", row)})
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row of each group of linked documents: that with the smallest ``doc_id``. Rows without words all stay."""
     return JaccardJoin.of(documents, shingle_words, threshold).keep_one_per_component(documents)

@@ -60,7 +60,9 @@ class LineIndex:
         shard_count = max(1, math.ceil(line_count / lines_per_shard))
         by_shard = lines.withColumn("shard", F.pmod("line_hash", F.lit(shard_count))).groupBy("shard")
         fields = ", ".join(["shard bigint", *(f"{name} binary" for name in SHARD_ARRAYS)])
-        return cls(stage(by_shard.applyInArrow(_build_shard, fields)), shard_count, line_count, min_characters, min_documents)
+        return cls(
+            stage(by_shard.applyInArrow(_build_shard, fields)), shard_count, line_count, min_characters, min_documents
+        )
 
     def drop_lines(
         self,
@@ -95,7 +97,9 @@ class LineIndex:
                 dropped[lines.places[mine]] = verdicts
             n_lines, n_dropped = np.diff(lines.offsets), arrays.segment_sums(dropped, lines.offsets, np.int64)
             kept = arrays.list_array(lines.texts.filter(~dropped), arrays.offsets_of(n_lines - n_dropped))
-            return arrays.struct_array({"kept_text": pc.binary_join(kept, "\n"), "n_lines": n_lines, "n_dropped": n_dropped})
+            return arrays.struct_array(
+                {"kept_text": pc.binary_join(kept, "\n"), "n_lines": n_lines, "n_dropped": n_dropped}
+            )
 
         bound_arrow_batches(documents.sparkSession)
         return columns.with_fields(documents, evaluated_once(deduplicated)(_doc_id(), valid_text()))
@@ -113,7 +117,9 @@ class LineIndex:
 
         def probe(lines: pa.Table, shard: pa.Table) -> pa.Table:
             keys = [lines[name].to_numpy() for name in ("line_hash", "fingerprint", "doc_id")]
-            must_go = _must_go(shard.to_pylist()[0], *keys, min_documents) if shard.num_rows else np.zeros(len(lines), bool)
+            must_go = (
+                _must_go(shard.to_pylist()[0], *keys, min_documents) if shard.num_rows else np.zeros(len(lines), bool)
+            )
             return lines.filter(must_go).select([*ROW_KEY, "line_no"])
 
         together = laned_probes.groupBy("shard", "lane").cogroup(laned_shards.drop("lanes").groupBy("shard", "lane"))
@@ -170,7 +176,10 @@ def _doc_id():
 def _hashed_lines(documents: DataFrame, min_characters: int) -> DataFrame:
     bound_arrow_batches(documents.sparkSession)
     fields = f"{ROW_KEY_FIELDS}, doc_id bigint, line_no int, line_hash bigint, fingerprint bigint"
-    return documents.select(*columns.row_key(), _doc_id(), valid_text()).mapInArrow(partial(_hash_lines, min_characters), fields)
+    return (
+        documents.select(*columns.row_key(), _doc_id(), valid_text())
+        .mapInArrow(partial(_hash_lines, min_characters), fields)
+    )
 
 
 def _hash_lines(min_characters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +187,9 @@ def _hash_lines(min_characters: int, batches: Iterator[pa.RecordBatch]) -> Itera
         lines = _Lines.of(batch["text"], min_characters)
         line_numbers = (lines.places - lines.offsets[lines.rows]).astype(np.int32)
         owners = {name: batch[name].take(lines.rows) for name in (*ROW_KEY, "doc_id")}
-        yield pa.record_batch(owners | {"line_no": line_numbers, "line_hash": lines.hashes, "fingerprint": lines.fingerprints})
+        yield pa.record_batch(
+            owners | {"line_no": line_numbers, "line_hash": lines.hashes, "fingerprint": lines.fingerprints}
+        )
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:
@@ -196,7 +207,9 @@ def _build_shard(lines: pa.Table) -> pa.Table:
     return pa.table({"shard": lines["shard"][:1]} | packed)
 
 
-def _must_go(shard: dict, hashes: np.ndarray, fingerprints: np.ndarray, doc_ids: np.ndarray, min_documents: int) -> np.ndarray:
+def _must_go(
+    shard: dict, hashes: np.ndarray, fingerprints: np.ndarray, doc_ids: np.ndarray, min_documents: int
+) -> np.ndarray:
     """Which of these lines the shard knows as frequent and as kept by another document."""
     stored = {name: np.frombuffer(shard[name], dtype) for name, dtype in SHARD_ARRAYS.items()}
     slots = PerfectHash(stored["level_sizes"], stored["words"]).slots(hashes, fingerprints)

@@ -51,7 +51,7 @@ def apply_merges(symbols: np.ndarray, offsets: np.ndarray, merges: Merges) -> np
 
 
 class _PairIndex:
-    """Entries go stale when a neighbour merges first. They are not looked for then, but skipped when their turn comes."""
+    """Entries go stale when a neighbour merges first. They aren't sought then, but skipped in their turn."""
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray, merges: Merges):
         # One further position stands for the edge of every word.

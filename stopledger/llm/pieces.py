@@ -56,10 +56,12 @@ class PieceCutter:
         widths[points == ord(RUN)] = run_lengths
         points = np.repeat(points, widths)
         points[points == ord(RUN)] = letters
-        return pa.ListArray.from_arrays(templates.offsets, arrays.binary_array(points, arrays.offsets_of(widths)[offsets]))
+        return pa.ListArray.from_arrays(
+            templates.offsets, arrays.binary_array(points, arrays.offsets_of(widths)[offsets])
+        )
 
     def _shapes(self, words: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-        """Each word's shape, the letters that were taken out as pieces spell them, and the length of each run of those."""
+        """Each word's shape, the letters taken out of it as pieces spell them, and the length of each of their runs."""
         points = np.frombuffer(_utf32(arrays.flat_bytes(words)[0].tobytes().decode()), np.int32)
         offsets = arrays.offsets_of(pc.utf8_length(words).to_numpy())
         stays_whole = arrays.segment_sums(self._is_unusual.take(points, mode="clip"), offsets)
@@ -78,14 +80,16 @@ class PieceCutter:
     def _cut_shape(self, shape: bytes) -> list[bytes]:
         text = shape.decode("utf-32-le", "surrogatepass")
         if RUN in text:
-            return [_utf32(piece.replace(SAMPLE_LETTER, RUN)) for piece in self._by_rules(text.replace(RUN, SAMPLE_LETTER))]
+            return [
+                _utf32(piece.replace(SAMPLE_LETTER, RUN)) for piece in self._by_rules(text.replace(RUN, SAMPLE_LETTER))
+            ]
         pieces = []
         for part in re.split(f"({self._added_token})", text) if self._added_token else [text]:
             pieces += [self._stand_ins[part]] if part in self._stand_ins else self._by_rules(part)
         return [_utf32(piece) for piece in pieces]
 
     def _plain_spelling(self, character: str) -> str:
-        """How pieces spell a letter, if they do so alike alone and within a word, and never part beside it. Else ``''``."""
+        """How pieces spell a letter, if alike alone and within a word, and never parting beside it. Else ``''``."""
         spelling = "".join(self._by_rules(character)) if character.isalpha() else ""
         trial = f"{{0}}{SAMPLE_LETTER}{{0}}{{0}}"
         return spelling if spelling and self._by_rules(trial.format(character)) == [trial.format(spelling)] else ""

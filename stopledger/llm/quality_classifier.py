@@ -89,7 +89,9 @@ def text_statistics() -> Column:
             "characters_per_word": ratio(length, F.size(words)),
             "words_per_line": ratio(F.size(words), F.size(lines)),
             "distinct_word_share": ratio(F.size(F.array_distinct(words)), F.size(words)),
-            "short_word_share": ratio(F.size(F.filter(words, lambda word: F.length(word).between(2, 3))), F.size(words)),
+            "short_word_share": ratio(
+                F.size(F.filter(words, lambda word: F.length(word).between(2, 3))), F.size(words)
+            ),
             "repeated_line_share": ratio(F.size(lines) - F.size(F.array_distinct(lines)), F.size(lines)),
             "capital_share": ratio(matches(r"\p{Lu}", marks), length),
             "digit_share": ratio(matches(r"\p{N}", marks), length),
@@ -146,7 +148,7 @@ def fit_rule_ensemble(
 
 
 def lasso_logistic(design: np.ndarray, truth: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:
-    """Coefficients for boolean columns, by coordinate descent on Newton steps (Friedman, Hastie and Tibshirani, 2010)."""
+    """Coefficients for boolean columns, by coordinate descent on Newton steps (Friedman et al., 2010)."""
     _, firsts, pattern = np.unique(np.packbits(design, axis=1), axis=0, return_index=True, return_inverse=True)
     rows = design[firsts].astype(float)
     shares, positives = (np.bincount(pattern, values) / weights.sum() for values in (weights, weights * truth))

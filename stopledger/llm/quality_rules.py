@@ -39,7 +39,9 @@ class QualityLimits:
     min_remaining_percent: int = 30
 
 
-def apply_quality_rules(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def apply_quality_rules(
+    documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Add the columns of ``with_base_statistics`` and ``without_boilerplate``, and three verdicts.
 
     - ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeated_percent`` of them repeat.
@@ -76,7 +78,9 @@ def with_base_statistics(documents: DataFrame) -> DataFrame:
     return prepared.withColumns({name: count.cast("bigint") for name, count in counts.items()}).drop(*names)
 
 
-def without_boilerplate(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def without_boilerplate(
+    documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Add ``clean_text``, the text less its boilerplate, with ``n_boilerplate_lines`` and ``n_boilerplate_words``.
 
     Lines are normalised once, and only their hashes are stored and shuffled. The texts are shuffled too if
@@ -98,7 +102,7 @@ def without_boilerplate(documents: DataFrame, host: str = "source", limits: Qual
 
 
 def boilerplate_lines(documents: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """``line_hash`` (of the host and the normalised line), ``documents`` and ``host_documents`` of lines over the limits.
+    """``line_hash`` (of host and normalised line), ``documents`` and ``host_documents`` of lines over the limits.
 
     Lines are compared in lower case, with every number as 0 and any white space between words as one space. Blank
     lines are never boilerplate. Documents are counted by distinct ``doc_id``, or by distinct text where that is
@@ -109,16 +113,25 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", limits: Qualit
 
 def _over_limits(lines: DataFrame, limits: QualityLimits) -> DataFrame:
     by_line = lines.where(F.col("line_hash").isNotNull()).groupBy("host_hash", "line_hash")
-    frequent = by_line.agg(F.count_distinct("row_id").alias("documents")).where(F.col("documents") > limits.max_line_documents)
-    hosts = lines.where(F.col("line_no") == 0).groupBy("host_hash").agg(F.count_distinct("row_id").alias("host_documents"))
+    frequent = (
+        by_line.agg(F.count_distinct("row_id").alias("documents"))
+        .where(F.col("documents") > limits.max_line_documents)
+    )
+    hosts = (
+        lines.where(F.col("line_no") == 0)
+        .groupBy("host_hash")
+        .agg(F.count_distinct("row_id").alias("host_documents"))
+    )
     hosts, count = stage_counted(hosts.where(F.col("host_documents") > limits.max_line_documents))
     shared = frequent.join(broadcast_if_few(hosts, count), "host_hash").drop("host_hash")
     return shared.where(F.col("documents") > limits.max_line_share * F.col("host_documents"))
 
 
 def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
-    """The row key, ``host_hash``, ``line_no``, ``line_hash`` and ``words`` of each line. The last two are null if it is blank."""
-    rows = documents.select(*columns.row_key(("text", host)), F.xxhash64(host).alias("host_hash"), lines_of(text_or_empty()).alias("lines"))
+    """The row key, ``host_hash``, ``line_no`` and, unless it is blank, ``line_hash`` and ``words`` of each line."""
+    rows = documents.select(
+        *columns.row_key(("text", host)), F.xxhash64(host).alias("host_hash"), lines_of(text_or_empty()).alias("lines")
+    )
     lines = rows.select(*ROW_KEY, "host_hash", F.posexplode_outer("lines").alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim(F.regexp_replace("line", UNEVEN_SPACE, " ")))
     line = F.col("line")
@@ -130,7 +143,7 @@ def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """For each three-word window one integer, with a short hash above its start. The last two are short and match none."""
+    """An integer for each three-word window: a short hash above its start. The last two are short and match none."""
 
     def hash_and_start(word: Column, start: Column) -> Column:
         window_hash = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
@@ -144,7 +157,9 @@ def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
 
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(2**POSITION_BITS - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *(F.get(words, start + step) for step in range(3))).alias("words"), start.alias("start"))
+        return F.struct(
+            F.concat_ws(" ", *(F.get(words, start + step) for step in range(3))).alias("words"), start.alias("start")
+        )
 
     suspects = _with_twins(windows, lambda one, other: F.shiftright(one.bitwiseXOR(other), POSITION_BITS) == 0)
     spelled = F.sort_array(F.transform(suspects, spelled_out))
@@ -155,6 +170,8 @@ def _words_in_repeated_windows(words: Column, windows: Column) -> Column:
 
 def _with_twins(ordered: Column, alike: Callable[[Column, Column], Column]) -> Column:
     """The items that are like a neighbour."""
-    firsts = F.filter(F.sequence(F.lit(0), F.size(ordered)), lambda place: alike(F.get(ordered, place), F.get(ordered, place + 1)))
+    firsts = F.filter(
+        F.sequence(F.lit(0), F.size(ordered)), lambda place: alike(F.get(ordered, place), F.get(ordered, place + 1))
+    )
     places = let(firsts, lambda found: F.array_union(found, F.transform(found, lambda place: place + 1)))
     return F.transform(places, lambda place: F.get(ordered, place))

@@ -62,10 +62,18 @@ def _repeated_spans(documents: DataFrame, depth: int, suffixes_per_sort: int) ->
     """Byte ranges, perhaps overlapping, that cover exactly the repeated windows."""
     runs = documents.select(*columns.row_key(), _text_bytes()).mapInArrow(partial(_runs, depth), RUN_FIELDS)
     # Two equal windows have their minimizer at two places, whether in two runs or in one.
-    groups = runs.groupBy("digit").agg(F.sum("suffixes").alias("size"), F.sum("anchors").alias("anchors")).where("anchors > 1")
+    groups = (
+        runs.groupBy("digit")
+        .agg(F.sum("suffixes").alias("size"), F.sum("anchors").alias("anchors"))
+        .where("anchors > 1")
+    )
     groups, totals = stage_measured(groups.select("digit", "size"), suffixes=F.sum("size"))
     lanes = F.ceil(F.col("size") / suffixes_per_sort).alias("lanes")
-    open_runs = runs.join(groups, "digit").groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "suffixes", "digit", lanes)).alias("runs"))
+    open_runs = (
+        runs.join(groups, "digit")
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_set(F.struct("start", "suffixes", "digit", lanes)).alias("runs"))
+    )
 
     texts = columns.with_row_results(documents, open_runs).where(F.col("runs").isNotNull())
     texts = texts.select(*columns.row_key(), _text_bytes(), "runs")
@@ -75,7 +83,11 @@ def _repeated_spans(documents: DataFrame, depth: int, suffixes_per_sort: int) ->
     def sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _sort_bucket(depth, suffixes_per_sort, batches)
 
-    return pieces.withColumn("digit", F.pmod("digit", F.lit(buckets))).groupBy("digit").applyInArrow(sort_bucket, SPAN_FIELDS)
+    return (
+        pieces.withColumn("digit", F.pmod("digit", F.lit(buckets)))
+        .groupBy("digit")
+        .applyInArrow(sort_bucket, SPAN_FIELDS)
+    )
 
 
 def _text_bytes():
@@ -87,7 +99,9 @@ def _runs(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         data, offsets = arrays.flat_bytes(batch["text"])
         for first in range(0, len(data) - depth + 1, POSITIONS_AT_ONCE):
             runs = Runs.of(data, offsets, depth, first)
-            starts, suffixes, anchors = (values.astype(np.int32) for values in (runs.starts, runs.suffixes, runs.anchors))
+            starts, suffixes, anchors = (
+                values.astype(np.int32) for values in (runs.starts, runs.suffixes, runs.anchors)
+            )
             fields = {"start": starts, "suffixes": suffixes, "digit": runs.digits, "anchors": anchors}
             yield pa.record_batch(_row_keys(batch, runs.texts) | fields)
 
@@ -102,7 +116,9 @@ def _deal_pieces(depth: int, suffixes_per_sort: int, batches: Iterator[pa.Record
         fields = {
             "start": starts,
             "end": starts + lengths,
-            "content": arrays.binary_array(data[arrays.ranges(offsets[row] + starts, lengths)], arrays.offsets_of(lengths)),
+            "content": arrays.binary_array(
+                data[arrays.ranges(offsets[row] + starts, lengths)], arrays.offsets_of(lengths)
+            ),
             "active": arrays.binary_array(np.ones(suffixes.sum(), bool), arrays.offsets_of(suffixes)),
             "digit": runs.field("digit"),
             "lanes": runs.field("lanes"),
@@ -118,10 +134,14 @@ def _deal_pieces(depth: int, suffixes_per_sort: int, batches: Iterator[pa.Record
 
 
 def _thinned_into_lanes(pieces: pa.RecordBatch, depth: int) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat among these pieces, and a copy of each remaining piece for each lane that it has suffixes in."""
+    """The spans that repeat among these pieces, and each remaining piece once for each lane that it has suffixes in."""
     spans, pieces = _sorted(pieces, depth)
     nothing, anywhere = pa.nulls(len(spans), pa.binary()), arrays.scramble(spans["row_id"].to_numpy()).view(np.int64)
-    yield spans.append_column("content", nothing).append_column("active", nothing).append_column("digit", pa.array(anywhere))
+    yield (
+        spans.append_column("content", nothing)
+        .append_column("active", nothing)
+        .append_column("digit", pa.array(anywhere))
+    )
 
     for part in (pieces[start : start + 256] for start in range(0, len(pieces), 256)):
         data, piece, within, positions = _active_suffixes(part)
@@ -172,7 +192,7 @@ def _sorted(pieces: pa.RecordBatch, depth: int) -> tuple[pa.RecordBatch, pa.Reco
 
 
 def _active_suffixes(pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces' bytes, and for each suffix that takes part: its piece, its place there, and its place in the bytes."""
+    """The pieces' bytes, and for each suffix that takes part: its piece, and its places there and in the bytes."""
     (data, offsets), (flags, flag_offsets) = arrays.flat_bytes(pieces["content"]), arrays.flat_bytes(pieces["active"])
     slots = np.flatnonzero(flags)
     piece = arrays.owners(np.searchsorted(slots, flag_offsets))
@@ -187,7 +207,9 @@ def _cut_out(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     # With both sorted, the bytes between one end and the next start are those that no span covers.
     kept_lengths = np.maximum(np.append(starts, len(data)) - np.append(0, ends), 0)
     removed_lengths = np.diff(ends, prepend=0, append=len(data)) - kept_lengths
-    removed = np.repeat(np.resize([False, True], 2 * len(kept_lengths)), np.column_stack([kept_lengths, removed_lengths]).ravel())
+    removed = np.repeat(
+        np.resize([False, True], 2 * len(kept_lengths)), np.column_stack([kept_lengths, removed_lengths]).ravel()
+    )
 
     starts, ends = arrays.true_runs(removed, offsets)
     span_offsets = np.searchsorted(starts, offsets)

@@ -49,7 +49,9 @@ class Runs:
 
         # In periodic text the same substring wins again and again, which would give very short runs.
         alike = arrays.group_offsets(texts, digits)
-        joined = arrays.group_offsets(texts, digits, (starts - np.repeat(starts[alike[:-1]], np.diff(alike))) // MAX_RUN)
+        joined = arrays.group_offsets(
+            texts, digits, (starts - np.repeat(starts[alike[:-1]], np.diff(alike))) // MAX_RUN
+        )
         firsts = joined[:-1]
         return cls(texts[firsts], starts[firsts], arrays.segment_sums(lengths, joined), digits[firsts], np.diff(joined))
 

@@ -53,7 +53,9 @@ def top_k(
     """
     if k < 1 or lists_per_merge < 2:
         raise ValueError("k must be at least 1 and lists_per_merge at least 2")
-    is_integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus))
+    is_integral = all(
+        isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, corpus)
+    )
     score_type = "bigint" if is_integral else "double"
     typed = [F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{score_type}>")]
     distinct_queries = _usable(queries).select(*typed).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
@@ -73,7 +75,9 @@ def top_k(
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
         lists = lists.groupBy("query_id", (F.col("shard") % shards).alias("shard")).agg(merged.alias("hits"))
     hits = lists.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0 - F.col("hit.cost")).alias("score"))
+    return hits.select(
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0 - F.col("hit.cost")).alias("score")
+    )
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

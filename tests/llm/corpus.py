@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.support import frame_of
 
 FIELDS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ür", "zt", "ein", "pf"], "cc": ["да", "ни", "ро", "жу"]}
+SYLLABLES = {
+    "aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ür", "zt", "ein", "pf"], "cc": ["да", "ни", "ро", "жу"]
+}
 
 # Names that the operators use for their results and temporary columns, and one that needs quoting.
 CLASHING_NAMES = (
@@ -31,7 +33,15 @@ def odd_rows(first_id=9_000):
     texts = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "12 34", "Ünï çödé   😀\x00 ΟΔΟΣ İ", prose(draw, 40_000)]
     rows = list(enumerate(texts, first_id))
     repeated, shared_id = (first_id + 20, prose(draw, 60)), first_id + 21
-    return [*rows, repeated, repeated, (shared_id, prose(draw, 9)), (shared_id, prose(draw, 9)), (None, prose(draw, 9)), (None, None)]
+    return [
+        *rows,
+        repeated,
+        repeated,
+        (shared_id, prose(draw, 9)),
+        (shared_id, prose(draw, 9)),
+        (None, prose(draw, 9)),
+        (None, None),
+    ]
 
 
 def documents_of(spark, rows):

@@ -29,14 +29,20 @@ def vocabulary(name):
 def rows():
     draw = random.Random(0)
     texts = ["".join(draw.choices(PIECES, k=draw.randint(1, 40))) for _ in range(600)]
-    texts += [" ".join(chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)])) * 2 for _ in range(2_000)), "a" * 50_001]
+    texts += [
+        " ".join(chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)])) * 2 for _ in range(2_000)),
+        "a" * 50_001,
+    ]
     return [*enumerate(texts), *odd_rows()]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, rows, name):
     codec, library = BytePairCodec.load(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
-    encoded = codec.encode(with_clashing_columns(documents_of(spark, rows))).withColumn("decoded", codec.decoded("token_ids"))
+    encoded = (
+        codec.encode(with_clashing_columns(documents_of(spark, rows)))
+        .withColumn("decoded", codec.decoded("token_ids"))
+    )
     found = encoded.toArrow().to_pylist()
     assert [(row["doc_id"], row["text"]) for row in found] == rows
     for row in found:
@@ -48,7 +54,10 @@ def test_ids_and_decoded_texts_equal_those_of_the_tokenizers_library(spark, rows
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_words_of_one_shape_keep_their_own_letters_in_every_alphabet(spark, name):
     draw, characters = random.Random(1), [chr(point) for point in range(0x900)]
-    texts = [f"{one}{other} {other}a{one},\n\n{one}-7{other} ({one}e) {other}'t" for one, other in zip(characters, draw.sample(characters, 0x900))]
+    texts = [
+        f"{one}{other} {other}a{one},\n\n{one}-7{other} ({one}e) {other}'t"
+        for one, other in zip(characters, draw.sample(characters, 0x900))
+    ]
     encoded = BytePairCodec.load(vocabulary(name)).encode(documents_of(spark, list(enumerate(texts))))
     expected = Tokenizer.from_file(vocabulary(name)).encode_batch(texts, add_special_tokens=False)
     assert encoded.toArrow()["token_ids"].to_pylist() == [encoding.ids for encoding in expected]
@@ -62,7 +71,9 @@ def test_batch_without_any_piece(spark, text):
 
 def test_round_trip_over_more_text_than_one_index_takes(spark, rows):
     path = vocabulary("word_bpe_49k.json")
-    texts = [text for _, text in rows[:50] + odd_rows()] + [f"{number} kalo".ljust(BYTES_PER_INDEX // 3) for number in range(4)]
+    texts = [text for _, text in rows[:50] + odd_rows()] + [
+        f"{number} kalo".ljust(BYTES_PER_INDEX // 3) for number in range(4)
+    ]
     documents = with_clashing_columns(documents_of(spark, list(enumerate(texts)))).coalesce(1)
     found, library = BytePairCodec.load(path).round_trip(documents).toArrow(), Tokenizer.from_file(path)
     ids = [encoding.ids for encoding in library.encode_batch([text or "" for text in texts], add_special_tokens=False)]
@@ -89,7 +100,10 @@ def test_digests_of_the_sample_tables_need_no_shuffle(spark, corpus_dir):
     library, expected = Tokenizer.from_file(vocabulary(queries.VOCABULARY_FILE)), []
     for row in table_rows(corpus_dir, "documents"):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        contents = {"ids": struct.pack(f"<{len(ids)}I", *ids), "decoded": library.decode(ids, skip_special_tokens=False).encode()}
+        contents = {
+            "ids": struct.pack(f"<{len(ids)}I", *ids),
+            "decoded": library.decode(ids, skip_special_tokens=False).encode(),
+        }
         digests = {f"{name}_sha256": hashlib.sha256(content).hexdigest() for name, content in contents.items()}
         expected.append({"doc_id": row["doc_id"], "n_tokens": len(ids)} | digests)
     result = queries.token_digests(spark, corpus_dir)

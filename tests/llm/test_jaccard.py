@@ -28,8 +28,15 @@ def shingle_set(text, width):
 
 
 def all_links(sets, threshold):
-    pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if min(len(sets[a]), len(sets[b])) >= threshold * max(len(sets[a]), len(sets[b]), 1))
-    return {(a, b) for a, b in pairs if (shared := len(sets[a] & sets[b])) >= threshold * (len(sets[a]) + len(sets[b]) - shared)}
+    pairs = (
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if min(len(sets[a]), len(sets[b])) >= threshold * max(len(sets[a]), len(sets[b]), 1)
+    )
+    return {
+        (a, b)
+        for a, b in pairs if (shared := len(sets[a] & sets[b])) >= threshold * (len(sets[a]) + len(sets[b]) - shared)
+    }
 
 
 def brute_force(rows, width, threshold):
@@ -77,7 +84,9 @@ def test_components_and_pairs_match_all_comparisons(spark, width, threshold, sig
 
     set_ids = dict(rows_of(components, "doc_id", "set_id"))
     links = all_links([shingle_set(text, width) for _, text in rows[: -len(odd_rows())]], Fraction(str(threshold)))
-    assert rows_of(join.pairs()) == sorted({tuple(sorted((set_ids[a], set_ids[b]))) for a, b in links if set_ids[a] != set_ids[b]})
+    assert rows_of(join.pairs()) == sorted(
+        {tuple(sorted((set_ids[a], set_ids[b]))) for a, b in links if set_ids[a] != set_ids[b]}
+    )
 
 
 @pytest.mark.parametrize("spanning", [False, True])

@@ -48,7 +48,10 @@ def test_corpus_of_one_text_longer_than_the_sample_is_still_learned(spark):
 
 def test_unseen_texts_are_recognized_whatever_their_case_and_label(spark, model):
     draw = random.Random(1)
-    rows = [(doc_id, prose(draw, draw.randint(4, 80), lang).upper(), "aa", lang) for doc_id, lang in enumerate([*SYLLABLES] * 30)]
+    rows = [
+        (doc_id, prose(draw, draw.randint(4, 80), lang).upper(), "aa", lang)
+        for doc_id, lang in enumerate([*SYLLABLES] * 30)
+    ]
     identified = model.identify(documents_of(spark, rows)).collect()
     assert model.languages == list(SYLLABLES)
     assert all(row.lang_pred == row.source and 0.6 < row.score <= 1 and not row.rejected for row in identified)
@@ -61,7 +64,9 @@ def test_whole_text_decides_and_not_its_beginning(spark, model):
 
 
 def test_unknown_script_is_rejected_but_keeps_a_guess(spark, model):
-    (row,) = model.identify(documents_of(spark, [(1, "αυτό είναι ένα μικρό κείμενο σε άγνωστη γλώσσα " * 20)])).collect()
+    (row,) = model.identify(
+        documents_of(spark, [(1, "αυτό είναι ένα μικρό κείμενο σε άγνωστη γλώσσα " * 20)])
+    ).collect()
     assert row.rejected and row.lang_pred in SYLLABLES and row.score < 0.5
 
 

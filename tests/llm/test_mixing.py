@@ -25,7 +25,10 @@ def reshared_targets(sizes, weights):
     targets, remaining = {}, sum(sizes.values())
     while True:
         unit = remaining / sum(weights[source] for source in sizes if source not in targets)
-        full = {source: 3 * size for source, size in sizes.items() if source not in targets and unit * weights[source] > 3 * size}
+        full = {
+            source: 3 * size
+            for source, size in sizes.items() if source not in targets and unit * weights[source] > 3 * size
+        }
         if not full:
             return {source: unit * weights[source] for source in sizes} | targets
         targets, remaining = targets | full, remaining - sum(full.values())
@@ -69,16 +72,24 @@ def test_sources_of_one_document_get_their_copy_with_the_probability_of_the_rate
 
 def test_copies_are_emitted_alike_whatever_the_partitioning(spark):
     documents, weights = documents_of(spark, corpus({"a": 50, "b": 200})), weights_of(spark, {"a": 1.0, "b": 1.0})
-    planned = [(doc_id, copy_no + 1) for doc_id, copies in rows_of(plan_mix(documents, weights), "doc_id", "copies") for copy_no in range(copies)]
+    planned = [
+        (doc_id, copy_no + 1)
+        for doc_id, copies in rows_of(plan_mix(documents, weights), "doc_id", "copies") for copy_no in range(copies)
+    ]
     assert rows_of(mix_sources(documents.repartition(7), weights), "doc_id", "copy_no") == planned
     assert rows_of(mix_sources(documents, weights, seed=1), "doc_id", "copy_no") != planned
 
 
 def test_odd_rows_and_sources_without_words_or_weight(spark):
     rows = [*odd_rows(), (1, None, None, "silent"), (2, "some words", None, "unweighed")]
-    plan = plan_mix(with_clashing_columns(documents_of(spark, rows)), weights_of(spark, {None: 1.0, "silent": 1.0})).collect()
+    plan = (
+        plan_mix(with_clashing_columns(documents_of(spark, rows)), weights_of(spark, {None: 1.0, "silent": 1.0}))
+        .collect()
+    )
     assert sorted(row.size for row in plan) == sorted(len(words_in(row[1])) for row in rows)
-    assert {(row.source, row.copies, row.mix) for row in plan} == {(None, 1, "extra"), ("silent", 0, "extra"), ("unweighed", 0, "extra")}
+    assert {(row.source, row.copies, row.mix) for row in plan} == {
+        (None, 1, "extra"), ("silent", 0, "extra"), ("unweighed", 0, "extra")
+    }
 
 
 def test_no_rows(spark):

@@ -18,7 +18,10 @@ def after_each_stage(spark, docs):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
     draw = random.Random(0)
-    rows = [(doc_id, prose(draw, 100, lang), lang, "big" if doc_id % 4 else "a") for doc_id, lang in enumerate(["aa", "bb", "cc"] * 40)]
+    rows = [
+        (doc_id, prose(draw, 100, lang), lang, "big" if doc_id % 4 else "a")
+        for doc_id, lang in enumerate(["aa", "bb", "cc"] * 40)
+    ]
     footer = prose(draw, 40)
     rows += [(200 + number, f"{prose(draw, 60)}\n{footer}", "aa", "big") for number in range(5)]
     rows += [(150, footer, "aa", "a"), (151, f"{rows[0][1]} kalo\n{footer}", "aa", "a"), (152, "1 2 3", "aa", "a")]
@@ -35,7 +38,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert set(ids["source_mixing"]) < set(ids["near_duplicates"]) and ids["source_mixing"][0] >= 2
     assert {row[name] for row in results["source_mixing"] for name in ("score", "size", "row", "a.b")} == {"extra"}
     assert ids["bpe_encoding"] == ids["source_mixing"]
-    assert all(row["n_tokens"] == len(row["token_ids"]) == len(row["decoded"].split(" ")) for row in results["bpe_encoding"])
+    assert all(
+        row["n_tokens"] == len(row["token_ids"]) == len(row["decoded"].split(" ")) for row in results["bpe_encoding"]
+    )
 
 
 def test_language_of_only_very_long_texts_is_learned_and_kept(spark):

@@ -23,7 +23,9 @@ def corpus():
 
 @pytest.fixture(scope="module")
 def documents(spark, corpus):
-    return with_clashing_columns(documents_of(spark, [*((doc_id, text) for doc_id, (text, _) in enumerate(corpus)), *odd_rows()]))
+    return with_clashing_columns(
+        documents_of(spark, [*((doc_id, text) for doc_id, (text, _) in enumerate(corpus)), *odd_rows()])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +71,9 @@ def test_compiled_rules_give_the_scores_of_the_rules_for_odd_rows_too(documents,
     scored = model.score(documents).withColumn("measured", text_statistics()).collect()
     assert len(scored) == documents.count()
     for row in scored:
-        holding = (weight for rule, weight in model.rules.items() if all(condition.holds(row.measured) for condition in rule))
+        holding = (
+            weight for rule, weight in model.rules.items() if all(condition.holds(row.measured) for condition in rule)
+        )
         assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(holding))))
         assert row.predicted == (row.score >= 0.5) and row.statistics == "extra"
         assert row.text or not any(row.measured)

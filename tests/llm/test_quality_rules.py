@@ -17,7 +17,8 @@ def base_statistics(doc_id, text):
     repeated = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * repeated > len(words)
-    return dict(zip(BASE_COLUMNS, (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed)))
+    values = (doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed)
+    return dict(zip(BASE_COLUMNS, values))
 
 
 def verdicts(rows):
@@ -67,7 +68,9 @@ def test_lines_frequent_on_a_host_are_removed_and_depleted_documents_rejected(sp
     rows += [(6, f"{notice}\nkalo", None, None), (7, bodies[7], None, None)]
     rows += [(doc_id, f"{bodies[doc_id]}\n{notice}", None, "small") for doc_id in (10, 11, 12, 13, 14, 14)]
     judged = apply_quality_rules(documents_of(spark, rows))
-    assert rows_of(judged, "doc_id", "clean_text", "n_boilerplate_lines", "n_boilerplate_words", "depleted", "kept") == [
+    assert rows_of(
+        judged, "doc_id", "clean_text", "n_boilerplate_lines", "n_boilerplate_words", "depleted", "kept"
+    ) == [
         *((doc_id, f"{bodies[doc_id]}\n", 2, 84, False, True) for doc_id in range(6)),
         (6, "kalo", 1, 80, True, False),
         *((doc_id, text, 0, 0, False, True) for doc_id, text, *_ in rows[7:]),

@@ -26,7 +26,9 @@ def brute_force(rows, width):
         spans = [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", removed)]
         kept = bytes(byte for byte, is_removed in zip(text, removed) if not is_removed)
         sizes = {"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(spans)}
-        yield {"doc_id": doc_id, "spans": spans, "kept_bytes": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()} | sizes
+        yield {
+            "doc_id": doc_id, "spans": spans, "kept_bytes": kept, "kept_sha256": hashlib.sha256(kept).hexdigest()
+        } | sizes
 
 
 @given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"ab" * 9]), min_size=1).map(b"".join), st.integers(1, 20))
@@ -42,7 +44,10 @@ def test_radix_passes_leave_the_repeated_windows_in_order(data, depth):
 def test_passages_copies_and_periodic_texts_match_a_plain_count(spark, width, suffixes_per_sort):
     draw = random.Random(width)
     passages = [prose(draw, 200, "bb")[: width + extra] for extra in (-40, -1, 0, 1, 300)]
-    texts = [f"{prose(draw, draw.randint(0, 50))}{draw.choice(passages)}{prose(draw, draw.randint(0, 50), 'cc')}" for _ in range(80)]
+    texts = [
+        f"{prose(draw, draw.randint(0, 50))}{draw.choice(passages)}{prose(draw, draw.randint(0, 50), 'cc')}"
+        for _ in range(80)
+    ]
     half = prose(draw, 200)[: width - 1]
     texts += [texts[0]] * 20 + ["z" * width, "y" * (width + 1), "xw" * 3_000, "éè" * width, half, half, half]
     rows = [*enumerate(texts), *odd_rows()]

@@ -12,7 +12,9 @@ from tests.support import assert_rows, physical_plan, rows_of
 
 
 def vectors_of(spark, rows, component_type=pa.int64()):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(component_type))
+    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array(
+        [row[1] for row in rows], pa.list_(component_type)
+    )
     return with_clashing_columns(spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors})))
 
 
@@ -49,7 +51,9 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
 
 def test_unusable_vectors_take_no_part_and_huge_scores_stop_at_the_limit(spark):
     unusable = [(3, None), (4, [1.0, None]), (5, [float("nan"), 1.0]), (6, [float("-inf"), 1.0]), (None, [9.0, 9.0])]
-    vectors = quantized(vectors_of(spark, [(0, [0.5, -0.001]), (1, [1.0, 0.999]), (2, [3e38, 0.0]), *unusable], pa.float32()), 256)
+    vectors = quantized(
+        vectors_of(spark, [(0, [0.5, -0.001]), (1, [1.0, 0.999]), (2, [3e38, 0.0]), *unusable], pa.float32()), 256
+    )
     found = rows_of(top_k(vectors, vectors, 5))
     assert found[:2] == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 128 * 256 - 255)] and len(found) == 6
 
