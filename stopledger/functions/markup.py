@@ -120,7 +120,7 @@ def _tags(html: str) -> Iterator[tuple[str | None, str | None, str]]:
 
 
 def _decoded(text: str) -> str:
-    """The text with its entities decoded. Python refuses numbers of thousands of digits; eight name no character either."""
+    """Decode the entities. Python refuses numbers of thousands of digits; eight name no character either."""
     return unescape(_LONG_NUMBER.sub(r"\1", text)) if "&" in text else text
 
 

@@ -110,7 +110,12 @@ class Downloads:
         One shuffle of the bodies both orders them and brings repeated deliveries together.
         """
         place = ["download_id", "page_offset"]
-        in_order = self._page_bodies([day]).repartitionByRange(*place).dropDuplicates(place).sortWithinPartitions(*place)
+        in_order = (
+            self._page_bodies([day])
+            .repartitionByRange(*place)
+            .dropDuplicates(place)
+            .sortWithinPartitions(*place)
+        )
         return _unnested(in_order).select(F.monotonically_increasing_id().alias("row_id"), *FEED_FIELDS)
 
     def _page_bodies(self, days: Sequence[date] | None) -> DataFrame:

@@ -263,11 +263,18 @@ class Draw(random.Random):
         return [*lines, {"run_id": 30, "line_no": 1, "line": None, "modified_at": TIMES[0]}]
 
     def results_text(self):
-        columns = ["code", "road_name", "bus_description", "bus_services", "mrt_lrt_station", "success", "timestamp", "error"]
-        times = ["T02:30:00", "T02:30:00.5", "T02:30:00.1234567", "T24:00:00", "T01:00:60", " 02:30:00", "T02:30:00Z", ""]
+        columns = [
+            "code", "road_name", "bus_description", "bus_services", "mrt_lrt_station", "success", "timestamp", "error"
+        ]
+        times = [
+            "T02:30:00", "T02:30:00.5", "T02:30:00.1234567", "T24:00:00", "T01:00:60", " 02:30:00", "T02:30:00Z", ""
+        ]
         flags = ["True", "False", "False", "true", " True", ""]
         rows = [
-            self.result() | {"success": self.choice(flags), "timestamp": self.choice(["2024-03-10"] * 5 + ["2024-02-30"]) + self.choice(times)}
+            self.result() | {
+                "success": self.choice(flags),
+                "timestamp": self.choice(["2024-03-10"] * 5 + ["2024-02-30"]) + self.choice(times),
+            }
             for _ in range(self.randrange(90))
         ]
         header = self.choice([columns] * 4 + [columns[::-1], ["note", *columns, "code"], columns[:3], columns[1:]])
@@ -277,7 +284,9 @@ class Draw(random.Random):
         """Runs with files of all kinds, strays, and kept pages, some of which lack their end tags."""
         rows = []
         for run_id in range(1, 7):
-            endings = [self.choice(["\n", "\r\n", "\r", "\n\n", "\x0b", "\u2028", ""]) for _ in range(self.randrange(6))]
+            endings = [
+                self.choice(["\n", "\r\n", "\r", "\n\n", "\x0b", "\u2028", ""]) for _ in range(self.randrange(6))
+            ]
             files = {
                 "results_20240108_010000.csv": self.results_text(),
                 "results_99999999_999999.csv": self.results_text(),
@@ -286,12 +295,19 @@ class Draw(random.Random):
                 "collector_20240108_010000.log": "".join(self.choice(MESSAGES) + ending for ending in endings),
                 "collector_20240108_020000.log": self.choice([None, "", "\n"]),
             }
-            files |= dict.fromkeys(["stop_.html", "results_20240108_010000.csv\n", "progress_20240108_010000_20.csv.tmp"], "code\n1")
+            files |= dict.fromkeys(
+                ["stop_.html", "results_20240108_010000.csv\n", "progress_20240108_010000_20.csv.tmp"], "code\n1"
+            )
             for _ in range(80):
                 html = self.table() + self.table()
                 files[f"stop_{self.code()}.html"] = self.choice([html] * 5 + [re.sub("(?i)</t[dhr]>", "", html), None])
             rows += [
-                {"file_path": f"runs/{run_id}/{name}", "run_id": run_id, "modified_at": self.choice(TIMES[:2]), "content": content}
+                {
+                    "file_path": f"runs/{run_id}/{name}",
+                    "run_id": run_id,
+                    "modified_at": self.choice(TIMES[:2]),
+                    "content": content,
+                }
                 for name, content in files.items()
             ]
         return rows

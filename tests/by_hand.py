@@ -187,14 +187,23 @@ def record_with_last_fallbacks(html):
     rows = [list(row.find("td", "th")) for row in root.find("tr", within_tables=True)]
     around = {id(cell): (row[:place], row[place + 1 :]) for row in rows for place, cell in enumerate(row)}
     cells = [(cell, *around[id(cell)]) for cell in root.find("td", "th", within_tables=True)]
-    pairs = [pair for header, below in zip(rows, rows[1:]) if has_main_label(header) for pair in header_pairs(header, below)]
+    pairs = [
+        pair for header, below in zip(rows, rows[1:]) if has_main_label(header) for pair in header_pairs(header, below)
+    ]
     readings = [found, {}, dict(pairs), {}]
     for name in MAIN:
         label = LABELS[name]
-        readings[1][name] = next((after[0].text if after else None for cell, _, after in cells if label in cell.text), None)
-        preceded = (cell for cell, before, _ in cells if any(other.tag == "td" and label in other.text for other in before))
+        readings[1][name] = next(
+            (after[0].text if after else None for cell, _, after in cells if label in cell.text), None
+        )
+        preceded = (
+            cell for cell, before, _ in cells if any(other.tag == "td" and label in other.text for other in before)
+        )
         readings[3][name] = next((cell.text for cell in preceded if cell.tag == "td"), None)
-    filled = {name: next(filter(None, (without_labels(reading).get(name) for reading in readings)), None) for name in (*MAIN, "bus_services")}
+    filled = {
+        name: next(filter(None, (without_labels(reading).get(name) for reading in readings)), None)
+        for name in (*MAIN, "bus_services")
+    }
     return found | filled | {"success": any(filled[name] for name in MAIN)}
 
 
@@ -249,7 +258,10 @@ def saved_results(file):
     for line_no, record in enumerate(records, 1):
         if "code" in header and len(record) == len(header):
             values = NOT_FOUND | {column: record[header.index(column)] or None for column in header}
-            typed = {"success": {"True": True, "False": False}.get(values["success"]), "looked_up_at": saved_time(values.get("timestamp"))}
+            typed = {
+                "success": {"True": True, "False": False}.get(values["success"]),
+                "looked_up_at": saved_time(values.get("timestamp")),
+            }
             yield values | typed | {"file_path": file["file_path"], "run_id": file["run_id"], "line_no": line_no}
 
 

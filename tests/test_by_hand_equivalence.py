@@ -128,10 +128,14 @@ def scheduled_runs(data_dir):
 
 @expected_rows
 def publish_register_csv(data_dir):
-    lookups = last_by_code(result for result in saved_results(data_dir) if result["success"] and strip(result["bus_description"]))
+    lookups = last_by_code(
+        result for result in saved_results(data_dir) if result["success"] and strip(result["bus_description"])
+    )
     register = corrected(list(by_hand.listings(data_dir).values())[-1], lookups, lookups.get)
     return [
-        {name: None if value == "" or value != value else value for name, value in row.items()} | {"edition": edition, "record_no": record_no}
+        {name: None if value == "" or value != value else value for name, value in row.items()} | {
+            "edition": edition, "record_no": record_no
+        }
         for record_no, row in enumerate(register, 1)
         for edition in ("stamped", "latest")
     ]
@@ -143,7 +147,10 @@ def load_files(data_dir):
         return [file | {"line_no": 1, "text": file["content"]}]
 
     def lines(file):
-        return [file | {"line_no": no, "text": line.decode()} for no, line in enumerate((file["content"] or "").encode().splitlines(), 1)]
+        return [
+            file | {"line_no": no, "text": line.decode()}
+            for no, line in enumerate((file["content"] or "").encode().splitlines(), 1)
+        ]
 
     kinds = {
         "results": (RESULTS_NAME, by_hand.saved_results),

@@ -61,7 +61,10 @@ SPLIT_SMALL_SKEW = {
 
 def test_hot_keys_beyond_those_listed_are_split_by_adaptive_execution(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_VALUES", 1)
-    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.when(F.col("id") % 9 < 8, F.col("id") % 9 % 2).otherwise(F.col("id")))
+    rows = (
+        spark.range(0, 60_000, 1, 8)
+        .withColumn("key", F.when(F.col("id") % 9 < 8, F.col("id") % 9 % 2).otherwise(F.col("id")))
+    )
     with setting(spark, SPLIT_SMALL_SKEW | {HOT_ROWS_SETTING: "1000"}):
         joined = join_spread(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000 and "skew=true" in physical_plan(joined)
@@ -79,7 +82,10 @@ def test_large_key_of_a_keyed_table_is_split(spark, out):
 def test_only_hot_values_are_left_for_reduction_before_their_shuffle(spark):
     cold, hot = parts_for_grouping(skewed(spark, 900_000), "key")
     assert cold.count() == 300_000 and largest_share(cold, F.spark_partition_id()) < 0.14
-    assert rows_of(hot.groupBy("key").count()) == [(None, 300_000), (0, 300_000)] and "Exchange" not in physical_plan(hot)
+    assert (
+        rows_of(hot.groupBy("key").count()) == [(None, 300_000), (0, 300_000)]
+        and "Exchange" not in physical_plan(hot)
+    )
 
 
 def test_sliced_groups_equal_whole_windows(spark):

@@ -75,10 +75,14 @@ def test_last_fallbacks_fill_only_gaps_and_go_by_start_tags(spark):
     nested = table(["x", ROAD, "Inner Rd"])
     layouts = {
         "label in mid-row": (table(["1", ROAD, "Mill Rd", STOP, "Mill"]), ("Mill Rd", "Mill", None)),
-        "detached header": (table([ROAD, STOP, SERVICES]) + table(["Mill Rd", "Mill", "<a>7</a>"]), ("Mill Rd", "Mill", "7")),
+        "detached header": (
+            table([ROAD, STOP, SERVICES]) + table(["Mill Rd", "Mill", "<a>7</a>"]), ("Mill Rd", "Mill", "7")
+        ),
         "header given twice": (table([ROAD], [ROAD], ["Mill Rd"]), ("Mill Rd", None, None)),
         "empty row under the header": (table([ROAD]) + "<table><tr></tr><tr><td>Mill Rd", (None, None, None)),
-        "first label ends its row": (table(["x", ROAD], ["", ""]) + table(["1", ROAD, "Mill Rd"]), ("Mill Rd", None, None)),
+        "first label ends its row": (
+            table(["x", ROAD], ["", ""]) + table(["1", ROAD, "Mill Rd"]), ("Mill Rd", None, None)
+        ),
         "header cell as a spacer": (f"<table><tr><td>1<td>{STOP}<th><td>Mill", (None, "Mill", None)),
         "nested cell comes first": (table([nested, ROAD, "Outer Rd"]), ("Inner Rd", None, None)),
         "complete record": (table([ROAD, STOP], ["A", "B"], [ROAD, SERVICES], ["C", "7"]), ("A", "B", None)),

@@ -204,7 +204,9 @@ def test_later_backfill_asks_afresh(spark, tmp_path, out):
     first_pages = stop_pages({"1": "Old Site", "2": TimeoutError("late")})
     data_dir = write_tables(tmp_path / "data", stop_snapshots=STORED, stop_pages=first_pages)
     reconcile.reconcile_backfill(spark, data_dir, output_dir=out)
-    newer_pages = [page | {"page_id": 10 + page["page_id"]} for page in stop_pages({"1": "New Site", "2": "Elm Centre"})]
+    newer_pages = [
+        page | {"page_id": 10 + page["page_id"]} for page in stop_pages({"1": "New Site", "2": "Elm Centre"})
+    ]
     write_tables(data_dir, stop_snapshots=listing(DAYS[1], ("1", "New Mill"), ("2", "Elm")), stop_pages=newer_pages)
     report = reconcile.reconcile_backfill(spark, data_dir, output_dir=out)
     assert rows_of(report, "snapshot_date", "corrected_rows") == [(DAYS[0], 1), (DAYS[1], 2)]

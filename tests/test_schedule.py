@@ -128,7 +128,9 @@ def test_copies_and_reports_are_written_side_by_side(out, run_on):
 
 
 def test_runs_build_on_each_other_survive_failures_and_write_their_own_reports(spark, tmp_path, out, monkeypatch):
-    downloads = [[("1", "Mill"), ("3", "Pier"), ("3", "N Pier")], [], [("1", "New Mill"), ("3", "N Pier")], [("9", "Lost")]]
+    downloads = [
+        [("1", "Mill"), ("3", "Pier"), ("3", "N Pier")], [], [("1", "New Mill"), ("3", "N Pier")], [("9", "Lost")]
+    ]
     data_dir = write_tables(
         tmp_path / "data",
         stop_snapshots=listing(DAYS[0], ("1", "Mill"), ("2", "Elm")),
@@ -144,17 +146,25 @@ def test_runs_build_on_each_other_survive_failures_and_write_their_own_reports(s
         (DAYS[3], True, DAYS[3], DAYS[1], 0, 1, 0, 1, 2, 1, 50.0),
         (DAYS[4], False, DAYS[3], *[None] * 8),
     ]
-    assert rows_of(spark.read.parquet(f"{out}/reports/runs"), "snapshot_date", "failure")[-1][1].startswith("ZeroDivisionError")
+    assert rows_of(spark.read.parquet(f"{out}/reports/runs"), "snapshot_date", "failure")[-1][1].startswith(
+        "ZeroDivisionError"
+    )
     assert [row["corrected_name"] for row in read_csv_folder(f"{out}/published/csv/latest")] == ["Mill Gate", "N Pier"]
     assert len(list(Path(out, "published/csv").glob("register_*"))) == 2
 
     def column(table, name):
         return [row[name] for row in read_csv_folder(f"{out}/{table}/snapshot_date={DAYS[1]}")]
 
-    assert column("csv/snapshots", "name") == ["Mill", "Pier", "N Pier"] and column("csv/changes", "code") == ["00003", "00002"]
+    assert (
+        column("csv/snapshots", "name") == ["Mill", "Pier", "N Pier"]
+        and column("csv/changes", "code") == ["00003", "00002"]
+    )
     assert column("csv/lookup_results", "bus_description") == ["North Pier"]
     assert column("reports/all_changes", "Change Type") == ["NEW", "REMOVED"]
-    assert column("reports/new_stops", "Bus Stop Code") == ["00003"] and column("reports/renamed_stops", "New Name") == []
+    assert (
+        column("reports/new_stops", "Bus Stop Code") == ["00003"]
+        and column("reports/renamed_stops", "New Name") == []
+    )
     assert "Total Changes Detected: 2" in read_text_folder(f"{out}/reports/digest/snapshot_date={DAYS[1]}")
     assert rows_of(spark.read.parquet(f"{out}/reports/statistics"), "efficiency_pct") == [(100.0,), (100.0,)]
 
@@ -181,7 +191,9 @@ def test_editions_over_several_files_keep_order_zeros_and_text(spark, register_d
     with setting(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         editions = reconcile.publish_register_csv(spark, register_dir, output_dir=out, stamp="one")
     records = [("00742", name, None, 1.3000000000000003, None, name, "primary") for name in NAMES * 4]
-    assert rows_of(editions) == [(edition, no, *record) for edition in ("latest", "stamped") for no, record in enumerate(records, 1)]
+    assert rows_of(editions) == [
+        (edition, no, *record) for edition in ("latest", "stamped") for no, record in enumerate(records, 1)
+    ]
     for folder in (f"{out}/published/csv/{name}" for name in ("register_one", "latest")):
         as_text = [dict(zip(PUBLISHED_COLUMNS, (str(value or "") for value in record))) for record in records]
         assert len(part_files(folder)) > 1 and read_csv_folder(folder) == as_text

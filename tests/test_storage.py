@@ -33,13 +33,18 @@ def test_failed_rewrite_leaves_the_old_rows_and_no_draft(spark, out, days):
     save_by_date(old, out, days)
     with pytest.raises(PySparkException):
         save_by_date(old.repartition(2).withColumn("value", F.raise_error("value").cast("string")), out, days)
-    assert rows_of(spark.read.parquet(out), *old.columns) == rows_of(old) and len(list(Path(out).iterdir())) == len(days)
+    assert (
+        rows_of(spark.read.parquet(out), *old.columns) == rows_of(old)
+        and len(list(Path(out).iterdir())) == len(days)
+    )
 
 
 def test_failed_switch_puts_the_old_folder_back(spark, out, monkeypatch):
     export(spark.range(1), f"{out}/table", "parquet")
     rename = Folder.rename
-    monkeypatch.setattr(Folder, "rename", lambda folder, name, new: 1 / 0 if "draft" in name else rename(folder, name, new))
+    monkeypatch.setattr(
+        Folder, "rename", lambda folder, name, new: 1 / 0 if "draft" in name else rename(folder, name, new)
+    )
     with pytest.raises(ZeroDivisionError):
         export(spark.range(5), f"{out}/table", "parquet")
     assert rows_of(spark.read.parquet(f"{out}/table")) == [(0,)]
