@@ -64,7 +64,7 @@ def test_stored_lookups_read_the_pages_once_for_all_waves_and_store_none(spark,
     steps = "\n".join(written).split("\n")
     assert sum("html" in step and "stop_pages.parquet" in step for step in steps) == 1
     assert not any("html" in step and re.search("Aggregate|Sort", step) for step in steps)
-    assert len(written) == 4 and not any("html" in plan.partition("MapInArrow")[0] for plan in written)
+    assert len(written) == 2 and not any("html" in plan.partition("MapInArrow")[0] for plan in written)
 
 
 @pytest.mark.parametrize("job", [changes.change_history, reconcile.reconcile_delta, run_folders.reextract_kept_pages])
