@@ -9,10 +9,11 @@ import pytest
 from pyspark import TaskContext
 
 from stopledger.folders import Folder
+from stopledger.plans.exports import export_run_logs
 from stopledger.plans.lookups import suspend_and_resume_lookups
 from stopledger.sinks import plain_files
 from stopledger.sources.files import packing_small_files
-from tests.support import frame_of, rows_of, setting, stop_pages, visible_files, write_tables
+from tests.support import SOME_TIME, frame_of, rows_of, setting, stop_pages, visible_files, write_tables
 
 MANY_TASKS_AND_BATCHES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -63,6 +64,17 @@ def test_many_runs_are_suspended_and_resumed_in_few_steps(spark, tmp_path, out,
     assert len(visible_files(f"{out}/suspended")) == 2 * len(runs)
 
 
+def test_many_logs_are_exported_and_read_back_in_few_steps(spark, tmp_path, out, runs):
+    lines = [(run, line_no, f"Line {line_no} of {run}") for run in runs for line_no in (1, 2)]
+    logs = [dict(zip(("run_id", "line_no", "line"), line), modified_at=SOME_TIME) for line in lines]
+    with fewer_steps_than(spark, len(runs) / 2):
+        exported = export_run_logs(spark, write_tables(tmp_path / "data", run_logs=logs), output_dir=out)
+    assert rows_of(exported) == lines
+    assert visible_files(f"{out}/logs") == {
+        f"run_id={run}/collector_20240101_120000.log": f"Line 1 of {run}\nLine 2 of {run}\n".encode() for run in runs
+    }
+
+
 def test_files_are_whole_across_batches_tasks_and_failed_attempts(spark, tmp_path, monkeypatch):
     pieces = plain_files._pieces
 
